@@ -69,6 +69,22 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return two_decimals(F.try_divide(part, whole) * 100)
 
 
+def steady_sum(number: ColumnOrName) -> Column:
+    """Aggregate: a sum of decimal figures that does not depend on the order of the rows; 0 for none.
+
+    Whole millionths add up without error as long as the sum stays under nine billion, so a figure
+    on a rounding boundary does not flip between runs. Beyond that it is an ordinary sum of doubles.
+    """
+    number = column(number)
+    millionths = F.rint(number * 1e6)
+    return F.coalesce(F.nanvl(F.sum(millionths) / 1e6 + F.sum(number - millionths / 1e6), F.sum(number)), F.lit(0.0))
+
+
 def total_of(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum to two decimals, and 0 for a sum of nothing."""
-    return two_decimals(F.coalesce(F.sum(amount), F.lit(0.0)))
+    """Aggregate: the sum to two decimals; 0 for none."""
+    return two_decimals(steady_sum(amount))
+
+
+def mean_of(number: ColumnOrName) -> Column:
+    """Aggregate: the mean of decimal figures to two decimals; null for none."""
+    return two_decimals(F.try_divide(steady_sum(number), F.count(number)))

@@ -57,8 +57,9 @@ def number_within(
     """
     previous = previous or {}
     ranked, total = number_and_count(rows, [*keys, *order], "_rank", start=0)
-    chunk_size = max(1, math.ceil(total / shuffle_partitions(rows.sparkSession)))
-    ranked = ranked.withColumns({"_chunk": F.expr(f"_rank div {chunk_size}"), "_group": F.struct(*keys)})
+    chunks = shuffle_partitions(rows.sparkSession)
+    chunk_size = max(1, math.ceil(total / chunks))
+    ranked = ranked.withColumns({"_chunk": F.expr(f"int(_rank div {chunk_size})"), "_group": F.struct(*keys)})
 
     chunk_ends = ranked.where((F.col("_rank") + 1) % chunk_size == 0).select(
         "_group",
@@ -74,7 +75,8 @@ def number_within(
 
     within_chunk = Window.partitionBy("_chunk", *keys).orderBy("_rank")
     place = F.row_number().over(within_chunk) - 1
-    return ranked.join(F.broadcast(carries), ["_chunk", "_group"], "left").select(
+    continued = ranked.repartitionById(chunks, "_chunk").join(F.broadcast(carries), ["_chunk", "_group"], "left")
+    return continued.select(
         *rows.columns,
         (F.coalesce(F.col("_rank") - F.col("_group_start"), place) + start).alias(name),
         *(

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayloom.functions.numbers import as_number
+from assayloom.functions.numbers import as_number, steady_sum
 from assayloom.functions.text import folded, or_unknown
 from assayloom.functions.times import as_day
 from assayloom.operators.combine import stack_labelled
@@ -87,7 +87,8 @@ def _results_per_performer(results: DataFrame, directory: Directory) -> DataFram
 
 def _revenue_per_day(invoices: DataFrame) -> DataFrame:
     return (
-        invoices.groupBy(as_day("created_at").cast("string").alias("label"))
-        .agg(F.coalesce(F.sum(as_number("total")), F.lit(0.0)).alias("figure"))
+        invoices.select(as_day("created_at").cast("string").alias("label"), as_number("total").alias("total"))
+        .groupBy("label")
+        .agg(steady_sum("total").alias("figure"))
         .dropna(subset=["label"])
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.clinical import ABNORMAL_FLAGS
-from assayloom.functions.numbers import percentage, total_of, two_decimals
+from assayloom.functions.numbers import mean_of, percentage, total_of, two_decimals
 from assayloom.functions.text import lower_in
 from assayloom.operators.combine import side_by_side
 from assayloom.operators.lookup import lookup
@@ -59,7 +59,7 @@ def headline_figures(orders: DataFrame, results: DataFrame, invoices: DataFrame)
         *(F.count(name).alias(f"{name}_count") for name in ("hours_to_review", "hours_to_publish")),
     )
 
-    def mean_of(name: str) -> Column:
+    def mean_wait(name: str) -> Column:
         return _zero_if_empty(two_decimals(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))))
 
     return side_by_side(
@@ -69,13 +69,13 @@ def headline_figures(orders: DataFrame, results: DataFrame, invoices: DataFrame)
                 F.count("result_id").alias("total_results"),
                 F.count_if(F.col("result_id").isNotNull() & (F.col("published") > 0)).alias("published_results"),
                 _zero_if_empty(percentage(F.sum("published"), F.sum("rows"))).alias("publish_rate_pct"),
-                mean_of("hours_to_review").alias("avg_hours_to_review"),
-                mean_of("hours_to_publish").alias("avg_hours_to_publish"),
+                mean_wait("hours_to_review").alias("avg_hours_to_review"),
+                mean_wait("hours_to_publish").alias("avg_hours_to_publish"),
             ),
             invoices.agg(
                 F.count_distinct("invoice_id").alias("invoice_count"),
                 total_of("total").alias("total_billed"),
-                _zero_if_empty(_mean("total")).alias("avg_invoice_amount"),
+                _zero_if_empty(mean_of("total")).alias("avg_invoice_amount"),
                 _zero_if_empty(_rate(lower_in("status", "paid"))).alias("paid_invoice_rate_pct"),
             ),
         ]
@@ -91,8 +91,8 @@ def figures_by_doctor(orders: DataFrame, results: DataFrame, directory: Director
     reviewed = results.groupBy("doctor_reviewed_by").agg(
         F.count_distinct("result_id").alias("results_reviewed"),
         F.count_if("is_published").alias("published_results"),
-        _mean("hours_to_review").alias("avg_review_hours"),
-        _mean("hours_to_publish").alias("avg_publish_hours"),
+        _mean_duration("hours_to_review").alias("avg_review_hours"),
+        _mean_duration("hours_to_publish").alias("avg_publish_hours"),
     )
     counts = ["orders_created", "unique_patients", "results_reviewed", "published_results"]
     return (
@@ -109,7 +109,7 @@ def figures_by_nurse(results: DataFrame, directory: Directory) -> DataFrame:
     """The bench staff table, busiest first."""
     figures = results.groupBy("performed_by").agg(
         F.count_distinct("result_id").alias("results_performed"),
-        _mean("hours_to_publish").alias("avg_publish_hours"),
+        _mean_duration("hours_to_publish").alias("avg_publish_hours"),
         F.count_if(lower_in("flag", "critical")).alias("critical_results"),
         F.count_if(lower_in("flag", *ABNORMAL_FLAGS)).alias("abnormal_results"),
     )
@@ -126,7 +126,7 @@ def figures_by_test(results: DataFrame, tests: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("result_id").alias("result_count"),
             _rate(F.col("is_published")).alias("published_rate_pct"),
-            _mean("numeric_value").alias("avg_numeric_value"),
+            mean_of("numeric_value").alias("avg_numeric_value"),
             _rate(lower_in("flag", "critical")).alias("critical_rate_pct"),
         )
         .orderBy(F.desc("result_count"), F.asc_nulls_last("test_name"))
@@ -138,14 +138,14 @@ def figures_by_patient(invoices: DataFrame, directory: Directory) -> DataFrame:
     figures = invoices.groupBy("patient_key").agg(
         F.count_distinct("invoice_id").alias("invoice_count"),
         total_of("total").alias("total_billed"),
-        _mean("days_to_pay").alias("avg_days_to_pay"),
+        _mean_duration("days_to_pay").alias("avg_days_to_pay"),
         F.count_if(lower_in("status", "paid")).alias("paid_invoices"),
     )
     named = directory.name_groups(figures, "patient_name", "patient")
     return named.orderBy(F.desc("total_billed"), F.asc_nulls_last("patient_key"))
 
 
-def _mean(name: str) -> Column:
+def _mean_duration(name: str) -> Column:
     return two_decimals(F.avg(name))
 
 
