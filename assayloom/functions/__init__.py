@@ -1 +1 @@
-"""Scalar expressions. All are native Spark columns that return null for bad input instead of failing."""
+"""Functions of single values. Bad input gives null instead of failing the job."""

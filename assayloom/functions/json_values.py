@@ -1,93 +1,81 @@
-"""Expressions over JSON held as ``variant``."""
+"""Reading one JSON response of unknown layout. This is the library's only per-row Python.
 
-from __future__ import annotations
+Neither of Spark's parsers keeps all that the jobs need. ``variant`` sorts an object's fields and
+rejects a repeated name. ``from_json`` cuts numbers to doubles and cannot tell ``12.0`` from
+``"12.0"``. Both accept text that goes on after the document has ended.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The module is sent to the executors with each task, so it imports only the standard library.
+"""
 
-from assayloom.functions.columns import ColumnOrName, column, first_label
+from __future__ import annotations
 
-FIELDS = "map<string,variant>"
+import json
+import re
+from collections.abc import Callable
+from decimal import Decimal
+from typing import Any
+
+_KINDS = {str: "string", int: "number", Decimal: "number", bool: "boolean", list: "array", type(None): "null"}
+# Beyond the range of a double, a number keeps its exponent instead of being written out.
+_MAX_EXPONENT = 330
+_HALF_PAIR = re.compile(r"\\ud[89a-f][\da-f]{2}", re.IGNORECASE)
+_ESCAPE = re.compile(rf"(\\\\|\\ud[89ab]..\\ud[c-f]..)|{_HALF_PAIR.pattern}", re.IGNORECASE)
+
+
+def read_body(body: str | None, list_names: tuple[str, ...], convert: Callable[[dict], Any]) -> tuple[str, list]:
+    """The body's shape and its converted records. In an object, the first array among ``list_names`` holds them."""
+    try:
+        document = json.loads(_whole_characters(body or ""), parse_float=Decimal, parse_constant=_reject)
+        if isinstance(document, list):
+            shape, items = "array", document
+        elif isinstance(document, dict):
+            lists = ((name, document[name]) for name in list_names if isinstance(document.get(name), list))
+            shape, items = next(lists, ("object", [document]))
+        else:
+            shape, items = "scalar", []
+        return shape, [convert(item) for item in items if isinstance(item, dict)]
+    except (ValueError, ArithmeticError, RecursionError):
+        return "malformed", []
+
+
+def field_text(value: Any) -> str | None:
+    """A string's content, null for null, and anything else as compact JSON."""
+    return value if value is None or isinstance(value, str) else compact_json(value)
+
+
+def compact_json(value: Any) -> str:
+    """JSON without spaces, with fields in their order and numbers in plain decimals: 12.0 gives ``12``."""
+    if isinstance(value, str):
+        return json.encoder.encode_basestring(value)
+    if isinstance(value, dict):
+        return "{" + ",".join([f"{compact_json(name)}:{compact_json(item)}" for name, item in value.items()]) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact_json, value)) + "]"
+    if isinstance(value, Decimal) and abs(value.adjusted()) <= _MAX_EXPONENT:
+        digits = format(value, "f")
+        return digits.rstrip("0").rstrip(".") if "." in digits else digits
+    return "null" if value is None else str(value).lower()
+
+
+def leaves(record: dict) -> list[tuple[str, str, str | None]]:
+    """The dotted path, kind and text of every value other than an object, at any depth, in the record's order.
+
+    Arrays stay whole, and of two leaves with the same path the first stays.
+    """
+    found, waiting = {}, list(reversed(record.items()))
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            waiting += [(f"{path}.{name}", item) for name, item in reversed(value.items())]
+        elif path not in found:
+            found[path] = path, _KINDS[type(value)], field_text(value)
+    return list(found.values())
 
-_END_MARK = "assayloom: end of document"
-# Enough places for the smallest double; the zeros that fill the rest are cut off again.
-_ALL_DECIMALS = "%.340f"
 
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
-def parse_document(text: ColumnOrName) -> Column:
-    """Parse text that is exactly one JSON value; anything else gives null.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first item of a list, which must go on to a known last item.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-    def only_item(items: Column) -> Column:
-        complete = F.try_variant_get(items, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(items, "$[0]", "variant"))
-
-    # Passing through a one-element array binds the parsed value, so that it is parsed only once.
-    return F.transform(F.array(framed), only_item)[0]
-
-
-def value_kind(value: ColumnOrName) -> Column:
-    """``string``, ``number``, ``boolean``, ``array``, ``object`` or the text ``null``."""
-    type_name = F.schema_of_variant(value)
-    return first_label(
-        {
-            "string": type_name == "STRING",
-            "boolean": type_name == "BOOLEAN",
-            "null": type_name == "VOID",
-            "array": type_name.startswith("ARRAY"),
-            "object": type_name.startswith("OBJECT"),
-            "number": type_name.isNotNull(),
-        }
-    )
-
-
-def value_text(value: ColumnOrName) -> Column:
-    """A string's content, a number in plain decimals (12.0 gives ``12``), else compact JSON."""
-    value = column(value)
-    padded = F.format_string(_ALL_DECIMALS, value.try_cast("double"))
-    return F.when(F.schema_of_variant(value) == "DOUBLE", F.regexp_replace(padded, r"\.?0++\z", "")).otherwise(
-        value.try_cast("string")
-    )
-
-
-def leaves(fields: ColumnOrName, text: ColumnOrName) -> Column:
-    """Flatten an object of any depth into an array of ``(path, value)``, in the order of its text.
-
-    ``fields`` and ``text`` are the same object, parsed and as JSON: a variant knows the types but
-    sorts the names, and only the text knows their order. Paths join names with dots, arrays stay
-    whole, and of two leaves with the same path the first stays.
-    """
-    text = column(text)
-
-    def children(prefix: Column, values: Column, source: Column) -> Column:
-        nodes = F.transform(
-            F.map_entries(F.from_json(source, "map<string,string>")),
-            lambda entry: F.struct(
-                F.concat(prefix, entry["key"]).alias("path"),
-                F.try_element_at(values, entry["key"]).alias("value"),
-                entry["value"].alias("source"),
-            ),
-        )
-        return F.filter(F.coalesce(nodes, F.array()), lambda node: node["value"].isNotNull())
-
-    def open_node(node: Column) -> Column:
-        inner = node["value"].try_cast(FIELDS)
-        opened = children(F.concat(node["path"], F.lit(".")), inner, node["source"])
-        return F.when(inner.isNull(), F.array(node)).otherwise(opened)
-
-    def open_level(nodes: Column, _: Column) -> Column:
-        nested = F.exists(nodes, lambda node: node["value"].try_cast(FIELDS).isNotNull())
-        return F.when(nested, F.flatten(F.transform(nodes, open_node))).otherwise(nodes)
-
-    def distinct_paths(nodes: Column) -> Column:
-        first_of_path = F.filter(nodes, lambda node, place: F.array_position(nodes["path"], node["path"]) == place + 1)
-        unique = F.when(F.size(F.array_distinct(nodes["path"])) == F.size(nodes), nodes).otherwise(first_of_path)
-        return F.transform(unique, lambda node: node.dropFields("source"))
-
-    # An object cannot be nested more deeply than its text has opening braces.
-    levels = F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"\{")))
-    return F.aggregate(levels, children(F.lit(""), column(fields), text), open_level, distinct_paths)
+def _whole_characters(body: str) -> str:
+    """Replace the escapes of unpaired surrogates, which JSON allows but UTF-8 cannot hold."""
+    return _ESCAPE.sub(lambda escape: escape[1] or r"\ufffd", body) if _HALF_PAIR.search(body) else body

@@ -35,3 +35,13 @@ def first_arrivals(listing: DataFrame, key: str) -> DataFrame:
 def last_arrivals(listing: DataFrame, key: str) -> DataFrame:
     """Each record in its latest state. Rows without an id are no record."""
     return keep_last(listing.where(F.col(key).isNotNull()), [key], [ARRIVAL])
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key ``others`` lacks, for two frames that have been reduced to one row per key.
+
+    Spark may move an anti join below that reduction, and then shuffles every copy of a hot key to one
+    task. An outer join stays where it is written.
+    """
+    known = others.select(key, F.lit(True).alias("_known"))
+    return rows.join(known, key, "left").where(F.col("_known").isNull()).select(*rows.columns)

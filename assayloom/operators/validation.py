@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayloom.errors import ValidationError
+from assayloom.operators.dedupe import without_keys
 from assayloom.operators.lookup import lookup
 
 
@@ -25,7 +26,7 @@ def key_checks(rows: DataFrame, key: str) -> DataFrame:
         outcomes = {
             "not_empty": (row_count > 0, F.lit(0)),
             "key_present": (F.lit(present), F.lit(0)),
-            "no_null_key": (null_keys == 0, null_keys),
+            "no_null_key": (null_keys < 1, null_keys),
         }
         return [
             F.struct(
@@ -71,7 +72,7 @@ def with_key_faults(rows: DataFrame, row_id: str, constraints: Constraints) -> D
         flags["repeats_key"] = F.col(row_id) > F.coalesce("_first_row", row_id)
     for name, parents in constraints.foreign_keys.items():
         flag = f"unknown_{name}"
-        unknown = rows.select(name).distinct().join(parents.select(name).distinct(), name, "left_anti")
+        unknown = without_keys(rows.select(name).distinct(), parents.select(name).distinct(), name)
         unknown = unknown.withColumn(flag, F.lit(True))
         faulty[name] = faulty[name].join(unknown, name, "full") if name in faulty else unknown
         flags[flag] = F.col(flag).isNotNull()

@@ -106,7 +106,7 @@ def _extract(payloads: DataFrame, datasets: Sequence[Dataset], output_dir: str)
     fields = dict.fromkeys([*KEY_FIELDS, *(name for dataset in datasets for name in dataset.fields)])
     wanted = payloads.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
     # Repeated responses need no shuffle of their bodies: their records drop out as repeated keys.
-    unwrapped = stage(responses.with_field_texts(responses.unwrap(wanted), fields))
+    unwrapped = stage(responses.unwrap_to_fields(wanted, fields))
     responses.quarantine(unwrapped, output_dir)
     batches = unwrapped.groupBy("dataset", "run_no").agg(F.count("position").alias("records"), key_field().alias("key"))
     return responses.records_of(unwrapped), batches.collect()

@@ -23,7 +23,7 @@ def key_field() -> Column:
 def key_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per dataset and run, the field that serves as key, and how many records null and repeated keys cost."""
     payloads = read_listing(spark, source, "api_payloads").where(F.col("dataset").isin(*DATASETS))
-    records = responses.with_field_texts(responses.unwrap(responses.distinct_responses(payloads)), KEY_FIELDS)
+    records = responses.unwrap_to_fields(responses.distinct_responses(payloads), KEY_FIELDS)
 
     # All candidates are counted in one pass. A last, keyless candidate counts the records themselves.
     candidates = F.posexplode_outer(F.array(*map(usable_key, KEY_FIELDS), F.lit(None))).alias("preference", "key")

@@ -21,7 +21,7 @@ def json_envelope_unwrap(spark: SparkSession, source: Source, output_dir: str |
     """Store every response's records as JSON, quarantine the unusable ones, and report each one's shape."""
     output_dir = output_folder(spark, output_dir)
     payloads = responses.distinct_responses(read_listing(spark, source, "api_payloads"))
-    unwrapped = stage(responses.unwrap(payloads).withColumn("record", F.to_json("record")))
+    unwrapped = stage(responses.unwrap_to_json(payloads))
     records = StoredTable(spark, f"{output_dir}/raw_records").create_if_missing(responses.RECORD_SCHEMA)
     records.replace(responses.records_of(unwrapped), partition_by="dataset")
     responses.quarantine(unwrapped, output_dir)
@@ -47,6 +47,6 @@ def typed_order_records(payloads: DataFrame, output_dir: str) -> DataFrame:
         "status": folded("status"),
         "created_at": as_time("created_at"),
     }
-    unwrapped = stage(responses.with_field_texts(responses.unwrap(payloads), _ORDER_FIELDS).withColumns(typed).drop("id"))
+    unwrapped = stage(responses.unwrap_to_fields(payloads, _ORDER_FIELDS))
     responses.quarantine(unwrapped, output_dir)
-    return responses.records_of(unwrapped).select("payload_id", "position", *typed)
+    return responses.records_of(unwrapped).withColumns(typed).select("payload_id", "position", *typed)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import first_label
-from assayloom.functions.json_values import FIELDS, leaves, value_kind, value_text
 from assayloom.sources import responses
 from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.scratch import output_folder, stage
@@ -23,20 +22,9 @@ _LOCATION = ("payload_id", "position")
 
 
 def flattened_feeds(spark: SparkSession, source: Source) -> DataFrame:
-    """All feed responses, unwrapped. Each record has ``leaves``: its paths, kinds and texts in their original order."""
-    payloads = responses.distinct_responses(read_listing(spark, source, "api_payloads").where(responses.is_feed()))
-    described = F.transform(
-        leaves("fields", "record_text"),
-        lambda leaf: F.struct(
-            leaf["path"].alias("path"), value_kind(leaf["value"]).alias("kind"), value_text(leaf["value"]).alias("text")
-        ),
-    )
-    return (
-        responses.unwrap_with_text(payloads)
-        .withColumn("fields", F.col("record").try_cast(FIELDS))
-        .withColumn("leaves", described)
-        .drop("record", "record_text", "fields")
-    )
+    """All distinct feed responses, unwrapped into records with ``leaves``."""
+    payloads = read_listing(spark, source, "api_payloads").where(responses.is_feed())
+    return responses.unwrap_to_leaves(responses.distinct_responses(payloads))
 
 
 def texts_by_path() -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayloom.operators.dedupe import first_arrivals
+from assayloom.operators.dedupe import first_arrivals, without_keys
 from assayloom.operators.lookup import lookup, parents_with_children
 from assayloom.sources.listings import Source, read_listings
 
@@ -29,7 +29,7 @@ def orders_without_results(spark: SparkSession, source: Source) -> DataFrame:
     """The orders for which no result has been entered."""
     orders, results = read_listings(spark, source, "lab_orders", "lab_results")
     answered = first_arrivals(results, "result_id").select("order_id").distinct()
-    return _order_patients(orders).join(answered, "order_id", "left_anti")
+    return without_keys(_order_patients(orders), answered, "order_id")
 
 
 def _order_patients(orders: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assayloom.functions.text import folded
 from assayloom.functions.times import as_time, time_literal
 from assayloom.operators.combine import stack, stack_labelled
-from assayloom.operators.dedupe import first_arrivals, last_arrivals
+from assayloom.operators.dedupe import first_arrivals, last_arrivals, without_keys
 from assayloom.operators.lookup import lookup
 from assayloom.operators.mutations import delete_by_keys, delete_where, net_patches, patched_rows
 from assayloom.plans.store.tables import store_results
@@ -59,7 +59,7 @@ def merge_patches(table: StoredTable, patches: DataFrame, key: str, fields: Sequ
     Patches with a null or unknown key are set aside in a table named after this one.
     """
     rows = table.read()
-    unknown = patches.select(key).distinct().join(rows, key, "left_anti")
+    unknown = without_keys(patches.select(key).distinct(), rows, key)
     strays = [patches.where(F.col(key).isNull()), lookup(patches, {key: unknown}, "left_semi", ["patch_id"])]
     StoredTable(table.spark, f"{table.path}_unmatched").replace(stack(strays).distinct())
     table.upsert(patched_rows(rows, net_patches(patches, key, fields, "patch_id"), key))
@@ -76,7 +76,7 @@ def purge_cancelled_results(spark: SparkSession, source: Source, output_dir: str
     rows, is_draft = table.read(), folded("publish_status") == "draft"
 
     # Counting reads two columns, and spares the rewrite when there is nothing to delete.
-    drafts = rows.where(is_draft).groupBy("order_id").count().join(cancelled, "order_id", "left_semi")
+    drafts = rows.where(is_draft).groupBy("order_id").count().join(cancelled, "order_id")
     deleted = drafts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     if deleted:
         table.replace(delete_by_keys(rows, cancelled, only_where=is_draft), rows_deleted=deleted)
@@ -121,12 +121,10 @@ def insert_pending_orders(spark: SparkSession, source: Source, output_dir: str |
     StoredTable(spark, f"{output_dir}/refused_requests").replace(pending.where(~has_patient).distinct())
 
     stored, from_request = book.read(), F.col("request_id").isNotNull()
-    new_orders = (
-        pending.where(has_patient)
-        .select("request_id", "patient_user_id", F.col("sent_at").alias("ordered_at"), "priority", "notes")
-        .distinct()
-        .join(stored.where(from_request), "request_id", "left_anti")
+    accepted = pending.where(has_patient).select(
+        "request_id", "patient_user_id", F.col("sent_at").alias("ordered_at"), "priority", "notes"
     )
+    new_orders = without_keys(accepted.distinct(), stored.where(from_request), "request_id")
     in_use = highest_id(stack(rows.select("order_id") for rows in (stored, orders, requests)), "order_id")
     insert_with_serial(book, new_orders, "order_id", ["request_id"], {"status": F.lit("draft")}, above=in_use)
     return book.read().where(from_request)

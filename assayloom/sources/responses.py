@@ -3,20 +3,31 @@
 A response is usable if its status is 200 and its body is a JSON array or object. Its records are
 the objects of that array. For an object they are those of its ``results`` array (measurement feeds
 only), else those of its ``data`` array, else the object itself.
+
+An *unwrapped* frame has one row per record, with its ``position`` from 0 and the response's ``shape``
+and ``record_count``. A response without records keeps one row with a null position, so that it can
+be counted or quarantined from the same pass. Only unusable responses keep their ``body``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from assayloom.functions.columns import first_label
-from assayloom.functions.json_values import FIELDS, parse_document, value_text
-from assayloom.functions.text import folded
+from assayloom.functions import json_values
+from assayloom.functions.text import WHITE_SPACE
 from assayloom.sources.stored_table import StoredTable
 
+# Executors then need no copy of this library.
+cloudpickle.register_pickle_by_value(json_values)
+
 FEED_SUFFIX = "_feed"
 UNUSABLE_SHAPES = ("refused", "malformed", "scalar")
 RECORD_SCHEMA = "dataset string, run_no int, payload_id bigint, position int, record string"
@@ -31,64 +42,35 @@ def is_feed() -> Column:
 
 
 def is_unusable() -> Column:
-    """Whether an opened response has to be set aside."""
+    """Whether an unwrapped response has to be set aside."""
     return F.col("shape").isin(*UNUSABLE_SHAPES)
 
 
-def accept_repeated_names(spark: SparkSession) -> None:
-    """Let the session parse objects that have a name twice, which is valid JSON. The last value counts."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def distinct_responses(payloads: DataFrame) -> DataFrame:
     """Each response once. Copies are merged within each task before the shuffle."""
     return payloads.dropDuplicates(["payload_id"])
 
 
-def open_responses(payloads: DataFrame) -> DataFrame:
-    """Parse each body once, adding its ``shape`` and the ``items`` in which to look for records."""
-    accept_repeated_names(payloads.sparkSession)
-    accepted = F.col("http_status").eqNullSafe(200)
-    document = F.col("document")
-    lists = {
-        "array": F.try_variant_get(document, "$", "array<variant>"),
-        "results": F.when(is_feed(), F.try_variant_get(document, "$.results", "array<variant>")),
-        "data": F.try_variant_get(document, "$.data", "array<variant>"),
-    }
-    shape = first_label(
-        {
-            "refused": ~accepted,
-            "malformed": document.isNull(),
-            **{name: F.col(name).isNotNull() for name in lists},
-            "object": _is_object(document),
-        },
-        otherwise="scalar",
-    )
-    return (
-        payloads.withColumn("document", F.when(accepted, parse_document("body")))
-        .withColumns(lists)
-        .select(*payloads.columns, shape.alias("shape"), F.coalesce(*lists, F.array(document)).alias("items"))
-    )
+def unwrap_to_json(payloads: DataFrame) -> DataFrame:
+    """Unwrap responses, with each ``record`` as compact JSON."""
+    return _unwrap(payloads, json_values.compact_json, "string")
 
 
-def unwrap(payloads: DataFrame) -> DataFrame:
-    """One row per ``record``, a variant, with its ``position`` from 0 among the response's ``record_count``.
+def unwrap_to_leaves(payloads: DataFrame) -> DataFrame:
+    """Unwrap responses, with each record flattened into ``leaves``: its paths, kinds and texts in their order."""
+    leaves = "array<struct<path: string, kind: string, text: string>>"
+    return _unwrap(payloads, json_values.leaves, leaves).withColumnRenamed("record", "leaves")
 
-    A response without records keeps one row with a null position, so that it can be counted or
-    quarantined from the same pass. Only unusable responses keep their ``body``.
-    """
-    return _one_row_each(open_responses(payloads), F.filter("items", _is_object))
 
+def unwrap_to_fields(payloads: DataFrame, names: Collection[str]) -> DataFrame:
+    """Unwrap responses, with a text column per named field. Case and padding of field names are ignored."""
 
-def unwrap_with_text(payloads: DataFrame) -> DataFrame:
-    """Like ``unwrap``, adding as ``record_text`` the record's JSON with its fields in their original order."""
-    shape = F.col("shape")
-    list_text = F.when(shape == "array", F.col("body")).otherwise(F.from_json("body", "map<string,string>")[shape])
-    texts = F.when(shape == "object", F.array("body")).when(~is_unusable(), F.from_json(list_text, "array<string>"))
-    pairs = F.filter(F.arrays_zip("items", texts.alias("texts")), lambda pair: _is_object(pair["items"]))
-    return _one_row_each(open_responses(payloads), pairs).withColumns(
-        {"record_text": F.col("record.texts"), "record": F.col("record.items")}
-    )
+    def texts(record: dict) -> list[str | None]:
+        fields = {name.strip(WHITE_SPACE).lower(): value for name, value in record.items()}
+        return [json_values.field_text(fields.get(name)) for name in names]
+
+    columns = {name: F.col("record")[place] for place, name in enumerate(names)}
+    return _unwrap(payloads, texts, "array<string>").withColumns(columns).drop("record")
 
 
 def records_of(unwrapped: DataFrame) -> DataFrame:
@@ -108,30 +90,24 @@ def quarantine(unwrapped: DataFrame, output_dir: str) -> None:
     table.upsert(distinct_responses(unwrapped.where(is_unusable())))
 
 
-def with_field_texts(records: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Replace ``record`` by a text column per named field. Case and padding of field names are ignored."""
-    fields = F.col("fields")
-    texts = {name: value_text(name) for name in names}
-    return (
-        records.withColumn("fields", F.col("record").try_cast(FIELDS))
-        .withColumn("field_names", F.transform(F.map_keys(fields), folded))
-        .withColumns({name: F.get(F.map_values(fields), _index_of("field_names", name)) for name in texts})
-        .withColumns(texts)
-        .drop("record", "fields", "field_names")
-    )
-
-
-def _index_of(names: str, name: str) -> Column:
-    return (F.array_position(names, name) - 1).cast("int")
-
-
-def _is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
+def _unwrap(payloads: DataFrame, convert: Callable[[dict], Any], record_type: str) -> DataFrame:
+    """Parse each body once, in Arrow batches, and let Spark spread its converted records over rows."""
+    opened_type = StructType.fromDDL(f"shape string, records array<{record_type}>")
+    arrow_type = to_arrow_type(opened_type)
 
+    @F.arrow_udf(opened_type)
+    def open_bodies(bodies: pa.Array, feeds: pa.Array) -> pa.Array:
+        opened = [
+            json_values.read_body(body, ("results", "data") if feed else ("data",), convert)
+            for body, feed in zip(bodies.to_pylist(), feeds.to_pylist())
+        ]
+        return pa.array(opened, arrow_type)
 
-def _one_row_each(responses: DataFrame, records: Column) -> DataFrame:
+    accepted = F.col("http_status") == 200
     return (
-        responses.withColumns({"items": records, "body": F.when(is_unusable(), F.col("body"))})
-        .select("*", F.size("items").alias("record_count"), F.posexplode_outer("items").alias("position", "record"))
-        .drop("items")
+        payloads.withColumn("opened", open_bodies(F.when(accepted, F.col("body")), is_feed()))
+        .withColumn("shape", F.when(accepted, F.col("opened.shape")).otherwise("refused"))
+        .withColumns({"record_count": F.size("opened.records"), "body": F.when(is_unusable(), F.col("body"))})
+        .select("*", F.posexplode_outer("opened.records").alias("position", "record"))
+        .drop("opened")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assayloom.operators.dedupe import without_keys
 from assayloom.sources import responses
 from assayloom.sources.listings import Source
 from assayloom.sources.scratch import output_folder
@@ -45,8 +46,8 @@ def start_payload_ingest(payloads: DataFrame, output_dir: str, interval: str | N
 
 def _ingest(batch: MicroBatch) -> None:
     receipts = batch.table(RECEIPTS)
-    fresh = responses.distinct_responses(batch.rows).join(batch.history(receipts, "payload_id"), "payload_id", "left_anti")
-    unwrapped = batch.cached(responses.unwrap(fresh).withColumn("record", F.to_json("record")))
+    fresh = without_keys(responses.distinct_responses(batch.rows), batch.history(receipts, "payload_id"), "payload_id")
+    unwrapped = batch.cached(responses.unwrap_to_json(fresh))
     # The receipts go last: until they are stored, a repeated batch finds the same responses fresh.
     batch.once(batch.table(RECORDS), StoredTable.append, responses.records_of(unwrapped))
     batch.once(batch.table(QUARANTINE), StoredTable.append, unwrapped.where(responses.is_unusable()))

@@ -169,52 +169,51 @@ def test_flag_rules_at_their_limits(spark):
     assert tuples(results, "name", "value", rule_flag(rule_number("name"), "value", numbers.as_number("value"))) == cases
 
 
-def test_only_whole_json_documents_parse(spark):
-    broken = ['{"a":1} x', "[1]]", "1 2", "1,2", "[1,]", "{'a':1}", "NaN", '{"a":', '"open', "", " ", None]
-    cases = {' {"a": [1]}\n': '{"a":[1]}', "null": "null"} | dict.fromkeys(broken)
-    assert_maps(spark, lambda body: F.to_json(json_values.parse_document(body)), cases)
-
-
-def test_value_text_prints_numbers_plainly_and_leaves_strings_alone(spark):
-    cases = {
-        "12.0": "12",
-        "1200.00": "1200",
-        "1e21": "1" + "0" * 21,
-        "-1.5E-7": "-0.00000015",
-        "0e0": "0",
-        "12345678901234567890.123456789": "12345678901234567890.123456789",
-        '"12.0"': "12.0",
-        "true": "true",
-        '[1, {"a": "b"}]': '[1,{"a":"b"}]',
-        "null": None,
-    }
-    assert_maps(spark, lambda value: json_values.value_text(F.parse_json(value)), cases)
+@pytest.mark.parametrize("body", ['{"a":1} x', "[1]]", "1 2", "1,2", "[1,]", "{'a':1}", "[NaN]", '{"a":', "", " ", None])
+def test_only_whole_json_documents_parse(body):
+    assert json_values.read_body(body, ("data",), dict) == ("malformed", [])
+
+
+@pytest.mark.parametrize(
+    ("value", "expected"),
+    [
+        ("12.0", "12"),
+        ("1200.00", "1200"),
+        ("1e21", "1" + "0" * 21),
+        ("-1.5E-7", "-0.00000015"),
+        ("0e0", "0"),
+        ("1e999999999", "1e+999999999"),
+        ("12345678901234567890.123456789", "12345678901234567890.123456789"),
+        ('"12.0"', "12.0"),
+        (r'"\ud83d\ude00 \ud83d \\ud83d"', "\U0001f600 \ufffd \\ud83d"),
+        ("true", "true"),
+        ('[1, {"z": "é\\n", "a": null}]', '[1,{"z":"é\\n","a":null}]'),
+        ("null", None),
+    ],
+)
+def test_field_text_prints_numbers_plainly_and_leaves_strings_alone(value, expected):
+    shape, texts = json_values.read_body(f'{{"x": {value}}}', (), lambda record: json_values.field_text(record["x"]))
+    assert (shape, texts) == ("object", [expected])
 
 
-def flatten(spark, documents):
-    def paths_and_values(body):
-        found = json_values.leaves(F.parse_json(body).cast(json_values.FIELDS), body)
-        return F.transform(found, lambda leaf: F.array(leaf["path"], F.to_json(leaf["value"])))
+def flatten(document):
+    _, (found,) = json_values.read_body(document, (), json_values.leaves)
+    return [(path, text if kind == "string" else json.loads(text or kind)) for path, kind, text in found]
 
-    flattened = apply(spark, paths_and_values, map(json.dumps, documents))
-    return [[(path, json.loads(value)) for path, value in found] for found in flattened]
 
+NAMES = st.sampled_from(["z", "a", "A", "a.z", "", 'é "x"'])
+SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e15, 1e15) | st.text()
+VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(NAMES, inner), max_leaves=12)
 
-NAMES = st.sampled_from(["z", "a", "A", "a.z", "", "é \"x\""])
-VALUES = st.recursive(
-    st.sampled_from([None, True, 3, 1.5, "{}", '{"a": 1}', [], [{"a": 1}]]), lambda inner: st.dictionaries(NAMES, inner)
-)
 
-
-@FEW_LARGE_EXAMPLES
-@given(st.lists(st.dictionaries(NAMES, VALUES), min_size=8, max_size=8))
-def test_leaves_agree_with_python(spark, documents):
-    assert flatten(spark, documents) == [list(brute_force.leaves(document).items()) for document in documents]
+@settings(derandomize=True, database=None, deadline=None)
+@given(st.dictionaries(NAMES, VALUES))
+def test_leaves_agree_with_plain_recursion(document):
+    assert flatten(json.dumps(document)) == list(brute_force.leaves(document).items())
 
 
-def test_leaves_reach_any_depth(spark):
-    document = json.loads('{"n":' * 60 + "1" + "}" * 60)
-    assert flatten(spark, [document]) == [[(".".join("n" * 60), 1)]]
+def test_leaves_reach_any_depth():
+    assert flatten('{"n":' * 600 + "1" + "}" * 600) == [(".".join("n" * 600), 1)]
 
 
 def test_draws_have_their_distributions(spark):
