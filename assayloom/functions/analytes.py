@@ -9,12 +9,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import ColumnOrName, column, first_label
-from assayloom.functions.draws import Draws
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,8 @@ class Bell:
     decimals: int
     absolute: bool = False
 
-    def draw(self, draws: Draws) -> Column:
-        value = draws.standard_normal("value") * self.deviation + self.mean
+    def at(self, score: Column) -> Column:
+        value = score * self.deviation + self.mean
         if self.absolute:
             value = F.abs(value)
         clamped = F.least(F.greatest(value, F.lit(self.low)), F.lit(self.high))
@@ -42,8 +42,8 @@ class Screen:
 
     negative_share: float
 
-    def draw(self, draws: Draws) -> Column:
-        return first_label({"Negative": draws.uniform("value") < self.negative_share}, "Positive")
+    def at(self, score: Column) -> Column:
+        return first_label({"Negative": score < NormalDist().inv_cdf(self.negative_share)}, "Positive")
 
 
 @dataclass(frozen=True)
@@ -108,9 +108,9 @@ def rule_flag(rule_no: ColumnOrName, text: ColumnOrName, number: ColumnOrName) -
     return _by_rule(rule_no, lambda analyte: analyte.flag(text, number))
 
 
-def typical_value(rule_no: ColumnOrName, draws: Draws) -> Column:
-    """A plausible value, as text, for a test of that rule."""
-    return _by_rule(rule_no, lambda analyte: analyte.values.draw(draws))
+def typical_value(rule_no: ColumnOrName, score: ColumnOrName) -> Column:
+    """A plausible value, as text, for a test of that rule. ``score`` is a draw from the standard normal."""
+    return _by_rule(rule_no, lambda analyte: analyte.values.at(column(score)))
 
 
 def _by_rule(rule_no: ColumnOrName, outcome: Callable[[Analyte], Column]) -> Column:

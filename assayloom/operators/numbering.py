@@ -13,6 +13,8 @@ from assayloom.functions.columns import ColumnOrName
 from assayloom.session import shuffle_partitions
 from assayloom.sources.scratch import freeze
 
+MIN_CHUNK_ROWS = 5000
+
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from ``start``, in an ``order`` that should not tie. Rows come out in that order."""
@@ -51,17 +53,18 @@ def number_within(
     ``previous`` maps new columns to existing ones, whose value they take from the row before in the
     group, like ``lag``.
 
-    The sorted rows are cut into equal chunks, one per shuffle partition, and the window runs per
+    The sorted rows are cut into equal chunks, at most one per shuffle partition, and the window runs per
     chunk and group. Only the group at a chunk's end can run on into the next, so one carry row per
     chunk is enough to continue it there.
     """
     previous = previous or {}
     ranked, total = number_and_count(rows, [*keys, *order], "_rank", start=0)
-    chunks = shuffle_partitions(rows.sparkSession)
+    chunks = max(1, min(total // MIN_CHUNK_ROWS, shuffle_partitions(rows.sparkSession)))
     chunk_size = max(1, math.ceil(total / chunks))
     ranked = ranked.withColumns({"_chunk": F.expr(f"int(_rank div {chunk_size})"), "_group": F.struct(*keys)})
 
-    chunk_ends = ranked.where((F.col("_rank") + 1) % chunk_size == 0).select(
+    ends_a_chunk = (F.col("_rank") + 1) % chunk_size == 0 if chunks > 1 else F.lit(False)
+    chunk_ends = ranked.where(ends_a_chunk).select(
         "_group",
         (F.col("_chunk") + 1).alias("_chunk"),
         *(F.col(source).alias(f"_carried_{target}") for target, source in previous.items()),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -25,6 +26,7 @@ from assayloom.operators.dedupe import keep_first
 from assayloom.plans.etl.datasets import DATASETS, Dataset
 from assayloom.plans.etl.keys import KEY_FIELDS, key_field
 from assayloom.plans.etl.runs import PreparedRuns, Verdict, is_pending, open_run_table
+from assayloom.session import concurrently
 from assayloom.sources import responses
 from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.scratch import output_folder, stage
@@ -85,11 +87,14 @@ def curated_etl_run(spark: SparkSession, source: Source, output_dir: str | None
         return audit.read()
 
     records, batches = _extract(payloads, list(DATASETS.values()), output_dir)
-    runs = {name: _prepare(tables[name], dataset, records, batches) for name, dataset in DATASETS.items()}
-    entries = [_audit_entry(run_id, run_no, name, runs[name].verdict(run_no)) for run_id, (run_no, name) in steps.items()]
-    prepared = audit.prepare_batches(small_frame(spark, entries, AUDIT_SCHEMA).withColumn("created_at", utc_now()), "run_id")
+    preparations = (partial(_prepare, tables[name], dataset, records, batches) for name, dataset in DATASETS.items())
+    runs = dict(zip(DATASETS, concurrently(spark, preparations)))
+    entries = [_audit_entry(run_id, run, name, runs[name].verdict(run)) for run_id, (run, name) in steps.items()]
+    audit_rows = small_frame(spark, entries, AUDIT_SCHEMA).withColumn("created_at", utc_now())
+    prepared = audit.prepare_batches(audit_rows, "run_id")
 
     for run_id, (run_no, name) in steps.items():
+        # A stop may have come between a batch's upsert and its audit row.
         if run_no > tables[name].marks.get("last_run", run_no - 1):
             runs[name].commit(run_no)
         finished_run = {} if run_id % len(DATASETS) else {"last_run": run_no}

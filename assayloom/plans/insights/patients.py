@@ -53,6 +53,35 @@ def patient_summary(spark: SparkSession, source: Source) -> DataFrame:
     return Directory(users).name_groups(figures, "patient_name")
 
 
+def billing_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders whose billing needs a look. Void invoices do not count.
+
+    The ``finding`` is the first that applies: ``unknown_order``, ``billed_though_cancelled``,
+    ``billed_repeatedly``, or ``unbilled`` for a published order without an invoice.
+    """
+    orders, invoices = read_listings(spark, source, "lab_orders", "invoices")
+    status, invoice_count = F.col("order_status"), F.col("invoice_count")
+    listed = last_arrivals(orders, "order_id").select("order_id", "arrival_no", folded("status").alias("order_status"))
+    billed = (
+        last_arrivals(typed_invoices(invoices), "invoice_id")
+        .where(F.col("order_id").isNotNull() & ~folded("status").eqNullSafe("void"))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("invoice_count"), total_of("total").alias("total_billed"))
+    )
+    findings = {
+        "unknown_order": F.col("arrival_no").isNull(),
+        "billed_though_cancelled": (status == "cancelled") & (invoice_count > 0),
+        "billed_repeatedly": invoice_count > 1,
+        "unbilled": (status == "published") & (invoice_count == 0),
+    }
+    return (
+        listed.join(billed, "order_id", "full")
+        .fillna(0, ["invoice_count", "total_billed"])
+        .select("order_id", first_label(findings).alias("finding"), status, invoice_count, "total_billed")
+        .where(F.col("finding").isNotNull())
+    )
+
+
 def receivables_aging(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Unpaid and partly paid invoices by status and age on ``as_of``, with their whole totals."""
     invoices = typed_invoices(read_listing(spark, source, "invoices")).withColumn("status", folded("status"))

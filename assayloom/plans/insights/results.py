@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assayloom.functions.clinical import ABNORMAL_FLAGS
+from assayloom.functions.clinical import ABNORMAL_FLAGS, critical_reason
 from assayloom.functions.numbers import as_number
 from assayloom.functions.text import folded
 from assayloom.functions.times import as_day, as_time, hours_between
 from assayloom.operators.dedupe import last_arrivals
 from assayloom.operators.numbering import number_within
+from assayloom.plans.model.cleaning import typed_results
 from assayloom.sources.listings import Source, read_listing
 
 
@@ -39,6 +40,28 @@ def critical_rate_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def critical_review_delays(spark: SparkSession, source: Source, *, target_hours: float = 4.0) -> DataFrame:
+    """Per test, how many critical results a doctor reviewed within ``target_hours``, later, or not at all.
+
+    A review whose times cannot be read counts as neither in time nor late.
+    """
+    results = read_listing(spark, source, "lab_results").withColumn("is_critical", critical_reason().isNotNull())
+    unreviewed = F.col("doctor_reviewed_by").isNull()
+    hours = F.when(~unreviewed, F.col("hours_to_review"))
+    return (
+        typed_results(last_arrivals(results, "result_id").where("is_critical"))
+        .groupBy("test_type_id")
+        .agg(
+            F.count("*").alias("critical_count"),
+            F.count_if(hours <= target_hours).alias("in_time_count"),
+            F.count_if(hours > target_hours).alias("late_count"),
+            F.count_if(unreviewed).alias("unreviewed_count"),
+            F.max(hours).alias("max_review_hours"),
+            F.min(F.when(unreviewed, F.col("performed_at"))).alias("oldest_unreviewed_at"),
+        )
+    )
+
+
 def patient_result_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Every numeric result with its place in the patient's series for that test, and its change from the one before."""
     results = read_listing(spark, source, "lab_results").select(

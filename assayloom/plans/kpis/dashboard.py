@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from assayloom.operators.numbering import number_within
 from assayloom.plans.kpis import tables
 from assayloom.plans.model.cleaning import typed_invoices, typed_orders, typed_results
 from assayloom.plans.model.names import Directory
+from assayloom.session import concurrently
 from assayloom.sources.listings import Source, read_listings
 from assayloom.sources.scratch import freeze, output_folder, stage
 from assayloom.sources.stored_table import StoredTable
@@ -51,34 +53,39 @@ def kpi_dashboard_export(
 
     kpis = {
         "kpi_summary": tables.headline_figures(orders, results, invoices),
-        "doctor_kpis": freeze(tables.figures_by_doctor(orders, results, directory)),
-        "nurse_kpis": freeze(tables.figures_by_nurse(results, directory)),
-        "test_type_kpis": freeze(tables.figures_by_test(results, tests)),
         "billing_kpis": tables.figures_by_patient(invoices, directory),
+        "doctor_kpis": tables.figures_by_doctor(orders, results, directory),
+        "nurse_kpis": tables.figures_by_nurse(results, directory),
+        "test_type_kpis": tables.figures_by_test(results, tests),
     }
-    for name, rows in kpis.items():
-        export = StoredTable(spark, f"{output_dir}/{name}").create_if_missing(rows.schema, file_format="csv")
-        logger.info("Exported %s to %s", name, *export.replace(rows).folders)
+    exports = (partial(_export, rows, f"{output_dir}/{name}") for name, rows in kpis.items())
+    _, _, by_doctor, by_nurse, by_test = concurrently(spark, exports)
 
     charts = {
         "orders_by_month": _distinct_per_label(orders, F.col("order_month"), "order_id"),
         "invoice_status_split": _distinct_per_label(invoices, title_case("status"), "invoice_id"),
         "publish_status_split": _publish_split(results),
         "top_doctors_by_orders": _leaders(
-            kpis["doctor_kpis"], top, ["orders_created", "results_reviewed"], "doctor_name", "orders_created", "doctor_id"
+            by_doctor, top, ["orders_created", "results_reviewed"], "doctor_name", "orders_created", "doctor_id"
         ),
         "top_nurses_by_results": _leaders(
-            kpis["nurse_kpis"], top, ["results_performed"], "staff_name", "results_performed", "performed_by"
-        ),
-        "critical_rate_by_test_type": _leaders(
-            kpis["test_type_kpis"], top, ["result_count"], "test_name", "critical_rate_pct"
+            by_nurse, top, ["results_performed"], "staff_name", "results_performed", "performed_by"
         ),
+        "critical_rate_by_test_type": _leaders(by_test, top, ["result_count"], "test_name", "critical_rate_pct"),
     }
     points = number_within(stack_labelled("chart", charts), ["chart"], _point_order(), "position")
     table = StoredTable(spark, f"{output_dir}/charts").create_if_missing(CHART_SCHEMA)
     return table.replace(points, partition_by="chart").read()
 
 
+def _export(kpis: DataFrame, path: str) -> DataFrame:
+    """Write a KPI table as CSV, and return its rows in a form that costs nothing to read again."""
+    kpis = freeze(kpis)
+    table = StoredTable(kpis.sparkSession, path).create_if_missing(kpis.schema, file_format="csv")
+    logger.info("Exported %s", *table.replace(kpis).folders)
+    return kpis
+
+
 def _point_order() -> list[Column]:
     """Points go by weight, then by id, then by label. A chart leaves null what it does not sort by."""
     return [F.desc("weight"), F.asc_nulls_last("id"), F.asc_nulls_last("label")]

@@ -16,6 +16,10 @@ from assayloom.plans.model.cleaning import typed_invoices, typed_orders
 from assayloom.plans.model.names import Directory
 from assayloom.sources.listings import Source, read_listings
 
+# What each result row carries as a copy from its test, its order and the accounts of its staff.
+CARRIED_DETAILS = ("test_name", "unit", "patient_user_id", "ordered_at", "order_status")
+CARRIED_NAMES = ("performed_by_name", "reviewed_by_name", "doctor_name")
+
 
 def enrich_orders(spark: SparkSession, source: Source, *, by_role: bool = False) -> DataFrame:
     """Orders with their time, their month, and the names of doctor and patient."""
@@ -96,7 +100,17 @@ def enrich_invoices(spark: SparkSession, source: Source, *, by_role: bool = Fals
 
 def enrich_results_named(spark: SparkSession, source: Source) -> DataFrame:
     """Results with the gaps in their carried details filled in, and ``Unknown`` for staff nobody can name."""
-    results, tests, orders, users = read_listings(spark, source, "lab_results", "test_types", "lab_orders", "lab_users")
+    listings = read_listings(spark, source, "lab_results", "test_types", "lab_orders", "lab_users")
+    return with_found_details(*listings).select(
+        "arrival_no",
+        "result_id",
+        *(F.coalesce(name, f"found_{name}").alias(name) for name in CARRIED_DETAILS),
+        *(or_unknown(name, f"found_{name}").alias(name) for name in CARRIED_NAMES),
+    )
+
+
+def with_found_details(results: DataFrame, tests: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Add beside each carried copy, as ``found_<name>``, what its own table says. ``ordered_at`` becomes a time."""
     directory = Directory(users)
     named_orders = lookup(
         first_arrivals(orders, "order_id"),
@@ -117,14 +131,7 @@ def enrich_results_named(spark: SparkSession, source: Source) -> DataFrame:
             "test_type_id", trimmed("name").alias("found_test_name"), F.col("unit").alias("found_unit")
         ),
     }
-    details = ("test_name", "unit", "patient_user_id", "ordered_at", "order_status")
-    staff = ("performed_by_name", "reviewed_by_name", "doctor_name")
-    return lookup(results.withColumn("ordered_at", as_time("ordered_at")), dimensions).select(
-        "arrival_no",
-        "result_id",
-        *(F.coalesce(name, f"found_{name}").alias(name) for name in details),
-        *(or_unknown(name, f"found_{name}").alias(name) for name in staff),
-    )
+    return lookup(results.withColumn("ordered_at", as_time("ordered_at")), dimensions)
 
 
 def _with_people(orders: DataFrame, directory: Directory, listing: DataFrame) -> DataFrame:

@@ -187,8 +187,8 @@ def _results(orders: DataFrame, tests: DataFrame, batch: Batch) -> DataFrame:
         draft_results(with_test_panels(orders, tests, batch.seed), tests, "order_id")
         .withColumnRenamed("status", "order_status")
         .withColumn("result_id", (F.col("order_id") - 1) * max(TESTS_PER_ORDER) + F.col("position") + 1)
-        .withColumn("rule_no", rule_number("test_name"))
-        .withColumn("value", typical_value("rule_no", draws))
+        .withColumns({"rule_no": rule_number("test_name"), "score": draws.standard_normal("value")})
+        .withColumn("value", typical_value("rule_no", "score"))
         .withColumn("number", as_number("value"))
         .withColumn("flag", rule_flag("rule_no", "value", "number"))
         .withColumn("performed_at", F.col("ordered_at") + F.make_dt_interval(mins=draws.between("wait", *MINUTES_TO_RESULT)))

@@ -4,6 +4,7 @@ from assayloom.plans.store.access import clustered_lookup, results_table_round_t
 from assayloom.plans.store.changes import (
     archive_old_results,
     insert_pending_orders,
+    patch_orders,
     patch_results,
     patch_users,
     purge_cancelled_results,
@@ -15,6 +16,7 @@ __all__ = [
     "clustered_lookup",
     "insert_pending_orders",
     "lab_store_rebuild",
+    "patch_orders",
     "patch_results",
     "patch_users",
     "purge_cancelled_results",

@@ -37,9 +37,9 @@ ORDER_BOOK_SCHEMA = """
 def patch_results(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge field updates into ``patched_results``, the last value supplied for each field winning."""
     results, patches = read_listings(spark, source, "lab_results", "record_patches")
-    unpatched = F.lit(0).cast("bigint").alias("patch_count")
+    listed = first_arrivals(results, "result_id").select("result_id", "order_id", *RESULT_FIELDS)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/patched_results")
-    table.seed(first_arrivals(results, "result_id").select("result_id", "order_id", *RESULT_FIELDS, unpatched), ["result_id"])
+    table.seed(_unpatched(listed), key=["result_id"])
     merge_patches(table, patches.where("entity = 'result'"), "result_id", RESULT_FIELDS)
     return table.read()
 
@@ -53,6 +53,16 @@ def patch_users(spark: SparkSession, source: Source, output_dir: str | None = No
     return table.read().withColumn("changed", F.struct(*USER_FIELDS) != F.col("original")).drop("original")
 
 
+def patch_orders(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Merge status updates into ``patched_orders``, showing each order's status beside the one it was listed with."""
+    orders, patches = read_listings(spark, source, "lab_orders", "record_patches")
+    listed = last_arrivals(orders, "order_id").select("order_id", F.col("status").alias("listed_status"), "status")
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/patched_orders")
+    table.seed(_unpatched(listed), key=["order_id"])
+    merge_patches(table, patches.where("entity = 'order'"), "order_id", ["status"])
+    return table.read()
+
+
 def merge_patches(table: StoredTable, patches: DataFrame, key: str, fields: Sequence[str]) -> None:
     """Apply the whole log of ``patches`` in ``patch_id`` order, writing only the rows that it touches.
 
@@ -128,3 +138,7 @@ def insert_pending_orders(spark: SparkSession, source: Source, output_dir: str |
     in_use = highest_id(stack(rows.select("order_id") for rows in (stored, orders, requests)), "order_id")
     insert_with_serial(book, new_orders, "order_id", ["request_id"], {"status": F.lit("draft")}, above=in_use)
     return book.read().where(from_request)
+
+
+def _unpatched(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("patch_count", F.lit(0).cast("bigint"))

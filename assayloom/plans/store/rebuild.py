@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import reduce
+from datetime import datetime, timezone
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import first_label
-from assayloom.functions.times import time_literal, utc_now
+from assayloom.functions.times import time_literal
 from assayloom.operators.combine import stack, stack_labelled
 from assayloom.operators.validation import Constraints, with_key_faults
 from assayloom.plans.store.tables import ORDERS_SCHEMA, RESULTS_SCHEMA, store_orders, store_results
+from assayloom.session import concurrently
 from assayloom.sources.listings import Source, read_listings
 from assayloom.sources.scratch import output_folder, stage
 from assayloom.sources.stored_table import StoredTable
@@ -28,35 +29,47 @@ def lab_store_rebuild(
     """Recreate and fill ``orders``, ``results`` and ``archived_results``, and account for every source row.
 
     Rows that break a constraint go to ``refused_rows`` with the reason. An unreadable time takes
-    ``load_time``, by default the present. Returns the row count per table and outcome.
+    ``load_time``, by default that of the store's previous build or else the present, so a rerun gives
+    the same store. Returns the row count per table and outcome.
     """
     output_dir = output_folder(spark, output_dir)
     orders, results, archive = read_listings(spark, source, "lab_orders", "lab_results", "archived_results")
-    default_time = time_literal(load_time) if load_time else utc_now()
+    quarantine = StoredTable(spark, f"{output_dir}/refused_rows")
+    if load_time is None:
+        load_time = datetime.fromisoformat(quarantine.marks.get("load_time", datetime.now(timezone.utc).isoformat()))
     store = {
         name: StoredTable(spark, f"{output_dir}/{name}").drop().create_if_missing(schema)
         for name, schema in STORE_SCHEMAS.items()
     }
+    refused, _ = concurrently(
+        spark,
+        [
+            partial(_load_current, store, store_orders(orders), store_results(results), load_time),
+            partial(_restore_archive, store["archived_results"], archive),
+        ],
+    )
+    quarantine.replace(refused, load_time=load_time.isoformat())
+
+    loaded = stack_labelled("table_name", {name: table.read() for name, table in store.items()})
+    outcomes = stack([loaded.withColumn("outcome", F.lit(LOADED)), quarantine.read().select("table_name", "outcome")])
+    return outcomes.groupBy("table_name", "outcome").agg(
+        F.count("*").alias("row_count"), F.sum(F.col("value").cast("decimal(28,2)")).alias("value_sum")
+    )
 
+
+def _load_current(store: dict[str, StoredTable], orders: DataFrame, results: DataFrame, at: datetime) -> DataFrame:
+    """Load the orders, and then the results of the loaded orders. Returns the refused rows of both."""
     refused_orders = _load(
         store["orders"],
-        store_orders(orders).withColumn("ordered_at", F.coalesce("ordered_at", default_time)),
+        orders.withColumn("ordered_at", F.coalesce("ordered_at", time_literal(at))),
         Constraints("order_id", required=["patient_id", "status"]),
     )
     refused_results = _load(
         store["results"],
-        store_results(results).withColumn("performed_at", F.coalesce("performed_at", default_time)),
+        results.withColumn("performed_at", F.coalesce("performed_at", time_literal(at))),
         Constraints("result_id", required=["order_id", "test_name"], foreign_keys={"order_id": store["orders"].read()}),
     )
-    quarantine = StoredTable(spark, f"{output_dir}/refused_rows")
-    quarantine.replace(stack_labelled("table_name", {"orders": refused_orders, "results": refused_results}))
-    _restore_archive(store["archived_results"], archive)
-
-    loaded = stack_labelled("table_name", {name: table.read() for name, table in store.items()})
-    outcomes = stack([loaded.withColumn("outcome", F.lit(LOADED)), quarantine.read().select("table_name", "outcome")])
-    return outcomes.groupBy("table_name", "outcome").agg(
-        F.count("*").alias("row_count"), F.sum(F.col("value").cast("decimal(28,2)")).alias("value_sum")
-    )
+    return stack_labelled("table_name", {"orders": refused_orders, "results": refused_results})
 
 
 def _load(table: StoredTable, rows: DataFrame, constraints: Constraints) -> DataFrame:
@@ -67,8 +80,8 @@ def _load(table: StoredTable, rows: DataFrame, constraints: Constraints) -> Data
         "null_required": reduce(or_, (F.col(name).isNull() for name in constraints.required)),
         "no_parent": reduce(or_, (F.col(f"unknown_{name}") for name in constraints.foreign_keys), F.lit(False)),
     }
-    judged = with_key_faults(rows, "arrival_no", constraints).select(*rows.columns, first_label(faults, LOADED).alias("outcome"))
-    judged = stage(judged)
+    outcome = first_label(faults, otherwise=LOADED).alias("outcome")
+    judged = stage(with_key_faults(rows, "arrival_no", constraints).select(*rows.columns, outcome))
     table.append(judged.where(F.col("outcome") == LOADED))
     return judged.where(F.col("outcome") != LOADED)
 

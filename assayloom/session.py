@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+MAX_CONCURRENT_STEPS = 8
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars of their own, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -34,3 +41,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle; salts and chunks are sized from it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps at the same time, so that one's small stages do not leave the cluster idle.
+
+    Returns their results in order. An error is raised only after all steps have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

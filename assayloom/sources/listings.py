@@ -7,11 +7,13 @@ A source is a folder with one table per listing (``lab_orders.parquet``, ``lab_o
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assayloom.errors import MissingTableError
 from assayloom.operators.conform import conform
+from assayloom.session import concurrently
 from assayloom.sources.files import Folder
 from assayloom.sources.formats import FORMAT_OPTIONS
 from assayloom.sources.schemas import LISTING_SCHEMAS
@@ -44,4 +46,4 @@ def read_listing(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 def read_listings(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Several listings under their declared schemas, in the order of ``names``."""
-    return [read_listing(spark, source, name) for name in names]
+    return concurrently(spark, (partial(read_listing, spark, source, name) for name in names))

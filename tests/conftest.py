@@ -73,9 +73,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
+def as_if_large(settings, monkeypatch):
     """Makes small data take the paths of large data: nothing is broadcast, and shuffles stay split."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("assayloom.operators.numbering.MIN_CHUNK_ROWS", 1)
 
 
 @pytest.fixture
