@@ -65,4 +65,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif name == "output_dir":
             command.add_argument(flag, help="folder for the job's tables; without it they are discarded at the end")
         else:
-            command.add_argument(flag, type=_PARSERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+            parse = _PARSERS.get(kind, kind)
+            command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")

@@ -15,5 +15,6 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every batch and streaming job, in order of subject."""
-    subjects = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    packages = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    subjects = [importlib.import_module(package.name) for package in packages]
     return {name: getattr(subject, name) for subject in (*subjects, streaming) for name in subject.__all__}

@@ -36,11 +36,13 @@ def delete_by_keys(
 def net_patches(patches: DataFrame, key: str, fields: Sequence[str], order: str) -> DataFrame:
     """Per key, the last non-null value supplied for each field, and the ``patch_count`` of distinct patches."""
     last_supplied = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in fields]
-    return patches.where(F.col(key).isNotNull()).groupBy(key).agg(*last_supplied, F.count_distinct(order).alias("patch_count"))
+    targeted = patches.where(F.col(key).isNotNull())
+    return targeted.groupBy(key).agg(*last_supplied, F.count_distinct(order).alias("patch_count"))
 
 
 def patched_rows(rows: DataFrame, net: DataFrame, key: str) -> DataFrame:
     """The new state of the rows that ``net`` has an entry for. A null in ``net`` keeps the old value."""
     changes = net.select(key, F.struct(*net.columns).alias("_change"))
     fields = [name for name in net.columns if name != key and name in rows.columns]
-    return rows.join(changes, key).withColumns({name: F.coalesce(f"_change.{name}", name) for name in fields}).drop("_change")
+    merged = {name: F.coalesce(f"_change.{name}", name) for name in fields}
+    return rows.join(changes, key).withColumns(merged).drop("_change")

@@ -88,6 +88,7 @@ def order_level_board(
 
 def _latest_published(results: DataFrame) -> DataFrame:
     """Only the status makes a result published here. Undated rows lose, and ties go to the lowest id."""
-    published = results.where(folded("publish_status") == "published").withColumn("published_at", as_time("published_at"))
+    timed = results.withColumn("published_at", as_time("published_at"))
+    published = timed.where(folded("publish_status") == "published")
     newest_first = [F.desc_nulls_last("published_at"), F.asc_nulls_last("result_id"), "arrival_no"]
     return keep_first(published, ["order_id"], newest_first)

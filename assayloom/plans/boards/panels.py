@@ -12,8 +12,7 @@ from assayloom.functions.columns import ColumnOrName, column
 from assayloom.functions.text import folded
 from assayloom.operators.combine import stack_labelled
 from assayloom.operators.histogram import histogram
-from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import output_table
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +58,7 @@ def publish_board(
     """
     rows = stack_labelled("panel", panels)
     columns = [part for part in ("panel", "label", "sublabel", "figure", "bin_low", "bin_high") if part in rows.columns]
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}")
+    table = output_table(spark, output_dir, name)
     table.replace(rows.select(*columns).withColumnRenamed("figure", figure), partition_by="panel", **marks)
     logger.info("Wrote %s to %s", name, *table.folders)
     return table.read()

@@ -14,8 +14,7 @@ from assayloom.operators.conform import small_frame
 from assayloom.operators.dedupe import keep_first
 from assayloom.plans.etl.runs import PreparedRuns, is_pending, open_run_table
 from assayloom.sources.listings import Source, read_listing
-from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import output_table
 
 logger = logging.getLogger(__name__)
 
@@ -43,19 +42,23 @@ def invoice_typed_load(
 
     Returns the table. Each run's row count before and after cleanup goes to ``invoices_typed_runs``.
     """
-    output_dir = output_folder(spark, output_dir)
-    table = open_run_table(spark, f"{output_dir}/invoices_typed", BILLING_SCHEMA)
+    table = open_run_table(spark, output_dir, "invoices_typed", BILLING_SCHEMA)
     pending = read_listing(spark, source, "invoices").where(is_pending(table, reload_from))
     rows_before = dict(pending.groupBy("run_no").count().collect())
     kept = keep_first(billing_rows(pending), ["run_no", "id"], ["arrival_no"]).drop("arrival_no")
     runs = PreparedRuns.write(table, kept, refused=dict.fromkeys(rows_before, "no row has an invoice_id"))
 
     report = [
-        {"run_no": run, "rows_before": rows_before[run], "rows_after": verdict.row_count, "error_message": verdict.error}
+        {
+            "run_no": run,
+            "rows_before": rows_before[run],
+            "rows_after": verdict.row_count,
+            "error_message": verdict.error,
+        }
         for run, verdict in sorted(runs.verdicts.items())
     ]
     logger.info("Invoice runs: %s", report)
-    reports = StoredTable(spark, f"{output_dir}/invoices_typed_runs").create_if_missing(RUN_REPORT_SCHEMA, ["run_no"])
+    reports = output_table(spark, output_dir, "invoices_typed_runs").create_if_missing(RUN_REPORT_SCHEMA, ["run_no"])
     reports.upsert(small_frame(spark, report, RUN_REPORT_SCHEMA))
     runs.commit_all()
     return table.read().drop("run_no")

@@ -29,8 +29,8 @@ from assayloom.plans.etl.runs import PreparedRuns, Verdict, is_pending, open_run
 from assayloom.session import concurrently
 from assayloom.sources import responses
 from assayloom.sources.listings import Source, read_listing
-from assayloom.sources.scratch import output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.scratch import stage
+from assayloom.sources.stored_table import StoredTable, output_table
 
 AUDIT_SCHEMA = """
     run_id bigint, run_no int, dataset_name string, row_count bigint, load_status string,
@@ -62,7 +62,6 @@ def load_dataset(
     payloads: DataFrame, dataset: Dataset, output_dir: str | None, reload_from: int | None = None
 ) -> DataFrame:
     """Load a dataset's pending runs, and again those from ``reload_from`` on. Returns its table."""
-    output_dir = output_folder(payloads.sparkSession, output_dir)
     table = _open_table(payloads.sparkSession, output_dir, dataset)
     records, batches = _extract(payloads.where(is_pending(table, reload_from)), [dataset], output_dir)
     _prepare(table, dataset, records, batches).commit_all()
@@ -74,9 +73,8 @@ def curated_etl_run(spark: SparkSession, source: Source, output_dir: str | None
 
     Each batch gets one audit row, whether it succeeds or fails, and a failure does not stop later batches.
     """
-    output_dir = output_folder(spark, output_dir)
     tables = {name: _open_table(spark, output_dir, dataset) for name, dataset in DATASETS.items()}
-    audit = StoredTable(spark, f"{output_dir}/etl_run_audit").create_if_missing(AUDIT_SCHEMA)
+    audit = output_table(spark, output_dir, "etl_run_audit").create_if_missing(AUDIT_SCHEMA)
     payloads = read_listing(spark, source, "api_payloads").where(is_pending(audit))
     run_numbers = sorted(row.run_no for row in payloads.select("run_no").distinct().collect())
 
@@ -102,11 +100,11 @@ def curated_etl_run(spark: SparkSession, source: Source, output_dir: str | None
     return audit.read()
 
 
-def _open_table(spark: SparkSession, output_dir: str, dataset: Dataset) -> StoredTable:
-    return open_run_table(spark, f"{output_dir}/{dataset.table_name}", dataset.schema)
+def _open_table(spark: SparkSession, output_dir: str | None, dataset: Dataset) -> StoredTable:
+    return open_run_table(spark, output_dir, dataset.table_name, dataset.schema)
 
 
-def _extract(payloads: DataFrame, datasets: Sequence[Dataset], output_dir: str) -> tuple[DataFrame, list[Row]]:
+def _extract(payloads: DataFrame, datasets: Sequence[Dataset], output_dir: str | None) -> tuple[DataFrame, list[Row]]:
     """Parse the responses once and set the unusable aside. Returns the records, and each batch's key field."""
     fields = dict.fromkeys([*KEY_FIELDS, *(name for dataset in datasets for name in dataset.fields)])
     wanted = payloads.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
@@ -134,7 +132,8 @@ def _key_of_run(batches: Sequence[Row]) -> Column:
     runs_by_field = defaultdict(list)
     for batch in batches:
         runs_by_field[batch.key].append(batch.run_no)
-    return usable_key(F.coalesce(*(F.when(F.col("run_no").isin(runs_by_field[name]), F.col(name)) for name in KEY_FIELDS)))
+    chosen = (F.when(F.col("run_no").isin(runs_by_field[name]), F.col(name)) for name in KEY_FIELDS)
+    return usable_key(F.coalesce(*chosen))
 
 
 def _with_amounts(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.times import utc_now
-from assayloom.sources.stored_table import PreparedBatches, StoredTable
+from assayloom.sources.stored_table import PreparedBatches, StoredTable, output_table
 
 logger = logging.getLogger(__name__)
 
@@ -23,10 +23,10 @@ class Verdict:
     error: str | None = None
 
 
-def open_run_table(spark: SparkSession, path: str, schema: str) -> StoredTable:
+def open_run_table(spark: SparkSession, output_dir: str | None, name: str, schema: str) -> StoredTable:
     """A table keyed by ``id`` in which a later run overwrites an earlier one, created if it is missing."""
     columns = f"{schema}, load_ts timestamp_ntz, run_no int"
-    return StoredTable(spark, path).create_if_missing(columns, key=["id"], sequence=["run_no"])
+    return output_table(spark, output_dir, name).create_if_missing(columns, key=["id"], sequence=["run_no"])
 
 
 def is_pending(table: StoredTable, reload_from: int | None = None) -> Column:

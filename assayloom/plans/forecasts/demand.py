@@ -18,8 +18,7 @@ from assayloom.operators.conform import small_frame
 from assayloom.operators.dedupe import last_arrivals
 from assayloom.plans.forecasts.reporting import mean_absolute_errors, report_quality
 from assayloom.sources.listings import Source, read_listing
-from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import output_table
 
 PRIORITIES = ("routine", "urgent")
 BASELINE_DAYS = 28
@@ -43,7 +42,7 @@ def forecast_daily_orders(
     """
     orders = read_listing(spark, source, "lab_orders")
     counts = daily_counts(orders, start - timedelta(weeks=history_weeks), start + timedelta(days=days))
-    forecast = StoredTable(spark, f"{output_folder(spark, output_dir)}/order_forecast").replace(extrapolate(counts, start))
+    forecast = output_table(spark, output_dir, "order_forecast").replace(extrapolate(counts, start))
     errors = mean_absolute_errors(forecast.read(), "actual_orders", "forecast_orders", "baseline_orders")
     report_quality(forecast, "mean absolute error in orders per day", *errors)
     return forecast.read().drop("baseline_orders")
@@ -51,9 +50,10 @@ def forecast_daily_orders(
 
 def daily_counts(orders: DataFrame, first: date, end: date) -> DataFrame:
     """``actual_orders`` per priority and day from ``first`` until before ``end``, with 0 for quiet days."""
-    dated = orders.select("arrival_no", "order_id", folded("priority").alias("priority"), as_day("ordered_at").alias("day"))
+    dated = orders.withColumns({"priority": folded("priority"), "day": as_day("ordered_at")})
     every_day = [{"day": (first + timedelta(days=offset)).isoformat()} for offset in range((end - first).days)]
-    calendar = small_frame(orders.sparkSession, every_day, "day date").withColumn("priority", F.explode(F.lit(list(PRIORITIES))))
+    every_priority = F.explode(F.lit(list(PRIORITIES)))
+    calendar = small_frame(orders.sparkSession, every_day, "day date").withColumn("priority", every_priority)
     return (
         stack([last_arrivals(dated, "order_id"), calendar])
         .groupBy("priority", "day")

@@ -18,7 +18,8 @@ QUALITY_SCHEMA = "measure string, model double, baseline double"
 def report_quality(predictions: StoredTable, measure: str, model: float | None, baseline: float | None) -> None:
     """Log a model's quality beside its baseline's, and store both in a table named after the predictions."""
     logger.info("%s of %s: %s, against a baseline of %s", measure, predictions.path, model, baseline)
-    report = small_frame(predictions.spark, [{"measure": measure, "model": model, "baseline": baseline}], QUALITY_SCHEMA)
+    figures = {"measure": measure, "model": model, "baseline": baseline}
+    report = small_frame(predictions.spark, [figures], QUALITY_SCHEMA)
     StoredTable(predictions.spark, f"{predictions.path}_quality").replace(report)
 
 

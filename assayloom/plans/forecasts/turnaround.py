@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.text import folded
-from assayloom.functions.times import as_time, minutes_between, time_literal
+from assayloom.functions.times import minutes_between, time_literal
 from assayloom.operators.combine import stack_labelled
 from assayloom.operators.dedupe import last_arrivals
 from assayloom.operators.lookup import lookup
 from assayloom.plans.forecasts.reporting import mean_absolute_errors, report_quality
-from assayloom.plans.model.cleaning import typed_orders
+from assayloom.plans.model.cleaning import typed_orders, typed_results
 from assayloom.sources.listings import Source, read_listings
-from assayloom.sources.scratch import output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.scratch import stage
+from assayloom.sources.stored_table import output_table
 
 # The factors in the order of fitting, each with the number of imagined ordinary results that hold
 # back the effect of a rare level.
@@ -37,13 +37,13 @@ def predict_turnaround(
     The model is saved as ``turnaround_model``. Its mean absolute error is reported beside that of
     always predicting the training median.
     """
-    output_dir = output_folder(spark, output_dir)
     timed = stage(timed_results(*read_listings(spark, source, "lab_results", "lab_orders")))
     is_past = F.col("ordered_at") < time_literal(train_before)
-    model = StoredTable(spark, f"{output_dir}/turnaround_model").replace(fit_turnaround(timed.where(is_past)))
+    model = output_table(spark, output_dir, "turnaround_model").replace(fit_turnaround(timed.where(is_past)))
 
-    predicted = score_turnaround(timed.where(~is_past), model.read()).select("result_id", "actual_minutes", "predicted_minutes")
-    predictions = StoredTable(spark, f"{output_dir}/turnaround_predictions").replace(predicted)
+    scored = score_turnaround(timed.where(~is_past), model.read())
+    predicted = scored.select("result_id", "actual_minutes", "predicted_minutes")
+    predictions = output_table(spark, output_dir, "turnaround_predictions").replace(predicted)
     (median,) = timed.where(is_past).agg(F.percentile_approx("actual_minutes", 0.5)).first()
     compared = predictions.read().withColumn("median", F.lit(median).cast("double"))
     errors = mean_absolute_errors(compared, "actual_minutes", "predicted_minutes", "median")
@@ -53,7 +53,7 @@ def predict_turnaround(
 
 def timed_results(results: DataFrame, orders: DataFrame) -> DataFrame:
     """Results in their latest state that took a positive number of ``actual_minutes``, with their order's details."""
-    performed = last_arrivals(results.withColumn("performed_at", as_time("performed_at")), "result_id").drop("ordered_at")
+    performed = last_arrivals(typed_results(results), "result_id").drop("ordered_at")
     ordered = last_arrivals(typed_orders(orders), "order_id").select("order_id", "priority", "ordered_at")
     return (
         lookup(performed, {"order_id": ordered}, "inner", skew_like=results)
@@ -78,10 +78,12 @@ def fit_turnaround(training: DataFrame) -> DataFrame:
     )
     effects = {}
     for factor, restraint in FACTORS.items():
-        effect = stage(cells.groupBy(factor).agg((F.sum("unexplained") / (F.sum("results") + restraint)).alias("effect")))
+        restrained_mean = F.sum("unexplained") / (F.sum("results") + restraint)
+        effect = stage(cells.groupBy(factor).agg(restrained_mean.alias("effect")))
         effects[factor] = effect.toDF("level", "effect")
         left_over = F.col("unexplained") - F.col("results") * F.col("effect")
-        cells = lookup(cells, {factor: effect}, "inner", list(FACTORS)).withColumn("unexplained", left_over).drop("effect")
+        explained = lookup(cells, {factor: effect}, "inner", spread_by=list(FACTORS))
+        cells = explained.withColumn("unexplained", left_over).drop("effect")
     return stack_labelled("factor", effects)
 
 

@@ -25,7 +25,7 @@ from assayloom.plans.forecasts.reporting import report_quality
 from assayloom.plans.model.cleaning import typed_invoices, typed_patients
 from assayloom.sources.listings import Source, read_listings
 from assayloom.sources.scratch import output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 
 # A patient's record counts as much as this many invoices of an average patient.
 HISTORY_RESTRAINT = 5
@@ -36,7 +36,7 @@ CHANCE_AUC = 0.5
 
 @dataclass(frozen=True)
 class UnpaidRiskModel:
-    """What was learned: a record per patient, the overall unpaid share, and the regression if both outcomes occurred."""
+    """A record per patient, the overall unpaid share, and a regression if both outcomes occurred in training."""
 
     patients: DataFrame
     unpaid_share: float
@@ -62,7 +62,8 @@ class UnpaidRiskModel:
         folder = f"regression-{uuid4().hex}" if self.regression else None
         if self.regression:
             self.regression.save(f"{path}/{folder}")
-        StoredTable(self.patients.sparkSession, path).replace(self.patients, unpaid_share=self.unpaid_share, regression=folder)
+        table = StoredTable(self.patients.sparkSession, path)
+        table.replace(self.patients, unpaid_share=self.unpaid_share, regression=folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> UnpaidRiskModel:
@@ -76,7 +77,8 @@ class UnpaidRiskModel:
         if self.regression is None:
             return invoices.withColumn("risk", F.lit(self.unpaid_share))
         described = _with_records(invoices, self.patients).select(*invoices.columns, _features(self.unpaid_share))
-        return self.regression.transform(described).select(*invoices.columns, vector_to_array("probability")[1].alias("risk"))
+        risk = vector_to_array(F.col("probability"))[1]
+        return self.regression.transform(described).select(*invoices.columns, risk.alias("risk"))
 
 
 def predict_unpaid_invoices(
@@ -99,7 +101,7 @@ def predict_unpaid_invoices(
     model_path = f"{output_dir}/unpaid_model"
     UnpaidRiskModel.fit(labelled.where(is_past), profiles).save(model_path)
     scored = UnpaidRiskModel.load(spark, model_path).score(labelled.where(~is_past & is_due))
-    risks = StoredTable(spark, f"{output_dir}/unpaid_risks").replace(scored.select("invoice_id", "unpaid", "risk"))
+    risks = output_table(spark, output_dir, "unpaid_risks").replace(scored.select("invoice_id", "unpaid", "risk"))
     report_quality(risks, "area under the ROC curve", _area_under_roc(risks.read()), CHANCE_AUC)
     return risks.read()
 
@@ -108,7 +110,8 @@ def labelled_invoices(invoices: DataFrame) -> DataFrame:
     """Dated invoices with a status, in their latest state. Anything but paid counts as ``unpaid``."""
     return (
         last_arrivals(typed_invoices(invoices), "invoice_id")
-        .select("invoice_id", "patient_key", "total", "created_at", (blank_to_null(folded("status")) != "paid").alias("unpaid"))
+        .withColumn("unpaid", blank_to_null(folded("status")) != "paid")
+        .select("invoice_id", "patient_key", "total", "created_at", "unpaid")
         .dropna(subset=["created_at", "unpaid"])
     )
 
@@ -116,7 +119,10 @@ def labelled_invoices(invoices: DataFrame) -> DataFrame:
 def _patient_records(training: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per patient, however many profiles or invoices they have."""
     inpatient = (folded("current_status") == "inpatient").cast("double").alias("inpatient")
-    facts = [typed_patients(profiles).select("patient_key", "date_of_birth", inpatient), training.select("patient_key", "unpaid")]
+    facts = [
+        typed_patients(profiles).select("patient_key", "date_of_birth", inpatient),
+        training.select("patient_key", "unpaid"),
+    ]
     return (
         stack(facts)
         .where(F.col("patient_key").isNotNull())

@@ -11,18 +11,17 @@ from assayloom.functions.times import as_time
 from assayloom.sources import responses
 from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.schemas import LISTING_SCHEMAS
-from assayloom.sources.scratch import output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.scratch import stage
+from assayloom.sources.stored_table import output_table
 
 _ORDER_FIELDS = ("id", "order_id", "patient_id", "doctor_id", "priority", "status", "created_at")
 
 
 def json_envelope_unwrap(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store every response's records as JSON, quarantine the unusable ones, and report each one's shape."""
-    output_dir = output_folder(spark, output_dir)
     payloads = responses.distinct_responses(read_listing(spark, source, "api_payloads"))
     unwrapped = stage(responses.unwrap_to_json(payloads))
-    records = StoredTable(spark, f"{output_dir}/raw_records").create_if_missing(responses.RECORD_SCHEMA)
+    records = output_table(spark, output_dir, "raw_records").create_if_missing(responses.RECORD_SCHEMA)
     records.replace(responses.records_of(unwrapped), partition_by="dataset")
     responses.quarantine(unwrapped, output_dir)
     return responses.responses_of(unwrapped).select("payload_id", "dataset", "shape", "record_count")
@@ -30,14 +29,14 @@ def json_envelope_unwrap(spark: SparkSession, source: Source, output_dir: str |
 
 def json_records_scan(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Land the order responses as JSON files, and read their records from there into typed rows."""
-    output_dir = output_folder(spark, output_dir)
-    landing = StoredTable(spark, f"{output_dir}/landed_orders")
+    landing = output_table(spark, output_dir, "landed_orders")
     landing.create_if_missing(LISTING_SCHEMAS["api_payloads"], file_format="json")
-    landing.replace(responses.distinct_responses(read_listing(spark, source, "api_payloads").where("dataset = 'orders'")))
+    orders = read_listing(spark, source, "api_payloads").where("dataset = 'orders'")
+    landing.replace(responses.distinct_responses(orders))
     return typed_order_records(landing.read(), output_dir)
 
 
-def typed_order_records(payloads: DataFrame, output_dir: str) -> DataFrame:
+def typed_order_records(payloads: DataFrame, output_dir: str | None) -> DataFrame:
     """The records of order responses under a fixed schema. One bad field nulls only its own column."""
     typed = {
         "order_id": F.coalesce(as_id("id"), as_id("order_id")),

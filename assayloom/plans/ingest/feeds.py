@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from assayloom.functions.columns import first_label
 from assayloom.sources import responses
 from assayloom.sources.listings import Source, read_listing
-from assayloom.sources.scratch import output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.scratch import stage
+from assayloom.sources.stored_table import output_table
 
 # A feed that uses data as field names has no end of paths. Those beyond this many share one map column.
 MAX_FLAT_COLUMNS = 1000
@@ -39,7 +39,6 @@ def first_appearance() -> Column:
 
 def json_flatten(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write one flat table per feed, with a column per dotted path, and return one row per leaf."""
-    output_dir = output_folder(spark, output_dir)
     records = stage(
         responses.records_of(flattened_feeds(spark, source)).select(*_LOCATION, "leaves", "dataset"),
         partition_by="dataset",
@@ -49,7 +48,7 @@ def json_flatten(spark: SparkSession, source: Source, output_dir: str | None = N
 
     for feed in _layouts(leaf_rows).toLocalIterator():
         flat = _flat_table(records.where(F.col("dataset") == feed.dataset), feed.layout)
-        StoredTable(spark, f"{output_dir}/flat/{quote(feed.dataset, safe='')}").recreate(flat)
+        output_table(spark, output_dir, f"flat/{quote(feed.dataset, safe='')}").recreate(flat)
 
     kind, text = F.col("kind"), F.col("text")
     return leaf_rows.where(F.col("place").isNotNull()).select(

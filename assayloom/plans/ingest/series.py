@@ -14,8 +14,8 @@ from assayloom.operators.numbering import number_within
 from assayloom.plans.ingest.feeds import first_appearance, flattened_feeds, texts_by_path
 from assayloom.sources import responses
 from assayloom.sources.listings import Source
-from assayloom.sources.scratch import output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.scratch import stage
+from assayloom.sources.stored_table import output_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,13 +35,13 @@ def lab_series(spark: SparkSession, source: Source, output_dir: str | None = Non
 
     The fields chosen for each feed go to ``feed_roles``, with an error for a feed that has no value field.
     """
-    output_dir = output_folder(spark, output_dir)
     unwrapped = stage(flattened_feeds(spark, source))
     responses.quarantine(unwrapped, output_dir)
     records = responses.records_of(unwrapped)
 
     error = F.when(F.col("value_column").isNull(), "no field holds a numeric value")
-    roles = StoredTable(spark, f"{output_dir}/feed_roles").replace(column_roles(records).withColumn("error", error)).read()
+    report = column_roles(records).withColumn("error", error)
+    roles = output_table(spark, output_dir, "feed_roles").replace(report).read()
     for feed in roles.toLocalIterator():
         logger.log(logging.ERROR if feed.error else logging.INFO, "Feed roles: %s", feed.asDict())
 
@@ -61,7 +61,7 @@ def lab_series(spark: SparkSession, source: Source, output_dir: str | None = Non
     )
     in_time_order = [F.asc_nulls_last("measured_at"), "payload_id", "position"]
     series = number_within(points, ["dataset"], in_time_order, "point_no", start=0)
-    return StoredTable(spark, f"{output_dir}/lab_series").replace(series.orderBy("dataset", "point_no")).read()
+    return output_table(spark, output_dir, "lab_series").replace(series.orderBy("dataset", "point_no")).read()
 
 
 def column_roles(records: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from assayloom.functions.clinical import turnaround_minutes
 from assayloom.plans.model.cleaning import typed_orders
 from assayloom.sources.listings import Source, read_listing
-from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import output_table
 
 PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 # An estimate's rank is off by at most one part in this many.
@@ -51,7 +50,7 @@ def approx_unique_patients(spark: SparkSession, source: Source, output_dir: str
         .groupBy("doctor_id", "order_month")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("patient_user_id", SKETCH_PRECISION).alias("patients"))
     )
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/patient_sketches")
+    table = output_table(spark, output_dir, "patient_sketches")
     return unique_patients_from(table.replace(sketches).read())
 
 

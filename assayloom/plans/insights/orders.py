@@ -71,7 +71,8 @@ def order_stage_durations(spark: SparkSession, source: Source) -> DataFrame:
 def outstanding_tests(spark: SparkSession, source: Source) -> DataFrame:
     """For orders that have a request form: tests that are still ``missing``, and ``unrequested`` results."""
     requests, results = read_listings(spark, source, "order_requests", "lab_results")
-    requested = requests.select("order_id", F.explode("test_type_ids").alias("test_type_id"), F.lit(True).alias("asked"))
+    listed = F.explode("test_type_ids").alias("test_type_id")
+    requested = requests.select("order_id", listed, F.lit(True).alias("asked"))
     performed = results.select("order_id", "test_type_id", F.lit(False).alias("asked"))
     finding = first_label({"missing": F.every("asked"), "unrequested": ~F.some("asked")})
     return (

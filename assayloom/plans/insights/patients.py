@@ -28,12 +28,13 @@ def patient_summary(spark: SparkSession, source: Source) -> DataFrame:
         spark, source, "lab_orders", "lab_results", "invoices", "care_assignments", "lab_users"
     )
     patient = "patient_user_id"
+    invoices = typed_invoices(invoices).withColumn(patient, F.col("patient_key"))
     # Stacked instead of joined, the four sources share one aggregation and cannot multiply each other.
     events = stack(
         [
             last_arrivals(typed_orders(orders), "order_id").select(patient, "order_id", "ordered_at"),
-            last_arrivals(results, "result_id").select(patient, "result_id", (folded("flag") == "critical").alias("critical")),
-            last_arrivals(typed_invoices(invoices), "invoice_id").select(F.col("patient_key").alias(patient), "invoice_id", "total"),
+            last_arrivals(results, "result_id").select(patient, "result_id", folded("flag").alias("flag")),
+            last_arrivals(invoices, "invoice_id").select(patient, "invoice_id", "total"),
             assignments.where("active").select(patient, "doctor_user_id").distinct(),
         ]
     )
@@ -44,7 +45,7 @@ def patient_summary(spark: SparkSession, source: Source) -> DataFrame:
             F.count("order_id").alias("order_count"),
             F.max("ordered_at").alias("last_ordered_at"),
             F.count("result_id").alias("result_count"),
-            F.count_if("critical").alias("critical_results"),
+            F.count_if(F.col("flag") == "critical").alias("critical_results"),
             F.count("invoice_id").alias("invoice_count"),
             total_of("total").alias("total_billed"),
             F.count("doctor_user_id").alias("active_doctors"),
@@ -86,7 +87,8 @@ def receivables_aging(spark: SparkSession, source: Source, *, as_of: date = DEFA
     """Unpaid and partly paid invoices by status and age on ``as_of``, with their whole totals."""
     invoices = typed_invoices(read_listing(spark, source, "invoices")).withColumn("status", folded("status"))
     age = days_until(F.col("created_at").cast("date"), as_of)
-    band = first_label({"undated": age.isNull()} | {name: age <= days for name, days in RECEIVABLE_BANDS.items()}, "over_90")
+    bands = {"undated": age.isNull()} | {name: age <= days for name, days in RECEIVABLE_BANDS.items()}
+    band = first_label(bands, otherwise="over_90")
     return (
         last_arrivals(invoices, "invoice_id")
         .where(F.col("status").isin(*OPEN_STATUSES))

@@ -17,7 +17,8 @@ from assayloom.sources.listings import Source, read_listing
 
 def critical_rate_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Per test and day, the critical and abnormal results, and their rates over the last seven days."""
-    results = read_listing(spark, source, "lab_results").withColumns({"day": as_day("performed_at"), "flag": folded("flag")})
+    listing = read_listing(spark, source, "lab_results")
+    results = listing.withColumns({"day": as_day("performed_at"), "flag": folded("flag")})
     daily = (
         last_arrivals(results, "result_id")
         .where(F.col("day").isNotNull())

@@ -1,5 +1,6 @@
 WITH updated AS (
-    SELECT coalesce(p.status, o.status) AS entered_status, o.priority AS entered_priority, as_time(o.ordered_at) AS since
+    SELECT
+        coalesce(p.status, o.status) AS entered_status, o.priority AS entered_priority, as_time(o.ordered_at) AS since
     FROM last_orders o
     LEFT JOIN (
         SELECT order_id, arg_max(status, patch_id) AS status FROM record_patches WHERE entity = 'order' GROUP BY ALL

@@ -16,8 +16,8 @@ from assayloom.plans.model.cleaning import typed_invoices, typed_orders, typed_r
 from assayloom.plans.model.names import Directory
 from assayloom.session import concurrently
 from assayloom.sources.listings import Source, read_listings
-from assayloom.sources.scratch import freeze, output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.scratch import freeze, stage
+from assayloom.sources.stored_table import StoredTable, output_table
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,6 @@ def kpi_dashboard_export(
 
     Each table replaces its earlier output in one step. The three ranked charts show ``top`` rows.
     """
-    output_dir = output_folder(spark, output_dir)
     users, orders, results, invoices, tests = read_listings(
         spark, source, "lab_users", "lab_orders", "lab_results", "invoices", "test_types"
     )
@@ -58,7 +57,7 @@ def kpi_dashboard_export(
         "nurse_kpis": tables.figures_by_nurse(results, directory),
         "test_type_kpis": tables.figures_by_test(results, tests),
     }
-    exports = (partial(_export, rows, f"{output_dir}/{name}") for name, rows in kpis.items())
+    exports = (partial(_export, rows, output_table(spark, output_dir, name)) for name, rows in kpis.items())
     _, _, by_doctor, by_nurse, by_test = concurrently(spark, exports)
 
     charts = {
@@ -74,15 +73,15 @@ def kpi_dashboard_export(
         "critical_rate_by_test_type": _leaders(by_test, top, ["result_count"], "test_name", "critical_rate_pct"),
     }
     points = number_within(stack_labelled("chart", charts), ["chart"], _point_order(), "position")
-    table = StoredTable(spark, f"{output_dir}/charts").create_if_missing(CHART_SCHEMA)
+    table = output_table(spark, output_dir, "charts").create_if_missing(CHART_SCHEMA)
     return table.replace(points, partition_by="chart").read()
 
 
-def _export(kpis: DataFrame, path: str) -> DataFrame:
+def _export(kpis: DataFrame, table: StoredTable) -> DataFrame:
     """Write a KPI table as CSV, and return its rows in a form that costs nothing to read again."""
     kpis = freeze(kpis)
-    table = StoredTable(kpis.sparkSession, path).create_if_missing(kpis.schema, file_format="csv")
-    logger.info("Exported %s", *table.replace(kpis).folders)
+    table.create_if_missing(kpis.schema, file_format="csv").replace(kpis)
+    logger.info("Exported %s", *table.folders)
     return kpis
 
 
@@ -105,7 +104,9 @@ def _publish_split(results: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(kpis: DataFrame, top: int, rank_by: list[str], label: str, value: str, key: str | None = None) -> DataFrame:
+def _leaders(
+    kpis: DataFrame, top: int, rank_by: list[str], label: str, value: str, key: str | None = None
+) -> DataFrame:
     points = kpis.select(
         F.col(label).alias("label"),
         F.col(value).cast("double").alias("value"),

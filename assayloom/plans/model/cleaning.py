@@ -23,7 +23,9 @@ def typed_users(users: DataFrame) -> DataFrame:
         {
             "full_name": full_name("first_name", "last_name"),
             "display_name": display_name("first_name", "last_name", username),
-            "prefix_group": first_label({group: username.startswith(start) for group, start in USERNAME_PREFIXES.items()}),
+            "prefix_group": first_label(
+                {group: username.startswith(start) for group, start in USERNAME_PREFIXES.items()}
+            ),
             "role_group": first_label({group: role == group.upper() for group in USERNAME_PREFIXES}),
         }
     )

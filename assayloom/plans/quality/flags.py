@@ -39,11 +39,12 @@ def flag_bounds_audit(spark: SparkSession, source: Source) -> DataFrame:
         },
         otherwise="normal",
     )
+    test_total = F.sum("result_count").over(Window.partitionBy("test_type_id"))
     return (
         lookup(_measurements(results), {"test_type_id": bounds}, "inner", skew_like=results)
         .groupBy("test_type_id", folded("flag").alias("entered_flag"), bounds_flag.alias("bounds_flag"))
         .agg(F.count("*").alias("result_count"))
-        .withColumn("share_of_test", F.col("result_count") / F.sum("result_count").over(Window.partitionBy("test_type_id")))
+        .withColumn("share_of_test", F.col("result_count") / test_total)
     )
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assayloom.errors import ValidationError
-from assayloom.functions.times import as_time
 from assayloom.operators.combine import stack_labelled
 from assayloom.operators.conform import normalize_names
 from assayloom.operators.validation import Constraints, key_checks, violations
+from assayloom.plans.model.cleaning import typed_orders, typed_results
 from assayloom.sources.listings import Source, read_as_stored, read_listings
 from assayloom.sources.scratch import freeze
 
@@ -22,10 +22,8 @@ def validate_datasets(spark: SparkSession, source: Source, *, strict: bool = Fal
 
     All checks are reported. With ``strict``, a check that still fails after cleanup raises ``ValidationError``.
     """
-    checks = stack_labelled(
-        "dataset",
-        {name: key_checks(normalize_names(read_as_stored(spark, source, name)), key) for name, key in DATASET_KEYS.items()},
-    )
+    listings = {name: normalize_names(read_as_stored(spark, source, name)) for name in DATASET_KEYS}
+    checks = stack_labelled("dataset", {name: key_checks(listings[name], key) for name, key in DATASET_KEYS.items()})
     if strict:
         checks = freeze(checks)
         failed = checks.where("stage = 'cleaned' AND NOT passed").collect()
@@ -44,8 +42,8 @@ def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
     return stack_labelled(
         "table_name",
         {
-            "lab_orders": violations(orders.withColumn("ordered_at", as_time("ordered_at")), "arrival_no", order_rules),
-            "lab_results": violations(results.withColumn("performed_at", as_time("performed_at")), "arrival_no", result_rules),
+            "lab_orders": violations(typed_orders(orders), "arrival_no", order_rules),
+            "lab_results": violations(typed_results(results), "arrival_no", result_rules),
             "students": violations(students, "id", Constraints(max_lengths=ROSTER_LENGTHS)),
         },
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from assayloom.functions.times import as_time
 from assayloom.operators.combine import stack_labelled
 from assayloom.operators.profile import column_profile
 from assayloom.plans.model.cleaning import BOUNDS
+from assayloom.session import concurrently
 from assayloom.sources.listings import Source, read_as_stored, read_listings
 from assayloom.sources.schemas import LISTING_SCHEMAS
 
@@ -37,18 +39,21 @@ def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every listing's columns as they are stored, with their types, the row count and the number of nulls."""
     names = source if isinstance(source, Mapping) else LISTING_SCHEMAS
     measures = {"null_count": lambda value: F.count("*") - F.count(value)}
-    return stack_labelled("table_name", {name: column_profile(read_as_stored(spark, source, name), measures) for name in names})
+    tables = concurrently(spark, (partial(read_as_stored, spark, source, name) for name in names))
+    return stack_labelled("table_name", {name: column_profile(rows, measures) for name, rows in zip(names, tables)})
 
 
 def coercion_loss_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per time and number column, how many values are null, blank, readable and unreadable, with an example."""
     listings = dict(zip(CONVERTED_COLUMNS, read_listings(spark, source, *CONVERTED_COLUMNS)))
-    return stack_labelled("table_name", {name: _losses(rows, CONVERTED_COLUMNS[name]) for name, rows in listings.items()})
+    losses = {name: _losses(listings[name], readers) for name, readers in CONVERTED_COLUMNS.items()}
+    return stack_labelled("table_name", losses)
 
 
 def _losses(rows: DataFrame, readers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     def judged(name: str) -> Column:
-        states = {"null": F.col(name).isNull(), "readable": readers[name](name).isNotNull(), "blank": trimmed(name) == ""}
+        value = readers[name](name)
+        states = {"null": F.col(name).isNull(), "readable": value.isNotNull(), "blank": trimmed(name) == ""}
         return F.struct(F.col(name).alias("text"), first_label(states, "unreadable").alias("state")).alias(name)
 
     def count_of(state: str) -> Callable[[Column], Column]:

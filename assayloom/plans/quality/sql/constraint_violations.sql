@@ -12,7 +12,8 @@ WITH checks (table_name, row_id, findings) AS (
         ('not_null', 'order_id', order_id IS NULL),
         ('not_null', 'test_name', test_name IS NULL),
         ('not_null', 'performed_at', as_time(performed_at) IS NULL),
-        ('primary_key', 'result_id', result_id IS NOT NULL AND arrival_no NOT IN (SELECT arrival_no FROM first_results)),
+        ('primary_key', 'result_id', result_id IS NOT NULL
+            AND arrival_no NOT IN (SELECT arrival_no FROM first_results)),
         ('foreign_key', 'order_id', order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM first_orders))
     ] FROM lab_results
     UNION ALL

@@ -23,7 +23,9 @@ _COUNTS_BY_TEST = """
 """
 
 
-def result_counts_by_test(spark: SparkSession, source: Source, *, flag: str = "normal", min_count: int = 2) -> DataFrame:
+def result_counts_by_test(
+    spark: SparkSession, source: Source, *, flag: str = "normal", min_count: int = 2
+) -> DataFrame:
     """Two rankings of tests: by their results ``with_flag``, and by all results if ``at_least`` ``min_count``.
 
     The parameters are bound as values, so quotes or SQL in them are plain data.

@@ -13,8 +13,10 @@ from assayloom.sources.listings import Source, read_listings
 def orders_with_results(spark: SparkSession, source: Source) -> DataFrame:
     """Each order paired with its results, leaving out whatever has no match."""
     orders, results = read_listings(spark, source, "lab_orders", "lab_results")
-    pairs = lookup(first_arrivals(results, "result_id"), {"order_id": _order_patients(orders)}, "inner", skew_like=results)
-    return pairs.select("order_id", "patient_id", "result_id", "test_name", "value", "flag").orderBy("order_id", "result_id")
+    patients = {"order_id": _order_patients(orders)}
+    pairs = lookup(first_arrivals(results, "result_id"), patients, "inner", skew_like=results)
+    columns = ("order_id", "patient_id", "result_id", "test_name", "value", "flag")
+    return pairs.select(*columns).orderBy("order_id", "result_id")
 
 
 def orders_with_optional_results(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,22 +13,17 @@ from assayloom.operators.mutations import delete_where, update_where
 from assayloom.operators.profile import column_profile
 from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.schemas import LISTING_SCHEMAS
-from assayloom.sources.scratch import output_folder
 from assayloom.sources.serial import insert_with_serial, seed_with_counter, truncate_serial
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 
+ROSTER = "roster"
 ROSTER_SCHEMA = LISTING_SCHEMAS["students"]
 TRIAL_COLUMNS = {"gpa": "double", "enrollment_year": "int"}
 
 
-def roster_table(spark: SparkSession, output_dir: str | None) -> StoredTable:
-    """The roster's place in an output location, whether or not it exists yet."""
-    return StoredTable(spark, f"{output_folder(spark, output_dir)}/roster")
-
-
 def open_roster(students: DataFrame, output_dir: str | None) -> StoredTable:
     """The stored roster, filled from ``students`` on first use."""
-    return seed_with_counter(roster_table(students.sparkSession, output_dir), students, "id")
+    return seed_with_counter(output_table(students.sparkSession, output_dir, ROSTER), students, "id")
 
 
 def enrol(roster: StoredTable, newcomers: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -59,7 +54,8 @@ def students_schema_migration(spark: SparkSession, source: Source, output_dir: s
 def students_reload(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Truncate and refill the roster twice: with its id counter ``continued``, then ``restarted``."""
     students = read_listing(spark, source, "students")
-    roster = seed_with_counter(roster_table(spark, output_dir).drop().create_if_missing(ROSTER_SCHEMA), students, "id")
+    roster = output_table(spark, output_dir, ROSTER).drop().create_if_missing(ROSTER_SCHEMA)
+    seed_with_counter(roster, students, "id")
     contents = {}
     for stage, restart_ids in {"continued": False, "restarted": True}.items():
         truncate_serial(roster, restart_ids)

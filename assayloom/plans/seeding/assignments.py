@@ -13,8 +13,8 @@ from assayloom.operators.lookup import lookup
 from assayloom.plans.model.names import Directory
 from assayloom.plans.seeding.pools import Pool
 from assayloom.sources.listings import Source, read_listings
-from assayloom.sources.scratch import output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.scratch import stage
+from assayloom.sources.stored_table import output_table
 
 TESTS_PER_ORDER = (2, 5)
 
@@ -31,13 +31,13 @@ def assign_staff(
     directory = Directory(users, by_role=True)
     doctors, nurses = (Pool(directory.members(group).select("user_id")) for group in ("doctor", "nurse"))
     if not doctors.size or not nurses.size:
-        raise ValidationError(f"Both kinds of staff are needed, but there are {doctors.size} doctors and {nurses.size} nurses")
+        raise ValidationError(f"Both kinds of staff are needed; found {doctors.size} doctors and {nurses.size} nurses")
 
     patient = "patient_user_id"
     patients = directory.members("patient").select(F.col("user_id").alias(patient))
     unattended = patients.join(_attended(assignments), patient, "left_anti")
     care = stage(doctors.draw_one(unattended, "doctor_user_id", Draws(seed, patient), [patient]))
-    stored = StoredTable(spark, f"{output_folder(spark, output_dir)}/care_assignments").seed(assignments)
+    stored = output_table(spark, output_dir, "care_assignments").seed(assignments)
     stored.append(care.join(_attended(stored.read()), patient, "left_anti").withColumn("active", F.lit(True)))
 
     bench = nurses.draw_one(_order_ids(orders), "nurse_user_id", Draws(seed, "order_id"), ["order_id"])
@@ -70,7 +70,8 @@ def with_test_panels(orders: DataFrame, tests: DataFrame, seed: int) -> DataFram
 
 def draft_results(forms: DataFrame, tests: DataFrame, form_id: str) -> DataFrame:
     """One draft per non-null element of ``test_type_ids``. A test without a name goes by its id."""
-    listed = forms.select("*", F.posexplode_outer("test_type_ids").alias("position", "test_type_id")).drop("test_type_ids")
+    elements = F.posexplode_outer("test_type_ids").alias("position", "test_type_id")
+    listed = forms.select("*", elements).drop("test_type_ids")
     names = tests.select("test_type_id", blank_to_null("name").alias("test_name"))
     drafts = lookup(listed.dropna(subset=["test_type_id"]), {"test_type_id": names}, spread_by=[form_id, "position"])
     return drafts.withColumns(

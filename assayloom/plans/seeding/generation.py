@@ -24,7 +24,7 @@ from assayloom.plans.seeding.assignments import TESTS_PER_ORDER, draft_results,
 from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import output_table
 
 DEFAULT_PATIENTS = 5000
 DEFAULT_STAFF = 40
@@ -82,9 +82,9 @@ def generate_lab_tables(
     require_rows(tests, "test_types has no test to order")
     batch = Batch(_size_of(spark, source) if patients is None else patients, offset, staff, seed)
 
-    StoredTable(spark, f"{output_dir}/test_types").seed(tests)
+    output_table(spark, output_dir, "test_types").seed(tests)
     for name, rows in generated_listings(tests, batch).items():
-        table = StoredTable(spark, f"{output_dir}/{name}").create_if_missing(LISTING_SCHEMAS[name])
+        table = output_table(spark, output_dir, name).create_if_missing(LISTING_SCHEMAS[name])
         stored = table.marks.get("last_patient", 0)
         if batch.offset < stored < batch.last_patient:
             raise ValidationError(f"{name} has patients up to {stored} already; use that as the offset")
@@ -183,6 +183,7 @@ def _orders(patients: DataFrame, batch: Batch) -> DataFrame:
 
 def _results(orders: DataFrame, tests: DataFrame, batch: Batch) -> DataFrame:
     draws = Draws(batch.seed, "result_id")
+    wait = F.make_dt_interval(mins=draws.between("wait", *MINUTES_TO_RESULT))
     return (
         draft_results(with_test_panels(orders, tests, batch.seed), tests, "order_id")
         .withColumnRenamed("status", "order_status")
@@ -191,5 +192,5 @@ def _results(orders: DataFrame, tests: DataFrame, batch: Batch) -> DataFrame:
         .withColumn("value", typical_value("rule_no", "score"))
         .withColumn("number", as_number("value"))
         .withColumn("flag", rule_flag("rule_no", "value", "number"))
-        .withColumn("performed_at", F.col("ordered_at") + F.make_dt_interval(mins=draws.between("wait", *MINUTES_TO_RESULT)))
+        .withColumn("performed_at", F.col("ordered_at") + wait)
     )

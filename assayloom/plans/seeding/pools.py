@@ -31,5 +31,6 @@ class Pool:
         slots = {f"_slot{turn}": F.col("_slots")[turn] for turn in turns}
         members = [f"_member{turn}" for turn in turns]
         drawn = rows.withColumn("_slots", draws.distinct_below(name, self.size, len(turns))).withColumns(slots)
-        named = lookup(drawn, {slot: self._slots.toDF(member, slot) for slot, member in zip(slots, members)}, "left", spread_by)
+        by_slot = {slot: self._slots.toDF(member, slot) for slot, member in zip(slots, members)}
+        named = lookup(drawn, by_slot, "left", spread_by)
         return named.select(*rows.columns, F.slice(F.array(*members).cast("array<bigint>"), 1, count).alias(name))

@@ -12,11 +12,12 @@ from assayloom.functions.times import as_time
 from assayloom.sources.catalog import publish_table
 from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 
 TYPED_RESULTS_SCHEMA = """
     arrival_no bigint, result_id bigint, order_id bigint, test_name string, unit string, value string,
     performed_at timestamp_ntz, critical_min double, critical_max double"""
+_LOOKUP_COLUMNS = ("order_id", "arrival_no", "result_id", "test_name", "value", "unit", "flag", "performed_at")
 
 
 def results_table_round_trip(
@@ -29,7 +30,7 @@ def results_table_round_trip(
 
 def clustered_lookup(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store all results clustered by order, and look up the lowest, highest and busiest order in that copy."""
-    copy = StoredTable(spark, f"{output_folder(spark, output_dir)}/results_by_order")
+    copy = output_table(spark, output_dir, "results_by_order")
     cluster_by_order(read_listing(spark, source, "lab_results"), copy)
 
     order_id = F.col("order_id")
@@ -40,9 +41,7 @@ def clustered_lookup(spark: SparkSession, source: Source, output_dir: str | None
         F.min_by(order_id, F.struct(-F.col("count"), order_id)).alias("busiest"),
     ).first()
     lookups = F.explode(all_labels({name: order_id == wanted for name, wanted in chosen.asDict().items()}))
-    return results_of_orders(copy, set(chosen) - {None}).select(
-        lookups.alias("lookup"), "order_id", "arrival_no", "result_id", "test_name", "value", "unit", "flag", "performed_at"
-    )
+    return results_of_orders(copy, set(chosen) - {None}).select(lookups.alias("lookup"), *_LOOKUP_COLUMNS)
 
 
 def cluster_by_order(results: DataFrame, copy: StoredTable) -> None:

@@ -21,9 +21,8 @@ from assayloom.operators.lookup import lookup
 from assayloom.operators.mutations import delete_by_keys, delete_where, net_patches, patched_rows
 from assayloom.plans.store.tables import store_results
 from assayloom.sources.listings import Source, read_listings
-from assayloom.sources.scratch import output_folder
 from assayloom.sources.serial import highest_id, insert_with_serial
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +37,7 @@ def patch_results(spark: SparkSession, source: Source, output_dir: str | None =
     """Merge field updates into ``patched_results``, the last value supplied for each field winning."""
     results, patches = read_listings(spark, source, "lab_results", "record_patches")
     listed = first_arrivals(results, "result_id").select("result_id", "order_id", *RESULT_FIELDS)
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/patched_results")
+    table = output_table(spark, output_dir, "patched_results")
     table.seed(_unpatched(listed), key=["result_id"])
     merge_patches(table, patches.where("entity = 'result'"), "result_id", RESULT_FIELDS)
     return table.read()
@@ -47,7 +46,7 @@ def patch_results(spark: SparkSession, source: Source, output_dir: str | None =
 def patch_users(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge role and approval updates into ``patched_users``, and show which accounts they changed."""
     users, patches = read_listings(spark, source, "lab_users", "record_patches")
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/patched_users")
+    table = output_table(spark, output_dir, "patched_users")
     table.seed(users.select("user_id", "username", *USER_FIELDS, F.struct(*USER_FIELDS).alias("original")), ["user_id"])
     merge_patches(table, patches.where("entity = 'user'"), "user_id", USER_FIELDS)
     return table.read().withColumn("changed", F.struct(*USER_FIELDS) != F.col("original")).drop("original")
@@ -57,7 +56,7 @@ def patch_orders(spark: SparkSession, source: Source, output_dir: str | None = N
     """Merge status updates into ``patched_orders``, showing each order's status beside the one it was listed with."""
     orders, patches = read_listings(spark, source, "lab_orders", "record_patches")
     listed = last_arrivals(orders, "order_id").select("order_id", F.col("status").alias("listed_status"), "status")
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/patched_orders")
+    table = output_table(spark, output_dir, "patched_orders")
     table.seed(_unpatched(listed), key=["order_id"])
     merge_patches(table, patches.where("entity = 'order'"), "order_id", ["status"])
     return table.read()
@@ -81,7 +80,7 @@ def purge_cancelled_results(spark: SparkSession, source: Source, output_dir: str
     The number of rows deleted is logged, and kept in the table's ``rows_deleted`` mark.
     """
     results, orders = read_listings(spark, source, "lab_results", "lab_orders")
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/result_listing").seed(results)
+    table = output_table(spark, output_dir, "result_listing").seed(results)
     cancelled = last_arrivals(orders, "order_id").where(folded("status") == "cancelled").select("order_id")
     rows, is_draft = table.read(), folded("publish_status") == "draft"
 
@@ -102,13 +101,13 @@ def archive_old_results(
     Returns both tables. The archive is written first and by key, so a stop between the two writes
     loses nothing, and the restart doubles nothing.
     """
-    output_dir = output_folder(spark, output_dir)
     results, archived = read_listings(spark, source, "lab_results", "archived_results")
-    current = StoredTable(spark, f"{output_dir}/current_results")
+    current = output_table(spark, output_dir, "current_results")
     current.seed(last_arrivals(store_results(results), "result_id").drop("arrival_no"))
-    archive = StoredTable(spark, f"{output_dir}/result_archive").seed(archived, key=["result_id"])
+    archive = output_table(spark, output_dir, "result_archive").seed(archived, key=["result_id"])
 
-    is_due = (F.col("performed_at") < time_literal(before)) & F.col("order_id").isNotNull() & F.col("test_name").isNotNull()
+    is_complete = F.col("order_id").isNotNull() & F.col("test_name").isNotNull()
+    is_due = is_complete & (F.col("performed_at") < time_literal(before))
     rows = current.read()
     if not rows.where(is_due).isEmpty():
         archive.upsert(rows.where(is_due))
@@ -122,13 +121,12 @@ def insert_pending_orders(spark: SparkSession, source: Source, output_dir: str |
     Each new order remembers its request, which is how a rerun knows it. Requests without a patient
     use up no id and go to ``refused_requests``.
     """
-    output_dir = output_folder(spark, output_dir)
     requests, orders = read_listings(spark, source, "order_requests", "lab_orders")
-    book = StoredTable(spark, f"{output_dir}/order_book").create_if_missing(ORDER_BOOK_SCHEMA)
+    book = output_table(spark, output_dir, "order_book").create_if_missing(ORDER_BOOK_SCHEMA)
     book.seed(first_arrivals(orders, "order_id").withColumn("ordered_at", as_time("ordered_at")))
 
     pending, has_patient = requests.where(F.col("order_id").isNull()), F.col("patient_user_id").isNotNull()
-    StoredTable(spark, f"{output_dir}/refused_requests").replace(pending.where(~has_patient).distinct())
+    output_table(spark, output_dir, "refused_requests").replace(pending.where(~has_patient).distinct())
 
     stored, from_request = book.read(), F.col("request_id").isNotNull()
     accepted = pending.where(has_patient).select(

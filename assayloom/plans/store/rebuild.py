@@ -16,8 +16,8 @@ from assayloom.operators.validation import Constraints, with_key_faults
 from assayloom.plans.store.tables import ORDERS_SCHEMA, RESULTS_SCHEMA, store_orders, store_results
 from assayloom.session import concurrently
 from assayloom.sources.listings import Source, read_listings
-from assayloom.sources.scratch import output_folder, stage
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.scratch import stage
+from assayloom.sources.stored_table import StoredTable, output_table
 
 STORE_SCHEMAS = {"orders": ORDERS_SCHEMA, "results": RESULTS_SCHEMA, "archived_results": RESULTS_SCHEMA}
 LOADED = "loaded"
@@ -32,13 +32,12 @@ def lab_store_rebuild(
     ``load_time``, by default that of the store's previous build or else the present, so a rerun gives
     the same store. Returns the row count per table and outcome.
     """
-    output_dir = output_folder(spark, output_dir)
     orders, results, archive = read_listings(spark, source, "lab_orders", "lab_results", "archived_results")
-    quarantine = StoredTable(spark, f"{output_dir}/refused_rows")
+    quarantine = output_table(spark, output_dir, "refused_rows")
     if load_time is None:
         load_time = datetime.fromisoformat(quarantine.marks.get("load_time", datetime.now(timezone.utc).isoformat()))
     store = {
-        name: StoredTable(spark, f"{output_dir}/{name}").drop().create_if_missing(schema)
+        name: output_table(spark, output_dir, name).drop().create_if_missing(schema)
         for name, schema in STORE_SCHEMAS.items()
     }
     refused, _ = concurrently(

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from assayloom.functions import json_values
 from assayloom.functions.text import WHITE_SPACE
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import output_table
 
 # Executors then need no copy of this library.
 cloudpickle.register_pickle_by_value(json_values)
@@ -83,9 +83,9 @@ def responses_of(unwrapped: DataFrame) -> DataFrame:
     return unwrapped.where(F.col("position").isNull() | (F.col("position") == 0))
 
 
-def quarantine(unwrapped: DataFrame, output_dir: str) -> None:
+def quarantine(unwrapped: DataFrame, output_dir: str | None) -> None:
     """Keep the unusable responses, with their bodies, in ``unusable_responses``. Each is kept only once."""
-    table = StoredTable(unwrapped.sparkSession, f"{output_dir}/unusable_responses")
+    table = output_table(unwrapped.sparkSession, output_dir, "unusable_responses")
     table.create_if_missing(QUARANTINE_SCHEMA, key=["payload_id"])
     table.upsert(distinct_responses(unwrapped.where(is_unusable())))
 

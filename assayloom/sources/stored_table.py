@@ -25,6 +25,7 @@ from assayloom.operators.conform import as_struct, empty_frame, with_defaults
 from assayloom.operators.dedupe import keep_last
 from assayloom.sources.files import Folder
 from assayloom.sources.formats import FORMAT_OPTIONS
+from assayloom.sources.scratch import output_folder
 
 MAX_FOLDERS = 32
 _WRITTEN_IN = "_written_in"
@@ -112,9 +113,9 @@ class StoredTable:
         return self
 
     def seed(self, rows: DataFrame, key: Sequence[str] = (), **marks: Any) -> StoredTable:
-        """Create the table with ``rows`` as its content, unless that has been done before."""
+        """Create the table with ``rows`` as its content, unless it has rows or was seeded before."""
         self.create_if_missing(rows.schema, key)
-        if not self.marks.get("seeded"):
+        if not self.folders and not self.marks.get("seeded"):
             self.replace(rows, seeded=True, **marks)
         return self
 
@@ -146,7 +147,10 @@ class StoredTable:
             self._commit(schema=kept.jsonValue(), folders=[folder])
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> StoredTable:
-        """Make ``rows`` the whole content, creating the table from their schema if it is missing."""
+        """Make ``rows`` the whole content, creating the table from their schema if it is missing.
+
+        ``partition_by`` gives each value of a column its own folder, and is for tables that are never appended to.
+        """
         schema = self.schema if self.exists else rows.schema
         folder = self._write(self._stamped(rows, schema), partition_by)
         self._commit(marks, schema=schema.jsonValue(), folders=[folder])
@@ -227,3 +231,8 @@ class StoredTable:
         if not self._commits.publish_text(f"{state.number:010d}.json", json.dumps(dataclasses.asdict(state))):
             raise ConcurrentWriteError(f"Another writer changed the table at {self.path}")
         self._state = state
+
+
+def output_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:
+    """A job's table ``name`` in its output location, or in a scratch folder for a trial run."""
+    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}")

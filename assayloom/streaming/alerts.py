@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assayloom.functions.clinical import critical_reason
 from assayloom.sources.listings import Source
 from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 from assayloom.streaming.inputs import DEFAULT_BATCHES, stream_listing
 from assayloom.streaming.runner import start_stateful_job
 
@@ -21,8 +21,9 @@ def stream_critical_alerts(
 ) -> DataFrame:
     """Stream the result listing through the alert rules, and return all alerts raised."""
     output_dir = output_folder(spark, output_dir)
-    start_critical_alerts(stream_listing(spark, source, "lab_results", output_dir, batches), output_dir).awaitTermination()
-    return StoredTable(spark, f"{output_dir}/{ALERTS}").read()
+    results = stream_listing(spark, source, "lab_results", output_dir, batches)
+    start_critical_alerts(results, output_dir).awaitTermination()
+    return output_table(spark, output_dir, ALERTS).read()
 
 
 def start_critical_alerts(results: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -33,7 +34,7 @@ def start_critical_alerts(results: DataFrame, output_dir: str, interval: str | N
     critical = results.select(
         "result_id", "patient_user_id", "test_type_id", "value", critical_reason().alias("reason")
     ).where(F.col("reason").isNotNull())
-    StoredTable(results.sparkSession, f"{output_dir}/{ALERTS}").create_if_missing(critical.schema)
+    output_table(results.sparkSession, output_dir, ALERTS).create_if_missing(critical.schema)
     return start_stateful_job(_first_sightings(critical), StoredTable.append, output_dir, ALERTS, interval)
 
 

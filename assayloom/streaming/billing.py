@@ -15,7 +15,7 @@ from assayloom.plans.etl.billing import BILLING_SCHEMA, billing_rows
 from assayloom.sources.listings import Source
 from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 from assayloom.streaming.inputs import DEFAULT_BATCHES, stream_listing
 from assayloom.streaming.runner import MicroBatch, start_job
 
@@ -34,7 +34,7 @@ def stream_invoice_upsert(
     """Stream the invoice listing into the typed billing table, and return that table."""
     output_dir = output_folder(spark, output_dir)
     start_invoice_upsert(stream_listing(spark, source, "invoices", output_dir, batches), output_dir).awaitTermination()
-    return StoredTable(spark, f"{output_dir}/{INVOICES}").read().drop("earliness")
+    return output_table(spark, output_dir, INVOICES).read().drop("earliness")
 
 
 def start_invoice_upsert(invoices: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -45,8 +45,8 @@ def start_invoice_upsert(invoices: DataFrame, output_dir: str, interval: str | N
     """
     spark = invoices.sparkSession
     schema = f"{BILLING_SCHEMA}, run_no int, earliness bigint"
-    StoredTable(spark, f"{output_dir}/{INVOICES}").create_if_missing(schema, ["id"], _PRECEDENCE)
-    StoredTable(spark, f"{output_dir}/{UNIDENTIFIED}").create_if_missing(LISTING_SCHEMAS["invoices"], ["arrival_no"])
+    output_table(spark, output_dir, INVOICES).create_if_missing(schema, ["id"], _PRECEDENCE)
+    output_table(spark, output_dir, UNIDENTIFIED).create_if_missing(LISTING_SCHEMAS["invoices"], ["arrival_no"])
 
     def apply_batch(batch: MicroBatch) -> None:
         typed = billing_rows(batch.rows).withColumn("earliness", F.bitwise_not("arrival_no"))
@@ -62,7 +62,7 @@ def stream_daily_revenue(
     """Stream the invoice listing into billed and paid revenue per day, and return it to the cent."""
     output_dir = output_folder(spark, output_dir)
     start_daily_revenue(stream_listing(spark, source, "invoices", output_dir, batches), output_dir).awaitTermination()
-    daily = StoredTable(spark, f"{output_dir}/{DAILY}").read()
+    daily = output_table(spark, output_dir, DAILY).read()
     return daily.withColumns({name: F.round(name, 2).cast("double") for name in ("billed", "paid")})
 
 
@@ -72,8 +72,8 @@ def start_daily_revenue(invoices: DataFrame, output_dir: str, interval: str | No
     A ledger remembers what every invoice has added. A correction takes that back, even from another
     day, and adds its own figures. Sums are exact decimals, so they never drift.
     """
-    StoredTable(invoices.sparkSession, f"{output_dir}/{DAILY}").create_if_missing(DAILY_SCHEMA)
-    StoredTable(invoices.sparkSession, f"{output_dir}/{LEDGER}").create_if_missing(LEDGER_SCHEMA, ["invoice_id"])
+    output_table(invoices.sparkSession, output_dir, DAILY).create_if_missing(DAILY_SCHEMA)
+    output_table(invoices.sparkSession, output_dir, LEDGER).create_if_missing(LEDGER_SCHEMA, ["invoice_id"])
     zero = F.lit(0).cast(MONEY)
     entries = invoices.withColumn("billed", F.coalesce(as_decimal("total", MONEY), zero)).select(
         "invoice_id",

@@ -11,7 +11,7 @@ from assayloom.operators.conform import conform
 from assayloom.sources.files import Folder
 from assayloom.sources.listings import Source, read_as_stored
 from assayloom.sources.schemas import LISTING_SCHEMAS
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import output_table
 
 DEFAULT_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -41,7 +41,7 @@ def stream_listing(spark: SparkSession, source: Source, name: str, output_dir: s
 
     # Landing a listing again is harmless, since every job ignores rows that it has seen.
     files_per_batch = max(1, math.ceil(size / batches / LANDED_FILE_BYTES))
-    landing = StoredTable(spark, f"{output_dir}/landed_{name}")
+    landing = output_table(spark, output_dir, f"landed_{name}")
     if version is None or landing.marks.get("version") != version:
         landing.replace(rows.repartition(batches * files_per_batch), version=version)
     return watch_folder(spark, f"{landing.path}/data/*", name, min(files_per_batch, MAX_FILES_PER_BATCH))

@@ -12,7 +12,7 @@ from assayloom.operators.combine import stack
 from assayloom.operators.lookup import hot_keys, salted_join
 from assayloom.sources.listings import Source
 from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 from assayloom.streaming.inputs import DEFAULT_BATCHES, stream_listing
 from assayloom.streaming.runner import MicroBatch, start_job, start_stateful_job
 
@@ -27,8 +27,9 @@ def stream_order_status(
 ) -> DataFrame:
     """Stream the field updates into each order's current status, and return the status table."""
     output_dir = output_folder(spark, output_dir)
-    start_order_status(stream_listing(spark, source, "record_patches", output_dir, batches), output_dir).awaitTermination()
-    return StoredTable(spark, f"{output_dir}/{STATUSES}").read()
+    patches = stream_listing(spark, source, "record_patches", output_dir, batches)
+    start_order_status(patches, output_dir).awaitTermination()
+    return output_table(spark, output_dir, STATUSES).read()
 
 
 def start_order_status(patches: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -45,7 +46,7 @@ def start_order_status(patches: DataFrame, output_dir: str, interval: str | None
             F.min(F.when(F.col("status") == "published", F.col("sent_at"))).alias("first_published_at"),
         )
     )
-    StoredTable(patches.sparkSession, f"{output_dir}/{STATUSES}").create_if_missing(statuses.schema, ["order_id"])
+    output_table(patches.sparkSession, output_dir, STATUSES).create_if_missing(statuses.schema, ["order_id"])
     return start_stateful_job(statuses, StoredTable.upsert, output_dir, STATUSES, interval)
 
 
@@ -54,9 +55,10 @@ def stream_order_turnaround(
 ) -> DataFrame:
     """Match the streams of urgent orders and of results, and return each match with its turnaround."""
     output_dir = output_folder(spark, output_dir)
-    orders, results = (stream_listing(spark, source, name, output_dir, batches) for name in ("lab_orders", "lab_results"))
+    orders = stream_listing(spark, source, "lab_orders", output_dir, batches)
+    results = stream_listing(spark, source, "lab_results", output_dir, batches)
     start_order_turnaround(orders, results, output_dir).awaitTermination()
-    return StoredTable(spark, f"{output_dir}/{MATCHES}").read()
+    return output_table(spark, output_dir, MATCHES).read()
 
 
 def start_order_turnaround(
@@ -70,15 +72,16 @@ def start_order_turnaround(
     urgent = orders.where(folded("priority") == "urgent").select("order_id", as_time("ordered_at").alias("ordered_at"))
     performed = results.select("order_id", "result_id", as_time("performed_at").alias("performed_at"))
     events = stack([urgent.dropna(), performed.dropna()])
-    StoredTable(orders.sparkSession, f"{output_dir}/{EVENTS}").create_if_missing(events.schema)
-    StoredTable(orders.sparkSession, f"{output_dir}/{MATCHES}").create_if_missing(MATCH_SCHEMA)
+    output_table(orders.sparkSession, output_dir, EVENTS).create_if_missing(events.schema)
+    output_table(orders.sparkSession, output_dir, MATCHES).create_if_missing(MATCH_SCHEMA)
     return start_job(events, _match_events, output_dir, MATCHES, interval)
 
 
 def _match_events(batch: MicroBatch) -> None:
     seen = batch.table(EVENTS)
+    known = batch.history(seen, "order_id")
     events = batch.cached(
-        stack([batch.rows.withColumn("is_new", F.lit(True)), batch.history(seen, "order_id").withColumn("is_new", F.lit(False))])
+        stack([batch.rows.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
         .groupBy(*batch.rows.columns)
         .agg(F.every("is_new").alias("is_new"))
     )

@@ -10,12 +10,13 @@ from assayloom.operators.dedupe import without_keys
 from assayloom.sources import responses
 from assayloom.sources.listings import Source
 from assayloom.sources.scratch import output_folder
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 from assayloom.streaming.inputs import DEFAULT_BATCHES, stream_listing
 from assayloom.streaming.runner import MicroBatch, start_job
 
 RECORDS, QUARANTINE, RECEIPTS = "ingested_records", "ingest_quarantine", "ingest_receipts"
-RECEIPT_SCHEMA = "payload_id bigint, dataset string, run_no int, fetched_at timestamp_ntz, shape string, record_count int"
+RECEIPT_SCHEMA = """
+    payload_id bigint, dataset string, run_no int, fetched_at timestamp_ntz, shape string, record_count int"""
 
 
 def stream_payload_ingest(
@@ -23,8 +24,9 @@ def stream_payload_ingest(
 ) -> DataFrame:
     """Stream the landed responses into the raw record table, and return what each dataset and run brought."""
     output_dir = output_folder(spark, output_dir)
-    start_payload_ingest(stream_listing(spark, source, "api_payloads", output_dir, batches), output_dir).awaitTermination()
-    receipts = StoredTable(spark, f"{output_dir}/{RECEIPTS}").read()
+    payloads = stream_listing(spark, source, "api_payloads", output_dir, batches)
+    start_payload_ingest(payloads, output_dir).awaitTermination()
+    receipts = output_table(spark, output_dir, RECEIPTS).read()
     return receipts.groupBy("dataset", "run_no").agg(
         F.count("*").alias("payload_count"),
         F.count_if(responses.is_unusable()).alias("quarantined_count"),
@@ -40,7 +42,7 @@ def start_payload_ingest(payloads: DataFrame, output_dir: str, interval: str | N
     """
     schemas = {RECORDS: responses.RECORD_SCHEMA, QUARANTINE: responses.QUARANTINE_SCHEMA, RECEIPTS: RECEIPT_SCHEMA}
     for name, schema in schemas.items():
-        StoredTable(payloads.sparkSession, f"{output_dir}/{name}").create_if_missing(schema)
+        output_table(payloads.sparkSession, output_dir, name).create_if_missing(schema)
     return start_job(payloads, _ingest, output_dir, RECORDS, interval)
 
 

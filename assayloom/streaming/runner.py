@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import cache, partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +17,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayloom.operators.lookup import lookup
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import StoredTable, output_table
 
 # No row is ever too late for these jobs, so their state only grows. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Two jobs that start at once must not take back each other's settings.
+_STARTING = Lock()
 
 
 class MicroBatch:
-    """One batch of a stream: its ``rows``, and the tables under the job's output location."""
+    """One batch of a stream: its ``rows``, and each ``table`` of the job by name."""
 
-    def __init__(self, rows: DataFrame, number: int, output_dir: str, cleanup: ExitStack) -> None:
+    def __init__(self, rows: DataFrame, number: int, table: Callable[[str], StoredTable], cleanup: ExitStack) -> None:
         self.rows = rows
-        self._output_dir = output_dir
+        self.table = table
         self._cleanup = cleanup
         # Batch numbers start again under a new checkpoint, which also has a new query id.
         self._identity = [rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number]
 
-    def table(self, name: str) -> StoredTable:
-        """A table of the job in its present state."""
-        return StoredTable(self.rows.sparkSession, f"{self._output_dir}/{name}")
-
     def has_reached(self, table: StoredTable) -> bool:
         """Whether an earlier attempt at this batch changed the table."""
         return table.marks.get("last_batch") == self._identity
@@ -78,14 +80,16 @@ def start_job(
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
     through what has arrived, and ends.
     """
+    # The job is its tables' only writer, so each is opened once and not once per batch.
+    table = cache(partial(output_table, stream.sparkSession, output_dir))
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with ExitStack() as cleanup:
-            apply_batch(MicroBatch(rows, number, output_dir, cleanup))
+            apply_batch(MicroBatch(rows, number, table, cleanup))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+    with _STARTING, _unless_set(stream.sparkSession, STATE_SETTINGS):
         return writer.start(checkpointLocation=f"{output_dir}/_checkpoints/{name}")
 
 

@@ -8,9 +8,15 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-NAMES = [None, "", " ", "Ada", " ada ", "ADA", "O'Neil, \"Bo\"", "Zoë", "李", "\U0001d538", "～", "line\nbreak", "x" * 120]
+NAMES = [
+    *(None, "", " ", "Ada", " ada ", "ADA", "line\nbreak", "x" * 120),
+    *('O\'Neil, "Bo"', "Zoë", "李", "\U0001d538", "～"),
+]
 TEST_NAMES = [None, "", "Glucose", " glucose ", "Hemoglobin A1c", "VLDL", "HDL", "Rapid Flu", "Urine Protein", "Other"]
-NUMBERS = [None, "", "nan", "inf", "3d", "4,7", "<5", "Negative", " 7\t", "+.5", "1.", "-2.5e1", "0.125", "1.005", "1e9", "99"]
+NUMBERS = [
+    *(None, "", "nan", "inf", "3d", "4,7", "<5", "Negative"),
+    *(" 7\t", "+.5", "1.", "-2.5e1", "0.125", "1.005", "1e9", "99"),
+]
 # The clock changes of New York are included: 02:30 on 9 March 2025 does not exist there.
 TIMES = [
     *(None, "", "soon", "2025-02-30", "2025-01-01T24:00", "2025-1-1", "2025-01-01Z", "2025-06-30", "2025-07-01"),
@@ -67,9 +73,10 @@ class OddLab:
         return datetime(2025, 3, 9) + timedelta(minutes=30 * self._random.randrange(12))
 
     def _user(self, number):
-        username = self._any(None, "doc1", "doc2", "Doc3", "nurse1", "nurse2", " nurse", "patient1", "patient2", "staff")
+        username = self._any(None, "doc1", "doc2", "Doc3", "nurse1", "nurse2", " nurse", "patient1", "patient2", "x")
         account = {"user_id": number, "username": username, "role": self._code("doctor", "nurse", "patient")}
-        return account | self._each(NAMES, "first_name", "last_name", "status") | self._each(TIMES, "created_at", "updated_at")
+        texts = self._each(NAMES, "first_name", "last_name", "status")
+        return account | texts | self._each(TIMES, "created_at", "updated_at")
 
     def _patient(self):
         profile = {
@@ -148,8 +155,10 @@ class OddLab:
     def _payload(self, number):
         dataset, run_no = self._any("orders", "invoices", "results", "ward_feed", "a/b c_feed"), self._any(1, 2, 3, 7)
         make = self._measurement if dataset.endswith("_feed") else lambda: self._record(run_no)
-        items = [self._any(make(), make(), make(), None, 5, [make()], json.dumps(make())) for _ in range(self._any(0, 2, 5))]
-        envelopes = [items, items, make(), {"data": items}, {"results": items, "data": [make()]}, {"results": 5, "data": items}]
+        no_records = [None, 5, [make()], json.dumps(make())]
+        items = [self._any(make(), make(), make(), *no_records) for _ in range(self._any(0, 2, 5))]
+        envelopes = [items, items, make(), {"data": items}]
+        envelopes += [{"results": items, "data": [make()]}, {"results": 5, "data": items}]
         body = json.dumps(self._any(*envelopes), indent=self._any(None, 1))
         return {
             "payload_id": number,
@@ -169,7 +178,8 @@ class OddLab:
         return {self._any(name, name.upper(), f" {name}\xa0"): value for name, value in record.items()}
 
     def _measurement(self):
-        sample = self._any(None, {}, {"drawTime": self._any(*TIMES), "box": {"row": {"slot": 3}, "tags": ["a", {"b": 1}]}})
+        box = {"row": {"slot": 3}, "tags": ["a", {"b": 1}]}
+        sample = self._any(None, {}, {"drawTime": self._any(*TIMES), "box": box})
         fields = {
             "sample": sample,
             "updated": self._any(*TIMES),

@@ -1,5 +1,7 @@
 """Every job that has a statement in SQL returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from assayloom.crosscheck import duckdb_sql, statement_path
@@ -17,32 +19,59 @@ ROWS_WITHOUT_INPUT = {
     "coercion_loss_report": 17,
     "validate_datasets": 18,
     "table_profile": 113,
+    "stale_result_details": 8,
     "forecast_daily_orders": 56,
 }
 
 
-def assert_agrees(spark, name, folder):
-    columns, expected = run_sql(folder, duckdb_sql(JOBS[name]))
-    result = JOBS[name](spark, str(folder))
-    assert result.columns == list(columns)
-    assert expected
-    assert_same_rows(result.collect(), expected)
+@pytest.fixture(scope="module")
+def finished():
+    """Per test function, the runs of all its selected jobs."""
+    return {}
+
+
+@pytest.fixture
+def run_job(spark, request, finished):
+    """Returns a job's columns and rows. A test's first case runs the jobs of all its cases, a few at a time."""
+
+    def collect(name, folder):
+        result = JOBS[name](spark, str(folder))
+        return result.columns, result.collect()
+
+    def run(name, folder):
+        if request.function not in finished:
+            cases = [case for case in request.session.items if case.function is request.function]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                finished[request.function] = {each: pool.submit(collect, each, folder) for each in names}
+        return finished[request.function][name].result()
+
+    return run
+
+
+def assert_agrees(run_job, name, folder):
+    expected_columns, expected_rows = run_sql(folder, duckdb_sql(JOBS[name]))
+    columns, rows = run_job(name, folder)
+    assert columns == list(expected_columns)
+    assert expected_rows
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_agrees_on_the_sample_tables(spark, data_dir, name):
-    assert_agrees(spark, name, data_dir / "sf0.01")
+def test_agrees_on_the_sample_tables(run_job, data_dir, name):
+    assert_agrees(run_job, name, data_dir / "sf0.01")
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_agrees_on_odd_and_skewed_rows_without_broadcasts(spark, odd_lab, as_if_large, name):
-    assert_agrees(spark, name, odd_lab)
+def test_agrees_on_odd_and_skewed_rows_without_broadcasts(run_job, odd_lab, as_if_large, name):
+    assert_agrees(run_job, name, odd_lab)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_listings(spark, lab, name):
+def test_empty_listings(run_job, lab, name):
     if name in NEED_ROWS:
         with pytest.raises(ValidationError):
-            JOBS[name](spark, lab())
+            run_job(name, lab())
     else:
-        assert len(JOBS[name](spark, lab()).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        _, rows = run_job(name, lab())
+        assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)

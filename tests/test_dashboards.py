@@ -62,7 +62,8 @@ def test_kpis_read_only_the_columns_they_need(spark, odd_lab, settings):
 
 def test_exports_keep_awkward_names_and_replace_earlier_output(spark, lab, odd_lab, out):
     name = 'Zoë "Z", O\'Neil\\\n李'
-    source = lab(lab_users=[{"user_id": 1, "last_name": name, "username": "doc1"}], lab_orders=[{"ordered_by_doctor_id": 1}])
+    doctor = {"user_id": 1, "last_name": name, "username": "doc1"}
+    source = lab(lab_users=[doctor], lab_orders=[{"ordered_by_doctor_id": 1}])
     kpis.kpi_dashboard_export(spark, odd_lab, out)
     assert len(csv_rows(spark, out, "billing_kpis")) == kpis.billing_kpis(spark, odd_lab).count()
 
@@ -85,7 +86,7 @@ def test_a_board_has_a_folder_per_panel_and_reports_its_inputs(spark, lab, odd_l
 def test_the_trend_board_takes_loosely_named_columns(spark):
     export = spark.createDataFrame([("7", "Draft"), ("7.0", "later")], [" Order_ID ", "STATUS"])
     board = boards.orders_trend_board(spark, {"lab_orders": export})
-    assert sorted(tuples(board.where("panel = 'cleanup'"), "label", "row_count")) == [("rows_after", 1), ("rows_before", 2)]
+    assert dict(tuples(board.where("panel = 'cleanup'"), "label", "row_count")) == {"rows_before": 2, "rows_after": 1}
     with pytest.raises(ValidationError):
         boards.orders_trend_board(spark, {"lab_orders": export.select("STATUS")})
 
@@ -99,11 +100,12 @@ def test_a_board_that_fails_validation_writes_nothing(spark, lab, out, job):
 
 def test_no_critical_result_is_no_error(spark, lab):
     board = boards.clinical_risk_board(spark, lab(lab_results=[{"flag": "normal"}]))
-    assert sorted(tuples(board, "panel", "label")) == [("critical_split", "not_critical"), ("staff_productivity", "Unknown")]
+    assert dict(tuples(board, "panel", "label")) == {"critical_split": "not_critical", "staff_productivity": "Unknown"}
 
 
 def test_ages_follow_the_as_of_date(spark, lab):
-    board = boards.patient_demographics_board(spark, lab(patients=[{"date_of_birth": "2000-01-01"}]), as_of=date(2010, 6, 1))
+    source = lab(patients=[{"date_of_birth": "2000-01-01"}])
+    board = boards.patient_demographics_board(spark, source, as_of=date(2010, 6, 1))
     assert tuples(board) == [("age", "0", 1, 10.0, 10.0)]
 
 

@@ -19,11 +19,11 @@ def run_numbers(rows):
 
 
 def expected_table(payloads, dataset):
-    table = {}
+    table, fields = {}, DATASETS[dataset].fields
     for run_no in run_numbers(payloads):
         table |= brute_force.curated_batch(payloads, dataset, run_no) or {}
     return [
-        (key, *(brute_force.decimal(row.get(name)) if name == "amount" else row.get(name) for name in DATASETS[dataset].fields))
+        (key, *(brute_force.decimal(row.get(name)) if name == "amount" else row.get(name) for name in fields))
         for key, row in table.items()
     ]
 
@@ -60,7 +60,8 @@ def test_full_run_on_the_sample_tables(spark, data_dir, out):
 
 
 @pytest.mark.parametrize(
-    ("table", "mark", "value"), [("etl_run_audit", "last_id", 1), ("etl_run_audit", "last_id", 6), ("orders_curated", "last_run", 7)]
+    ("table", "mark", "value"),
+    [("etl_run_audit", "last_id", 1), ("etl_run_audit", "last_id", 6), ("orders_curated", "last_run", 7)],
 )
 def test_full_run_resumes_after_a_stop(spark, odd_lab, out, stop_before, table, mark, value):
     stop_before(table, lambda commit: commit.marks.get(mark) == value)
@@ -117,4 +118,5 @@ def test_each_invoice_run_is_reported(spark, lab, out):
     source = lab(invoices=[{"invoice_id": 1}, {"invoice_id": 1}, {}, {"run_no": 2}])
     for _ in range(2):
         assert tuples(etl.invoice_typed_load(spark, source, out), "id") == [("1",)]
-    assert sorted(tuples(stored(spark, out, "invoices_typed_runs"))) == [(1, 3, 1, None), (2, 1, 0, "no row has an invoice_id")]
+    report = stored(spark, out, "invoices_typed_runs")
+    assert sorted(tuples(report)) == [(1, 3, 1, None), (2, 1, 0, "no row has an invoice_id")]

@@ -22,21 +22,26 @@ def test_turnaround_beats_the_median(spark, data_dir, out):
 
 
 def test_turnaround_of_unseen_tests_comes_from_training_rows_alone(spark, lab):
-    orders = [{"order_id": 1, "ordered_at": "2026-03-31", "priority": "urgent"}, {"order_id": 2, "ordered_at": "2026-04-01"}]
+    orders = [
+        {"order_id": 1, "ordered_at": "2026-03-31", "priority": "urgent"},
+        {"order_id": 2, "ordered_at": "2026-04-01"},
+    ]
     results = [
         {"result_id": 1, "order_id": 1, "test_type_id": 5, "performed_at": "2026-03-31T00:30"},
         {"result_id": 2, "order_id": 2, "performed_at": "2026-04-01T10:00"},
         {"result_id": 3, "order_id": 2, "performed_at": "2026-04-01"},
     ]
-    assert tuples(forecasts.predict_turnaround(spark, lab(lab_orders=orders, lab_results=results))) == [(2, 600, pytest.approx(30))]
-    assert tuples(forecasts.predict_turnaround(spark, lab(lab_orders=orders, lab_results=results[1:]))) == [(2, 600, None)]
+    trained, untrained = lab(lab_orders=orders, lab_results=results), lab(lab_orders=orders, lab_results=results[1:])
+    assert tuples(forecasts.predict_turnaround(spark, trained)) == [(2, 600, pytest.approx(30))]
+    assert tuples(forecasts.predict_turnaround(spark, untrained)) == [(2, 600, None)]
 
 
 def test_unpaid_invoices_rank_above_paid_ones(spark, data_dir, out):
     scored = forecasts.predict_unpaid_invoices(spark, str(data_dir / "sf0.01"), out).collect()
     assert len({row.invoice_id for row in scored}) == len(scored) > 500
     paid = sorted(row.risk for row in scored if not row.unpaid)
-    area = fmean((bisect_left(paid, row.risk) + bisect_right(paid, row.risk)) / 2 / len(paid) for row in scored if row.unpaid)
+    outranked = [(bisect_left(paid, row.risk) + bisect_right(paid, row.risk)) / 2 for row in scored if row.unpaid]
+    area = fmean(outranked) / len(paid)
     assert area >= 0.65
     assert stored(spark, out, "unpaid_risks_quality").first().model == pytest.approx(area, abs=0.01)
 
@@ -44,8 +49,11 @@ def test_unpaid_invoices_rank_above_paid_ones(spark, data_dir, out):
 def test_risks_do_not_depend_on_how_the_scored_invoices_turned_out(spark, any_lab):
     invoices, patients = read_listings(spark, any_lab, "invoices", "patients")
     status = F.when(as_day("created_at") >= "2026-01-01", F.regexp_replace("status", r"(?i)[a-z_-]+", "void"))
-    altered = {"invoices": invoices.withColumn("status", F.coalesce(status, "status")).drop("paid_at", "updated_at"), "patients": patients}
-    risks, blind = (dict(tuples(forecasts.predict_unpaid_invoices(spark, s), "invoice_id", "risk")) for s in (any_lab, altered))
+    voided = invoices.withColumn("status", F.coalesce(status, "status")).drop("paid_at", "updated_at")
+    risks, blind = (
+        dict(tuples(forecasts.predict_unpaid_invoices(spark, source), "invoice_id", "risk"))
+        for source in (any_lab, {"invoices": voided, "patients": patients})
+    )
     assert risks and risks == pytest.approx(blind) and all(0 <= risk <= 1 for risk in risks.values())
 
 

@@ -46,12 +46,13 @@ def test_trimming_removes_all_unicode_white_space_and_nothing_else(spark):
 
 
 def test_title_case_restarts_after_any_non_letter(spark):
-    cases = {"partially_paid": "Partially_Paid", "WRITTEN-OFF": "Written-Off", "\tpayé 2x": "\tPayé 2X", "": "", None: None}
+    cases = {"partially_paid": "Partially_Paid", "WRITTEN-OFF": "Written-Off", "\tpayé 2x": "\tPayé 2X"}
+    cases |= {"": "", None: None}
     assert_maps(spark, text.title_case, cases)
 
 
 def test_placeholder_keys_are_case_sensitive(spark):
-    assert_maps(spark, text.usable_key, {" 7 ": "7", "nan": None, " None": None, "null": None, "": None, "NULL": "NULL"})
+    assert_maps(spark, text.usable_key, {" 7 ": "7", "NULL": "NULL"} | dict.fromkeys(["nan", " None", "null", ""]))
 
 
 def test_numbers(spark):
@@ -80,7 +81,8 @@ def test_report_figures_take_halves_to_even(spark):
 
 def test_steady_sum_is_exact_for_amounts_and_survives_extremes(spark):
     def total(values):
-        return small_frame(spark, [{"x": value} for value in values], "x double").agg(numbers.steady_sum("x")).first()[0]
+        (result,) = apply(spark, numbers.steady_sum, values, "double")
+        return result
 
     assert total([0.1] * 10) == 1.0
     assert total([1e-9, 2e-9, None]) == pytest.approx(3e-9)
@@ -89,7 +91,16 @@ def test_steady_sum_is_exact_for_amounts_and_survives_extremes(spark):
 
 
 @FEW_LARGE_EXAMPLES
-@given(joined(["", " ", "$"], ["", "+", "-"], ["", "0", "12", "9" * 9], ["", ".", ","], ["", "005", "9" * 25], ["", "e2", "E-7", "d"]))
+@given(
+    joined(
+        ["", " ", "$"],
+        ["", "+", "-"],
+        ["", "0", "12", "9" * 9],
+        ["", ".", ","],
+        ["", "005", "9" * 25],
+        ["", "e2", "E-7", "d"],
+    )
+)
 def test_numbers_agree_with_python(spark, values):
     assert apply(spark, numbers.as_number, values) == list(map(brute_force.number, values))
     decimals = apply(spark, lambda x: numbers.as_decimal(x, numbers.MEASUREMENT), values)
@@ -101,7 +112,8 @@ def test_numbers_agree_with_python(spark, values):
     joined(
         ["", "", "\t"],
         ["2025-03-09", "2024-02-29", "2025-12-31", "2025-02-29", "0000-01-01", "2025-3-9"],
-        ["", "T02:30", " 23:59:59", "T00:00:00.5", "T01:02:03.000004", "T01:02:03.1234567", "T24:00", "T10:00:60", "T10"],
+        ["", "T02:30", " 23:59:59", "T00:00:00.5", "T01:02:03.000004"]
+        + ["T01:02:03.1234567", "T24:00", "T10:00:60", "T10"],
         ["", "", "Z", "+05:30", "-23:59", "+24:00", "+0530", " UTC"],
         ["", "", "\n"],
     )
@@ -166,10 +178,13 @@ def test_flag_rules_at_their_limits(spark):
     ]
     cases += [("Glucose", "high", None), ("COVID", None, None), (None, None, "normal")]
     results = spark.createDataFrame(cases, "name string, value string, flag string")
-    assert tuples(results, "name", "value", rule_flag(rule_number("name"), "value", numbers.as_number("value"))) == cases
+    flag = rule_flag(rule_number("name"), "value", numbers.as_number("value"))
+    assert tuples(results, "name", "value", flag) == cases
 
 
-@pytest.mark.parametrize("body", ['{"a":1} x', "[1]]", "1 2", "1,2", "[1,]", "{'a':1}", "[NaN]", '{"a":', "", " ", None])
+@pytest.mark.parametrize(
+    "body", ['{"a":1} x', "[1]]", "1 2", "1,2", "[1,]", "{'a':1}", "[NaN]", '{"a":', "", " ", None]
+)
 def test_only_whole_json_documents_parse(body):
     assert json_values.read_body(body, ("data",), dict) == ("malformed", [])
 
@@ -218,7 +233,8 @@ def test_leaves_reach_any_depth():
 
 def test_draws_have_their_distributions(spark):
     draws = Draws(7, "id")
-    rows = tuples(spark.range(12_000), draws.standard_normal("x"), draws.between("y", 2, 5), draws.distinct_below("z", 4, 3))
+    drawn = draws.standard_normal("x"), draws.between("y", 2, 5), draws.distinct_below("z", 4, 3)
+    rows = tuples(spark.range(12_000), *drawn)
     gaussians, sizes, picks = zip(*rows)
     assert statistics.fmean(gaussians) == pytest.approx(0, abs=0.04)
     assert statistics.stdev(gaussians) == pytest.approx(1, abs=0.04)

@@ -26,7 +26,10 @@ def test_records_are_stored_and_unusable_responses_quarantined(spark, any_lab, p
     for _ in range(2):
         shapes = ingest.json_envelope_unwrap(spark, any_lab, out)
     written = tuples(stored(spark, out, "raw_records"), "payload_id", "position", "dataset", "record")
-    expected = [(p["payload_id"], position, p["dataset"], fields) for p, position, fields in brute_force.records(payloads)]
+    expected = [
+        (payload["payload_id"], position, payload["dataset"], fields)
+        for payload, position, fields in brute_force.records(payloads)
+    ]
     assert [(*place, json.loads(record)) for *place, record in sorted(written)] == expected
 
     unusable = {row.payload_id for row in shapes.where("shape IN ('refused', 'malformed', 'scalar')").collect()}
@@ -35,7 +38,7 @@ def test_records_are_stored_and_unusable_responses_quarantined(spark, any_lab, p
 
 
 def test_a_name_may_come_twice_in_a_record(spark, lab, out):
-    source = lab(api_payloads=[{"dataset": "orders", "body": '{"id": 1, "id": 2, "ID": 3}'}, {"dataset": "orders", "body": "<p>"}])
+    source = lab(api_payloads=[{"dataset": "orders", "body": body} for body in ('{"id": 1, "id": 2, "ID": 3}', "<p>")])
     assert tuples(ingest.json_records_scan(spark, source, out), "order_id") in ([(1,)], [(2,)], [(3,)])
     assert all(path.endswith(".json") for path in stored(spark, out, "landed_orders").inputFiles())
     assert tuples(stored(spark, out, "unusable_responses"), "shape", "body") == [("malformed", "<p>")]
@@ -97,15 +100,18 @@ def test_series(spark, any_lab, payloads, as_if_large):
         for payload_id, position, flat in records:
             time, value, series = (brute_force.field_text(flat.get(path)) for path in brute_force.roles(records)[:3])
             if brute_force.number(value) is not None:
-                points.append((dataset, payload_id, position, series, brute_force.time(time), brute_force.number(value)))
+                measurement = series, brute_force.time(time), brute_force.number(value)
+                points.append((dataset, payload_id, position, *measurement))
         points.sort(key=lambda point: point[4] or datetime.max)
         expected += [(*point, point_no) for point_no, point in enumerate(points)]
     series = ingest.lab_series(spark, any_lab)
     assert_same_rows(series.collect(), expected)
-    in_files = [point for path in sorted(series.inputFiles()) for point in tuples(spark.read.parquet(path), "dataset", "point_no")]
+    files = [tuples(spark.read.parquet(path), "dataset", "point_no") for path in sorted(series.inputFiles())]
+    in_files = [point for points in files for point in points]
     assert in_files == sorted(in_files)
 
 
 def test_a_feed_without_values_is_reported(spark, lab, out):
     assert ingest.lab_series(spark, lab(api_payloads=[feed({"memo_id": 1, "remark": "none"})]), out).isEmpty()
-    assert tuples(stored(spark, out, "feed_roles"), "dataset", "error") == [("x_feed", "no field holds a numeric value")]
+    report = stored(spark, out, "feed_roles")
+    assert tuples(report, "dataset", "error") == [("x_feed", "no field holds a numeric value")]

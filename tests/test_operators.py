@@ -66,7 +66,8 @@ def test_parents_without_children_appear_once(skewed, dimension, as_if_large):
 
 def test_arrivals_are_reduced_before_the_shuffle(skewed):
     assert_same_rows(
-        tuples(last_arrivals(skewed, "key"), "key", "arrival_no"), skewed.dropna().groupBy("key").max("arrival_no").collect()
+        tuples(last_arrivals(skewed, "key"), "key", "arrival_no"),
+        skewed.dropna().groupBy("key").max("arrival_no").collect(),
     )
     below_shuffle = physical_plan(first_arrivals(skewed, "key")).split("Exchange")[-1]
     assert "WindowGroupLimit" in below_shuffle
@@ -144,7 +145,7 @@ def test_differing_values_are_counted_as_all_pairs_would_be(spark, as_if_large):
 
 def test_conform_reads_loose_exports(spark):
     export = spark.sql(
-        "SELECT '7.0' AS ` Order_ID`, 2.5D AS patient, TIMESTAMP '2026-01-01 00:00:00Z' AS AT, 'nan' AS bound, 1 AS extra"
+        "SELECT '7.0' AS ` Order_ID`, 2.5D AS patient, TIMESTAMP '2026-01-01 00:00:00Z' AS AT, 'nan' AS bound, 1 AS x"
     )
     conformed = conform(export, "order_id bigint, patient bigint, at timestamp_ntz, bound double, absent string")
     assert tuples(conformed) == [(7, None, datetime(2026, 1, 1), None, None)]

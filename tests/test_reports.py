@@ -98,7 +98,8 @@ def test_unique_patients_are_close_in_every_scope(spark, any_lab):
         doctor, patient, time = row["ordered_by_doctor_id"], row["patient_user_id"], brute_force.time(row["ordered_at"])
         if None not in (doctor, patient, time):
             month = f"{time:%Y-%m}"
-            for group in ("doctor_month", doctor, month), ("doctor", doctor, None), ("month", None, month), ("all", None, None):
+            scopes = {"doctor_month": (doctor, month), "doctor": (doctor, None), "month": (None, month)}
+            for group in (*((scope, *key) for scope, key in scopes.items()), ("all", None, None)):
                 patients[group].append(patient)
     estimates = insights.approx_unique_patients(spark, any_lab).collect()
     assert_same_rows([row[:4] for row in estimates], [(*group, len(seen)) for group, seen in patients.items()])

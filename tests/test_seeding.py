@@ -29,7 +29,8 @@ def test_staff_are_drawn_evenly_for_those_who_need_them(spark, data_dir, out):
     source = str(data_dir / "sf0.01")
     users, assignments = brute_force.listing(source, "lab_users"), brute_force.listing(source, "care_assignments")
     doctors, nurses, patients = (
-        {user["user_id"] for user in users if (user["role"] or "").upper() == role} for role in ("DOCTOR", "NURSE", "PATIENT")
+        {user["user_id"] for user in users if (user["role"] or "").upper() == role}
+        for role in ("DOCTOR", "NURSE", "PATIENT")
     )
     unattended = patients - {row["patient_user_id"] for row in assignments if row["active"]}
     orders = {row["order_id"] for row in brute_force.listing(source, "lab_orders")} - {None}
@@ -77,9 +78,11 @@ def test_generated_tables_are_linked_and_plausible(spark, data_dir, out):
     listings = {name: stored(spark, out, name) for name in GENERATED}
     assert [listings[name].count() for name in GENERATED] == pytest.approx([4005, 4000, 4000, 6000, 21_000], rel=0.03)
     assert quality.constraint_violations(spark, listings | {"students": spark.range(0)}).isEmpty()
-    assert_same_rows(tuples(quality.classify_flags(spark, out), "arrival_no", "rule_flag"), tuples(results, "result_id", "flag"))
-    assert sorted(row.doctor_id for row in kpis.doctor_kpis(spark, out, by_role=True).dropna(subset="doctor_name").collect()) == [1, 3, 5]
-    assert sorted(row.performed_by for row in kpis.nurse_kpis(spark, out, by_role=True).dropna(subset="staff_name").collect()) == [2, 4]
+    by_rule = quality.classify_flags(spark, out)
+    assert_same_rows(tuples(by_rule, "arrival_no", "rule_flag"), tuples(results, "result_id", "flag"))
+    doctors, nurses = (job(spark, out, by_role=True).collect() for job in (kpis.doctor_kpis, kpis.nurse_kpis))
+    assert sorted(row.doctor_id for row in doctors if row.doctor_name) == [1, 3, 5]
+    assert sorted(row.performed_by for row in nurses if row.staff_name) == [2, 4]
 
     glucose = results.where(F.lower("test_name").contains("glucose")).select(F.col("value").cast("int"))
     assert tuple(glucose.agg(F.avg("value"), F.stddev("value")).first()) == pytest.approx((95, 12), abs=2)

@@ -36,7 +36,8 @@ def test_listings_read_alike_from_json_csv_and_frames(spark, tmp_path):
     for kind in ("json", "csv"):
         (tmp_path / kind).mkdir()
     (tmp_path / "json/order_requests.json").write_text(json.dumps(form))
-    (tmp_path / "csv/order_requests.csv").write_text('request_id,SENT_AT,test_type_ids,notes\n7,2026-01-01,"[1,2]","a, ""b""\nc"\n')
+    lines = 'request_id,SENT_AT,test_type_ids,notes\n7,2026-01-01,"[1,2]","a, ""b""\nc"\n'
+    (tmp_path / "csv/order_requests.csv").write_text(lines)
     for source in (str(tmp_path / "json"), str(tmp_path / "csv"), {"order_requests": spark.createDataFrame([form])}):
         expected = [(7, datetime(2026, 1, 1), None, None, [1, 2], 'a, "b"\nc', None)]
         assert tuples(read_listing(spark, source, "order_requests")) == expected

@@ -47,7 +47,8 @@ def test_nobody_ages_twice_after_a_stop(spark, odd_lab, out, stop_before):
 
 def test_newcomers_get_the_next_ids_and_are_found(spark, lab, out):
     students = [{"id": 7, "name": "anna", "lastname": "Zed", "age": 21, "grade": "A "}, {"id": 3}]
-    newcomers = spark.createDataFrame([("Bo", "Ye", 19, "A"), ("Al", "Ab", 22, None)], "name string, lastname string, age int, grade string")
+    columns = "name string, lastname string, age int, grade string"
+    newcomers = spark.createDataFrame([("Bo", "Ye", 19, "A"), ("Al", "Ab", 22, None)], columns)
     enrolled = enrol(open_roster(read_listing(spark, lab(students=students), "students"), out), newcomers, ["name"])
     assert sorted(tuples(standard_lookups(enrolled), "filter_name", "id")) == [
         ("age_20_to_22", 7),
@@ -86,6 +87,7 @@ def test_the_rebuild_defaults_times_and_keeps_refused_rows(spark, lab, out):
     orders = [{"order_id": 1, "patient_user_id": 5, "status": "draft", "ordered_at": "soon"}, {"order_id": 2}]
     source = lab(lab_orders=orders, lab_results=[{"result_id": 9, "order_id": 2, "test_name": "BUN"}])
     store.lab_store_rebuild(spark, source, out, load_time=datetime(2026, 7, 1))
+    store.lab_store_rebuild(spark, source, out)
     assert tuples(stored(spark, out, "orders")) == [(1, 5, datetime(2026, 7, 1), "draft")]
     refused = tuples(stored(spark, out, "refused_rows"), "table_name", "arrival_no", "outcome")
     assert sorted(refused) == [("orders", 2, "null_required"), ("results", 1, "no_parent")]
@@ -94,6 +96,6 @@ def test_the_rebuild_defaults_times_and_keeps_refused_rows(spark, lab, out):
 def test_the_clustered_copy_lets_a_lookup_skip_files(spark, data_dir, out, as_if_large):
     found = store.clustered_lookup(spark, str(data_dir / "sf0.01"), out)
     assert "PushedFilters: [In(order_id" in physical_plan(found)
-    files = [pq.read_table(path, columns=["order_id"]).drop_null()["order_id"].to_pylist() for path in sorted(found.inputFiles())]
+    files = [pq.read_table(path)["order_id"].drop_null().to_pylist() for path in sorted(found.inputFiles())]
     order_ids = [order_id for ids in files for order_id in ids]
     assert len(files) > 1 and order_ids == sorted(order_ids)
