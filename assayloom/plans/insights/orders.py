@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import first_label, is_true
+from assayloom.functions.numbers import steady_sum
 from assayloom.functions.text import folded
-from assayloom.functions.times import DEFAULT_AS_OF, as_time, days_between, hours_between, time_literal
+from assayloom.functions.times import DEFAULT_AS_OF, as_time, days_between, seconds_between, time_literal
 from assayloom.operators.combine import stack
 from assayloom.operators.dedupe import last_arrivals
 from assayloom.operators.mutations import net_patches
@@ -55,15 +56,16 @@ def order_stage_durations(spark: SparkSession, source: Source) -> DataFrame:
     steps = number_within(
         updates, ["order_id"], ["patch_id"], "update_no", previous={"from_status": "to_status", "began_at": "sent_at"}
     )
-    hours = hours_between("began_at", "sent_at")
+    seconds = F.col("seconds")
     return (
         steps.where("update_no > 1")
+        .withColumn("seconds", seconds_between("began_at", "sent_at"))
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("step_count"),
             F.count_distinct("order_id").alias("order_count"),
-            F.avg(hours).alias("avg_hours"),
-            F.max(hours).alias("max_hours"),
+            (steady_sum(seconds) / F.count("*") / 3600).alias("avg_hours"),
+            (F.max(seconds) / 3600).alias("max_hours"),
         )
     )
 

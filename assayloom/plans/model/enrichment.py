@@ -5,20 +5,34 @@ Every input row gives exactly one output row. A null or unknown id gives null de
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.text import folded, or_unknown, trimmed
 from assayloom.functions.times import as_time
+from assayloom.operators.combine import stack
 from assayloom.operators.dedupe import first_arrivals
 from assayloom.operators.lookup import lookup
 from assayloom.plans.model.cleaning import typed_invoices, typed_orders
 from assayloom.plans.model.names import Directory
 from assayloom.sources.listings import Source, read_listings
 
-# What each result row carries as a copy from its test, its order and the accounts of its staff.
-CARRIED_DETAILS = ("test_name", "unit", "patient_user_id", "ordered_at", "order_status")
-CARRIED_NAMES = ("performed_by_name", "reviewed_by_name", "doctor_name")
+# The copies that each result row carries, with the id that leads to the original.
+CARRIED_DETAILS = {
+    "test_name": "test_type_id",
+    "unit": "test_type_id",
+    "patient_user_id": "order_id",
+    "ordered_at": "order_id",
+    "order_status": "order_id",
+}
+CARRIED_NAMES = {
+    "performed_by_name": "performed_by",
+    "reviewed_by_name": "doctor_reviewed_by",
+    "doctor_name": "order_id",
+}
 
 
 def enrich_orders(spark: SparkSession, source: Source, *, by_role: bool = False) -> DataFrame:
@@ -100,8 +114,12 @@ def enrich_invoices(spark: SparkSession, source: Source, *, by_role: bool = Fals
 
 def enrich_results_named(spark: SparkSession, source: Source) -> DataFrame:
     """Results with the gaps in their carried details filled in, and ``Unknown`` for staff nobody can name."""
-    listings = read_listings(spark, source, "lab_results", "test_types", "lab_orders", "lab_users")
-    return with_found_details(*listings).select(
+    results, *tables = read_listings(spark, source, "lab_results", "test_types", "lab_orders", "lab_users")
+    results = results.withColumn("ordered_at", as_time("ordered_at"))
+    gaps = (F.col(name).isNull() & F.col(key).isNotNull() for name, key in (CARRIED_DETAILS | CARRIED_NAMES).items())
+    can_be_filled = reduce(or_, gaps)
+    # Most rows are complete, and stay out of the joins and their shuffles.
+    return stack([with_found_details(results.where(can_be_filled), *tables), results.where(~can_be_filled)]).select(
         "arrival_no",
         "result_id",
         *(F.coalesce(name, f"found_{name}").alias(name) for name in CARRIED_DETAILS),
@@ -110,7 +128,7 @@ def enrich_results_named(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def with_found_details(results: DataFrame, tests: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Add beside each carried copy, as ``found_<name>``, what its own table says. ``ordered_at`` becomes a time."""
+    """Add beside each carried copy, as ``found_<name>``, what its own table says."""
     directory = Directory(users)
     named_orders = lookup(
         first_arrivals(orders, "order_id"),
@@ -131,7 +149,7 @@ def with_found_details(results: DataFrame, tests: DataFrame, orders: DataFrame,
             "test_type_id", trimmed("name").alias("found_test_name"), F.col("unit").alias("found_unit")
         ),
     }
-    return lookup(results.withColumn("ordered_at", as_time("ordered_at")), dimensions)
+    return lookup(results, dimensions)
 
 
 def _with_people(orders: DataFrame, directory: Directory, listing: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.text import folded, trimmed
+from assayloom.functions.times import as_time
 from assayloom.operators.profile import column_profile
 from assayloom.plans.model.cleaning import typed_users
 from assayloom.plans.model.enrichment import CARRIED_DETAILS, CARRIED_NAMES, with_found_details
@@ -28,7 +29,8 @@ def stale_result_details(spark: SparkSession, source: Source) -> DataFrame:
 
     A copy can only be ``confirmed`` or ``stale`` where that table has a value to compare it with.
     """
-    listings = read_listings(spark, source, "lab_results", "test_types", "lab_orders", "lab_users")
+    results, *tables = read_listings(spark, source, "lab_results", "test_types", "lab_orders", "lab_users")
+    results = results.withColumn("ordered_at", as_time("ordered_at"))
     canonical = {"test_name": trimmed, "order_status": folded, **dict.fromkeys(CARRIED_NAMES, trimmed)}
 
     def compared(name: str) -> Column:
@@ -40,5 +42,5 @@ def stale_result_details(spark: SparkSession, source: Source) -> DataFrame:
         "confirmed_count": lambda copy: F.count_if(copy["agrees"]),
         "stale_count": lambda copy: F.count_if(~copy["agrees"]),
     }
-    copies = with_found_details(*listings).select(*map(compared, (*CARRIED_DETAILS, *CARRIED_NAMES)))
+    copies = with_found_details(results, *tables).select(*map(compared, CARRIED_DETAILS | CARRIED_NAMES))
     return column_profile(copies, measures).select("column_name", "row_count", *measures)

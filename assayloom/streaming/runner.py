@@ -19,12 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from assayloom.operators.lookup import lookup
 from assayloom.sources.stored_table import StoredTable, output_table
 
-# No row is ever too late for these jobs, so their state only grows. RocksDB keeps it off the heap.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # No row is ever too late for these jobs, so their state only grows. RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, a small cached batch would be written as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 # Two jobs that start at once must not take back each other's settings.
 _STARTING = Lock()
@@ -89,7 +91,7 @@ def start_job(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _STARTING, _unless_set(stream.sparkSession, STATE_SETTINGS):
+    with _STARTING, _unless_set(stream.sparkSession, STREAM_SETTINGS):
         return writer.start(checkpointLocation=f"{output_dir}/_checkpoints/{name}")
 
 

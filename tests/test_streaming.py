@@ -11,7 +11,7 @@ from assayloom.crosscheck import duckdb_sql
 from assayloom.sources.listings import read_listing
 from assayloom.streaming import alerts, billing, orders, payloads
 from assayloom.streaming.inputs import watch_folder
-from assayloom.streaming.runner import STATE_SETTINGS, MicroBatch
+from assayloom.streaming.runner import STREAM_SETTINGS, MicroBatch
 from tests.support import Stopped, assert_same_rows, run_sql, stored, tuples
 
 WRITES = [
@@ -75,7 +75,7 @@ def test_a_folder_of_files_is_streamed_where_it_lies(spark, odd_lab, tmp_path, o
     table = streaming.stream_invoice_upsert(spark, str(tmp_path), out, batches=2)
     assert_same_rows(table.collect(), run_sql(odd_lab, duckdb_sql(streaming.stream_invoice_upsert))[1])
     assert not Path(out, "landed_invoices").exists()
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
 
 
 def test_a_correction_moves_revenue_and_a_late_old_row_does_not(spark, out, deliver):
