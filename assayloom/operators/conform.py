@@ -45,9 +45,14 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), ArrayType(as_struct(schema)))))
 
 
+def canonical_name(name: str) -> str:
+    """A column name without its case and padding."""
+    return name.strip().lower()
+
+
 def normalize_names(rows: DataFrame) -> DataFrame:
     """Trim and lower-case the column names. Names that would collide are an error."""
-    names = [name.strip().lower() for name in rows.columns]
+    names = list(map(canonical_name, rows.columns))
     clashes = sorted(name for name, count in Counter(names).items() if count > 1)
     if clashes:
         raise ValidationError(f"Columns differ only in case or padding: {', '.join(clashes)}")

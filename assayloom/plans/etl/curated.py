@@ -82,7 +82,7 @@ def curated_etl_run(spark: SparkSession, source: Source, output_dir: str | None
     audited = audit.marks.get("last_id", 0)
     steps = dict(enumerate(list(product(run_numbers, DATASETS))[audited % len(DATASETS) :], start=audited + 1))
     if not steps:
-        return audit.read()
+        return audit.read().orderBy("run_id")
 
     records, batches = _extract(payloads, list(DATASETS.values()), output_dir)
     preparations = (partial(_prepare, tables[name], dataset, records, batches) for name, dataset in DATASETS.items())
@@ -97,7 +97,7 @@ def curated_etl_run(spark: SparkSession, source: Source, output_dir: str | None
             runs[name].commit(run_no)
         finished_run = {} if run_id % len(DATASETS) else {"last_run": run_no}
         audit.commit_batch(prepared, run_id, last_id=run_id, **finished_run)
-    return audit.read()
+    return audit.read().orderBy("run_id")
 
 
 def _open_table(spark: SparkSession, output_dir: str | None, dataset: Dataset) -> StoredTable:

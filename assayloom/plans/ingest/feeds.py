@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import first_label
+from assayloom.session import concurrently
 from assayloom.sources import responses
 from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.scratch import stage
@@ -46,10 +48,12 @@ def json_flatten(spark: SparkSession, source: Source, output_dir: str | None = N
     leaf_rows = records.select("dataset", *_LOCATION, F.posexplode_outer("leaves").alias("place", "leaf"))
     leaf_rows = leaf_rows.select("dataset", *_LOCATION, "place", "leaf.*")
 
-    for feed in _layouts(leaf_rows).toLocalIterator():
+    def write_feed(feed: Row) -> None:
         flat = _flat_table(records.where(F.col("dataset") == feed.dataset), feed.layout)
         output_table(spark, output_dir, f"flat/{quote(feed.dataset, safe='')}").recreate(flat)
 
+    concurrently(spark, (partial(write_feed, feed) for feed in _layouts(leaf_rows).toLocalIterator()))
+
     kind, text = F.col("kind"), F.col("text")
     return leaf_rows.where(F.col("place").isNotNull()).select(
         "dataset",

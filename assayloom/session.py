@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 8
 DEFAULT_SETTINGS = {
+    "spark.app.name": "assayloom",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,13 +30,12 @@ DEFAULT_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. ``settings`` and ``spark-submit`` options win over the defaults."""
-    conf = SparkConf().setIfMissing("spark.app.name", "assayloom")
-    for name, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    chosen = dict(settings or {}) | ({"spark.master": master} if master else {})
+    # The options of spark-submit can only be read once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((DEFAULT_SETTINGS | chosen).items())))
+    submitted = SparkConf()
+    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if not submitted.contains(name)}
+    return SparkSession.builder.config(map=defaults | chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

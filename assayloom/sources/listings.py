@@ -6,13 +6,14 @@ A source is a folder with one table per listing (``lab_orders.parquet``, ``lab_o
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from assayloom.errors import MissingTableError
-from assayloom.operators.conform import conform
+from assayloom.operators.conform import as_struct, canonical_name, conform
 from assayloom.session import concurrently
 from assayloom.sources.files import Folder
 from assayloom.sources.formats import FORMAT_OPTIONS
@@ -22,16 +23,24 @@ from assayloom.sources.stored_table import StoredTable
 Source = str | Mapping[str, DataFrame]
 
 
-def read_as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """A listing with whatever columns it has."""
+def read_as_stored(spark: SparkSession, source: Source, name: str, expected: Iterable[StructField] = ()) -> DataFrame:
+    """A listing with whatever columns it has.
+
+    Spark takes a Parquet table's columns from one of its files. Those ``expected`` are looked for in all.
+    """
     if isinstance(source, Mapping):
         if name not in source:
             raise MissingTableError(f"No {name} listing was given")
         return source[name]
     folder = Folder(spark, source)
     for file_format, options in FORMAT_OPTIONS.items():
-        if folder.has(f"{name}.{file_format}"):
-            return spark.read.load(folder.child(f"{name}.{file_format}"), file_format, **options)
+        if folder.has(entry := f"{name}.{file_format}"):
+            rows = spark.read.load(folder.child(entry), file_format, **options)
+            seen = set(map(canonical_name, rows.columns))
+            unseen = [field for field in expected if field.name not in seen]
+            if unseen and file_format == "parquet":
+                return spark.read.schema(StructType([*rows.schema, *unseen])).parquet(folder.child(entry))
+            return rows
     return StoredTable(spark, folder.child(name)).read()
 
 
@@ -41,7 +50,8 @@ def read_listing(spark: SparkSession, source: Source, name: str) -> DataFrame:
     Column names are trimmed and lower-cased, a missing column reads as null, and a column of
     another type is converted, so exports from other tools work as they are.
     """
-    return conform(read_as_stored(spark, source, name), LISTING_SCHEMAS[name])
+    declared = as_struct(LISTING_SCHEMAS[name])
+    return conform(read_as_stored(spark, source, name, expected=declared), declared)
 
 
 def read_listings(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:

@@ -7,9 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayloom.operators.conform import conform
 from assayloom.sources.files import Folder
-from assayloom.sources.listings import Source, read_as_stored
+from assayloom.sources.listings import Source, read_as_stored, read_listing
 from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.stored_table import output_table
 
@@ -29,8 +28,7 @@ def stream_listing(spark: SparkSession, source: Source, name: str, output_dir: s
     A folder of Parquet files is streamed where it lies. A listing in a single file or in another
     form cannot be cut into batches there, and is first landed in pieces under ``output_dir``.
     """
-    stored = read_as_stored(spark, source, name)
-    rows = conform(stored, LISTING_SCHEMAS[name])
+    stored, rows = read_as_stored(spark, source, name), read_listing(spark, source, name)
     version, size = None, 0
     if not isinstance(source, Mapping) and (folder := Folder(spark, source)).has(entry := f"{name}.parquet"):
         files = len(stored.inputFiles())

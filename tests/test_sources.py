@@ -5,6 +5,8 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,14 @@ def test_listings_read_alike_from_json_csv_and_frames(spark, tmp_path):
             read_listing(spark, source, "invoices")
 
 
+def test_a_column_that_only_later_files_have_is_read(spark, tmp_path):
+    folder = tmp_path / "students.parquet"
+    folder.mkdir()
+    pq.write_table(pa.table({"id": [1]}), folder / "a.parquet")
+    pq.write_table(pa.table({"id": [2], "name": ["Bo"]}), folder / "b.parquet")
+    assert sorted(tuples(read_listing(spark, str(tmp_path), "students"), "id", "name")) == [(1, None), (2, "Bo")]
+
+
 def test_a_tables_life(spark, out, rows):
     table = StoredTable(spark, out).drop().create_if_missing(SCHEMA)
     table.append(rows((1, "a")))
