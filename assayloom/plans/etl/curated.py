@@ -10,7 +10,8 @@ All jobs here can be stopped at any point and started again on the same output l
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import product
 
@@ -37,6 +38,15 @@ AUDIT_SCHEMA = """
     error_message string, created_at timestamp_ntz"""
 
 
+@dataclass(frozen=True)
+class Step:
+    """One batch, with its number in the audit."""
+
+    run_id: int
+    run_no: int
+    dataset_name: str
+
+
 def curated_orders_load(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, reload_from: int | None = None
 ) -> DataFrame:
@@ -75,36 +85,43 @@ def curated_etl_run(spark: SparkSession, source: Source, output_dir: str | None
     """
     tables = {name: _open_table(spark, output_dir, dataset) for name, dataset in DATASETS.items()}
     audit = output_table(spark, output_dir, "etl_run_audit").create_if_missing(AUDIT_SCHEMA)
-    payloads = read_listing(spark, source, "api_payloads").where(is_pending(audit))
+    payloads = read_listing(spark, source, "api_payloads")
+    if steps := _unaudited_steps(payloads, audit):
+        records, batches = _extract(payloads.where(F.col("run_no") >= steps[0].run_no), DATASETS.values(), output_dir)
+        preparations = (partial(_prepare, tables[name], DATASETS[name], records, batches) for name in DATASETS)
+        _commit_in_turn(steps, dict(zip(DATASETS, concurrently(spark, preparations))), audit)
+    return audit.read().orderBy("run_id")
+
+
+def _unaudited_steps(payloads: DataFrame, audit: StoredTable) -> list[Step]:
+    """The batches after the last one in the audit, which a stop may have left in the middle of a run."""
+    names, last_id, last_batch = list(DATASETS), 0, ()
+    if "last_step" in audit.marks:
+        last = Step(**audit.marks["last_step"])
+        last_id, last_batch = last.run_id, (last.run_no, names.index(last.dataset_name))
+        payloads = payloads.where(F.col("run_no") >= last.run_no)
     run_numbers = sorted(row.run_no for row in payloads.select("run_no").distinct().collect())
+    pending = [(run, name) for run, name in product(run_numbers, names) if (run, names.index(name)) > last_batch]
+    return [Step(run_id, *batch) for run_id, batch in enumerate(pending, start=last_id + 1)]
 
-    # Every run has one row per dataset, so a remainder means that a stop left a run partly audited.
-    audited = audit.marks.get("last_id", 0)
-    steps = dict(enumerate(list(product(run_numbers, DATASETS))[audited % len(DATASETS) :], start=audited + 1))
-    if not steps:
-        return audit.read().orderBy("run_id")
-
-    records, batches = _extract(payloads, list(DATASETS.values()), output_dir)
-    preparations = (partial(_prepare, tables[name], dataset, records, batches) for name, dataset in DATASETS.items())
-    runs = dict(zip(DATASETS, concurrently(spark, preparations)))
-    entries = [_audit_entry(run_id, run, name, runs[name].verdict(run)) for run_id, (run, name) in steps.items()]
-    audit_rows = small_frame(spark, entries, AUDIT_SCHEMA).withColumn("created_at", utc_now())
-    prepared = audit.prepare_batches(audit_rows, "run_id")
 
-    for run_id, (run_no, name) in steps.items():
+def _commit_in_turn(steps: Sequence[Step], runs: Mapping[str, PreparedRuns], audit: StoredTable) -> None:
+    """Commit each batch, and then its audit row."""
+    entries = [_audit_entry(step, runs[step.dataset_name].verdict(step.run_no)) for step in steps]
+    audit_rows = small_frame(audit.spark, entries, AUDIT_SCHEMA).withColumn("created_at", utc_now())
+    prepared = audit.prepare_batches(audit_rows, "run_id")
+    for step in steps:
         # A stop may have come between a batch's upsert and its audit row.
-        if run_no > tables[name].marks.get("last_run", run_no - 1):
-            runs[name].commit(run_no)
-        finished_run = {} if run_id % len(DATASETS) else {"last_run": run_no}
-        audit.commit_batch(prepared, run_id, last_id=run_id, **finished_run)
-    return audit.read().orderBy("run_id")
+        if not runs[step.dataset_name].is_loaded(step.run_no):
+            runs[step.dataset_name].commit(step.run_no)
+        audit.commit_batch(prepared, step.run_id, last_step=asdict(step))
 
 
 def _open_table(spark: SparkSession, output_dir: str | None, dataset: Dataset) -> StoredTable:
     return open_run_table(spark, output_dir, dataset.table_name, dataset.schema)
 
 
-def _extract(payloads: DataFrame, datasets: Sequence[Dataset], output_dir: str | None) -> tuple[DataFrame, list[Row]]:
+def _extract(payloads: DataFrame, datasets: Collection[Dataset], output_dir: str | None) -> tuple[DataFrame, list[Row]]:
     """Parse the responses once and set the unusable aside. Returns the records, and each batch's key field."""
     fields = dict.fromkeys([*KEY_FIELDS, *(name for dataset in datasets for name in dataset.fields)])
     wanted = payloads.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
@@ -147,12 +164,6 @@ def _with_amounts(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.withColumns({"fault": first_label(faults), **amounts})
 
 
-def _audit_entry(run_id: int, run_no: int, dataset_name: str, verdict: Verdict) -> dict[str, object]:
-    return {
-        "run_id": run_id,
-        "run_no": run_no,
-        "dataset_name": dataset_name,
-        "row_count": verdict.row_count,
-        "load_status": "FAILED" if verdict.error else "SUCCESS",
-        "error_message": verdict.error,
-    }
+def _audit_entry(step: Step, verdict: Verdict) -> dict[str, object]:
+    status = "FAILED" if verdict.error else "SUCCESS"
+    return asdict(step) | {"row_count": verdict.row_count, "load_status": status, "error_message": verdict.error}

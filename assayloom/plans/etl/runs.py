@@ -67,6 +67,11 @@ class PreparedRuns:
         """The verdict on a run; an empty one fails."""
         return self.verdicts.get(run_no, Verdict(error="the batch has no records"))
 
+    def is_loaded(self, run_no: int) -> bool:
+        """Whether the table has this run or a later one already."""
+        last_run = self.table.marks.get("last_run")
+        return last_run is not None and run_no <= last_run
+
     def commit(self, run_no: int) -> None:
         """Upsert the run if it passed, and note it as loaded in the same step. A failed run changes nothing."""
         verdict = self.verdict(run_no)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayloom.functions.columns import first_label
 from assayloom.functions.numbers import as_id
 from assayloom.functions.text import folded
 from assayloom.functions.times import as_time
@@ -20,11 +21,12 @@ _ORDER_FIELDS = ("id", "order_id", "patient_id", "doctor_id", "priority", "statu
 def json_envelope_unwrap(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store every response's records as JSON, quarantine the unusable ones, and report each one's shape."""
     payloads = responses.distinct_responses(read_listing(spark, source, "api_payloads"))
-    unwrapped = stage(responses.unwrap_to_json(payloads))
+    part = first_label({"records": F.col("position").isNotNull()}, otherwise="recordless")
     records = output_table(spark, output_dir, "raw_records").create_if_missing(responses.RECORD_SCHEMA)
-    records.replace(responses.records_of(unwrapped), partition_by="dataset")
-    responses.quarantine(unwrapped, output_dir)
-    return responses.responses_of(unwrapped).select("payload_id", "dataset", "shape", "record_count")
+    unwrapped = records.prepare_batches(responses.unwrap_to_json(payloads).withColumn("part", part), "part")
+    responses.quarantine(unwrapped.rows, output_dir)
+    records.commit_batch(unwrapped, "records", replace=True)
+    return responses.responses_of(unwrapped.rows).select("payload_id", "dataset", "shape", "record_count")
 
 
 def json_records_scan(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -65,12 +65,14 @@ def kpi_dashboard_export(
         "invoice_status_split": _distinct_per_label(invoices, title_case("status"), "invoice_id"),
         "publish_status_split": _publish_split(results),
         "top_doctors_by_orders": _leaders(
-            by_doctor, top, ["orders_created", "results_reviewed"], "doctor_name", "orders_created", "doctor_id"
+            by_doctor, top, label="doctor_name", rank_by=["orders_created", "results_reviewed"], key="doctor_id"
         ),
         "top_nurses_by_results": _leaders(
-            by_nurse, top, ["results_performed"], "staff_name", "results_performed", "performed_by"
+            by_nurse, top, label="staff_name", rank_by=["results_performed"], key="performed_by"
+        ),
+        "critical_rate_by_test_type": _leaders(
+            by_test, top, label="test_name", rank_by=["result_count"], value="critical_rate_pct"
         ),
-        "critical_rate_by_test_type": _leaders(by_test, top, ["result_count"], "test_name", "critical_rate_pct"),
     }
     points = number_within(stack_labelled("chart", charts), ["chart"], _point_order(), "position")
     table = output_table(spark, output_dir, "charts").create_if_missing(CHART_SCHEMA)
@@ -105,11 +107,12 @@ def _publish_split(results: DataFrame) -> DataFrame:
 
 
 def _leaders(
-    kpis: DataFrame, top: int, rank_by: list[str], label: str, value: str, key: str | None = None
+    kpis: DataFrame, top: int, *, label: str, rank_by: list[str], value: str | None = None, key: str | None = None
 ) -> DataFrame:
+    """The ``top`` rows as points. They show the figure that they are ranked by, unless another ``value`` is named."""
     points = kpis.select(
         F.col(label).alias("label"),
-        F.col(value).cast("double").alias("value"),
+        F.col(value or rank_by[0]).cast("double").alias("value"),
         F.array(*rank_by).alias("weight"),
         (F.col(key) if key else F.lit(None)).cast("bigint").alias("id"),
     )

@@ -16,7 +16,6 @@ from assayloom.operators.validation import Constraints, with_key_faults
 from assayloom.plans.store.tables import ORDERS_SCHEMA, RESULTS_SCHEMA, store_orders, store_results
 from assayloom.session import concurrently
 from assayloom.sources.listings import Source, read_listings
-from assayloom.sources.scratch import stage
 from assayloom.sources.stored_table import StoredTable, output_table
 
 STORE_SCHEMAS = {"orders": ORDERS_SCHEMA, "results": RESULTS_SCHEMA, "archived_results": RESULTS_SCHEMA}
@@ -80,9 +79,10 @@ def _load(table: StoredTable, rows: DataFrame, constraints: Constraints) -> Data
         "no_parent": reduce(or_, (F.col(f"unknown_{name}") for name in constraints.foreign_keys), F.lit(False)),
     }
     outcome = first_label(faults, otherwise=LOADED).alias("outcome")
-    judged = stage(with_key_faults(rows, "arrival_no", constraints).select(*rows.columns, outcome))
-    table.append(judged.where(F.col("outcome") == LOADED))
-    return judged.where(F.col("outcome") != LOADED)
+    judged = with_key_faults(rows, "arrival_no", constraints).select(*rows.columns, outcome)
+    by_outcome = table.prepare_batches(judged, "outcome")
+    table.commit_batch(by_outcome, LOADED)
+    return by_outcome.rows.where(F.col("outcome") != LOADED).select(*judged.columns)
 
 
 def _restore_archive(table: StoredTable, rows: DataFrame) -> None:

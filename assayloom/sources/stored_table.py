@@ -164,7 +164,9 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **marks: Any) -> None:
         """Add ``rows``; columns that they lack are null."""
-        self._add_folder(self._write(self._stamped(rows, self.schema)), marks)
+        folder = self._write(self._stamped(rows, self.schema))
+        self._commit(marks, folders=[*self._state.folders, folder])
+        self._limit_folders()
 
     def upsert(self, rows: DataFrame, **marks: Any) -> None:
         """Insert new keys and overwrite all columns of known ones. ``rows`` holds each key once.
@@ -177,7 +179,7 @@ class StoredTable:
         self.append(rows, **marks)
 
     def prepare_batches(self, rows: DataFrame, batch_column: str) -> PreparedBatches:
-        """Write many numbered batches in one pass, for ``commit_batch`` to add one at a time.
+        """Write rows in one pass, split by a number or a plain word, for ``commit_batch`` to add some of the parts.
 
         Columns that the table lacks can be read from the result, but never become part of the table.
         """
@@ -186,9 +188,12 @@ class StoredTable:
         folder = self._write(rows.withColumn("batch", F.col(batch_column)), "batch")
         return PreparedBatches(folder, self.spark.read.schema(rows.schema).parquet(self._data.child(folder)))
 
-    def commit_batch(self, prepared: PreparedBatches, batch: int, **marks: Any) -> None:
-        """Upsert or append one prepared batch, which must have rows."""
-        self._add_folder(f"{prepared.folder}/batch={batch}", marks)
+    def commit_batch(self, prepared: PreparedBatches, batch: int | str, *, replace: bool = False, **marks: Any) -> None:
+        """Upsert or append one prepared batch, or let it ``replace`` the content. No row is written again."""
+        folder = f"{prepared.folder}/batch={batch}"
+        earlier = () if replace else self._state.folders
+        self._commit(marks, folders=[*earlier, folder] if self._data.has(folder) else earlier)
+        self._limit_folders()
 
     def compact(self, skip: int = 0) -> None:
         """Merge all but the first ``skip`` folders into one."""
@@ -196,8 +201,7 @@ class StoredTable:
         if len(merged) > 1:
             self._commit(folders=[*kept, self._write(self._read(merged))])
 
-    def _add_folder(self, folder: str, marks: dict[str, Any]) -> None:
-        self._commit(marks, folders=[*self._state.folders, folder])
+    def _limit_folders(self) -> None:
         if len(self._state.folders) > MAX_FOLDERS:
             # A folder is rewritten only once the later ones outweigh it, so a row is rewritten O(log n) times.
             sizes = [self._data.size(name) for name in self._state.folders]

@@ -60,11 +60,15 @@ def test_full_run_on_the_sample_tables(spark, data_dir, out):
 
 
 @pytest.mark.parametrize(
-    ("table", "mark", "value"),
-    [("etl_run_audit", "last_id", 1), ("etl_run_audit", "last_id", 6), ("orders_curated", "last_run", 7)],
+    ("table", "mark"),
+    [
+        ("etl_run_audit", {"last_step": {"run_id": 1, "run_no": 1, "dataset_name": "orders"}}),
+        ("etl_run_audit", {"last_step": {"run_id": 6, "run_no": 2, "dataset_name": "results"}}),
+        ("orders_curated", {"last_run": 7}),
+    ],
 )
-def test_full_run_resumes_after_a_stop(spark, odd_lab, out, stop_before, table, mark, value):
-    stop_before(table, lambda commit: commit.marks.get(mark) == value)
+def test_full_run_resumes_after_a_stop(spark, odd_lab, out, stop_before, table, mark):
+    stop_before(table, lambda commit: commit.marks == mark)
     with pytest.raises(Stopped):
         etl.curated_etl_run(spark, odd_lab, out)
     assert_fully_loaded(spark, odd_lab, out, etl.curated_etl_run(spark, odd_lab, out))

@@ -13,7 +13,7 @@ from assayloom.errors import ValidationError
 from assayloom.operators import combine
 from assayloom.operators.components import component_roots
 from assayloom.operators.conform import conform, with_defaults
-from assayloom.operators.dedupe import first_arrivals, last_arrivals
+from assayloom.operators.dedupe import first_arrivals, last_arrivals, without_keys
 from assayloom.operators.histogram import histogram
 from assayloom.operators.lookup import fits_broadcast, lookup, parents_with_children
 from assayloom.operators.mutations import delete_by_keys, delete_where, update_where
@@ -73,6 +73,13 @@ def test_arrivals_are_reduced_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in below_shuffle
 
 
+def test_missing_keys_are_found_after_reducing_not_before(skewed, dimension):
+    missing = without_keys(first_arrivals(skewed, "key"), dimension, "key")
+    assert sorted(row.key for row in missing.collect()) == list(range(1, 500, 2))
+    plan = physical_plan(missing)
+    assert plan.index("Join") < plan.index("WindowGroupLimit")
+
+
 def test_row_numbers_have_no_gaps_and_come_in_order(skewed, as_if_large):
     numbered = number_rows(skewed, [F.desc("x"), "arrival_no"], "n", start=2**40)
     expected = sorted(tuples(skewed, "x", "arrival_no"), key=lambda row: (-row[0], row[1]))
@@ -93,6 +100,15 @@ def test_one_huge_group_is_numbered_by_many_tasks(skewed, as_if_large):
     assert largest_share(number_within(skewed.withColumn("key", F.col("x") * 0), ["key"], ["arrival_no"], "n")) < 0.2
 
 
+def test_numbers_and_salts_survive_the_loss_of_all_shuffle_files(spark, skewed, dimension, as_if_large):
+    numbered = number_within(skewed, ["key"], ["arrival_no"], "n")
+    joined = lookup(numbered, {"key": dimension})
+    before = joined.collect()
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(joined.collect(), before)
+
+
 @pytest.mark.parametrize(
     ("values", "expected"),
     [
