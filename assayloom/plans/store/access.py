@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import all_labels
-from assayloom.functions.times import as_time
+from assayloom.operators.conform import with_defaults
+from assayloom.plans.model.cleaning import typed_results
 from assayloom.sources.catalog import publish_table
+from assayloom.sources.jdbc import Database
 from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.scratch import output_folder
 from assayloom.sources.stored_table import StoredTable, output_table
@@ -21,11 +23,23 @@ _LOOKUP_COLUMNS = ("order_id", "arrival_no", "result_id", "test_name", "value",
 
 
 def results_table_round_trip(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, table: str = "typed_results"
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    table: str = "typed_results",
+    jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Replace the content of a SQL ``table`` with all results, NaN stored as null, and read it back."""
-    results = read_listing(spark, source, "lab_results").withColumn("performed_at", as_time("performed_at"))
-    return publish_table(results, table, TYPED_RESULTS_SCHEMA, f"{output_folder(spark, output_dir)}/{table}")
+    """Replace the content of a SQL ``table`` with all results, NaN stored as null, and read it back.
+
+    The table is in the session's catalog, or in the database at ``jdbc_url`` if one is given.
+    """
+    results = with_defaults(typed_results(read_listing(spark, source, "lab_results")), TYPED_RESULTS_SCHEMA)
+    if jdbc_url is None:
+        return publish_table(results, table, TYPED_RESULTS_SCHEMA, f"{output_folder(spark, output_dir)}/{table}")
+    database = Database(jdbc_url)
+    database.replace(results, table)
+    return database.read(spark, table, split_by="arrival_no")
 
 
 def clustered_lookup(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

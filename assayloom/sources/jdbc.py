@@ -14,7 +14,11 @@ from assayloom.operators.conform import without_nan
 class Database:
     """A database reached over JDBC with at most ``connections`` at a time.
 
-    ``options`` are passed to Spark's JDBC source, and are the place for credentials.
+    ``options`` are passed to Spark's JDBC source, and are the place for credentials. Table names are
+    SQL in the database's own dialect, so they must not come from untrusted input.
+
+    Each writing task commits on its own, and one that is lost just after its commit inserts its rows
+    again. Where that matters, give the table a primary key.
     """
 
     url: str = field(repr=False)
@@ -23,12 +27,10 @@ class Database:
     batch_rows: int = 10_000
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """A whole table, each connection fetching one range of the numeric or time column ``split_by``.
-
-        Both names are SQL in the database's own dialect, so they must not come from untrusted input.
-        """
-        options = {"url": self.url, "fetchsize": str(self.batch_rows), **self.options}
-        bounds = f"(SELECT MIN({split_by}) AS low_end, MAX({split_by}) AS high_end FROM {table}) bounds"
+        """A whole table, each connection fetching one range of the whole-number or date column ``split_by``."""
+        options = {"url": self.url, "fetchsize": str(self.batch_rows), "preferTimestampNTZ": "true", **self.options}
+        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+        bounds = f"(SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}) bounds"
         low, high = spark.read.load(format="jdbc", dbtable=bounds, **options).first()
         if low is not None:
             options |= {
@@ -40,10 +42,13 @@ class Database:
         return spark.read.load(format="jdbc", dbtable=table, **options)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Insert ``rows`` in batches, with NaN as null, creating the table if it is missing.
+        """Insert ``rows`` in batches, with NaN as null, creating the table if it is missing."""
+        self._write(rows, table, "append")
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Like ``append``, after truncating the table. Readers may see it empty or partly filled meanwhile."""
+        self._write(rows, table, "overwrite")
 
-        Each task commits on its own, so a retried task can insert its rows again. Load a staging
-        table, or one with a primary key, where that matters.
-        """
-        options = {"batchsize": str(self.batch_rows), "numPartitions": str(self.connections), **self.options}
-        without_nan(rows).write.save(format="jdbc", mode="append", url=self.url, dbtable=table, **options)
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"batchsize": str(self.batch_rows), "numPartitions": str(self.connections), "truncate": "true"}
+        without_nan(rows).write.jdbc(self.url, table, mode, options | dict(self.options))

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from assayloom.crosscheck import duckdb_sql
 from assayloom.errors import ConcurrentWriteError, MissingTableError, ValidationError
 from assayloom.plans.quality import table_profile
+from assayloom.plans.store import results_table_round_trip
 from assayloom.sources import stored_table
 from assayloom.sources.catalog import catalog_tables, publish_table
 from assayloom.sources.jdbc import Database
@@ -19,7 +21,7 @@ from assayloom.sources.listings import read_listing
 from assayloom.sources.scratch import shared_folder, stage
 from assayloom.sources.serial import insert_with_serial, truncate_serial
 from assayloom.sources.stored_table import StoredTable
-from tests.support import Stopped, assert_same_rows, tuples
+from tests.support import Stopped, assert_same_rows, run_sql, tuples
 
 SCHEMA = "id bigint, text string"
 
@@ -29,6 +31,13 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), SCHEMA)
 
 
+@pytest.fixture
+def jdbc_url(spark, tmp_path):
+    """A database in the memory of this process, which needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return "jdbc:derby:memory:lab;create=true"
+
+
 def content(spark, path):
     return sorted(tuples(StoredTable(spark, path).read()))
 
@@ -137,9 +146,14 @@ def test_a_published_table_is_replaced_and_can_be_profiled(spark, tmp_path, rows
         publish_table(spark.range(1), "publishing.notes", "id bigint", location)
 
 
-def test_jdbc_round_trip_through_an_in_process_database(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database("jdbc:derby:memory:lab;create=true", connections=3)
+def test_results_come_back_whole_from_a_database(spark, odd_lab, jdbc_url):
+    _, expected = run_sql(odd_lab, duckdb_sql(results_table_round_trip))
+    for _ in range(2):
+        assert_same_rows(results_table_round_trip(spark, odd_lab, jdbc_url=jdbc_url).collect(), expected)
+
+
+def test_jdbc_reads_in_parallel_and_stores_nan_as_null(spark, jdbc_url):
+    database = Database(jdbc_url, connections=3)
     values = [(1, 0.5, " é\n"), (50, float("nan"), ""), (2**40, None, "x"), (None, 1.0, "no key")]
     database.append(spark.createDataFrame(values, "ID bigint, BOUND double, NOTE string"), "results")
     read_back = database.read(spark, "results", split_by="ID")
