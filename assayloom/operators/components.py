@@ -40,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the greater neighbours of every node to the least node around it."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
     tied = lookup(edges, {"low": least}, spread_by=["high"])
-    return tied.select("high", F.coalesce("least", "low").alias("low"))
+    return tied.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -27,17 +27,16 @@ def clipped_moments(rows: DataFrame, key: str, value: str, max_deviations: float
     groups = rows.groupBy(key).agg(
         F.count("*").alias("value_count"), F.percentile_approx(value, 0.5, 100).alias("_centre")
     )
-    remaining = lookup(rows.groupBy(key, value).count(), {key: groups}, "inner", [value], skew_like=rows)
-    settled = []
+    counts = stage(lookup(rows.groupBy(key, value).count(), {key: groups}, "inner", [value], skew_like=rows))
+    remaining, settled = counts, []
     for passes in count():
-        remaining = stage(remaining)
         moments = stage(_moments(remaining, key, value, max_deviations))
         settled.append(moments.where("NOT _has_outliers").withColumn("passes", F.lit(passes)))
         limits = moments.where("_has_outliers").select(key, "_low", "_high")
         if limits.isEmpty():
             break
         inside = F.col(value).between(F.col("_low"), F.col("_high"))
-        remaining = lookup(remaining, {key: limits}, "inner", [value]).where(inside).drop("_low", "_high")
+        remaining = lookup(counts, {key: limits}, "inner", [value]).where(inside).drop("_low", "_high")
     return stack(settled).select(key, "value_count", "passes", "kept_count", "mean", "deviation")
 
 
@@ -46,6 +45,8 @@ def _moments(counts: DataFrame, key: str, value: str, max_deviations: float) ->
     size, total, squares = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
     deviation = F.sqrt(F.try_divide(F.greatest(squares - total * total / size, F.lit(0.0)), size - 1))
     reach = max_deviations * F.col("deviation")
+    # The limits never widen, so a value that was removed stays removed.
+    limits = {"_low": F.greatest(F.col("mean") - reach, "_least"), "_high": F.least(F.col("mean") + reach, "_greatest")}
     outside = (F.col("_least") < F.col("_low")) | (F.col("_greatest") > F.col("_high"))
     return (
         counts.groupBy(key, "value_count", "_centre")
@@ -56,6 +57,6 @@ def _moments(counts: DataFrame, key: str, value: str, max_deviations: float) ->
             F.min(value).alias("_least"),
             F.max(value).alias("_greatest"),
         )
-        .withColumns({"_low": F.col("mean") - reach, "_high": F.col("mean") + reach})
+        .withColumns(limits)
         .withColumn("_has_outliers", is_true(outside & (reach > 0) & (reach < math.inf)))
     )

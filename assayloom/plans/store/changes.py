@@ -21,6 +21,7 @@ from assayloom.operators.lookup import lookup
 from assayloom.operators.mutations import delete_by_keys, delete_where, net_patches, patched_rows
 from assayloom.plans.store.tables import store_results
 from assayloom.sources.listings import Source, read_listings
+from assayloom.sources.scratch import stage
 from assayloom.sources.serial import highest_id, insert_with_serial
 from assayloom.sources.stored_table import StoredTable, output_table
 
@@ -67,10 +68,11 @@ def merge_patches(table: StoredTable, patches: DataFrame, key: str, fields: Sequ
 
     Patches with a null or unknown key are set aside in a table named after this one.
     """
-    rows = table.read()
+    # Retries are dropped first, since no salt can tell identical rows apart.
+    rows, patches = table.read(), stage(patches.distinct())
     unknown = without_keys(patches.select(key).distinct(), rows, key)
     strays = [patches.where(F.col(key).isNull()), lookup(patches, {key: unknown}, "left_semi", ["patch_id"])]
-    StoredTable(table.spark, f"{table.path}_unmatched").replace(stack(strays).distinct())
+    StoredTable(table.spark, f"{table.path}_unmatched").replace(stack(strays))
     table.upsert(patched_rows(rows, net_patches(patches, key, fields, "patch_id"), key))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from assayloom.errors import ConcurrentWriteError, MissingTableError
 from assayloom.operators.conform import as_struct, empty_frame, with_defaults
 from assayloom.operators.dedupe import keep_last
+from assayloom.operators.lookup import fits_broadcast
 from assayloom.sources.files import Folder
 from assayloom.sources.formats import FORMAT_OPTIONS
 from assayloom.sources.scratch import output_folder
@@ -203,20 +204,30 @@ class StoredTable:
 
     def _limit_folders(self) -> None:
         if len(self._state.folders) > MAX_FOLDERS:
-            # A folder is rewritten only once the later ones outweigh it, so a row is rewritten O(log n) times.
+            # A large folder is rewritten only once the later ones outweigh it, so rows are seldom rewritten.
             sizes = [self._data.size(name) for name in self._state.folders]
             outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-            self.compact(skip=next(outweighed, 0))
+            self.compact(skip=next(outweighed, len(sizes) - 2))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        state, schema = self._state, self.schema
-        if state.key:
+        """The rows of some folders, and of a keyed table only the version that counts."""
+        key, sequence = list(self._state.key), self._state.sequence
+        if not key or len(folders) < 2:
+            return self._scan(folders)
+        if not sequence and fits_broadcast(changes := self._scan(folders[1:])):
+            # A few changes need not send the bulk of the table through a shuffle.
+            untouched = self._scan(folders[:1]).join(F.broadcast(changes.select(*key)), key, "left_anti")
+            return untouched.unionByName(keep_last(changes, key, [_WRITTEN_IN]))
+        return keep_last(self._scan(folders), key, [*sequence, _WRITTEN_IN])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema, file_format = self.schema, self._state.file_format
+        if self._state.key:
             schema.add(StructField(_WRITTEN_IN, LongType()))
         if not folders:
             return empty_frame(self.spark, schema)
         paths = [self._data.child(name) for name in folders]
-        rows = self.spark.read.load(paths, state.file_format, schema, **FORMAT_OPTIONS[state.file_format])
-        return keep_last(rows, state.key, [*state.sequence, _WRITTEN_IN]) if state.key and len(folders) > 1 else rows
+        return self.spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format])
 
     def _stamped(self, rows: DataFrame, schema: StructType) -> DataFrame:
         rows = with_defaults(rows, schema)

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayloom.operators.conform import as_struct, conform
 from assayloom.sources.files import Folder
-from assayloom.sources.listings import Source, read_as_stored, read_listing
+from assayloom.sources.listings import Source, read_as_stored
 from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.stored_table import output_table
 
@@ -28,11 +29,13 @@ def stream_listing(spark: SparkSession, source: Source, name: str, output_dir: s
     A folder of Parquet files is streamed where it lies. A listing in a single file or in another
     form cannot be cut into batches there, and is first landed in pieces under ``output_dir``.
     """
-    stored, rows = read_as_stored(spark, source, name), read_listing(spark, source, name)
+    declared = as_struct(LISTING_SCHEMAS[name])
+    stored = read_as_stored(spark, source, name, expected=declared)
+    rows = conform(stored, declared)
     version, size = None, 0
     if not isinstance(source, Mapping) and (folder := Folder(spark, source)).has(entry := f"{name}.parquet"):
         files = len(stored.inputFiles())
-        if files >= batches and stored.dtypes == rows.dtypes:
+        if files >= batches and set(rows.dtypes) <= set(stored.dtypes):
             return watch_folder(spark, folder.child(entry), name, min(files // batches, MAX_FILES_PER_BATCH))
         size = folder.size(entry)
         version = [folder.child(entry), size, folder.modified(entry)]

@@ -76,7 +76,9 @@ def test_a_tables_life(spark, out, rows):
         table.drop().read()
 
 
-def test_upserts_overwrite_with_nulls_and_survive_compaction(spark, out, rows):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_upserts_overwrite_with_nulls_and_survive_compaction(spark, out, rows, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     table = StoredTable(spark, out).create_if_missing(SCHEMA, key=["id"])
     table.upsert(rows((1, "a"), (2, "b")))
     table.upsert(rows((2, None), (3, "c")))
