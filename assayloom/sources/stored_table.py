@@ -88,7 +88,7 @@ class StoredTable:
         return [self._data.child(name) for name in self._state.folders]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, left by earlier states and by stopped jobs."""
+        """Folders left by earlier states and by stopped jobs. Remove them only while no job writes the table."""
         in_use = {name.split("/")[0] for name in self._state.folders}
         settled = (name for name in self._data.names() if int(name.split("-")[0]) <= self._state.number)
         return [self._data.child(name) for name in settled if name not in in_use]
@@ -191,6 +191,9 @@ class StoredTable:
 
     def commit_batch(self, prepared: PreparedBatches, batch: int | str, *, replace: bool = False, **marks: Any) -> None:
         """Upsert or append one prepared batch, or let it ``replace`` the content. No row is written again."""
+        if not self._data.has(prepared.folder):
+            raise FileNotFoundError(f"The prepared rows at {self._data.child(prepared.folder)} are gone")
+        # A batch without rows has no folder.
         folder = f"{prepared.folder}/batch={batch}"
         earlier = () if replace else self._state.folders
         self._commit(marks, folders=[*earlier, folder] if self._data.has(folder) else earlier)

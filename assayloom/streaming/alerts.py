@@ -14,6 +14,8 @@ from assayloom.streaming.inputs import DEFAULT_BATCHES, stream_listing
 from assayloom.streaming.runner import start_stateful_job
 
 ALERTS = "critical_alerts"
+_SUBJECT = ("result_id", "patient_user_id", "test_type_id", "value")
+_EVIDENCE = ("flag", "result_type", "critical_min", "critical_max")
 
 
 def stream_critical_alerts(
@@ -21,7 +23,7 @@ def stream_critical_alerts(
 ) -> DataFrame:
     """Stream the result listing through the alert rules, and return all alerts raised."""
     output_dir = output_folder(spark, output_dir)
-    results = stream_listing(spark, source, "lab_results", output_dir, batches)
+    results = stream_listing(spark, source, "lab_results", output_dir, batches, _SUBJECT + _EVIDENCE)
     start_critical_alerts(results, output_dir).awaitTermination()
     return output_table(spark, output_dir, ALERTS).read()
 
@@ -31,9 +33,7 @@ def start_critical_alerts(results: DataFrame, output_dir: str, interval: str | N
 
     An unchanged repeat raises nothing, a corrected critical value raises a new alert, and no alert is withdrawn.
     """
-    critical = results.select(
-        "result_id", "patient_user_id", "test_type_id", "value", critical_reason().alias("reason")
-    ).where(F.col("reason").isNotNull())
+    critical = results.select(*_SUBJECT, critical_reason().alias("reason")).where(F.col("reason").isNotNull())
     output_table(results.sparkSession, output_dir, ALERTS).create_if_missing(critical.schema)
     return start_stateful_job(_first_sightings(critical), StoredTable.append, output_dir, ALERTS, interval)
 

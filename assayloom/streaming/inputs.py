@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,9 @@ from assayloom.operators.conform import as_struct, conform
 from assayloom.sources.files import Folder
 from assayloom.sources.listings import Source, read_as_stored
 from assayloom.sources.schemas import LISTING_SCHEMAS
-from assayloom.sources.stored_table import output_table
 
 DEFAULT_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-LANDED_FILE_BYTES = 128 * 2**20
 
 
 def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -23,26 +22,36 @@ def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return spark.readStream.schema(LISTING_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def stream_listing(spark: SparkSession, source: Source, name: str, output_dir: str, batches: int) -> DataFrame:
-    """A listing as a stream of about ``batches`` batches, or of more if it is very large.
+def stream_listing(
+    spark: SparkSession, source: Source, name: str, output_dir: str, batches: int, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Some ``columns`` of a listing as a stream of about ``batches`` batches, or of more if it is very large.
 
     A folder of Parquet files is streamed where it lies. A listing in a single file or in another
     form cannot be cut into batches there, and is first landed in pieces under ``output_dir``.
     """
     declared = as_struct(LISTING_SCHEMAS[name])
     stored = read_as_stored(spark, source, name, expected=declared)
-    rows = conform(stored, declared)
-    version, size = None, 0
+    rows = conform(stored, declared).select(*columns)
+
+    def watch(path: str, files: int) -> DataFrame:
+        return watch_folder(spark, path, name, min(max(1, files // batches), MAX_FILES_PER_BATCH)).select(*columns)
+
+    version = uuid4().hex
     if not isinstance(source, Mapping) and (folder := Folder(spark, source)).has(entry := f"{name}.parquet"):
         files = len(stored.inputFiles())
         if files >= batches and set(rows.dtypes) <= set(stored.dtypes):
-            return watch_folder(spark, folder.child(entry), name, min(files // batches, MAX_FILES_PER_BATCH))
-        size = folder.size(entry)
-        version = [folder.child(entry), size, folder.modified(entry)]
-
-    # Landing a listing again is harmless, since every job ignores rows that it has seen.
-    files_per_batch = max(1, math.ceil(size / batches / LANDED_FILE_BYTES))
-    landing = output_table(spark, output_dir, f"landed_{name}")
-    if version is None or landing.marks.get("version") != version:
-        landing.replace(rows.repartition(batches * files_per_batch), version=version)
-    return watch_folder(spark, f"{landing.path}/data/*", name, min(files_per_batch, MAX_FILES_PER_BATCH))
+            return watch(folder.child(entry), files)
+        version = _digest(folder.child(entry), folder.size(entry), folder.modified(entry))
+
+    # An unchanged Parquet listing is landed once. Landing others again is harmless: the jobs ignore repeated rows.
+    landing = Folder(spark, f"{output_dir}/landed/{name}-{_digest(*columns)}")
+    if not landing.has(f"{version}/_SUCCESS"):
+        rows_per_file = math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.child(version), mode="append")
+    pieces = [piece for piece in Folder(spark, landing.child(version)).names() if piece.endswith(".parquet")]
+    return watch(landing.child("*"), len(pieces))
+
+
+def _digest(*parts: object) -> str:
+    return uuid5(NAMESPACE_URL, repr(parts)).hex[:16]

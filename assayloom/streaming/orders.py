@@ -21,13 +21,17 @@ MATCH_SCHEMA = """
     order_id bigint, result_id bigint, ordered_at timestamp_ntz, performed_at timestamp_ntz,
     turnaround_minutes double"""
 
+_PATCH_COLUMNS = ("patch_id", "sent_at", "entity", "order_id", "status")
+_ORDER_COLUMNS = ("order_id", "priority", "ordered_at")
+_RESULT_COLUMNS = ("order_id", "result_id", "performed_at")
+
 
 def stream_order_status(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the field updates into each order's current status, and return the status table."""
     output_dir = output_folder(spark, output_dir)
-    patches = stream_listing(spark, source, "record_patches", output_dir, batches)
+    patches = stream_listing(spark, source, "record_patches", output_dir, batches, _PATCH_COLUMNS)
     start_order_status(patches, output_dir).awaitTermination()
     return output_table(spark, output_dir, STATUSES).read()
 
@@ -55,8 +59,8 @@ def stream_order_turnaround(
 ) -> DataFrame:
     """Match the streams of urgent orders and of results, and return each match with its turnaround."""
     output_dir = output_folder(spark, output_dir)
-    orders = stream_listing(spark, source, "lab_orders", output_dir, batches)
-    results = stream_listing(spark, source, "lab_results", output_dir, batches)
+    orders = stream_listing(spark, source, "lab_orders", output_dir, batches, _ORDER_COLUMNS)
+    results = stream_listing(spark, source, "lab_results", output_dir, batches, _RESULT_COLUMNS)
     start_order_turnaround(orders, results, output_dir).awaitTermination()
     return output_table(spark, output_dir, MATCHES).read()
 

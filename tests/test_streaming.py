@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from assayloom import streaming
 from assayloom.crosscheck import duckdb_sql
 from assayloom.sources.listings import read_listing
+from assayloom.sources.stored_table import StoredTable
 from assayloom.streaming import alerts, billing, orders, payloads
 from assayloom.streaming.inputs import watch_folder
 from assayloom.streaming.runner import STREAM_SETTINGS, MicroBatch
-from tests.support import Stopped, assert_same_rows, run_sql, stored, tuples
+from tests.support import Stopped, assert_same_rows, run_sql, stored, tuples, write_listings
 
 WRITES = [
     (streaming.stream_critical_alerts, alerts.ALERTS),
@@ -78,6 +79,15 @@ def test_a_folder_of_files_is_streamed_where_it_lies(spark, odd_lab, tmp_path, o
     assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
 
 
+def test_a_single_file_is_landed_once_and_again_when_it_changes(spark, lab, out):
+    source = lab(invoices=[{"invoice_id": number} for number in range(6)])
+    for _ in range(2):
+        assert streaming.stream_invoice_upsert(spark, source, out).count() == 6
+        assert len(StoredTable(spark, f"{out}/{billing.INVOICES}").folders) == 3
+    write_listings(source, {"invoices": [{"invoice_id": number} for number in range(9)]})
+    assert streaming.stream_invoice_upsert(spark, source, out).count() == 9
+
+
 def test_a_correction_moves_revenue_and_a_late_old_row_does_not(spark, out, deliver):
     def arrive(arrival_no, day, total, status):
         row = {"invoice_id": 1, "arrival_no": arrival_no, "created_at": day, "total": total, "status": status}
