@@ -96,9 +96,9 @@ def test_roles_follow_the_order_of_the_text_not_of_the_alphabet(spark, lab):
 def test_series(spark, any_lab, payloads, as_if_large):
     expected = []
     for dataset, records in brute_force.feeds(payloads).items():
-        points = []
+        points, paths = [], brute_force.roles(records)[:3]
         for payload_id, position, flat in records:
-            time, value, series = (brute_force.field_text(flat.get(path)) for path in brute_force.roles(records)[:3])
+            time, value, series = (brute_force.field_text(flat.get(path)) for path in paths)
             if brute_force.number(value) is not None:
                 measurement = series, brute_force.time(time), brute_force.number(value)
                 points.append((dataset, payload_id, position, *measurement))
