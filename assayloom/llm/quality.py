@@ -5,7 +5,7 @@ The kinds of rule follow Rae et al., "Scaling Language Models" (2021), appendix
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -93,22 +93,39 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the runs of three words brings equal ones together, so no text takes quadratic time."""
+    """Sorting brings equal runs of three words together, so no text takes quadratic time.
 
-    def run_at(place: Column) -> Column:
-        run = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
-        # The hash only makes most comparisons cheap. Equality is decided by the words.
-        return F.struct(F.hash(run).alias("hash"), run.alias("run"), place.alias("place"))
+    All runs are sorted as numbers, with a hash above their place. Only those whose hash repeats are
+    then sorted and compared as text.
+    """
+
+    def run_at(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
+
+    def as_number(place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run_at(place)), 32).bitwiseOR(place)
+
+    def as_text(number: Column) -> Column:
+        place = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(place)).alias("run"), place.alias("place"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), as_number)
+    suspects = _repeated(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _repeated(F.transform(suspects, as_text), lambda item: item["run"])
+    places = F.transform(repeats, lambda item: F.sequence(item["place"], item["place"] + 2))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
+
+
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, by which they sort, with another."""
 
-    def covered(runs: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(item: Column, rank: Column) -> Column:
-            return (item["run"] == F.get(runs, rank - 1)["run"]) | (item["run"] == F.get(runs, rank + 1)["run"])
+            return (key(item) == key(F.get(ordered, rank - 1))) | (key(item) == key(F.get(ordered, rank + 1)))
 
-        places = F.transform(F.filter(runs, has_twin), lambda item: F.array(*(item["place"] + n for n in range(3))))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at))
-    return F.when(F.size(words) > 3, let(runs, covered)).otherwise(0)
+    return let(F.sort_array(items), twins)
 
 
 def _measures(counts: Column) -> dict[str, Column]:
