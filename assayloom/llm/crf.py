@@ -58,11 +58,12 @@ def fit_crf(
     tags: np.ndarray,
     n_tags: int,
     penalty: float,
-    min_count: int = 1,
-    iterations: int = 50,
+    keys: np.ndarray | None = None,
+    iterations: int = 40,
 ) -> Crf:
-    """Maximise the conditional likelihood of ``tags`` under an L2 ``penalty``. Rarer features get no weight."""
-    chains, known = Chains(lengths), _frequent_keys(groups, min_count)
+    """Maximise the conditional likelihood of ``tags`` under an L2 ``penalty``, with all features or only ``keys``."""
+    keys = np.concatenate([group.keys.ravel() for group in groups]) if keys is None else keys
+    chains, known = Chains(lengths), pd.Index(np.unique(keys))
     groups, tags = _indexed(known, groups, chains), tags[chains.order]
     tokens, width = np.arange(len(tags)), len(known) + 1
     seen_moves = np.zeros((n_tags, n_tags))
@@ -83,16 +84,10 @@ def fit_crf(
         gradient[:, width - 1] = 0
         return loss + penalty / 2 * np.vdot(point, point), gradient + penalty * point
 
-    best = _minimise(loss_and_gradient, np.zeros((n_tags, width + n_tags)), iterations)
+    best = minimise(loss_and_gradient, np.zeros((n_tags, width + n_tags)), iterations)
     return Crf(known, best[:, :width].copy(), best[:, width:].copy())
 
 
-def _frequent_keys(groups: Sequence[Features], min_count: int) -> pd.Index:
-    counts = [np.tile(np.bincount(types, minlength=keys.shape[1]), len(keys)) for keys, types in groups]
-    codes, distinct = pd.factorize(np.concatenate([group.keys.ravel() for group in groups]))
-    return pd.Index(distinct[np.bincount(codes, np.concatenate(counts), len(distinct)) >= min_count])
-
-
 def _indexed(known: pd.Index, groups: Sequence[Features], chains: Chains) -> list[Features]:
     """The groups with columns of the weights for keys, and their tokens in the order of ``chains``."""
     indexed = []
@@ -125,7 +120,7 @@ def _forward_backward(scores: np.ndarray, transitions: np.ndarray, chains: Chain
     return forward * backward, pairs * moves, peaks.sum() + np.log(scale).sum()
 
 
-def _minimise(function: Callable, point: np.ndarray, iterations: int, memory: int = 6) -> np.ndarray:
+def minimise(function: Callable, point: np.ndarray, iterations: int, memory: int = 6) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a strictly convex function that also returns its gradient."""
     loss, gradient = function(point)
     history = deque(maxlen=memory)

@@ -11,7 +11,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayloom.llm.crf import Crf
 from assayloom.llm.decontamination import find_benchmark_items
 from assayloom.llm.jaccard import near_duplicate_groups
 from assayloom.llm.licenses import scan_licenses
@@ -22,7 +21,7 @@ from assayloom.llm.pii_examples import made_up_examples
 from assayloom.llm.quality import apply_quality_rules
 from assayloom.llm.repeats import remove_repeats
 from assayloom.llm.token_files import read_token_files, write_token_files
-from assayloom.llm.toxicity import score_toxicity, train_from_documents
+from assayloom.llm.toxicity import ToxicityModel, score_toxicity, train_from_documents
 from assayloom.sources.listings import Source, read_as_stored
 from assayloom.sources.scratch import output_folder
 
@@ -44,7 +43,7 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, source: Source) -> Crf:
+def toxicity_model(spark: SparkSession, docs: DataFrame, source: Source) -> ToxicityModel:
     """A model trained on those of ``docs`` that are labelled and not held out."""
     return train_from_documents(docs, read_as_stored(spark, source, "labels").where(~is_held_out()))
 

@@ -6,14 +6,15 @@ import heapq
 
 import numpy as np
 
-from assayloom.llm.arrays import bounds_of, run_starts
+from assayloom.llm.arrays import bounds_of
 from assayloom.llm.crf import Features
 
-# A cue occurs in this many toxic documents, and is this many times as common among them as among the clean.
+# A cue occurs in this many toxic documents, and this many times as often in them as in the clean.
 MIN_DOCUMENTS = 3
-MIN_LIFT = 10
+MIN_LIFT = 6
 # Further occurrences in one document are no further evidence.
 MAX_OCCURRENCES = 3
+CLEAN_COST = 0.5
 MIN_GAIN, MIN_GAIN_PER_DOCUMENT = 1.5, 0.003
 
 
@@ -21,7 +22,7 @@ def label_tokens(features: Features, owners: np.ndarray, is_toxic: np.ndarray) -
     """Mark the tokens of toxic documents that have a cue among their features.
 
     Cues are chosen greedily, as in a set cover: each adds less the better its documents are already explained,
-    and pays for every clean document that has it. Words that merely keep bad company are thus left out.
+    and pays for its occurrences in clean ones. Words that merely keep bad company are thus left out.
     """
     n_toxic = int(is_toxic.sum())
     price = n_toxic / max(len(is_toxic) - n_toxic, 1)
@@ -53,13 +54,15 @@ def _candidates(
     """For each feature that could be a cue, its tokens in toxic documents and the cost of its clean documents."""
     distinct, codes = np.unique(keys, return_inverse=True)
     codes = codes[types]
-    pairs = np.sort(codes * len(is_toxic) + owners)
-    pair_codes, pair_docs = np.divmod(pairs[run_starts(pairs)], len(is_toxic))
-    toxic = np.bincount(pair_codes, is_toxic[pair_docs], len(distinct))
-    clean = np.bincount(pair_codes, minlength=len(distinct)) - toxic
-    eligible = (toxic >= MIN_DOCUMENTS) & (toxic >= MIN_LIFT * price * (clean + 0.5))
+    pairs, counts = np.unique(codes * len(is_toxic) + owners, return_counts=True)
+    (pair_codes, pair_docs), counts = np.divmod(pairs, len(is_toxic)), np.minimum(counts, MAX_OCCURRENCES)
+    in_toxic = is_toxic[pair_docs]
+    documents, toxic, clean = (
+        np.bincount(pair_codes, weights, len(distinct)) for weights in (in_toxic, counts * in_toxic, counts * ~in_toxic)
+    )
+    eligible = (documents >= MIN_DOCUMENTS) & (toxic >= MIN_LIFT * price * (clean + 1))
 
     tokens = np.flatnonzero(eligible[codes] & is_toxic[owners])
     tokens = tokens[np.argsort(codes[tokens], kind="stable")]
     bounds = bounds_of(np.bincount(codes[tokens], minlength=len(distinct))[eligible])
-    return list(zip(np.split(tokens, bounds[1:-1]), price * clean[eligible]))
+    return list(zip(np.split(tokens, bounds[1:-1]), CLEAN_COST * price * clean[eligible]))

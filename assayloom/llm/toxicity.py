@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayloom.llm.arrays import bounds_of, mix, owners_of, true_runs
-from assayloom.llm.crf import Crf, Features, fit_crf
+from assayloom.llm.crf import Crf, Features, fit_crf, minimise
 from assayloom.llm.frames import annotate, row_key
 from assayloom.llm.texts import TextBlock, as_bytes, lists, shingle_hashes, structs, well_formed
 from assayloom.llm.toxic_cues import label_tokens
@@ -26,9 +27,19 @@ STEM_BYTES = (4, 5, 6, 7, 8, 9)
 SPAN_PROBABILITY = 0.5
 _TOXIC = 1
 _PENALTY = 0.3
+_MIN_FEATURE_COUNT = 3
+_BIAS = np.uint64(0)
+_ALWAYS_SEVERE = np.array([50.0, 0, 0])
 _SKETCH_SIZE = 8
 
 
+class ToxicityModel(NamedTuple):
+    """A tagger of words, and logistic weights for whether so many toxic words make a text of that length toxic."""
+
+    tagger: Crf
+    severity: np.ndarray
+
+
 class _Words:
     """The lower-cased words of some texts, with one chain per line."""
 
@@ -48,20 +59,42 @@ class _Words:
         example[types] = np.arange(len(types))
         starts, ends = self.starts[example], self.ends[example]
         stems = [mix(self.block.hashes(starts, np.minimum(ends, starts + n)) + np.uint64(n)) for n in STEM_BYTES]
-        return Features(np.array([np.zeros_like(words), words, *stems]), types)
+        return Features(np.array([np.full_like(words, _BIAS), words, *stems]), types)
 
     def fit(self, is_toxic: np.ndarray) -> Crf:
         """A model of the given token labels."""
         if not is_toxic.any():
             logger.warning("No word is labelled toxic, so the model will find nothing toxic")
-            return Crf(pd.Index(np.zeros(1, np.uint64)), np.array([[50.0, 0], [0, 0]]), np.zeros((2, 2)))
-        return fit_crf([self.features()], self.line_lengths, is_toxic.astype(np.int64), 2, _PENALTY, min_count=3, iterations=40)
-
-
-def train_from_spans(examples: DataFrame, max_examples: int = 20_000) -> Crf:
+            return Crf(pd.Index([_BIAS]), np.array([[50.0, 0], [0, 0]]), np.zeros((2, 2)))
+        keys, types = self.features()
+        # Words that share no stem with a toxic one are left to the bias, and so can be fitted as a single type.
+        related = np.isin(keys[1:], keys[1:, types[is_toxic]]).any(axis=0)
+        distinct, counts = np.unique(keys[:, types[related[types]]], return_counts=True)
+        unrelated = np.where(np.arange(len(keys)) == 0, _BIAS, ~_BIAS)
+        merged = Features(np.column_stack([unrelated, keys[:, related]]), (np.cumsum(related) * related)[types])
+        used = np.append(distinct[counts >= _MIN_FEATURE_COUNT], _BIAS)
+        return fit_crf([merged], self.line_lengths, is_toxic.astype(np.int64), 2, _PENALTY, used)
+
+    def chances(self, tagger: Crf) -> np.ndarray:
+        """The probability that each word is toxic."""
+        return tagger.marginals([self.features()], self.line_lengths, _TOXIC)
+
+    def evidence(self, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the chance that it has a toxic word, and the inputs of ``ToxicityModel.severity``.
+
+        Squaring keeps the slight doubts about thousands of harmless words from adding up in a long text.
+        """
+        n_words, strengths = np.diff(self.bounds), np.minimum(chances**2, 1 - 1e-12)
+        any_toxic = 1 - np.exp(np.bincount(self.owners, np.log1p(-strengths), len(n_words)))
+        n_toxic = np.bincount(self.owners, strengths, len(n_words))
+        return any_toxic, np.column_stack([np.ones(len(n_words)), np.log1p(n_toxic), np.log1p(n_words / 100)])
+
+
+def train_from_spans(examples: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Fit the model to short texts with labelled tokens: ``text``, and ``spans`` of ``start`` and ``end`` in code points.
 
     At most ``max_examples`` rows are used, chosen by hash. Null texts and lists are empty, and incomplete spans ignored.
+    With this model, one toxic word makes a text toxic.
     """
     rows = examples.select("text", "spans").orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
     words = _Words(pa.array([row.text for row in rows], pa.string()))
@@ -70,10 +103,12 @@ def train_from_spans(examples: DataFrame, max_examples: int = 20_000) -> Crf:
         for span in row.spans or ():
             if span and None not in (span.start, span.end):
                 is_toxic[slice(*first + np.searchsorted(offsets[first:last], [span.start, span.end]))] = True
-    return words.fit(is_toxic)
+    return ToxicityModel(words.fit(is_toxic), _ALWAYS_SEVERE)
 
 
-def train_from_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 2000, max_bytes: int = 4 << 20) -> Crf:
+def train_from_documents(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 2000, max_bytes: int = 3 << 20
+) -> ToxicityModel:
     """Fit the model where only whole documents are labelled, by ``doc_id`` and ``toxic`` (0 or 1).
 
     The tokens are labelled first, see ``toxic_cues``. Training uses a sample chosen by hash: of each class,
@@ -81,18 +116,14 @@ def train_from_documents(docs: DataFrame, labels: DataFrame, max_documents: int
     count once, or the words of one much-copied text would look like evidence. Rows with a null id, text or
     label are left out, and a text with both labels counts as toxic. Without toxic examples, all scores are 0.
     """
-    texts, is_toxic = _sample(docs, labels, max_documents, max_bytes)
-    originals = _originals(_Words(texts))
-    words = _Words(texts.take(pa.array(originals, pa.int64())))
-    return words.fit(label_tokens(words.features(), words.owners, is_toxic[originals]))
+    return _fit_documents(*_sample(docs, labels, max_documents, max_bytes))
 
 
-def score_toxicity(docs: DataFrame, model: Crf) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, a score from 0 to 1, and ``toxic_spans``, the runs of words that are more likely toxic than not.
 
     A span has a ``start`` and an exclusive ``end`` in code points, and its words' highest ``probability``.
-    The score is a noisy-or of the words' squared marginals. Squaring keeps the slight doubts about
-    thousands of harmless words from adding up to a verdict on a long text.
+    The score is a noisy-or of the words' marginals, times the model's ``severity`` for their sum.
 
     A null or empty text scores 0. Rows are scored alone, however long or repeated, without a shuffle; other
     columns pass through unless they have one of these names.
@@ -100,14 +131,33 @@ def score_toxicity(docs: DataFrame, model: Crf) -> DataFrame:
 
     def score(texts: pa.Array) -> dict:
         words = _Words(texts)
-        chances = model.marginals([words.features()], words.line_lengths, _TOXIC)
-        log_harmless = np.bincount(words.owners, np.log1p(-np.minimum(chances**2, 1 - 1e-12)), len(texts))
-        return {"toxicity": np.round(1 - np.exp(log_harmless), 9), "toxic_spans": _spans(words, chances)}
+        chances = words.chances(model.tagger)
+        any_toxic, inputs = words.evidence(chances)
+        scores = any_toxic * _logistic(inputs @ model.severity)
+        return {"toxicity": np.round(scores, 9), "toxic_spans": _spans(words, chances)}
 
     schema = "toxicity double, toxic_spans array<struct<start: int, end: int, probability: double>>"
     return annotate(docs, score, ["text"], schema)
 
 
+def _fit_documents(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
+    originals = _originals(_Words(texts))
+    words, is_toxic = _Words(texts.take(pa.array(originals, pa.int64()))), is_toxic[originals]
+    tagger = words.fit(label_tokens(words.features(), words.owners, is_toxic))
+    any_toxic, inputs = words.evidence(words.chances(tagger))
+
+    def loss_and_gradient(severity: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = inputs @ severity
+        loss = any_toxic @ (np.logaddexp(0, logits) - is_toxic * logits) + _PENALTY / 2 * severity @ severity
+        return loss, (any_toxic * (_logistic(logits) - is_toxic)) @ inputs + _PENALTY * severity
+
+    return ToxicityModel(tagger, minimise(loss_and_gradient, np.zeros(inputs.shape[1]), iterations=100))
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def _spans(words: _Words, chances: np.ndarray) -> pa.Array:
     toxic = chances > SPAN_PROBABILITY
     continues = np.zeros(len(toxic) + 1, bool)
