@@ -64,11 +64,12 @@ class Chains:
     """
 
     def __init__(self, lengths: np.ndarray) -> None:
-        starts = bounds_of(lengths)[:-1][np.argsort(-lengths, kind="stable")]
+        longest_first = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
         widths = len(lengths) - np.cumsum(np.bincount(lengths, minlength=2))[:-1]
-        self.order = starts[ranges(0, widths)] + owners_of(widths)
+        self.order = bounds_of(lengths)[longest_first][ranges(0, widths)] + owners_of(widths)
         self.step_bounds = bounds_of(widths)
-        self.first = slice(0, int(widths[0]))
+        self.firsts = np.arange(len(longest_first))
+        self.lasts = self.step_bounds[lengths[longest_first] - 1] + self.firsts
 
     def steps(self, backwards: bool = False):
         """The slices ``(before, here)`` of every step after the first."""

@@ -1,6 +1,7 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001), on many chains at once.
 
-Scores are arrays of tags by tokens, with the tokens in the order of ``Chains``.
+Scores are arrays of tags by tokens, with the tokens in the order of ``Chains``. Tag 0 is the
+background, which every chain leaves before its first token and returns to after its last.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ class Crf(NamedTuple):
     def best_tags(self, groups: Sequence[Features], lengths: np.ndarray) -> np.ndarray:
         """The most probable tagging of each chain, by the Viterbi algorithm. Ties go to the lower tag."""
         chains = Chains(lengths)
-        best = _scores(self.weights.astype(np.float32), _indexed(self.known, groups, chains))
         transitions = self.transitions.astype(np.float32)
+        best = _scores(self.weights.astype(np.float32), transitions, _indexed(self.known, groups, chains), chains)
         for before, here in chains.steps():
             arriving = (best[:, None, before] + transitions[:, :, None]).max(axis=0)
             best[:, here] += arriving - arriving[0]
@@ -48,7 +49,7 @@ class Crf(NamedTuple):
     def marginals(self, groups: Sequence[Features], lengths: np.ndarray, tag: int) -> np.ndarray:
         """The probability of ``tag`` at each token, by the forward-backward algorithm."""
         chains = Chains(lengths)
-        scores = _scores(self.weights, _indexed(self.known, groups, chains))
+        scores = _scores(self.weights, self.transitions, _indexed(self.known, groups, chains), chains)
         return chains.unpack(_forward_backward(scores, self.transitions, chains)[0][tag])
 
 
@@ -72,10 +73,12 @@ def fit_crf(
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, transitions = point[:, :width], point[:, width:]
-        scores = _scores(weights, groups)
+        scores = _scores(weights, transitions, groups, chains)
         errors, expected_moves, log_total = _forward_backward(scores, transitions, chains)
         loss = log_total - scores[tags, tokens].sum() - np.vdot(seen_moves, transitions)
         errors[tags, tokens] -= 1
+        expected_moves[0] += errors[:, chains.firsts].sum(axis=1)
+        expected_moves[:, 0] += errors[:, chains.lasts].sum(axis=1)
         gradient = np.hstack([np.zeros_like(weights), expected_moves - seen_moves])
         for columns, types in groups:
             for tag in range(n_tags):
@@ -97,8 +100,12 @@ def _indexed(known: pd.Index, groups: Sequence[Features], chains: Chains) -> lis
     return indexed
 
 
-def _scores(weights: np.ndarray, groups: Sequence[Features]) -> np.ndarray:
-    return sum(weights.take(columns, axis=1).sum(axis=1).take(types, axis=1) for columns, types in groups)
+def _scores(weights: np.ndarray, transitions: np.ndarray, groups: Sequence[Features], chains: Chains) -> np.ndarray:
+    """What each tag scores by each token's features, and by entering or leaving its chain."""
+    scores = sum(weights.take(columns, axis=1).sum(axis=1).take(types, axis=1) for columns, types in groups)
+    scores[:, chains.firsts] += transitions[0, :, None]
+    scores[:, chains.lasts] += transitions[:, 0, None]
+    return scores
 
 
 def _forward_backward(scores: np.ndarray, transitions: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray, float]:
