@@ -19,7 +19,7 @@ from assayloom.llm.frames import let, with_fields
 from assayloom.llm.license_rules import CATEGORIES, LEGAL_STEMS, RULES, SENTENCES, LicenseRule
 
 UNKNOWN = "unknown"
-_SENTENCE_END = r"[.!?:](?=\s)|\n[ \t\r#*/;-]*+\n"
+_SENTENCE_END = r"[.!?:](?=\s)(?<!licen[sc]e:|identifier:)|\n[ \t\r#*/;-]*+\n"
 _LICENSE_TALK = r"\b(?:licens|redistribut|permission is)"
 
 

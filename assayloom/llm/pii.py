@@ -51,7 +51,8 @@ def train_pii_tagger(examples: DataFrame, max_examples: int = 20_000, penalty: f
     Null texts and span lists are empty, incomplete spans are ignored, and without examples nothing is tagged.
     """
     rows = examples.select("text", "spans").orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
-    labels = [[(span.kind, span.start, span.end) for span in row.spans or () if span and None not in span] for row in rows]
+    labels = [[(span.kind, span.start, span.end) for span in row.spans or () if span] for row in rows]
+    labels = [[span for span in spans if None not in span] for spans in labels]
     kinds = (*PATTERN_KINDS, *sorted({span[0] for spans in labels for span in spans} - set(PATTERN_KINDS)))
 
     block = TextBlock([(row.text or "").encode() for row in rows])
