@@ -19,8 +19,10 @@ from assayloom.operators.dedupe import ARRIVAL
 from assayloom.session import shuffle_partitions
 from assayloom.sources.scratch import stage
 
-# Every key with more than this share of the rows is salted. At most 1 / HOT_SHARE keys are.
+# A key is salted if it has this share of the rows, or less where that is over half of an even partition.
 HOT_SHARE = 0.01
+# The least share that Spark's search for frequent items accepts. It bounds the number of hot keys.
+MIN_HOT_SHARE = 1e-4
 SALTS_PER_PARTITION = 4
 
 
@@ -32,8 +34,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[Any]]:
-    """Per column, a bounded list that holds every hot value. Takes one pass over those columns."""
-    return dict(zip(keys, rows.freqItems(list(keys), HOT_SHARE).first())) if keys else {}
+    """Per column, a bounded list of the values worth salting. One pass names suspects, and a second counts them."""
+    if not keys:
+        return {}
+    partitions = shuffle_partitions(rows.sparkSession)
+    share = max(min(HOT_SHARE, 0.5 / partitions), MIN_HOT_SHARE)
+    hot = {}
+    for key, suspects in zip(keys, rows.freqItems(list(keys), share).first()):
+        counts = dict(rows.groupBy(F.when(_is_among(key, suspects), F.col(key))).count().collect()) if suspects else {}
+        # Salting a key with fewer rows than salts would copy more than it spreads.
+        least = max(share * sum(counts.values()), SALTS_PER_PARTITION * partitions)
+        hot[key] = [value for value, count in counts.items() if value is not None and count > least]
+    return hot
 
 
 def lookup(
