@@ -18,6 +18,9 @@ _NUMBER = rf"\A{PADDING}[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?{PADDING}\
 # Nearly all values have one of these forms, which need neither trimming nor a range check.
 _PLAIN_NUMBER = r"\A-?\d{1,18}+(?:\.\d{1,18}+)?\z"
 _PLAIN_ID = r"\A\d{1,18}+\z"
+_NUMBER_PARTS = r"(?=[\d.])(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?"
+# From this size on, every double is a whole number.
+_NO_DECIMALS = 2.0**52
 # Below this size a number rounds to zero in every decimal type, whatever its exponent.
 _NEGLIGIBLE = 1e-39
 
@@ -48,9 +51,13 @@ def as_decimal(text: ColumnOrName, decimal_type: str) -> Column:
 def as_id(text: ColumnOrName) -> Column:
     """A whole number within 64 bits: ``7``, ``7.0`` and ``" 7"`` give 7, while ``7.5`` gives null."""
     text = column(text)
-    exact = as_decimal(text, "decimal(38,19)")
-    whole = (exact % 1 == 0) & ((exact != 0) | (as_number(text) == 0))
-    return F.when(text.rlike(_PLAIN_ID), text.try_cast("bigint")).when(whole, exact.try_cast("bigint"))
+    # The digits decide, since a decimal would round a tiny fraction away.
+    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    is_whole = (significant == 0) | (significant <= F.length(whole) + shift)
+    exact = as_decimal(text, "decimal(38,0)")
+    return F.when(text.rlike(_PLAIN_ID), text.try_cast("bigint")).when(is_whole, exact.try_cast("bigint"))
 
 
 def nan_to_null(number: ColumnOrName) -> Column:
@@ -60,8 +67,9 @@ def nan_to_null(number: ColumnOrName) -> Column:
 
 def two_decimals(number: ColumnOrName) -> Column:
     """Round a double to two decimals by scaling it and taking halves to the even neighbour."""
+    number = column(number)
     # Adding zero turns the -0.0 left by a small negative figure into 0.0.
-    return F.rint(column(number) * 100) / 100 + 0.0
+    return F.when(F.abs(number) < _NO_DECIMALS, F.rint(number * 100) / 100 + 0.0).otherwise(number)
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

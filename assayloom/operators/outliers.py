@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import is_true
@@ -41,9 +41,17 @@ def clipped_moments(rows: DataFrame, key: str, value: str, max_deviations: float
 
 
 def _moments(counts: DataFrame, key: str, value: str, max_deviations: float) -> DataFrame:
-    offset, weight = F.col(value) - F.col("_centre"), F.col("count")
-    size, total, squares = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    deviation = F.sqrt(F.try_divide(F.greatest(squares - total * total / size, F.lit(0.0)), size - 1))
+    weight, size, largest = F.col("count"), F.sum("count"), F.max(F.abs(value))
+
+    def scaled_by(scale: float) -> Column:
+        offset = F.col(value) * scale - F.col("_centre") * scale
+        total, squares = F.sum(weight * offset), F.sum(weight * offset * offset)
+        deviation = F.sqrt(F.try_divide(F.greatest(squares - total * total / size, F.lit(0.0)), size - 1))
+        return F.array((F.col("_centre") * scale + total / size) / scale, deviation / scale)
+
+    # Squares of extreme values would overflow or vanish. Scaling by a power of two is exact.
+    moments = F.when(largest > 1e100, scaled_by(2.0**-600)).when(largest < 1e-100, scaled_by(2.0**600))
+    moments = moments.otherwise(scaled_by(1.0))
     reach = max_deviations * F.col("deviation")
     # The limits never widen, so a value that was removed stays removed.
     limits = {"_low": F.greatest(F.col("mean") - reach, "_least"), "_high": F.least(F.col("mean") + reach, "_greatest")}
@@ -52,8 +60,8 @@ def _moments(counts: DataFrame, key: str, value: str, max_deviations: float) ->
         counts.groupBy(key, "value_count", "_centre")
         .agg(
             size.alias("kept_count"),
-            (F.col("_centre") + total / size).alias("mean"),
-            deviation.alias("deviation"),
+            moments[0].alias("mean"),
+            moments[1].alias("deviation"),
             F.min(value).alias("_least"),
             F.max(value).alias("_greatest"),
         )
