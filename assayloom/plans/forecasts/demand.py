@@ -2,28 +2,30 @@
 
 Demand follows the weekday and drifts over time. The model fits a straight line to weekly totals, in
 which the weekdays cancel out, and spreads each future week over its days by their past shares.
+It learns from all weeks, the recent ones weighing more.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayloom.functions.text import folded
-from assayloom.functions.times import as_day, days_until
+from assayloom.functions.times import as_day, days_until, time_literal
 from assayloom.operators.combine import stack
-from assayloom.operators.conform import small_frame
 from assayloom.operators.dedupe import last_arrivals
 from assayloom.plans.forecasts.reporting import mean_absolute_errors, report_quality
 from assayloom.sources.listings import Source, read_listing
+from assayloom.sources.scratch import stage
 from assayloom.sources.stored_table import output_table
 
 PRIORITIES = ("routine", "urgent")
 BASELINE_DAYS = 28
-# A slope from fewer weeks than this is mostly noise, and the forecast then stays level.
-MIN_TREND_WEEKS = 8
+HALF_LIFE_WEEKS = 26
+# A slope from a few weeks is mostly noise. This ridge halves it at eight weeks, and hardly touches it at a year.
+SLOPE_RIDGE = 5.0
 
 
 def forecast_daily_orders(
@@ -33,7 +35,6 @@ def forecast_daily_orders(
     *,
     start: date = date(2026, 6, 3),
     days: int = 28,
-    history_weeks: int = 104,
 ) -> DataFrame:
     """Forecast routine and urgent orders for ``days`` from ``start``, learning only from the weeks before it.
 
@@ -41,7 +42,7 @@ def forecast_daily_orders(
     of carrying the mean of the last four weeks forward.
     """
     orders = read_listing(spark, source, "lab_orders")
-    counts = daily_counts(orders, start - timedelta(weeks=history_weeks), start + timedelta(days=days))
+    counts = daily_counts(orders, start - timedelta(days=BASELINE_DAYS), start + timedelta(days=days))
     forecast = output_table(spark, output_dir, "order_forecast").replace(extrapolate(counts, start))
     errors = mean_absolute_errors(forecast.read(), "actual_orders", "forecast_orders", "baseline_orders")
     report_quality(forecast, "mean absolute error in orders per day", *errors)
@@ -49,18 +50,17 @@ def forecast_daily_orders(
 
 
 def daily_counts(orders: DataFrame, first: date, end: date) -> DataFrame:
-    """``actual_orders`` per priority and day from ``first`` until before ``end``, with 0 for quiet days."""
+    """``actual_orders`` per priority and day before ``end``, with 0 for quiet days.
+
+    The days begin with the earliest order, or with ``first`` if that is earlier.
+    """
+    first, end = (time_literal(day).cast("date") for day in (first, end))
     dated = orders.withColumns({"priority": folded("priority"), "day": as_day("ordered_at")})
-    every_day = [{"day": (first + timedelta(days=offset)).isoformat()} for offset in range((end - first).days)]
-    every_priority = F.explode(F.lit(list(PRIORITIES)))
-    calendar = small_frame(orders.sparkSession, every_day, "day date").withColumn("priority", every_priority)
-    return (
-        stack([last_arrivals(dated, "order_id"), calendar])
-        .groupBy("priority", "day")
-        .agg(F.count("order_id").alias("actual_orders"), F.some(F.col("order_id").isNull()).alias("in_calendar"))
-        .where("in_calendar")
-        .drop("in_calendar")
-    )
+    wanted = last_arrivals(dated, "order_id").where(F.col("priority").isin(*PRIORITIES) & (F.col("day") < end))
+    counts = stage(wanted.groupBy("priority", "day").count())
+    days = counts.agg(F.least(F.min("day"), first).alias("day")).select(F.explode(F.sequence("day", end - 1)).alias("day"))
+    calendar = days.select("day", F.explode(F.lit(list(PRIORITIES))).alias("priority"), F.lit(0).alias("count"))
+    return stack([counts, calendar]).groupBy("priority", "day").agg(F.sum("count").alias("actual_orders"))
 
 
 def extrapolate(counts: DataFrame, start: date) -> DataFrame:
@@ -78,9 +78,14 @@ def extrapolate(counts: DataFrame, start: date) -> DataFrame:
     counts = counts.withColumn("known", F.when(week >= F.least(F.ceil(opened / 7), F.lit(-1)), past))
 
     known = F.col("known")
-    trend = F.regr_intercept(known, week).over(series) + F.regr_slope(known, week).over(series) * week
-    level = F.when(F.count(known).over(series) >= 7 * MIN_TREND_WEEKS, trend).otherwise(F.avg(known).over(series))
-    weekday_factor = F.try_divide(F.avg(known).over(weekday), F.avg(known).over(series))
+    weight = F.when(known.isNotNull(), F.pow(2.0, week / HALF_LIFE_WEEKS))
+
+    def mean(value: Column, over: WindowSpec = series) -> Column:
+        return F.try_divide(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
+    slope = (mean(known * week) - mean(known) * mean(week)) / (mean(week * week) - mean(week) ** 2 + SLOPE_RIDGE)
+    level = mean(known) + slope * (week - mean(week))
+    weekday_factor = F.try_divide(mean(known, weekday), mean(known))
     return (
         counts.withColumns(
             {

@@ -78,3 +78,13 @@ def test_the_forecast_continues_a_weekly_pattern_and_ignores_the_future(spark, l
     for priority, day, actual, forecast in forecasts.forecast_daily_orders(spark, lab(lab_orders=orders)).collect():
         assert actual == (50 if (priority, day) == ("urgent", start) else 0)
         assert forecast == pytest.approx(day.weekday() if priority == "urgent" else 0)
+
+
+def test_the_forecast_learns_from_orders_of_any_age(spark, lab):
+    old = [{"order_id": n, "ordered_at": str(date(2023, 1, 1) + timedelta(n)), "priority": "urgent"} for n in range(28)]
+    recent = [{"order_id": -n, "ordered_at": str(date(2026, 6, 3) - timedelta(n)), "priority": "urgent"} for n in range(1, 29)]
+    young, interrupted = (
+        sum(row.forecast_orders for row in forecasts.forecast_daily_orders(spark, lab(lab_orders=orders)).collect())
+        for orders in (recent, old + recent)
+    )
+    assert young == pytest.approx(28) and 0 < interrupted < 20
