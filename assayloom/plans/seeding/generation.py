@@ -6,7 +6,7 @@ number. Batches can therefore be made in any size and on any cluster, and still
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,7 @@ from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.scratch import output_folder
 from assayloom.sources.stored_table import output_table
 
-DEFAULT_PATIENTS = 5000
+BASE_PATIENTS = 1000
 DEFAULT_STAFF = 40
 ORDERS_PER_PATIENT = (1, 2)
 PATIENTS_PER_TASK = 500_000
@@ -74,22 +74,25 @@ def generate_lab_tables(
 ) -> DataFrame:
     """Append a batch of users, profiles, assignments, orders and results to stored listings; return the results.
 
-    Tests come from the source's catalogue. Unless ``patients`` is given, the batch is as large as
-    the source's own user listing. The output location can serve as the source of other jobs.
+    Tests come from the source's catalogue. Unless ``patients`` is given, the batch has a thousand and
+    one more for every account in the source. The output location can serve as the source of other jobs.
+
+    Batches may come in any order, and making one again changes nothing. A batch that partly overlaps
+    those stored, or has another ``seed`` or ``staff``, is refused.
     """
     output_dir = output_folder(spark, output_dir)
     tests = read_listing(spark, source, "test_types")
     require_rows(tests, "test_types has no test to order")
-    batch = Batch(_size_of(spark, source) if patients is None else patients, offset, staff, seed)
+    batch = Batch(BASE_PATIENTS + _accounts_in(spark, source) if patients is None else patients, offset, staff, seed)
 
     output_table(spark, output_dir, "test_types").seed(tests)
     for name, rows in generated_listings(tests, batch).items():
         table = output_table(spark, output_dir, name).create_if_missing(LISTING_SCHEMAS[name])
-        stored = table.marks.get("last_patient", 0)
-        if batch.offset < stored < batch.last_patient:
-            raise ValidationError(f"{name} has patients up to {stored} already; use that as the offset")
-        if stored < batch.last_patient:
-            table.append(rows, last_patient=batch.last_patient)
+        stored = table.marks.get("batches", [])
+        if not _is_stored(batch, [Batch(**earlier) for earlier in stored]):
+            if name == "lab_users" and not stored:
+                rows = stack([rows, _staff(spark, batch)])
+            table.append(rows, batches=[*stored, asdict(batch)])
     return read_listing(spark, output_dir, "lab_results").select(
         "result_id",
         "order_id",
@@ -106,12 +109,11 @@ def generate_lab_tables(
 
 
 def generated_listings(tests: DataFrame, batch: Batch) -> dict[str, DataFrame]:
-    """The rows of one batch, by listing. Only the first batch holds the staff."""
+    """The rows of one batch, by listing. The staff belong to no batch."""
     patients = _patients(tests.sparkSession, batch)
     orders = _orders(patients, batch)
-    accounts = stack([_staff(tests.sparkSession, batch), patients]) if batch.offset == 0 else patients
     return {
-        "lab_users": accounts.withColumn("status", F.lit("APPROVED")),
+        "lab_users": patients.withColumn("status", F.lit("APPROVED")),
         "patients": patients.withColumn("patient_id", F.col("user_id")),
         "care_assignments": patients.withColumns({"patient_user_id": F.col("user_id"), "active": F.lit(True)}),
         "lab_orders": orders.withColumn("arrival_no", F.col("order_id")),
@@ -119,11 +121,21 @@ def generated_listings(tests: DataFrame, batch: Batch) -> dict[str, DataFrame]:
     }
 
 
-def _size_of(spark: SparkSession, source: Source) -> int:
+def _is_stored(batch: Batch, stored: list[Batch]) -> bool:
+    if stored and (stored[0].seed, stored[0].staff) != (batch.seed, batch.staff):
+        raise ValidationError(f"The tables were made with seed {stored[0].seed} and {stored[0].staff} staff")
+    shared = sum(max(min(old.last_patient, batch.last_patient) - max(old.offset, batch.offset), 0) for old in stored)
+    if 0 < shared < batch.patients:
+        highest = max(old.last_patient for old in stored)
+        raise ValidationError(f"The batch overlaps stored ones, which have patients up to {highest}; use a free offset")
+    return bool(stored) and shared == batch.patients
+
+
+def _accounts_in(spark: SparkSession, source: Source) -> int:
     try:
-        return read_listing(spark, source, "lab_users").count() or DEFAULT_PATIENTS
+        return read_listing(spark, source, "lab_users").count()
     except MissingTableError:
-        return DEFAULT_PATIENTS
+        return 0
 
 
 def _names(draws: Draws) -> list[Column]:
@@ -140,6 +152,7 @@ def _staff(spark: SparkSession, batch: Batch) -> DataFrame:
         *_names(Draws(batch.seed, -F.col("id"))),
         F.format_string("staff_%05d", "id").alias("username"),
         first_label({"DOCTOR": F.col("id") % 2 == 1}, "NURSE").alias("role"),
+        F.lit("APPROVED").alias("status"),
     )
 
 

@@ -100,3 +100,17 @@ def test_batches_add_up_to_the_same_tables_even_across_a_stop(spark, odd_lab, tm
     seeding.generate_lab_tables(spark, odd_lab, parts, patients=20, offset=10)
     for name in GENERATED:
         assert_same_rows(stored(spark, parts, name).collect(), stored(spark, whole, name).collect())
+
+
+def test_batches_may_come_in_any_order_but_share_their_staff_and_seed(spark, odd_lab, tmp_path):
+    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
+    seeding.generate_lab_tables(spark, odd_lab, whole, patients=20)
+    for offset, patients in ((10, 10), (0, 10), (5, 10)):
+        seeding.generate_lab_tables(spark, odd_lab, parts, patients=patients, offset=offset)
+    for changed in ({"seed": 1}, {"staff": 4}):
+        with pytest.raises(ValidationError, match="were made with"):
+            seeding.generate_lab_tables(spark, odd_lab, parts, patients=5, offset=20, **changed)
+    listings = {name: stored(spark, parts, name) for name in GENERATED}
+    assert quality.constraint_violations(spark, listings | {"students": spark.range(0)}).isEmpty()
+    for name, rows in listings.items():
+        assert_same_rows(rows.collect(), stored(spark, whole, name).collect())
