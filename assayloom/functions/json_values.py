@@ -1,4 +1,4 @@
-"""Reading one JSON response of unknown layout. This is the library's only per-row Python.
+"""Reading one JSON response of unknown layout.
 
 Neither of Spark's parsers keeps all that the jobs need. ``variant`` sorts an object's fields and
 rejects a repeated name. ``from_json`` cuts numbers to doubles and cannot tell ``12.0`` from
@@ -12,55 +12,83 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
-from decimal import Decimal
+from dataclasses import dataclass
+from decimal import Decimal, InvalidOperation
+from itertools import chain, repeat
+from json.encoder import encode_basestring
 from typing import Any
 
-_KINDS = {str: "string", int: "number", Decimal: "number", bool: "boolean", list: "array", type(None): "null"}
+_KINDS = {str: "string", bool: "boolean", list: "array", type(None): "null"}
 # Beyond the range of a double, a number keeps its exponent instead of being written out.
 _MAX_EXPONENT = 330
+_SPACE = re.compile(r"[ \t\n\r]*")
 _HALF_PAIR = re.compile(r"\\ud[89a-f][\da-f]{2}", re.IGNORECASE)
 _ESCAPE = re.compile(rf"(\\\\|\\ud[89ab]..\\ud[c-f]..)|{_HALF_PAIR.pattern}", re.IGNORECASE)
 
 
+@dataclass(frozen=True)
+class _VastNumber:
+    """A number whose exponent even a decimal cannot hold, as it was written."""
+
+    text: str
+
+    def __str__(self) -> str:
+        return self.text
+
+
 def read_body(body: str | None, list_names: tuple[str, ...], convert: Callable[[dict], Any]) -> tuple[str, list]:
-    """The body's shape and its converted records. In an object, the first array among ``list_names`` holds them."""
+    """The body's shape and its converted records. In an object, the first array among ``list_names`` holds them.
+
+    Valid JSON is read whatever its depth and the size of its numbers.
+    """
     try:
-        document = json.loads(_whole_characters(body or ""), parse_float=Decimal, parse_constant=_reject)
-        if isinstance(document, list):
-            shape, items = "array", document
-        elif isinstance(document, dict):
-            lists = ((name, document[name]) for name in list_names if isinstance(document.get(name), list))
-            shape, items = next(lists, ("object", [document]))
-        else:
-            shape, items = "scalar", []
-        return shape, [convert(item) for item in items if isinstance(item, dict)]
-    except (ValueError, ArithmeticError, RecursionError):
+        document = _parse(_whole_characters(body or ""))
+    except json.JSONDecodeError:
         return "malformed", []
+    if isinstance(document, list):
+        shape, items = "array", document
+    elif isinstance(document, dict):
+        lists = ((name, document[name]) for name in list_names if isinstance(document.get(name), list))
+        shape, items = next(lists, ("object", [document]))
+    else:
+        shape, items = "scalar", []
+    return shape, [convert(item) for item in items if isinstance(item, dict)]
 
 
 def field_text(value: Any) -> str | None:
     """A string's content, null for null, and anything else as compact JSON."""
-    return value if value is None or isinstance(value, str) else compact_json(value)
+    if value is None or isinstance(value, str):
+        return value
+    return compact_json(value) if isinstance(value, (dict, list)) else _plain_text(value)
 
 
 def compact_json(value: Any) -> str:
     """JSON without spaces, with fields in their order and numbers in plain decimals: 12.0 gives ``12``."""
-    if isinstance(value, str):
-        return json.encoder.encode_basestring(value)
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{compact_json(name)}:{compact_json(item)}" for name, item in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(compact_json, value)) + "]"
-    if isinstance(value, Decimal) and abs(value.adjusted()) <= _MAX_EXPONENT:
-        digits = format(value, "f")
-        return digits.rstrip("0").rstrip(".") if "." in digits else digits
-    return "null" if value is None else str(value).lower()
+    parts, unfinished = [], [(iter([("", value)]), "")]
+    while unfinished:
+        for lead, item in unfinished[-1][0]:
+            if isinstance(item, str):
+                parts.append(lead + encode_basestring(item))
+            elif item and isinstance(item, dict):
+                parts.append(lead)
+                leads = [f",{encode_basestring(name)}:" for name in item]
+                unfinished.append((zip(["{" + leads[0][1:], *leads[1:]], item.values()), "}"))
+                break
+            elif item and isinstance(item, list):
+                parts.append(lead)
+                unfinished.append((zip(chain("[", repeat(",")), item), "]"))
+                break
+            else:
+                parts.append(lead + _plain_text(item))
+        else:
+            parts.append(unfinished.pop()[1])
+    return "".join(parts)
 
 
-def leaves(record: dict) -> list[tuple[str, str, str | None]]:
+def leaves(record: dict) -> list[tuple[str, str, str | None, int | None]]:
     """The dotted path, kind and text of every value other than an object, at any depth, in the record's order.
 
-    Arrays stay whole, and of two leaves with the same path the first stays.
+    Arrays stay whole and come with their length. Of two leaves with the same path the first stays.
     """
     found, waiting = {}, list(reversed(record.items()))
     while waiting:
@@ -68,12 +96,77 @@ def leaves(record: dict) -> list[tuple[str, str, str | None]]:
         if isinstance(value, dict):
             waiting += [(f"{path}.{name}", item) for name, item in reversed(value.items())]
         elif path not in found:
-            found[path] = path, _KINDS[type(value)], field_text(value)
+            length = len(value) if isinstance(value, list) else None
+            found[path] = path, _KINDS.get(type(value), "number"), field_text(value), length
     return list(found.values())
 
 
+def _plain_text(value: Any) -> str:
+    if isinstance(value, Decimal) and abs(value.adjusted()) <= _MAX_EXPONENT:
+        digits = format(value, "f")
+        return digits.rstrip("0").rstrip(".") if "." in digits else digits
+    return "null" if value is None else str(value).lower()
+
+
+def _parse(text: str) -> Any:
+    try:
+        return json.loads(text, parse_float=Decimal, parse_constant=_reject)
+    except json.JSONDecodeError:
+        raise
+    except (ValueError, InvalidOperation, RecursionError):
+        return parse_without_limits(text)
+
+
+def parse_without_limits(text: str) -> Any:
+    """For the rare document beyond Python's limits: containers wait on a list, and the decoder reads only scalars."""
+    read_scalar = json.JSONDecoder(parse_float=_number, parse_int=_number, parse_constant=_reject).raw_decode
+    top, place = [], 0
+    unclosed = [top]
+
+    def takes(mark: str) -> bool:
+        nonlocal place
+        place = _SPACE.match(text, place).end()
+        found = text.startswith(mark, place)
+        place += found
+        return found
+
+    def require(condition: bool) -> None:
+        if not condition:
+            raise json.JSONDecodeError("Unexpected text", text, place)
+
+    def next_value() -> Any:
+        nonlocal place
+        if takes("[") or takes("{"):
+            return [] if text[place - 1] == "[" else {}
+        value, place = read_scalar(text, place)
+        return value
+
+    while not top or len(unclosed) > 1:
+        parent = unclosed[-1]
+        if parent is not top and takes("]" if isinstance(parent, list) else "}"):
+            unclosed.pop()
+            continue
+        require(not parent or takes(","))
+        if isinstance(parent, list):
+            parent.append(value := next_value())
+        else:
+            require(isinstance(name := next_value(), str) and takes(":"))
+            parent[name] = value = next_value()
+        if isinstance(value, (dict, list)):
+            unclosed.append(value)
+    require(_SPACE.match(text, place).end() == len(text))
+    return top[0]
+
+
+def _number(text: str) -> Decimal | _VastNumber:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        return _VastNumber(text)
+
+
 def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    raise json.JSONDecodeError("Not a JSON number", constant, 0)
 
 
 def _whole_characters(body: str) -> str:

@@ -7,8 +7,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assayloom.functions.columns import ColumnOrName, column
-from assayloom.functions.text import PADDING, blank_to_null
+from assayloom.functions.columns import ColumnOrName, column, is_true
+from assayloom.functions.text import PADDING, blank_to_null, trimmed
 
 DEFAULT_AS_OF = date(2026, 7, 1)
 DAYS_PER_YEAR = 365.25
@@ -32,6 +32,11 @@ def as_time(text: ColumnOrName) -> Column:
     )
 
 
+def is_unreadable_time(text: ColumnOrName) -> Column:
+    """Whether text that is not blank fails to be a time. Strict loads refuse such text instead of reading null."""
+    return is_true(trimmed(text) != "") & as_time(text).isNull()
+
+
 def as_day(text: ColumnOrName) -> Column:
     """The calendar day, in UTC, of a time given as text."""
     return as_time(text).cast("date")

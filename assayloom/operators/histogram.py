@@ -15,8 +15,8 @@ def histogram(rows: DataFrame, value: ColumnOrName, bins: int) -> DataFrame:
     Returns ``bin`` (from 0), ``bin_low``, ``bin_high`` and ``count`` for each bin that has values.
     The last bin includes its upper edge, and if all values are equal there is only bin 0.
     """
-    # Both passes read this one narrow column instead of computing the values twice.
-    values = freeze(rows.select(column(value).alias("x"))).dropna()
+    # Both passes read these counts instead of computing the values twice.
+    values = freeze(rows.groupBy(column(value).alias("x")).count()).dropna()
     least, greatest = values.agg(F.min("x"), F.max("x")).first()
     if least is None:
         least = greatest = 0
@@ -31,6 +31,6 @@ def histogram(rows: DataFrame, value: ColumnOrName, bins: int) -> DataFrame:
 
     return (
         values.groupBy(place.cast("int").alias("bin"))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .select("bin", edge(F.col("bin")).alias("bin_low"), edge(F.col("bin") + 1).alias("bin_high"), "count")
     )

@@ -41,8 +41,11 @@ def net_patches(patches: DataFrame, key: str, fields: Sequence[str], order: str)
 
 
 def patched_rows(rows: DataFrame, net: DataFrame, key: str) -> DataFrame:
-    """The new state of the rows that ``net`` has an entry for. A null in ``net`` keeps the old value."""
+    """All rows in their new state, with ``found`` true, and then the keys of ``net`` that found none.
+
+    A null in ``net`` keeps the old value.
+    """
     changes = net.select(key, F.struct(*net.columns).alias("_change"))
     fields = [name for name in net.columns if name != key and name in rows.columns]
-    merged = {name: F.coalesce(f"_change.{name}", name) for name in fields}
-    return rows.join(changes, key).withColumns(merged).drop("_change")
+    merged = {name: F.coalesce(f"_change.{name}", name) for name in fields} | {"found": is_true(F.col("found"))}
+    return rows.withColumn("found", F.lit(True)).join(changes, key, "full").withColumns(merged).drop("_change")

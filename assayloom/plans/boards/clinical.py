@@ -54,7 +54,7 @@ def clinical_risk_board(
         **backlog_panels(orders),
         "paid_unpaid": counted(invoices, folded("status")),
     }
-    return publish_board(spark, output_dir, "clinical_risk_board", panels)
+    return publish_board(output_dir, "clinical_risk_board", panels)
 
 
 def order_level_board(
@@ -83,7 +83,7 @@ def order_level_board(
         "order_status": counted(latest, "order_status"),
         "orders_per_staff": latest.groupBy(F.col("performer").alias("label")).agg(F.count("order_id").alias("figure")),
     }
-    return publish_board(spark, output_dir, "order_level_board", panels, "total")
+    return publish_board(output_dir, "order_level_board", panels, "total")
 
 
 def _latest_published(results: DataFrame) -> DataFrame:

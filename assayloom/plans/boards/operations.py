@@ -37,7 +37,7 @@ def operations_board(spark: SparkSession, source: Source, output_dir: str | None
         "paid_unpaid": counted(invoices, folded("status")),
         "daily_revenue": _revenue_per_day(invoices),
     }
-    return publish_board(spark, output_dir, "operations_board", panels, "value", listing_rows=listing_rows)
+    return publish_board(output_dir, "operations_board", panels, "value", listing_rows=listing_rows)
 
 
 def orders_trend_board(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def orders_trend_board(spark: SparkSession, source: Source, output_dir: str | No
         "daily_orders": counted_where_set(orders, "day"),
         "cleanup": _row_counts({"rows_before": listing, "rows_after": orders}),
     }
-    return publish_board(spark, output_dir, "orders_trend_board", panels)
+    return publish_board(output_dir, "orders_trend_board", panels)
 
 
 def order_workload_board(
@@ -67,7 +67,7 @@ def order_workload_board(
         "by_doctor": counted_where_set(orders, "ordered_by_doctor_id"),
         "patient_id_histogram": binned(orders, "patient_user_id", bins),
     }
-    return publish_board(spark, output_dir, "order_workload_board", panels)
+    return publish_board(output_dir, "order_workload_board", panels)
 
 
 def _row_counts(frames: dict[str, DataFrame]) -> DataFrame:

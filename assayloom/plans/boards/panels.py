@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import ColumnOrName, column
 from assayloom.functions.text import folded
 from assayloom.operators.combine import stack_labelled
 from assayloom.operators.histogram import histogram
-from assayloom.sources.stored_table import output_table
-
-logger = logging.getLogger(__name__)
+from assayloom.sources.exports import export
 
 
 def counted(rows: DataFrame, label: ColumnOrName, sublabel: ColumnOrName | None = None) -> DataFrame:
@@ -45,20 +42,12 @@ def backlog_panels(orders: DataFrame) -> dict[str, DataFrame]:
 
 
 def publish_board(
-    spark: SparkSession,
-    output_dir: str | None,
-    name: str,
-    panels: Mapping[str, DataFrame],
-    figure: str = "row_count",
-    **marks: object,
+    output_dir: str | None, name: str, panels: Mapping[str, DataFrame], figure: str = "row_count", **notes: object
 ) -> DataFrame:
-    """Write the panels, one folder each, and return the stored board with its figures named ``figure``.
+    """Export the panels to ``<name>.parquet``, one folder each, and return the board with its figures named ``figure``.
 
     All panels replace their earlier output in the same step, so a reader never sees half a refresh.
     """
     rows = stack_labelled("panel", panels)
     columns = [part for part in ("panel", "label", "sublabel", "figure", "bin_low", "bin_high") if part in rows.columns]
-    table = output_table(spark, output_dir, name)
-    table.replace(rows.select(*columns).withColumnRenamed("figure", figure), partition_by="panel", **marks)
-    logger.info("Wrote %s to %s", name, *table.folders)
-    return table.read()
+    return export(rows.select(*columns).withColumnRenamed("figure", figure), output_dir, name, "parquet", "panel", **notes)

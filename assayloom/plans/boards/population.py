@@ -18,4 +18,4 @@ def patient_demographics_board(
     patients = read_listing(spark, source, "patients")
     panels = {name: counted_where_set(patients, name) for name in ("gender", "current_status", "allergies")}
     panels["age"] = binned(patients, age_in_years(as_day("date_of_birth"), as_of), bins)
-    return publish_board(spark, output_dir, "patient_demographics_board", panels)
+    return publish_board(output_dir, "patient_demographics_board", panels)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.times import DEFAULT_AS_OF, age_in_years, as_time
+from assayloom.operators.conform import with_defaults
 from assayloom.operators.numbering import number_rows
 from assayloom.plans.model.cleaning import typed_patients
+from assayloom.sources.exports import export
 from assayloom.sources.listings import Source, read_listing
-from assayloom.sources.stored_table import output_table
 
 TIMELINE_SCHEMA = """
     position bigint, arrival_no bigint, ordered_at timestamp_ntz, order_id bigint, status string,
@@ -22,8 +23,8 @@ def orders_timeline(spark: SparkSession, source: Source, output_dir: str | None
     """The whole order listing numbered in time order, undated rows last. Its files are written in that order."""
     orders = read_listing(spark, source, "lab_orders").withColumn("ordered_at", as_time("ordered_at"))
     in_time_order = [F.asc_nulls_last("ordered_at"), F.asc_nulls_last("order_id"), "arrival_no"]
-    table = output_table(spark, output_dir, "orders_timeline").create_if_missing(TIMELINE_SCHEMA)
-    return table.replace(number_rows(orders, in_time_order, "position")).read()
+    timeline = with_defaults(number_rows(orders, in_time_order, "position"), TIMELINE_SCHEMA)
+    return export(timeline, output_dir, "orders_timeline", "parquet")
 
 
 def admissions_timeline(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:

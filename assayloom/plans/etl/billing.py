@@ -46,7 +46,7 @@ def invoice_typed_load(
     pending = read_listing(spark, source, "invoices").where(is_pending(table, reload_from))
     rows_before = dict(pending.groupBy("run_no").count().collect())
     kept = keep_first(billing_rows(pending), ["run_no", "id"], ["arrival_no"]).drop("arrival_no")
-    runs = PreparedRuns.write(table, kept, refused=dict.fromkeys(rows_before, "no row has an invoice_id"))
+    runs = PreparedRuns.write(kept, refused=dict.fromkeys(rows_before, "no row has an invoice_id"))
 
     report = [
         {
@@ -60,5 +60,5 @@ def invoice_typed_load(
     logger.info("Invoice runs: %s", report)
     reports = output_table(spark, output_dir, "invoices_typed_runs").create_if_missing(RUN_REPORT_SCHEMA, ["run_no"])
     reports.upsert(small_frame(spark, report, RUN_REPORT_SCHEMA))
-    runs.commit_all()
+    runs.merge_into(table)
     return table.read().drop("run_no")

@@ -10,7 +10,7 @@ All jobs here can be stopped at any point and started again on the same output l
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import product
@@ -72,9 +72,8 @@ def load_dataset(
     payloads: DataFrame, dataset: Dataset, output_dir: str | None, reload_from: int | None = None
 ) -> DataFrame:
     """Load a dataset's pending runs, and again those from ``reload_from`` on. Returns its table."""
-    table = _open_table(payloads.sparkSession, output_dir, dataset)
-    records, batches = _extract(payloads.where(is_pending(table, reload_from)), [dataset], output_dir)
-    _prepare(table, dataset, records, batches).commit_all()
+    table = open_curated_table(payloads.sparkSession, output_dir, dataset)
+    prepare_runs(payloads.where(is_pending(table, reload_from)), [dataset], output_dir)[dataset.name].merge_into(table)
     return table.read().drop("run_no")
 
 
@@ -83,16 +82,27 @@ def curated_etl_run(spark: SparkSession, source: Source, output_dir: str | None
 
     Each batch gets one audit row, whether it succeeds or fails, and a failure does not stop later batches.
     """
-    tables = {name: _open_table(spark, output_dir, dataset) for name, dataset in DATASETS.items()}
+    tables = {name: open_curated_table(spark, output_dir, dataset) for name, dataset in DATASETS.items()}
     audit = output_table(spark, output_dir, "etl_run_audit").create_if_missing(AUDIT_SCHEMA)
     payloads = read_listing(spark, source, "api_payloads")
     if steps := _unaudited_steps(payloads, audit):
-        records, batches = _extract(payloads.where(F.col("run_no") >= steps[0].run_no), DATASETS.values(), output_dir)
-        preparations = (partial(_prepare, tables[name], DATASETS[name], records, batches) for name in DATASETS)
-        _commit_in_turn(steps, dict(zip(DATASETS, concurrently(spark, preparations))), audit)
+        runs = prepare_runs(payloads.where(F.col("run_no") >= steps[0].run_no), DATASETS.values(), output_dir)
+        # The audit goes last, so a stop may have left a table with runs that are not yet audited.
+        merges = (partial(runs[name].merge_into, table, table.marks.get("last_run")) for name, table in tables.items())
+        concurrently(spark, merges)
+        entries = [_audit_entry(step, runs[step.dataset_name].verdict(step.run_no)) for step in steps]
+        audited = small_frame(spark, entries, AUDIT_SCHEMA).withColumn("created_at", utc_now())
+        audit.append(audited, last_step=asdict(steps[-1]))
     return audit.read().orderBy("run_id")
 
 
+def prepare_runs(payloads: DataFrame, datasets: Collection[Dataset], output_dir: str | None) -> dict[str, PreparedRuns]:
+    """Per dataset, the keyed and validated batches in ``payloads``. Unusable responses are set aside."""
+    records, batches = _extract(payloads, datasets, output_dir)
+    prepared = concurrently(payloads.sparkSession, (partial(_prepare, dataset, records, batches) for dataset in datasets))
+    return {dataset.name: runs for dataset, runs in zip(datasets, prepared)}
+
+
 def _unaudited_steps(payloads: DataFrame, audit: StoredTable) -> list[Step]:
     """The batches after the last one in the audit, which a stop may have left in the middle of a run."""
     names, last_id, last_batch = list(DATASETS), 0, ()
@@ -105,19 +115,8 @@ def _unaudited_steps(payloads: DataFrame, audit: StoredTable) -> list[Step]:
     return [Step(run_id, *batch) for run_id, batch in enumerate(pending, start=last_id + 1)]
 
 
-def _commit_in_turn(steps: Sequence[Step], runs: Mapping[str, PreparedRuns], audit: StoredTable) -> None:
-    """Commit each batch, and then its audit row."""
-    entries = [_audit_entry(step, runs[step.dataset_name].verdict(step.run_no)) for step in steps]
-    audit_rows = small_frame(audit.spark, entries, AUDIT_SCHEMA).withColumn("created_at", utc_now())
-    prepared = audit.prepare_batches(audit_rows, "run_id")
-    for step in steps:
-        # A stop may have come between a batch's upsert and its audit row.
-        if not runs[step.dataset_name].is_loaded(step.run_no):
-            runs[step.dataset_name].commit(step.run_no)
-        audit.commit_batch(prepared, step.run_id, last_step=asdict(step))
-
-
-def _open_table(spark: SparkSession, output_dir: str | None, dataset: Dataset) -> StoredTable:
+def open_curated_table(spark: SparkSession, output_dir: str | None, dataset: Dataset) -> StoredTable:
+    """The dataset's curated table, created if it is missing."""
     return open_run_table(spark, output_dir, dataset.table_name, dataset.schema)
 
 
@@ -132,7 +131,7 @@ def _extract(payloads: DataFrame, datasets: Collection[Dataset], output_dir: str
     return responses.records_of(unwrapped), batches.collect()
 
 
-def _prepare(table: StoredTable, dataset: Dataset, records: DataFrame, batches: Sequence[Row]) -> PreparedRuns:
+def _prepare(dataset: Dataset, records: DataFrame, batches: Sequence[Row]) -> PreparedRuns:
     batches = [batch for batch in batches if batch.dataset == dataset.name]
     keyed = records.where(F.col("dataset") == dataset.name).withColumn("id", _key_of_run(batches))
     kept = keep_first(keyed.where(F.col("id").isNotNull()), ["run_no", "id"], ["payload_id", "position"])
@@ -141,7 +140,7 @@ def _prepare(table: StoredTable, dataset: Dataset, records: DataFrame, batches:
         for batch in batches
         if not batch.key
     }
-    return PreparedRuns.write(table, _with_amounts(kept.select("run_no", "id", *dataset.fields), dataset), refused)
+    return PreparedRuns.write(_with_amounts(kept.select("run_no", "id", *dataset.fields), dataset), refused)
 
 
 def _key_of_run(batches: Sequence[Row]) -> Column:

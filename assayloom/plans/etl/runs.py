@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.times import utc_now
-from assayloom.sources.stored_table import PreparedBatches, StoredTable, output_table
+from assayloom.sources.scratch import stage
+from assayloom.sources.stored_table import StoredTable, output_table
 
 logger = logging.getLogger(__name__)
 
@@ -39,49 +40,45 @@ def is_pending(table: StoredTable, reload_from: int | None = None) -> Column:
 
 @dataclass(frozen=True)
 class PreparedRuns:
-    """Runs that are written and validated, and wait to be committed in ascending order.
+    """Runs that are staged and validated. A backlog of any length is then merged into a table at once."""
 
-    A backlog of any length thus costs one pass over its rows, not one pass per run.
-    """
-
-    table: StoredTable
-    batches: PreparedBatches
+    rows: DataFrame
     verdicts: Mapping[int, Verdict]
 
     @classmethod
-    def write(cls, table: StoredTable, rows: DataFrame, refused: Mapping[int, str] | None = None) -> PreparedRuns:
-        """Write ``rows``, one per run and id. A row with a ``fault`` text fails its whole run.
+    def write(cls, rows: DataFrame, refused: Mapping[int, str] | None = None) -> PreparedRuns:
+        """Stage ``rows``, one per run and id. A row with a ``fault`` text fails its whole run.
 
         ``refused`` says, per run, why it fails if it turns out to have no rows.
         """
-        batches = table.prepare_batches(rows.withColumn("load_ts", utc_now()), "run_no")
+        rows = stage(rows.withColumn("load_ts", utc_now()))
         fault = F.when(F.col("id").isNull(), "a row has no key")
         if "fault" in rows.columns:
             fault = fault.otherwise(F.col("fault"))
-        runs = batches.rows.groupBy("run_no").agg(F.count("*").alias("rows"), F.min(fault).alias("fault")).collect()
+        runs = rows.groupBy("run_no").agg(F.count("*").alias("rows"), F.min(fault).alias("fault")).collect()
         verdicts = {run_no: Verdict(error=reason) for run_no, reason in (refused or {}).items()}
         verdicts |= {run.run_no: Verdict(error=run.fault) if run.fault else Verdict(run.rows) for run in runs}
-        return cls(table, batches, verdicts)
+        return cls(rows, verdicts)
 
     def verdict(self, run_no: int) -> Verdict:
         """The verdict on a run; an empty one fails."""
         return self.verdicts.get(run_no, Verdict(error="the batch has no records"))
 
-    def is_loaded(self, run_no: int) -> bool:
-        """Whether the table has this run or a later one already."""
-        last_run = self.table.marks.get("last_run")
-        return last_run is not None and run_no <= last_run
-
-    def commit(self, run_no: int) -> None:
-        """Upsert the run if it passed, and note it as loaded in the same step. A failed run changes nothing."""
-        verdict = self.verdict(run_no)
-        if verdict.error:
-            logger.warning("Run %d was not loaded into %s: %s", run_no, self.table.path, verdict.error)
-            return
-        self.table.commit_batch(self.batches, run_no, last_run=max(run_no, self.table.marks.get("last_run", run_no)))
-        logger.info("Run %d loaded %d rows into %s", run_no, verdict.row_count, self.table.path)
-
-    def commit_all(self) -> None:
-        """Commit every run in turn."""
-        for run_no in sorted(self.verdicts):
-            self.commit(run_no)
+    def passed(self, after: int | None = None) -> list[int]:
+        """The runs that passed, in ascending order, or only those that come ``after`` one."""
+        passed = sorted(run_no for run_no, verdict in self.verdicts.items() if not verdict.error)
+        return [run_no for run_no in passed if after is None or run_no > after]
+
+    def passed_rows(self, after: int | None = None) -> DataFrame:
+        """The rows of the runs that ``passed``."""
+        return self.rows.where(F.col("run_no").isin(self.passed(after)))
+
+    def merge_into(self, table: StoredTable, after: int | None = None, **marks: object) -> None:
+        """Upsert the runs that ``passed``, and note them as loaded in the same step. Failed runs change nothing."""
+        for run_no, verdict in sorted(self.verdicts.items()):
+            if verdict.error:
+                logger.warning("Run %d was not loaded into %s: %s", run_no, table.path, verdict.error)
+        if passed := self.passed(after):
+            last_run = max(passed[-1], table.marks.get("last_run", passed[-1]))
+            table.upsert(self.passed_rows(after), last_run=last_run, **marks)
+            logger.info("Runs %s were loaded into %s", passed, table.path)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import first_label
@@ -17,9 +17,6 @@ from assayloom.sources.listings import Source, read_listing
 from assayloom.sources.scratch import stage
 from assayloom.sources.stored_table import output_table
 
-# A feed that uses data as field names has no end of paths. Those beyond this many share one map column.
-MAX_FLAT_COLUMNS = 1000
-OTHER_FIELDS = "other_fields"
 _LOCATION = ("payload_id", "position")
 
 
@@ -62,12 +59,12 @@ def json_flatten(spark: SparkSession, source: Source, output_dir: str | None = N
         "kind",
         F.when(kind.isin("string", "boolean"), text).alias("text_value"),
         F.when(kind == "number", text.try_cast("double")).alias("number_value"),
-        F.when(kind == "array", F.json_array_length(text)).alias("array_length"),
+        F.col("length").alias("array_length"),
     )
 
 
 def _layouts(leaf_rows: DataFrame) -> DataFrame:
-    """Per feed, its ``layout``: the first paths by appearance, each with the narrowest type that holds its values."""
+    """Per feed, its ``layout``: all paths by appearance, each with the narrowest type that holds its values."""
     kind = F.nullif(F.col("kind"), F.lit("null"))
     column_type = first_label(
         {
@@ -78,25 +75,15 @@ def _layouts(leaf_rows: DataFrame) -> DataFrame:
         otherwise="string",
     )
     paths = leaf_rows.groupBy("dataset", "path").agg(first_appearance().alias("first"), column_type.alias("type"))
-    rank = F.row_number().over(Window.partitionBy("dataset").orderBy(F.col("path").isNull(), "first"))
-    entry = F.when(F.col("path").isNotNull(), F.struct("rank", "path", "type"))
-    return (
-        paths.withColumn("rank", rank)
-        .where(F.col("rank") <= MAX_FLAT_COLUMNS)
-        .groupBy("dataset")
-        .agg(F.sort_array(F.collect_list(entry)).alias("layout"))
-    )
+    entry = F.when(F.col("path").isNotNull(), F.struct("first", "path", "type"))
+    return paths.groupBy("dataset").agg(F.sort_array(F.collect_list(entry)).alias("layout"))
 
 
 def _flat_table(records: DataFrame, layout: Sequence[Row]) -> DataFrame:
     """Arrays stay whole, as JSON text."""
-    paths, texts = [entry.path for entry in layout], F.col("texts")
+    texts, names = F.col("texts"), _distinct_names([*_LOCATION, *(entry.path for entry in layout)])
     values = [texts[entry.path].try_cast(entry.type) for entry in layout]
-    names = [*_LOCATION, *paths]
-    if len(paths) == MAX_FLAT_COLUMNS:
-        values.append(F.map_filter(texts, lambda path, _: ~path.isin(paths)))
-        names.append(OTHER_FIELDS)
-    return records.withColumn("texts", texts_by_path()).select(*_LOCATION, *values).toDF(*_distinct_names(names))
+    return records.withColumn("texts", texts_by_path()).select(*_LOCATION, *values).toDF(*names)
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:

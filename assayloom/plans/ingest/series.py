@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from assayloom.functions.numbers import as_number
 from assayloom.functions.times import as_time
 from assayloom.operators.lookup import lookup
-from assayloom.operators.numbering import number_within
+from assayloom.operators.numbering import number_rows
 from assayloom.plans.ingest.feeds import first_appearance, flattened_feeds, texts_by_path
 from assayloom.sources import responses
 from assayloom.sources.listings import Source
@@ -59,9 +60,12 @@ def lab_series(spark: SparkSession, source: Source, output_dir: str | None = Non
         .withColumns({"measured_at": as_time("measured_at"), "value": as_number("value")})
         .where(F.col("value").isNotNull())
     )
-    in_time_order = [F.asc_nulls_last("measured_at"), "payload_id", "position"]
-    series = number_within(points, ["dataset"], in_time_order, "point_no", start=0)
-    return output_table(spark, output_dir, "lab_series").replace(series.orderBy("dataset", "point_no")).read()
+    ranked = number_rows(points, ["dataset", F.asc_nulls_last("measured_at"), "payload_id", "position"], "rank")
+    # There is one first rank per feed, and each feed has been through the log above already.
+    firsts = dict(ranked.groupBy("dataset").agg(F.min("rank")).collect())
+    first_rank = F.from_json(F.lit(json.dumps(firsts)), "map<string, bigint>")[F.col("dataset")]
+    series = ranked.withColumn("point_no", F.col("rank") - first_rank).drop("rank")
+    return output_table(spark, output_dir, "lab_series").replace(series).read()
 
 
 def column_roles(records: DataFrame) -> DataFrame:

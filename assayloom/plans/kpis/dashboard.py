@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayloom.functions.text import title_case
 from assayloom.operators.combine import stack_labelled
-from assayloom.operators.numbering import number_within
+from assayloom.operators.conform import with_defaults
 from assayloom.plans.kpis import tables
 from assayloom.plans.model.cleaning import typed_invoices, typed_orders, typed_results
 from assayloom.plans.model.names import Directory
 from assayloom.session import concurrently
+from assayloom.sources.exports import export
 from assayloom.sources.listings import Source, read_listings
-from assayloom.sources.scratch import freeze, stage
-from assayloom.sources.stored_table import StoredTable, output_table
-
-logger = logging.getLogger(__name__)
+from assayloom.sources.scratch import output_folder, stage
 
 CHART_SCHEMA = "chart string, position int, label string, value double"
+_ORDER_FACTS = ("order_id", "patient_user_id", "ordered_by_doctor_id", "order_month")
+_INVOICE_FACTS = ("invoice_id", "patient_key", "status", "total", "days_to_pay")
 _RESULT_FACTS = (
     "arrival_no",
     "result_id",
@@ -41,14 +40,21 @@ def kpi_dashboard_export(
 ) -> DataFrame:
     """Export the five KPI tables as CSV, and write and return the points of the dashboard's six charts.
 
-    Each table replaces its earlier output in one step. The three ranked charts show ``top`` rows.
+    The tables go to ``doctor_kpis.csv`` and so on, and the points to ``charts.parquet``, each in place of its
+    earlier output. The three ranked charts show ``top`` rows.
     """
+    output_dir = output_folder(spark, output_dir)
     users, orders, results, invoices, tests = read_listings(
         spark, source, "lab_users", "lab_orders", "lab_results", "invoices", "test_types"
     )
-    directory, orders, invoices = Directory(users, by_role), typed_orders(orders), typed_invoices(invoices)
-    # Five outputs read the results, so their text is parsed only once.
-    results = stage(typed_results(results).select(*_RESULT_FACTS))
+    directory = Directory(users, by_role)
+    # Several outputs read each listing, so its text is parsed only once.
+    facts = (
+        typed_orders(orders).select(*_ORDER_FACTS),
+        typed_results(results).select(*_RESULT_FACTS),
+        typed_invoices(invoices).select(*_INVOICE_FACTS),
+    )
+    orders, results, invoices = concurrently(spark, (partial(stage, rows) for rows in facts))
 
     kpis = {
         "kpi_summary": tables.headline_figures(orders, results, invoices),
@@ -57,7 +63,7 @@ def kpi_dashboard_export(
         "nurse_kpis": tables.figures_by_nurse(results, directory),
         "test_type_kpis": tables.figures_by_test(results, tests),
     }
-    exports = (partial(_export, rows, output_table(spark, output_dir, name)) for name, rows in kpis.items())
+    exports = (partial(export, rows, output_dir, name, "csv") for name, rows in kpis.items())
     _, _, by_doctor, by_nurse, by_test = concurrently(spark, exports)
 
     charts = {
@@ -74,17 +80,10 @@ def kpi_dashboard_export(
             by_test, top, label="test_name", rank_by=["result_count"], value="critical_rate_pct"
         ),
     }
-    points = number_within(stack_labelled("chart", charts), ["chart"], _point_order(), "position")
-    table = output_table(spark, output_dir, "charts").create_if_missing(CHART_SCHEMA)
-    return table.replace(points, partition_by="chart").read()
-
-
-def _export(kpis: DataFrame, table: StoredTable) -> DataFrame:
-    """Write a KPI table as CSV, and return its rows in a form that costs nothing to read again."""
-    kpis = freeze(kpis)
-    table.create_if_missing(kpis.schema, file_format="csv").replace(kpis)
-    logger.info("Exported %s", *table.folders)
-    return kpis
+    # A chart has a point per month, status or leader, which one task can number.
+    position = F.row_number().over(Window.partitionBy("chart").orderBy(*_point_order()))
+    points = with_defaults(stack_labelled("chart", charts).withColumn("position", position), CHART_SCHEMA)
+    return export(points, output_dir, "charts", "parquet", partition_by="chart")
 
 
 def _point_order() -> list[Column]:

@@ -13,7 +13,6 @@ from assayloom.plans.model.cleaning import typed_results
 from assayloom.sources.catalog import publish_table
 from assayloom.sources.jdbc import Database
 from assayloom.sources.listings import Source, read_listing
-from assayloom.sources.scratch import output_folder
 from assayloom.sources.stored_table import StoredTable, output_table
 
 TYPED_RESULTS_SCHEMA = """
@@ -33,10 +32,11 @@ def results_table_round_trip(
     """Replace the content of a SQL ``table`` with all results, NaN stored as null, and read it back.
 
     The table is in the session's catalog, or in the database at ``jdbc_url`` if one is given.
+    A named table is never a trial: without an ``output_dir``, its files go to the catalog's warehouse.
     """
     results = with_defaults(typed_results(read_listing(spark, source, "lab_results")), TYPED_RESULTS_SCHEMA)
     if jdbc_url is None:
-        return publish_table(results, table, TYPED_RESULTS_SCHEMA, f"{output_folder(spark, output_dir)}/{table}")
+        return publish_table(results, table, TYPED_RESULTS_SCHEMA, f"{output_dir}/{table}" if output_dir else None)
     database = Database(jdbc_url)
     database.replace(results, table)
     return database.read(spark, table, split_by="arrival_no")

@@ -64,16 +64,16 @@ def patch_orders(spark: SparkSession, source: Source, output_dir: str | None = N
 
 
 def merge_patches(table: StoredTable, patches: DataFrame, key: str, fields: Sequence[str]) -> None:
-    """Apply the whole log of ``patches`` in ``patch_id`` order, writing only the rows that it touches.
+    """Apply the whole log of ``patches`` in ``patch_id`` order, in one join with the table.
 
     Patches with a null or unknown key are set aside in a table named after this one.
     """
+    merged = table.prepare_batches(patched_rows(table.read(), net_patches(patches, key, fields, "patch_id"), key), "found")
     # Retries are dropped first, since no salt can tell identical rows apart.
-    rows, patches = table.read(), stage(patches.distinct())
-    unknown = without_keys(patches.select(key).distinct(), rows, key)
-    strays = [patches.where(F.col(key).isNull()), lookup(patches, {key: unknown}, "left_semi", ["patch_id"])]
-    StoredTable(table.spark, f"{table.path}_unmatched").replace(stack(strays))
-    table.upsert(patched_rows(rows, net_patches(patches, key, fields, "patch_id"), key))
+    unknown = lookup(patches.distinct(), {key: merged.rows.where("NOT found").select(key, "found")}, "left", ["patch_id"])
+    strays = unknown.where(F.col(key).isNull() | ~F.col("found")).select(*patches.columns)
+    StoredTable(table.spark, f"{table.path}_unmatched").replace(strays)
+    table.commit_batch(merged, "true", replace=True)
 
 
 def purge_cancelled_results(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -2,25 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from uuid import NAMESPACE_URL, uuid4, uuid5
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from assayloom.errors import ValidationError
 from assayloom.functions.columns import quoted
 from assayloom.operators.conform import as_struct, without_nan
+from assayloom.sources.files import Folder
+from assayloom.sources.formats import READ_OPTIONS
+from assayloom.sources.listings import Source, read_as_stored
+from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.stored_table import StoredTable
 
 
-def publish_table(rows: DataFrame, name: str, schema: str, location: str) -> DataFrame:
+def publish_table(rows: DataFrame, name: str, schema: str, location: str | None = None) -> DataFrame:
     """Make ``rows`` the content of the SQL table ``name``, creating it if missing, and return the table.
 
     The rows are written, with NaN as null, to a new folder under ``location``, and the table is then
-    pointed at it. Readers see the old content or the new, never a mix.
+    pointed at it. Readers see the old content or the new, never a mix. The default location lies in the
+    folder of the table's database, and so lasts as long as the table.
     """
-    spark, declared = rows.sparkSession, as_struct(schema)
+    return _store_as(without_nan(rows), name, as_struct(schema), location)
+
+
+def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The permanent tables and views of a database, by name."""
+    tables = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", args={"name": database}).where("NOT isTemporary").collect()
+    return {table.tableName: spark.table(f"{database}.{quoted(table.tableName)}") for table in tables}
+
+
+def register_listings(spark: SparkSession, source: Source) -> str:
+    """Make a source's listings the tables of a database of their own, and return its name.
+
+    A folder always gets the same database, whose tables point at its files. Listings in any other form are copied.
+    """
+    folder = None if isinstance(source, Mapping) else Folder(spark, source)
+    database = f"listings_{(uuid5(NAMESPACE_URL, folder.path) if folder else uuid4()).hex[:16]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in LISTING_SCHEMAS if folder else source:
+        table = f"{database}.{quoted(name)}"
+        file_format = next((kind for kind in READ_OPTIONS if folder and folder.has(f"{name}.{kind}")), None)
+        if file_format is None:
+            rows = read_as_stored(spark, source, name)
+            _store_as(rows, table, rows.schema)
+        elif spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, folder.child(f"{name}.{file_format}"), file_format, **READ_OPTIONS[file_format])
+    return database
+
+
+def _store_as(rows: DataFrame, name: str, declared: StructType, location: str | None = None) -> DataFrame:
+    spark = rows.sparkSession
     exists = spark.catalog.tableExists(name)
     if exists and spark.table(name).schema.simpleString() != declared.simpleString():
         raise ValidationError(f"Table {name} exists with other columns than {declared.simpleString()}")
-    (folder,) = StoredTable(spark, location).create_if_missing(declared).replace(without_nan(rows)).folders
+    if location is None:
+        database, _, table = name.replace("`", "").rpartition(".")
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        location = f"{home}/{table.lower()}.versions"
+    (folder,) = StoredTable(spark, location).create_if_missing(declared).replace(rows).folders
     if exists:
         literal = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{literal}'", args={"name": name})
@@ -28,9 +72,3 @@ def publish_table(rows: DataFrame, name: str, schema: str, location: str) -> Dat
     else:
         spark.catalog.createTable(name, path=folder, source="parquet", schema=declared)
     return spark.table(name)
-
-
-def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """The permanent tables and views of a database, by name."""
-    tables = spark.catalog.listTables(database)
-    return {table.name: spark.table(f"{database}.{quoted(table.name)}") for table in tables if not table.isTemporary}

@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry("")))
 
+    def has_folder(self, name: str) -> bool:
+        """Whether the entry exists and is a folder."""
+        return self.has(name) and self._file_system.getFileStatus(self._entry(name)).isDirectory()
+
     def size(self, name: str) -> int:
         """The bytes stored in and below an entry."""
         return self._file_system.getContentSummary(self._entry(name)).getLength()
@@ -56,6 +60,12 @@ class Folder:
             stream.close()
         return not self.has(name) and self._file_system.rename(draft, self._entry(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        self._file_system.mkdirs(self._entry(new_name).getParent())
+        if self.has(new_name) or not self._file_system.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"Cannot rename {self.child(name)} to {self.child(new_name)}")
+
     def make_temporary(self, prefix: str) -> str:
         """Create a new, uniquely named subfolder that is removed when the application ends."""
         name = f"{prefix}-{uuid4().hex}"

@@ -11,3 +11,5 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+# By default, Spark reads a JSON line that is corrupt, or has a string of over 20 MB, as a row of nulls.
+READ_OPTIONS = FORMAT_OPTIONS | {"json": FORMAT_OPTIONS["json"] | {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}}

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from assayloom.operators.conform import without_nan
+from assayloom.operators.conform import as_struct, empty_frame, without_nan
+
+# A text key needs a length for a database to index it.
+KEY_LENGTH = 800
+# Derby has no wider decimals, and Spark would make up for that by dropping decimal places.
+_DERBY_PRECISION = 31
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -18,7 +29,7 @@ class Database:
     SQL in the database's own dialect, so they must not come from untrusted input.
 
     Each writing task commits on its own, and one that is lost just after its commit inserts its rows
-    again. Where that matters, give the table a primary key.
+    again. Where that matters, use ``upsert``.
     """
 
     url: str = field(repr=False)
@@ -28,8 +39,7 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """A whole table, each connection fetching one range of the whole-number or date column ``split_by``."""
-        options = {"url": self.url, "fetchsize": str(self.batch_rows), "preferTimestampNTZ": "true", **self.options}
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+        options, column = self._read_options(), self._quoted(spark, split_by)
         bounds = f"(SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}) bounds"
         low, high = spark.read.load(format="jdbc", dbtable=bounds, **options).first()
         if low is not None:
@@ -41,6 +51,48 @@ class Database:
             }
         return spark.read.load(format="jdbc", dbtable=table, **options)
 
+    def read_by_text(self, table: str, typical_keys: DataFrame) -> DataFrame:
+        """A whole table, in ranges of the text column of ``typical_keys``, whose values tell where to cut."""
+        spark, (key,) = typical_keys.sparkSession, typical_keys.columns
+        plain = typical_keys.where(F.col(key).rlike(r"\A[\w-]+\z")).orderBy(F.xxhash64(key))
+        column = self._quoted(spark, key)
+        below = [f"{column} < '{cut}'" for (cut,) in sorted(plain.head(self.connections - 1))]
+        # Each range rules out all earlier ones, so the database may order texts differently than Python does.
+        ranges = [" AND NOT ".join([own, *below[:place]]) for place, own in enumerate([*below, f"{column} IS NOT NULL"])]
+        return spark.read.jdbc(self.url, table, predicates=[*ranges, f"{column} IS NULL"], properties=self._read_options())
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The number of rows in a table, as the database counts them."""
+        counted = f"(SELECT COUNT(*) AS row_total FROM {table}) counted"
+        return int(spark.read.load(format="jdbc", dbtable=counted, **self._read_options()).first()[0])
+
+    def create_if_missing(self, spark: SparkSession, table: str, schema: StructType | str, key: str) -> None:
+        """Create an empty table with a unique index on ``key``, unless there is a table of that name."""
+        try:
+            self._write(empty_frame(spark, schema), table, "errorifexists", self._column_types(as_struct(schema), key))
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS" and "already exists" not in str(error):
+                raise
+        else:
+            self._transact(spark, [f"CREATE UNIQUE INDEX key_{uuid4().hex[:16]} ON {table} ({self._quoted(spark, key)})"])
+
+    def upsert(self, changes: Mapping[str, DataFrame]) -> None:
+        """Insert or overwrite rows of several tables by their first column, all in one transaction.
+
+        Executors fill a staging table for each in parallel, and the database merges these. Nothing of a
+        lost or repeated task reaches the tables themselves.
+        """
+        spark, merges = next(iter(changes.values())).sparkSession, []
+        with ExitStack() as cleanup:
+            for table, rows in changes.items():
+                key, *others = columns = [self._quoted(spark, name) for name in rows.columns]
+                merges.append(
+                    f"MERGE INTO {table} t USING {self._staged(rows, cleanup)} s ON (t.{key} = s.{key})"
+                    f" WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = s.{name}' for name in others)}"
+                    f" WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES (s.{', s.'.join(columns)})"
+                )
+            self._transact(spark, merges)
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` in batches, with NaN as null, creating the table if it is missing."""
         self._write(rows, table, "append")
@@ -49,6 +101,47 @@ class Database:
         """Like ``append``, after truncating the table. Readers may see it empty or partly filled meanwhile."""
         self._write(rows, table, "overwrite")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str, more: Mapping[str, str] | None = None) -> None:
         options = {"batchsize": str(self.batch_rows), "numPartitions": str(self.connections), "truncate": "true"}
-        without_nan(rows).write.jdbc(self.url, table, mode, options | dict(self.options))
+        without_nan(rows).write.jdbc(self.url, table, mode, {**options, **(more or {}), **self.options})
+
+    def _staged(self, rows: DataFrame, cleanup: ExitStack) -> str:
+        """A new table that holds ``rows`` exactly once, until ``cleanup`` drops it."""
+        spark, expected = rows.sparkSession, rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            staging = f"staging_{uuid4().hex[:16]}"
+            self._write(rows.limit(0), staging, "errorifexists", self._column_types(rows.schema, rows.columns[0]))
+            cleanup.callback(self._transact, spark, [f"DROP TABLE {staging}"])
+            self.append(rows, staging)
+            if self.count(spark, staging) == expected:
+                return staging
+        raise RuntimeError(f"Tasks repeated their inserts in each of {_STAGING_ATTEMPTS} attempts")
+
+    def _transact(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.options)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _column_types(self, schema: StructType, key: str) -> dict[str, str]:
+        def special(column: StructField) -> str | None:
+            if column.name == key and isinstance(column.dataType, StringType):
+                return f"{key} VARCHAR({KEY_LENGTH})"
+            if isinstance(column.dataType, DecimalType) and self.url.startswith("jdbc:derby"):
+                return f"{column.name} DECIMAL({min(column.dataType.precision, _DERBY_PRECISION)}, {column.dataType.scale})"
+            return None
+
+        types = ", ".join(filter(None, map(special, schema)))
+        return {"createTableColumnTypes": types} if types else {}
+
+    def _read_options(self) -> dict[str, str]:
+        return {"url": self.url, "fetchsize": str(self.batch_rows), "preferTimestampNTZ": "true", **self.options}
+
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)

@@ -16,7 +16,7 @@ from assayloom.errors import MissingTableError
 from assayloom.operators.conform import as_struct, canonical_name, conform
 from assayloom.session import concurrently
 from assayloom.sources.files import Folder
-from assayloom.sources.formats import FORMAT_OPTIONS
+from assayloom.sources.formats import READ_OPTIONS
 from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.stored_table import StoredTable
 
@@ -33,7 +33,7 @@ def read_as_stored(spark: SparkSession, source: Source, name: str, expected: Ite
             raise MissingTableError(f"No {name} listing was given")
         return source[name]
     folder = Folder(spark, source)
-    for file_format, options in FORMAT_OPTIONS.items():
+    for file_format, options in READ_OPTIONS.items():
         if folder.has(entry := f"{name}.{file_format}"):
             rows = spark.read.load(folder.child(entry), file_format, **options)
             seen = set(map(canonical_name, rows.columns))

@@ -29,6 +29,7 @@ from assayloom.sources.stored_table import output_table
 cloudpickle.register_pickle_by_value(json_values)
 
 FEED_SUFFIX = "_feed"
+_REPEAT_BUCKETS = 1 << 22
 UNUSABLE_SHAPES = ("refused", "malformed", "scalar")
 RECORD_SCHEMA = "dataset string, run_no int, payload_id bigint, position int, record string"
 QUARANTINE_SCHEMA = """
@@ -47,8 +48,14 @@ def is_unusable() -> Column:
 
 
 def distinct_responses(payloads: DataFrame) -> DataFrame:
-    """Each response once. Copies are merged within each task before the shuffle."""
-    return payloads.dropDuplicates(["payload_id"])
+    """Each response once. Repeats are found from the ids alone, so that other bodies need no shuffle.
+
+    Not the repeated ids are broadcast but their hash buckets, of which there is a fixed number.
+    """
+    bucket = F.xxhash64("payload_id").bitwiseAND(_REPEAT_BUCKETS - 1)
+    repeated = payloads.groupBy("payload_id").count().where("count > 1").select(bucket.alias("_bucket")).distinct()
+    alone, suspect = (payloads.join(F.broadcast(repeated), bucket == F.col("_bucket"), how) for how in ("anti", "semi"))
+    return alone.union(suspect.dropDuplicates(["payload_id"]))
 
 
 def unwrap_to_json(payloads: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def unwrap_to_json(payloads: DataFrame) -> DataFrame:
 
 def unwrap_to_leaves(payloads: DataFrame) -> DataFrame:
     """Unwrap responses, with each record flattened into ``leaves``: its paths, kinds and texts in their order."""
-    leaves = "array<struct<path: string, kind: string, text: string>>"
+    leaves = "array<struct<path: string, kind: string, text: string, length: int>>"
     return _unwrap(payloads, json_values.leaves, leaves).withColumnRenamed("record", "leaves")
 
 
@@ -73,6 +80,15 @@ def unwrap_to_fields(payloads: DataFrame, names: Collection[str]) -> DataFrame:
     return _unwrap(payloads, texts, "array<string>").withColumns(columns).drop("record")
 
 
+def unwrap_to_map(payloads: DataFrame) -> DataFrame:
+    """Unwrap responses, with each record's ``fields`` as a map from trimmed, lower-cased names to texts."""
+
+    def texts(record: dict) -> dict[str, str | None]:
+        return {name.strip(WHITE_SPACE).lower(): json_values.field_text(value) for name, value in record.items()}
+
+    return _unwrap(payloads, texts, "map<string, string>").withColumnRenamed("record", "fields")
+
+
 def records_of(unwrapped: DataFrame) -> DataFrame:
     """The rows of an unwrapped frame that are records."""
     return unwrapped.where(F.col("position").isNotNull())
@@ -87,7 +103,7 @@ def quarantine(unwrapped: DataFrame, output_dir: str | None) -> None:
     """Keep the unusable responses, with their bodies, in ``unusable_responses``. Each is kept only once."""
     table = output_table(unwrapped.sparkSession, output_dir, "unusable_responses")
     table.create_if_missing(QUARANTINE_SCHEMA, key=["payload_id"])
-    table.upsert(distinct_responses(unwrapped.where(is_unusable())))
+    table.upsert(unwrapped.where(is_unusable()))
 
 
 def _unwrap(payloads: DataFrame, convert: Callable[[dict], Any], record_type: str) -> DataFrame:

@@ -5,6 +5,9 @@ ones are safe. So every change writes a new folder under ``data/`` with Spark's
 then publishes a small numbered file under ``_commits/`` that lists the folders now in the table.
 A job that stops before that last step has changed nothing. A table has one writer at a time.
 
+The listed folders always hold exactly the table's rows, so reading is a plain scan for any tool.
+A table may be partitioned by ranges of an id. An upsert then rewrites only the ranges that it touches.
+
 No change deletes a file. ``StoredTable.superseded_folders`` tells a retention job what can go.
 """
 
@@ -12,24 +15,25 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from assayloom.errors import ConcurrentWriteError, MissingTableError
 from assayloom.operators.conform import as_struct, empty_frame, with_defaults
 from assayloom.operators.dedupe import keep_last
-from assayloom.operators.lookup import fits_broadcast
 from assayloom.sources.files import Folder
-from assayloom.sources.formats import FORMAT_OPTIONS
+from assayloom.sources.formats import FORMAT_OPTIONS, READ_OPTIONS
 from assayloom.sources.scratch import output_folder
 
-MAX_FOLDERS = 32
-_WRITTEN_IN = "_written_in"
+# Ids grow over time, so a batch touches few ranges. Range numbers wrap around, which bounds the number of folders.
+RANGE_BITS = 24
+MAX_RANGES = 1024
+_RANGE = "id_range"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -41,6 +45,7 @@ class Commit:
     file_format: str = "parquet"
     key: Sequence[str] = ()
     sequence: Sequence[str] = ()
+    ranged_by: str | None = None
     folders: Sequence[str] = ()
     marks: dict[str, Any] = dataclasses.field(default_factory=dict)
 
@@ -95,7 +100,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last commit this object saw or made. Later changes do not affect the result."""
-        return with_defaults(self._read(self._state.folders), self.schema)
+        return self._scan(self._state.folders)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the ranges in which the ids of ``rows`` lie, or the whole table if it has no ranges."""
+        return self._scan(self._folders_near(rows))
 
     def create_if_missing(
         self,
@@ -103,14 +112,16 @@ class StoredTable:
         key: Sequence[str] = (),
         sequence: Sequence[str] = (),
         file_format: str = "parquet",
+        ranged_by: str | None = None,
     ) -> StoredTable:
         """Create an empty table unless there is one.
 
-        A table with a ``key`` takes upserts. Of a key's versions, the one with the highest
-        ``sequence`` columns counts, and among equals the one written last.
+        A table with a ``key`` takes upserts. Of a stored row and a new one, that with the higher ``sequence``
+        columns stays, and among equals the new one. ``ranged_by`` names a column of whole numbers.
         """
         if not self.exists:
-            self._commit(schema=as_struct(schema).jsonValue(), key=key, sequence=sequence, file_format=file_format)
+            schema = as_struct(schema).jsonValue()
+            self._commit(schema=schema, key=key, sequence=sequence, file_format=file_format, ranged_by=ranged_by)
         return self
 
     def seed(self, rows: DataFrame, key: Sequence[str] = (), **marks: Any) -> StoredTable:
@@ -140,44 +151,41 @@ class StoredTable:
     def drop_columns(self, *names: str) -> None:
         """Drop those of the columns that are present. Rows are rewritten, so the values cannot come back."""
         unwanted = {name.lower() for name in names}
-        if unwanted & {name.lower() for name in (*self._state.key, *self._state.sequence)}:
-            raise ValueError("Key and sequence columns cannot be dropped")
+        if unwanted & {name.lower() for name in (*self._state.key, *self._state.sequence, self._state.ranged_by or "")}:
+            raise ValueError("Key, sequence and range columns cannot be dropped")
         kept = StructType([field for field in self.schema if field.name.lower() not in unwanted])
         if len(kept) < len(self.schema):
-            folder = self._write(self._read(self._state.folders).drop(*names))
-            self._commit(schema=kept.jsonValue(), folders=[folder])
+            self._commit(schema=kept.jsonValue(), folders=self._write_rows(self.read(), kept))
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> StoredTable:
-        """Make ``rows`` the whole content, creating the table from their schema if it is missing.
-
-        ``partition_by`` gives each value of a column its own folder, and is for tables that are never appended to.
-        """
+    def replace(self, rows: DataFrame, **marks: Any) -> StoredTable:
+        """Make ``rows`` the whole content, creating the table from their schema if it is missing."""
         schema = self.schema if self.exists else rows.schema
-        folder = self._write(self._stamped(rows, schema), partition_by)
-        self._commit(marks, schema=schema.jsonValue(), folders=[folder])
+        self._commit(marks, schema=schema.jsonValue(), folders=self._write_rows(rows, schema))
         return self
 
     def recreate(self, rows: DataFrame) -> StoredTable:
         """Replace content and schema together, for output whose columns depend on the data."""
-        folder = self._write(self._stamped(rows, rows.schema))
-        self._commit(schema=rows.schema.jsonValue(), folders=[folder])
+        self._commit(schema=rows.schema.jsonValue(), folders=self._write_rows(rows, rows.schema))
         return self
 
     def append(self, rows: DataFrame, **marks: Any) -> None:
         """Add ``rows``; columns that they lack are null."""
-        folder = self._write(self._stamped(rows, self.schema))
-        self._commit(marks, folders=[*self._state.folders, folder])
-        self._limit_folders()
+        self._commit(marks, folders=[*self._state.folders, *self._write_rows(rows, self.schema)])
 
     def upsert(self, rows: DataFrame, **marks: Any) -> None:
-        """Insert new keys and overwrite all columns of known ones. ``rows`` holds each key once.
+        """Insert new keys and overwrite all columns of known ones, by rewriting the ranges that ``rows`` touch.
 
-        Only ``rows`` are written, so the cost follows the batch and not the table. Older versions
-        are left out when the table is read, and for good when its folders are merged.
+        A key may come several times, as equal rows or with different ``sequence`` columns.
         """
         if not self._state.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by")
-        self.append(rows, **marks)
+        touched = self._folders_near(rows)
+        versions = with_defaults(rows, self.schema).withColumn("_is_new", F.lit(True))
+        if touched:
+            versions = versions.union(self._scan(touched).withColumn("_is_new", F.lit(False)))
+        merged = keep_last(versions, self._state.key, [*self._state.sequence, "_is_new"])
+        untouched = [name for name in self._state.folders if name not in touched]
+        self._commit(marks, folders=[*untouched, *self._write_rows(merged, self.schema)])
 
     def prepare_batches(self, rows: DataFrame, batch_column: str) -> PreparedBatches:
         """Write rows in one pass, split by a number or a plain word, for ``commit_batch`` to add some of the parts.
@@ -185,56 +193,45 @@ class StoredTable:
         Columns that the table lacks can be read from the result, but never become part of the table.
         """
         extras = [field for field in rows.schema if field.name not in self.schema.names]
-        rows = self._stamped(rows, StructType([*self.schema, *extras]))
+        rows = with_defaults(rows, StructType([*self.schema, *extras]))
         folder = self._write(rows.withColumn("batch", F.col(batch_column)), "batch")
         return PreparedBatches(folder, self.spark.read.schema(rows.schema).parquet(self._data.child(folder)))
 
     def commit_batch(self, prepared: PreparedBatches, batch: int | str, *, replace: bool = False, **marks: Any) -> None:
-        """Upsert or append one prepared batch, or let it ``replace`` the content. No row is written again."""
+        """Append one prepared batch, or let it ``replace`` the content. No row is written again."""
         if not self._data.has(prepared.folder):
             raise FileNotFoundError(f"The prepared rows at {self._data.child(prepared.folder)} are gone")
         # A batch without rows has no folder.
         folder = f"{prepared.folder}/batch={batch}"
         earlier = () if replace else self._state.folders
         self._commit(marks, folders=[*earlier, folder] if self._data.has(folder) else earlier)
-        self._limit_folders()
-
-    def compact(self, skip: int = 0) -> None:
-        """Merge all but the first ``skip`` folders into one."""
-        kept, merged = self._state.folders[:skip], self._state.folders[skip:]
-        if len(merged) > 1:
-            self._commit(folders=[*kept, self._write(self._read(merged))])
-
-    def _limit_folders(self) -> None:
-        if len(self._state.folders) > MAX_FOLDERS:
-            # A large folder is rewritten only once the later ones outweigh it, so rows are seldom rewritten.
-            sizes = [self._data.size(name) for name in self._state.folders]
-            outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-            self.compact(skip=next(outweighed, len(sizes) - 2))
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders, and of a keyed table only the version that counts."""
-        key, sequence = list(self._state.key), self._state.sequence
-        if not key or len(folders) < 2:
-            return self._scan(folders)
-        if not sequence and fits_broadcast(changes := self._scan(folders[1:])):
-            # A few changes need not send the bulk of the table through a shuffle.
-            untouched = self._scan(folders[:1]).join(F.broadcast(changes.select(*key)), key, "left_anti")
-            return untouched.unionByName(keep_last(changes, key, [_WRITTEN_IN]))
-        return keep_last(self._scan(folders), key, [*sequence, _WRITTEN_IN])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema, file_format = self.schema, self._state.file_format
-        if self._state.key:
-            schema.add(StructField(_WRITTEN_IN, LongType()))
+
+    def compact(self) -> None:
+        """Rewrite the table into as few files as Spark reads it in. Worth doing now and then after many appends."""
+        self.replace(self.read())
+
+    def _range(self) -> Column:
+        whole = F.coalesce(F.col(self._state.ranged_by).try_cast("bigint"), F.lit(0))
+        return F.pmod(F.shiftright(whole, RANGE_BITS), F.lit(MAX_RANGES))
+
+    def _folders_near(self, rows: DataFrame) -> set[str]:
+        if not self._state.ranged_by or not self._state.folders:
+            return set(self._state.folders)
+        wanted = {f"{_RANGE}={number}" for (number,) in rows.select(self._range()).distinct().collect()}
+        return {name for name in self._state.folders if name.rpartition("/")[2] in wanted}
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return empty_frame(self.spark, schema)
-        paths = [self._data.child(name) for name in folders]
-        return self.spark.read.load(paths, file_format, schema, **FORMAT_OPTIONS[file_format])
+            return empty_frame(self.spark, self.schema)
+        paths, file_format = [self._data.child(name) for name in folders], self._state.file_format
+        return self.spark.read.load(paths, file_format, self.schema, **READ_OPTIONS[file_format])
 
-    def _stamped(self, rows: DataFrame, schema: StructType) -> DataFrame:
+    def _write_rows(self, rows: DataFrame, schema: StructType) -> list[str]:
         rows = with_defaults(rows, schema)
-        return rows.withColumn(_WRITTEN_IN, F.lit(self._state.number + 1).cast("bigint")) if self._state.key else rows
+        if not self._state.ranged_by:
+            return [self._write(rows)]
+        name = self._write(rows.withColumn(_RANGE, self._range()), _RANGE)
+        return [f"{name}/{part}" for part in Folder(self.spark, self._data.child(name)).names() if part.startswith(_RANGE)]
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name, file_format = f"{self._state.number + 1:010d}-{uuid4().hex[:12]}", self._state.file_format

@@ -11,7 +11,7 @@ from assayloom.sources.listings import Source
 from assayloom.sources.scratch import output_folder
 from assayloom.sources.stored_table import StoredTable, output_table
 from assayloom.streaming.inputs import DEFAULT_BATCHES, stream_listing
-from assayloom.streaming.runner import start_stateful_job
+from assayloom.streaming.runner import MicroBatch, start_job
 
 ALERTS = "critical_alerts"
 _SUBJECT = ("result_id", "patient_user_id", "test_type_id", "value")
@@ -34,20 +34,11 @@ def start_critical_alerts(results: DataFrame, output_dir: str, interval: str | N
     An unchanged repeat raises nothing, a corrected critical value raises a new alert, and no alert is withdrawn.
     """
     critical = results.select(*_SUBJECT, critical_reason().alias("reason")).where(F.col("reason").isNotNull())
-    output_table(results.sparkSession, output_dir, ALERTS).create_if_missing(critical.schema)
-    return start_stateful_job(_first_sightings(critical), StoredTable.append, output_dir, ALERTS, interval)
+    output_table(results.sparkSession, output_dir, ALERTS).create_if_missing(critical.schema, ranged_by="result_id")
+    return start_job(critical, _raise_alerts, output_dir, ALERTS, interval)
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once.
-
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle. The current time is the
-    same throughout a batch, so a row is new as long as all its sightings have one time.
-    """
-    return (
-        stream.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+def _raise_alerts(batch: MicroBatch) -> None:
+    """The stored alerts are the job's only memory."""
+    alerts = batch.table(ALERTS)
+    batch.once(alerts, StoredTable.append, batch.with_history(alerts, "result_id").where("is_new"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayloom.functions.numbers import MONEY, as_decimal
+from assayloom.functions.numbers import MONEY, as_decimal, as_number
 from assayloom.functions.text import folded
 from assayloom.functions.times import as_day
 from assayloom.operators.combine import stack
-from assayloom.operators.dedupe import keep_last, last_arrivals
+from assayloom.operators.dedupe import last_arrivals
 from assayloom.plans.etl.billing import BILLING_SCHEMA, billing_rows
+from assayloom.session import concurrently
 from assayloom.sources.listings import Source
 from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.scratch import output_folder
@@ -20,9 +23,12 @@ from assayloom.streaming.inputs import DEFAULT_BATCHES, stream_listing
 from assayloom.streaming.runner import MicroBatch, start_job
 
 INVOICES, UNIDENTIFIED = "invoices_current", "invoices_without_id"
-DAILY, LEDGER = "daily_revenue", "revenue_ledger"
-DAILY_SCHEMA = f"day date, invoice_count bigint, billed {MONEY}, paid {MONEY}"
-LEDGER_SCHEMA = f"invoice_id bigint, arrival_no bigint, day date, billed {MONEY}, paid {MONEY}"
+DAILY, SUMS, LEDGER = "daily_revenue", "revenue_sums", "revenue_ledger"
+DAILY_SCHEMA = "day date, invoice_count bigint, billed double, paid double"
+SUMS_SCHEMA = f"day date, unit double, invoice_count bigint, billed {MONEY}, paid {MONEY}"
+LEDGER_SCHEMA = f"invoice_id bigint, arrival_no bigint, day date, unit double, billed {MONEY}, paid {MONEY}"
+# Even 10^14 totals below this size add up within a decimal.
+_OVERSIZED = 1e15
 
 # The latest run counts, and within it the earliest arrival.
 _PRECEDENCE = ["run_no", "earliness"]
@@ -40,18 +46,19 @@ def stream_invoice_upsert(
 def start_invoice_upsert(invoices: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Upsert arriving invoices into ``invoices_current``, setting aside those without an id.
 
-    The table itself ranks the versions of an invoice, so the stream needs no state, and a late row
-    of an earlier run cannot overwrite a later one.
+    Each stored row remembers its run and arrival, so the stream needs no state, and a late row of an
+    earlier run cannot overwrite a later one.
     """
     spark = invoices.sparkSession
     schema = f"{BILLING_SCHEMA}, run_no int, earliness bigint"
-    output_table(spark, output_dir, INVOICES).create_if_missing(schema, ["id"], _PRECEDENCE)
-    output_table(spark, output_dir, UNIDENTIFIED).create_if_missing(LISTING_SCHEMAS["invoices"], ["arrival_no"])
+    output_table(spark, output_dir, INVOICES).create_if_missing(schema, ["id"], _PRECEDENCE, ranged_by="id")
+    unidentified = output_table(spark, output_dir, UNIDENTIFIED)
+    unidentified.create_if_missing(LISTING_SCHEMAS["invoices"], ["arrival_no"], ranged_by="arrival_no")
 
     def apply_batch(batch: MicroBatch) -> None:
         typed = billing_rows(batch.rows).withColumn("earliness", F.bitwise_not("arrival_no"))
-        batch.once(batch.table(UNIDENTIFIED), StoredTable.upsert, batch.rows.where(F.col("invoice_id").isNull()))
-        batch.once(batch.table(INVOICES), StoredTable.upsert, keep_last(typed, ["id"], _PRECEDENCE))
+        changes = {UNIDENTIFIED: batch.rows.where(F.col("invoice_id").isNull()), INVOICES: typed}
+        concurrently(spark, (partial(batch.once, batch.table(name), StoredTable.upsert, changes[name]) for name in changes))
 
     return start_job(invoices, apply_batch, output_dir, INVOICES, interval)
 
@@ -62,23 +69,29 @@ def stream_daily_revenue(
     """Stream the invoice listing into billed and paid revenue per day, and return it to the cent."""
     output_dir = output_folder(spark, output_dir)
     start_daily_revenue(stream_listing(spark, source, "invoices", output_dir, batches), output_dir).awaitTermination()
-    daily = output_table(spark, output_dir, DAILY).read()
-    return daily.withColumns({name: F.round(name, 2).cast("double") for name in ("billed", "paid")})
+    return output_table(spark, output_dir, DAILY).read()
 
 
 def start_daily_revenue(invoices: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``daily_revenue`` current, each invoice counting once by its last arrival.
 
     A ledger remembers what every invoice has added. A correction takes that back, even from another
-    day, and adds its own figures. Sums are exact decimals, so they never drift.
+    day, and adds its own figures. Sums are exact decimals, so they never drift. A total too large for
+    them is booked as 1 in a ``unit`` of its own size, and summed apart until the day's figure is made.
     """
-    output_table(invoices.sparkSession, output_dir, DAILY).create_if_missing(DAILY_SCHEMA)
-    output_table(invoices.sparkSession, output_dir, LEDGER).create_if_missing(LEDGER_SCHEMA, ["invoice_id"])
-    zero = F.lit(0).cast(MONEY)
-    entries = invoices.withColumn("billed", F.coalesce(as_decimal("total", MONEY), zero)).select(
+    tables = partial(output_table, invoices.sparkSession, output_dir)
+    tables(DAILY).create_if_missing(DAILY_SCHEMA)
+    tables(SUMS).create_if_missing(SUMS_SCHEMA)
+    tables(LEDGER).create_if_missing(LEDGER_SCHEMA, ["invoice_id"], ranged_by="invoice_id")
+
+    zero, is_oversized = F.lit(0).cast(MONEY), F.abs("number") >= _OVERSIZED
+    billed = F.when(is_oversized, F.lit(1).cast(MONEY)).otherwise(F.coalesce(as_decimal("total", MONEY), zero))
+    entries = invoices.withColumn("number", as_number("total")).withColumn("billed", billed)
+    entries = entries.select(
         "invoice_id",
         "arrival_no",
         as_day("created_at").alias("day"),
+        F.when(is_oversized, F.col("number")).otherwise(1.0).alias("unit"),
         "billed",
         F.when(folded("status") == "paid", F.col("billed")).otherwise(zero).alias("paid"),
     )
@@ -86,25 +99,33 @@ def start_daily_revenue(invoices: DataFrame, output_dir: str, interval: str | No
 
 
 def _book_revenue(batch: MicroBatch) -> None:
-    daily, ledger = batch.table(DAILY), batch.table(LEDGER)
-    booked = batch.history(ledger, "invoice_id").select("invoice_id", F.struct("*").alias("old"))
+    sums, ledger = batch.table(SUMS), batch.table(LEDGER)
+    booked = ledger.read_near(batch.rows).select("invoice_id", F.struct("*").alias("old"))
     changes = batch.cached(
         last_arrivals(batch.rows, "invoice_id")
         .join(booked, "invoice_id", "left")
         .where(F.col("old").isNull() | (F.col("arrival_no") > F.col("old.arrival_no")))
     )
-    added = changes.select("day", F.lit(1).alias("invoice_count"), "billed", "paid")
-    taken_back = changes.select("old.day", F.lit(-1).alias("invoice_count"), _negated("billed"), _negated("paid"))
+    added = changes.select("day", "unit", F.lit(1).alias("invoice_count"), "billed", "paid")
+    undone = changes.select("old.day", "old.unit", F.lit(-1).alias("invoice_count"), _negated("billed"), _negated("paid"))
     totals = (
-        stack([daily.read(), added, taken_back])
-        .groupBy("day")
+        stack([sums.read(), added, undone])
+        .groupBy("day", "unit")
         .agg(*(F.sum(name).alias(name) for name in ("invoice_count", "billed", "paid")))
         .where("day IS NOT NULL AND invoice_count > 0")
     )
     # The ledger goes last: until it has changed, a repeated batch computes the same changes again.
-    batch.once(daily, StoredTable.replace, totals)
+    batch.once(sums, StoredTable.replace, totals)
+    figures = F.sum("invoice_count").alias("invoice_count"), _to_the_cent("billed"), _to_the_cent("paid")
+    batch.once(batch.table(DAILY), StoredTable.replace, sums.read().groupBy("day").agg(*figures))
     batch.once(ledger, StoredTable.upsert, changes)
 
 
+def _to_the_cent(name: str) -> Column:
+    amount, unit = F.col(name), F.col("unit")
+    ordinary = F.round(F.sum(F.when(unit == 1, amount).otherwise(0)), 2).cast("double")
+    return (ordinary + F.sum(F.when(unit != 1, amount * unit).otherwise(0))).alias(name)
+
+
 def _negated(name: str) -> Column:
     return (-F.col("old")[name]).alias(name)

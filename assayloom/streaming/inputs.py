@@ -8,6 +8,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayloom.errors import ValidationError
 from assayloom.operators.conform import as_struct, conform
 from assayloom.sources.files import Folder
 from assayloom.sources.listings import Source, read_as_stored
@@ -15,6 +16,7 @@ from assayloom.sources.schemas import LISTING_SCHEMAS
 
 DEFAULT_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+_LANDED = "landed"
 
 
 def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -27,8 +29,9 @@ def stream_listing(
 ) -> DataFrame:
     """Some ``columns`` of a listing as a stream of about ``batches`` batches, or of more if it is very large.
 
-    A folder of Parquet files is streamed where it lies. A listing in a single file or in another
-    form cannot be cut into batches there, and is first landed in pieces under ``output_dir``.
+    A folder of Parquet files is streamed where it lies, however few files it has. A listing in a single
+    file or in another form is first landed in pieces under ``output_dir``. A checkpoint is tied to the
+    folder that it has read, so the first choice is recorded beside it and holds for all later runs.
     """
     declared = as_struct(LISTING_SCHEMAS[name])
     stored = read_as_stored(spark, source, name, expected=declared)
@@ -37,15 +40,23 @@ def stream_listing(
     def watch(path: str, files: int) -> DataFrame:
         return watch_folder(spark, path, name, min(max(1, files // batches), MAX_FILES_PER_BATCH)).select(*columns)
 
+    stream_name, entry = f"{name}-{_digest(*columns)}", f"{name}.parquet"
+    folder = None if isinstance(source, Mapping) else Folder(spark, source)
+    is_watchable = folder and folder.has_folder(entry) and set(rows.dtypes) <= set(stored.dtypes)
+    wanted = folder.child(entry) if is_watchable else _LANDED
+    choices = Folder(spark, f"{output_dir}/_checkpoints/_sources")
+    if not choices.has(stream_name):
+        choices.publish_text(stream_name, wanted)
+    if (chosen := choices.read_text(stream_name)) != _LANDED:
+        if chosen != wanted:
+            raise ValidationError(f"The stream under {output_dir} reads {name} from {chosen}, and cannot change over")
+        return watch(chosen, len(stored.inputFiles()))
+
     version = uuid4().hex
-    if not isinstance(source, Mapping) and (folder := Folder(spark, source)).has(entry := f"{name}.parquet"):
-        files = len(stored.inputFiles())
-        if files >= batches and set(rows.dtypes) <= set(stored.dtypes):
-            return watch(folder.child(entry), files)
+    if folder and folder.has(entry):
         version = _digest(folder.child(entry), folder.size(entry), folder.modified(entry))
-
     # An unchanged Parquet listing is landed once. Landing others again is harmless: the jobs ignore repeated rows.
-    landing = Folder(spark, f"{output_dir}/landed/{name}-{_digest(*columns)}")
+    landing = Folder(spark, f"{output_dir}/landed/{stream_name}")
     if not landing.has(f"{version}/_SUCCESS"):
         rows_per_file = math.ceil(rows.count() / batches)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.child(version), mode="append")

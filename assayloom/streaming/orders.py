@@ -50,7 +50,8 @@ def start_order_status(patches: DataFrame, output_dir: str, interval: str | None
             F.min(F.when(F.col("status") == "published", F.col("sent_at"))).alias("first_published_at"),
         )
     )
-    output_table(patches.sparkSession, output_dir, STATUSES).create_if_missing(statuses.schema, ["order_id"])
+    table = output_table(patches.sparkSession, output_dir, STATUSES)
+    table.create_if_missing(statuses.schema, ["order_id"], ranged_by="order_id")
     return start_stateful_job(statuses, StoredTable.upsert, output_dir, STATUSES, interval)
 
 
@@ -76,19 +77,14 @@ def start_order_turnaround(
     urgent = orders.where(folded("priority") == "urgent").select("order_id", as_time("ordered_at").alias("ordered_at"))
     performed = results.select("order_id", "result_id", as_time("performed_at").alias("performed_at"))
     events = stack([urgent.dropna(), performed.dropna()])
-    output_table(orders.sparkSession, output_dir, EVENTS).create_if_missing(events.schema)
+    output_table(orders.sparkSession, output_dir, EVENTS).create_if_missing(events.schema, ranged_by="order_id")
     output_table(orders.sparkSession, output_dir, MATCHES).create_if_missing(MATCH_SCHEMA)
     return start_job(events, _match_events, output_dir, MATCHES, interval)
 
 
 def _match_events(batch: MicroBatch) -> None:
     seen = batch.table(EVENTS)
-    known = batch.history(seen, "order_id")
-    events = batch.cached(
-        stack([batch.rows.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
-        .groupBy(*batch.rows.columns)
-        .agg(F.every("is_new").alias("is_new"))
-    )
+    events = batch.cached(batch.with_history(seen, "order_id"))
     is_order = F.col("result_id").isNull()
     orders = events.where(is_order).select("order_id", "ordered_at", F.col("is_new").alias("order_is_new"))
     results = events.where(~is_order).drop("ordered_at")

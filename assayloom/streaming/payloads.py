@@ -42,7 +42,8 @@ def start_payload_ingest(payloads: DataFrame, output_dir: str, interval: str | N
     """
     schemas = {RECORDS: responses.RECORD_SCHEMA, QUARANTINE: responses.QUARANTINE_SCHEMA, RECEIPTS: RECEIPT_SCHEMA}
     for name, schema in schemas.items():
-        output_table(payloads.sparkSession, output_dir, name).create_if_missing(schema)
+        ranged_by = "payload_id" if name == RECEIPTS else None
+        output_table(payloads.sparkSession, output_dir, name).create_if_missing(schema, ranged_by=ranged_by)
     return start_job(payloads, _ingest, output_dir, RECORDS, interval)
 
 

@@ -36,9 +36,10 @@ class MicroBatch:
     """One batch of a stream: its ``rows``, and each ``table`` of the job by name."""
 
     def __init__(self, rows: DataFrame, number: int, table: Callable[[str], StoredTable], cleanup: ExitStack) -> None:
-        self.rows = rows
         self.table = table
         self._cleanup = cleanup
+        # Every job looks at its rows more than once, and the source should be read only the first time.
+        self.rows = self.cached(rows)
         # Batch numbers start again under a new checkpoint, which also has a new query id.
         self._identity = [rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number]
 
@@ -57,16 +58,21 @@ class MicroBatch:
         return rows.persist()
 
     def history(self, table: StoredTable, key: str) -> DataFrame:
-        """The stored rows whose ``key`` occurs in this batch.
+        """The stored rows whose ``key`` is null or occurs in this batch, from a table that is ranged by it.
 
-        Ids grow over time, so the batch's range of keys lets Parquet skip most older files unread.
+        Only the ranges that the batch touches are read, so a late row costs one more range, not all since.
         """
-        stored = table.read()
+        stored = table.read_near(self.rows)
         if not table.folders:
             return stored
-        keys = self.cached(self.rows.select(key).distinct())
-        low, high = keys.agg(F.min(key), F.max(key)).first()
-        return lookup(stored.where(F.col(key).between(low, high)), {key: keys}, "left_semi", stored.columns)
+        known = lookup(stored, {key: self.cached(self.rows.select(key).distinct())}, "left_semi", stored.columns)
+        return known.unionByName(stored.where(F.col(key).isNull()))
+
+    def with_history(self, table: StoredTable, key: str) -> DataFrame:
+        """The distinct rows of the batch and of their ``history``, with ``is_new`` for those not yet stored."""
+        known = self.history(table, key).withColumn("is_new", F.lit(False))
+        both = self.rows.withColumn("is_new", F.lit(True)).unionByName(known)
+        return both.groupBy(*self.rows.columns).agg(F.every("is_new").alias("is_new"))
 
 
 def start_job(

@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder with the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,6 +59,13 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def jdbc_url(spark, tmp_path):
+    """A database in the memory of this process, which needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

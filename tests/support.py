@@ -54,12 +54,31 @@ def stored(spark, output_dir, name):
     return StoredTable(spark, f"{output_dir}/{name}").read()
 
 
+def exported(spark, output_dir, name):
+    """The rows of an export, as a tool that knows only its path reads them."""
+    if name.endswith(".csv"):
+        return spark.read.csv(f"{output_dir}/{name}", header=True, escape='"', multiLine=True)
+    return spark.read.parquet(f"{output_dir}/{name}")
+
+
 def physical_plan(frame):
     """The plan that ran, as text."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(frame):
+    """The size of all rows that crossed a shuffle when the frame was collected."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over the listings in ``folder``."""
     with duckdb.connect() as connection:

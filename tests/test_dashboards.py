@@ -1,20 +1,21 @@
 """What the KPI and board jobs do beyond their rows: order, exports, parameters and validation."""
 
 import csv
+import json
 from datetime import date
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from assayloom.errors import ValidationError
 from assayloom.plans import boards, kpis, model
-from assayloom.sources.stored_table import StoredTable
-from tests.support import physical_plan, stored, tuples
+from tests.support import exported, physical_plan, tuples
 
 
 def csv_rows(spark, out, name):
     rows = []
-    for path in sorted(stored(spark, out, name).inputFiles()):
+    for path in sorted(exported(spark, out, f"{name}.csv").inputFiles()):
         with open(urlparse(path).path, newline="", encoding="utf-8") as export:
             rows += csv.DictReader(export)
     return rows
@@ -69,7 +70,7 @@ def test_exports_keep_awkward_names_and_replace_earlier_output(spark, lab, odd_l
 
     charts = kpis.kpi_dashboard_export(spark, source, out)
     assert [row["doctor_name"] for row in csv_rows(spark, out, "doctor_kpis")] == [name]
-    assert tuples(stored(spark, out, "doctor_kpis"), "doctor_name") == [(name,)]
+    assert tuples(exported(spark, out, "doctor_kpis.csv"), "doctor_name") == [(name,)]
     assert [len(csv_rows(spark, out, table)) for table in ("kpi_summary", "nurse_kpis", "billing_kpis")] == [1, 0, 0]
     assert sorted(tuples(charts)) == [("orders_by_month", 1, None, 0.0), ("top_doctors_by_orders", 1, name, 0.0)]
 
@@ -78,9 +79,10 @@ def test_a_board_has_a_folder_per_panel_and_reports_its_inputs(spark, lab, odd_l
     full = boards.operations_board(spark, odd_lab, out)
     assert {path.split("/")[-2] for path in full.inputFiles()} == {f"panel={row.panel}" for row in full.collect()}
     boards.operations_board(spark, lab(invoices=[{"status": "Paid "}]), out)
-    table = StoredTable(spark, f"{out}/operations_board")
-    assert tuples(table.read()) == [("paid_unpaid", "paid", None, 1.0)]
-    assert table.marks["listing_rows"] == {"lab_orders": 0, "lab_results": 0, "invoices": 1, "lab_users": 0}
+    assert tuples(exported(spark, out, "operations_board.parquet")) == [("paid", None, 1.0, "paid_unpaid")]
+    assert len(list(Path(out, "_replaced/operations_board.parquet").iterdir())) == 1
+    notes = json.loads(Path(out, "operations_board.parquet/_notes.json").read_text())
+    assert notes["listing_rows"] == {"lab_orders": 0, "lab_results": 0, "invoices": 1, "lab_users": 0}
 
 
 def test_the_trend_board_takes_loosely_named_columns(spark):
@@ -95,7 +97,7 @@ def test_the_trend_board_takes_loosely_named_columns(spark):
 def test_a_board_that_fails_validation_writes_nothing(spark, lab, out, job):
     with pytest.raises(ValidationError):
         job(spark, lab(lab_orders=[{"status": "draft"}], lab_results=[{"published_at": "2026-01-01"}]), out)
-    assert not StoredTable(spark, f"{out}/{job.__name__}").exists
+    assert not Path(out).exists()
 
 
 def test_no_critical_result_is_no_error(spark, lab):

@@ -8,6 +8,8 @@ import pytest
 
 from assayloom.plans import etl
 from assayloom.plans.etl.datasets import DATASETS
+from assayloom.sources.listings import read_listing
+from assayloom.sources.stored_table import StoredTable
 from tests import brute_force
 from tests.support import Stopped, assert_same_rows, stored, tuples
 
@@ -35,8 +37,8 @@ def assert_fully_loaded(spark, folder, out, audit):
         entries.append((run_id, run_no, dataset, len(kept or ()), "SUCCESS" if kept else "FAILED", not kept))
     assert_same_rows([(*row[:5], bool(row.error_message)) for row in audit.collect()], entries)
     for dataset in LOADS:
-        table = stored(spark, out, f"{dataset}_curated").drop("load_ts", "run_no")
-        assert_same_rows(table.collect(), expected_table(payloads, dataset))
+        files = spark.read.parquet(*StoredTable(spark, f"{out}/{dataset}_curated").folders)
+        assert_same_rows(files.drop("load_ts", "run_no").collect(), expected_table(payloads, dataset))
 
 
 def response(run_no, *records, dataset="orders"):
@@ -59,16 +61,12 @@ def test_full_run_on_the_sample_tables(spark, data_dir, out):
     assert_same_rows(etl.curated_etl_run(spark, source, out).collect(), audit.collect())
 
 
-@pytest.mark.parametrize(
-    ("table", "mark"),
-    [
-        ("etl_run_audit", {"last_step": {"run_id": 1, "run_no": 1, "dataset_name": "orders"}}),
-        ("etl_run_audit", {"last_step": {"run_id": 6, "run_no": 2, "dataset_name": "results"}}),
-        ("orders_curated", {"last_run": 7}),
-    ],
-)
-def test_full_run_resumes_after_a_stop(spark, odd_lab, out, stop_before, table, mark):
-    stop_before(table, lambda commit: commit.marks == mark)
+@pytest.mark.parametrize("loaded_before", [0, 2])
+@pytest.mark.parametrize("table", ["etl_run_audit", "orders_curated"])
+def test_full_run_resumes_after_a_stop(spark, odd_lab, out, stop_before, table, loaded_before):
+    payloads = read_listing(spark, odd_lab, "api_payloads")
+    etl.curated_etl_run(spark, {"api_payloads": payloads.where(f"run_no <= {loaded_before}")}, out)
+    stop_before(table)
     with pytest.raises(Stopped):
         etl.curated_etl_run(spark, odd_lab, out)
     assert_fully_loaded(spark, odd_lab, out, etl.curated_etl_run(spark, odd_lab, out))
@@ -111,7 +109,8 @@ def test_typed_invoices_across_a_stop(spark, any_lab, out, stop_before):
             if key is not None
         ]
 
-    stop_before("invoices_typed", lambda commit: commit.marks.get("last_run") == 2)
+    etl.invoice_typed_load(spark, {"invoices": read_listing(spark, any_lab, "invoices").where("run_no <= 1")}, out)
+    stop_before("invoices_typed")
     with pytest.raises(Stopped):
         etl.invoice_typed_load(spark, any_lab, out)
     assert_same_rows(stored(spark, out, "invoices_typed").drop("load_ts", "run_no").collect(), expected(last_run=1))

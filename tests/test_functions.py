@@ -74,8 +74,13 @@ def test_ids_keep_all_64_bits(spark):
     assert_maps(spark, numbers.as_id, whole | dict.fromkeys(["7.5", "nan", "1e-50", str(top + 1), "", None]))
 
 
+def test_an_id_is_whole_by_its_digits(spark):
+    whole = {"7." + "0" * 50: 7, "700e-2": 7, "0.07E+2": 7, "-.5e1": -5, "0.0e-999": 0}
+    assert_maps(spark, numbers.as_id, whole | dict.fromkeys(["7.00000000000000000001", "701e-2", "6." + "9" * 40, "1e-999"]))
+
+
 def test_report_figures_take_halves_to_even(spark):
-    assert_maps(spark, numbers.two_decimals, {0.125: 0.12, 0.135: 0.14, 1.015: 1.01, None: None}, "double")
+    assert_maps(spark, numbers.two_decimals, {0.125: 0.12, 0.135: 0.14, 1.015: 1.01, 1e307: 1e307, None: None}, "double")
     assert str(*apply(spark, numbers.two_decimals, [-0.001], "double")) == "0.0"
 
 
@@ -213,7 +218,7 @@ def test_field_text_prints_numbers_plainly_and_leaves_strings_alone(value, expec
 
 def flatten(document):
     _, (found,) = json_values.read_body(document, (), json_values.leaves)
-    return [(path, text if kind == "string" else json.loads(text or kind)) for path, kind, text in found]
+    return [(path, text if kind == "string" else json.loads(text or kind)) for path, kind, text, _ in found]
 
 
 NAMES = st.sampled_from(["z", "a", "A", "a.z", "", 'é "x"'])
@@ -242,3 +247,14 @@ def test_draws_have_their_distributions(spark):
     orderings = Counter(map(tuple, picks))
     assert all(len(set(ordering)) == 3 and set(ordering) <= set(range(4)) for ordering in orderings)
     assert list(orderings.values()) == pytest.approx([500] * 24, rel=0.2)
+
+
+@given(st.lists(st.sampled_from([*'[]{},: \n1', '"a"', '"a":', "-2.5e1", "null", "NaN", "[]", "{}", "[1,2]", '{"b":[{}]}'])))
+@settings(max_examples=2000, deadline=None)
+def test_parsing_without_limits_accepts_what_the_standard_parser_does(parts):
+    for text in (form % "".join(parts) for form in ("%s", "[%s]", '{"k":%s}')):
+        if json_values.read_body(text, (), dict)[0] == "malformed":
+            with pytest.raises(json.JSONDecodeError):
+                json_values.parse_without_limits(text)
+        else:
+            assert json_values.parse_without_limits(text) == json.loads(text, parse_float=Decimal)

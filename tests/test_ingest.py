@@ -1,14 +1,18 @@
 """Unwrapping, flattening and series, against plain Python. The malformed bodies are made up for these tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
 
+from assayloom.operators import numbering
 from assayloom.plans import ingest
-from assayloom.plans.ingest import feeds
+from assayloom.sources.listings import read_listing
+from assayloom.sources.responses import distinct_responses
+from assayloom.sources.stored_table import StoredTable
 from tests import brute_force
-from tests.support import assert_same_rows, stored, tuples
+from tests.support import assert_same_rows, physical_plan, shuffled_bytes, stored, tuples
 
 KINDS = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", type(None): "null"}
 
@@ -73,10 +77,43 @@ def test_flat_tables_have_a_typed_column_per_path(spark, lab, out):
     ]
 
 
-def test_paths_beyond_the_column_limit_are_kept_in_a_map(spark, lab, out, monkeypatch):
-    monkeypatch.setattr(feeds, "MAX_FLAT_COLUMNS", 2)
-    ingest.json_flatten(spark, lab(api_payloads=[feed({"a": 1, "b": 2, "c": 3, "d": None})]), out)
-    assert tuples(stored(spark, out, "flat/x_feed")) == [(1, 0, 1, 2, {"c": "3", "d": None})]
+def test_every_path_gets_its_column(spark, lab, out):
+    record = {f"field{number}": number for number in range(1005)}
+    ingest.json_flatten(spark, lab(api_payloads=[feed(record)]), out)
+    assert stored(spark, out, "flat/x_feed").first().asDict() == {"payload_id": 1, "position": 0} | record
+
+
+def test_a_very_large_response_is_landed_and_read_whole(spark, lab):
+    body = json.dumps([{"id": number, "notes": "n" * 50_000} for number in range(500)])
+    records = ingest.json_records_scan(spark, lab(api_payloads=[{"dataset": "orders", "body": body}]))
+    assert len(body) > 25e6 and sorted(tuples(records, "order_id")) == [(number,) for number in range(500)]
+
+
+def test_depth_and_size_of_numbers_have_no_limit(spark, lab, out):
+    values = ["[" * depth + "]" * depth for depth in (1200, 50_000)] + ["7" * 4400, "1e" + "9" * 30]
+    records = [f'{{"x":{value}}}' for value in values]
+    source = lab(api_payloads=[{"dataset": "x_feed", "body": f'[{record}, {{"y": 1.50}}]'} for record in records])
+    assert tuples(ingest.json_envelope_unwrap(spark, source, out), "shape", "record_count") == [("array", 2)] * 4
+    written = [row[-1] for row in sorted(tuples(stored(spark, out, "raw_records")))]
+    assert written == [text for record in records for text in (record, '{"y":1.5}')]
+    assert tuples(ingest.json_flatten(spark, source).where("kind = 'array'"), "array_length") == [(1,)] * 2
+
+
+def test_only_repeated_bodies_are_shuffled(spark, lab):
+    draw = random.Random(0)
+    payloads = [{"payload_id": number, "dataset": "orders", "body": draw.randbytes(5000).hex()} for number in range(200)]
+    listing = read_listing(spark, lab(api_payloads=payloads + payloads[:3]), "api_payloads")
+    distinct = distinct_responses(listing)
+    assert sorted(row.body for row in distinct.collect()) == sorted(payload["body"] for payload in payloads)
+    assert 30_000 < shuffled_bytes(distinct) < 50_000
+
+
+def test_the_points_of_the_series_are_sorted_once(spark, odd_lab, monkeypatch):
+    plans, replace, freeze = {}, StoredTable.replace, numbering.freeze
+    monkeypatch.setattr(numbering, "freeze", lambda rows: plans.update(sort=physical_plan(rows)) or freeze(rows))
+    monkeypatch.setattr(StoredTable, "replace", lambda own, rows: plans.update(write=physical_plan(rows)) or replace(own, rows))
+    ingest.lab_series(spark, odd_lab)
+    assert plans["sort"].count("partitioning(") == 1 and "Exchange" not in plans["write"]
 
 
 def test_roles(spark, any_lab, payloads):

@@ -14,6 +14,7 @@ from assayloom.crosscheck import duckdb_sql
 from assayloom.errors import ConcurrentWriteError, MissingTableError, ValidationError
 from assayloom.plans.quality import table_profile
 from assayloom.plans.store import results_table_round_trip
+from assayloom.plans.store.access import TYPED_RESULTS_SCHEMA
 from assayloom.sources import stored_table
 from assayloom.sources.catalog import catalog_tables, publish_table
 from assayloom.sources.jdbc import Database
@@ -21,7 +22,7 @@ from assayloom.sources.listings import read_listing
 from assayloom.sources.scratch import shared_folder, stage
 from assayloom.sources.serial import insert_with_serial, truncate_serial
 from assayloom.sources.stored_table import StoredTable
-from tests.support import Stopped, assert_same_rows, run_sql, tuples
+from tests.support import Stopped, assert_same_rows, physical_plan, run_sql, tuples
 
 SCHEMA = "id bigint, text string"
 
@@ -31,13 +32,6 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), SCHEMA)
 
 
-@pytest.fixture
-def jdbc_url(spark, tmp_path):
-    """A database in the memory of this process, which needs no server."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return "jdbc:derby:memory:lab;create=true"
-
-
 def content(spark, path):
     return sorted(tuples(StoredTable(spark, path).read()))
 
@@ -76,28 +70,34 @@ def test_a_tables_life(spark, out, rows):
         table.drop().read()
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_upserts_overwrite_with_nulls_and_survive_compaction(spark, out, rows, settings, broadcast_limit):
-    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    table = StoredTable(spark, out).create_if_missing(SCHEMA, key=["id"])
-    table.upsert(rows((1, "a"), (2, "b")))
-    table.upsert(rows((2, None), (3, "c")))
-    assert content(spark, out) == [(1, "a"), (2, None), (3, "c")]
+@pytest.mark.parametrize("ranged_by", [None, "id"])
+def test_upserts_overwrite_with_nulls_and_leave_one_row_per_key(spark, out, rows, ranged_by):
+    table = StoredTable(spark, out).create_if_missing(SCHEMA, key=["id"], ranged_by=ranged_by)
+    table.upsert(rows((-1, "a"), (2, "b"), (2, "b")))
+    table.upsert(rows((2, None), (2**40, "c")))
+    assert content(spark, out) == [(-1, "a"), (2, None), (2**40, "c")]
     table.compact()
-    table.upsert(rows((3, "d")))
-    assert content(spark, out) == [(1, "a"), (2, None), (3, "d")]
+    table.upsert(rows((2**40, "d")))
+    table.upsert(rows())
+    assert sorted(tuples(spark.read.parquet(*table.folders))) == [(-1, "a"), (2, None), (2**40, "d")]
+    assert "Exchange" not in physical_plan(table.read())
+
 
+def test_an_upsert_rewrites_only_the_ranges_that_it_touches(spark, out, rows):
+    ids = [number << stored_table.RANGE_BITS for number in range(10)]
+    table = StoredTable(spark, out).create_if_missing(SCHEMA, key=["id"], ranged_by="id")
+    table.upsert(rows(*((number, "old") for number in ids)))
+    before = set(table.folders)
+    table.upsert(rows((ids[0], "new"), (ids[-1] + 1, "new")))
+    assert len(before) == 10 and len(before - set(table.folders)) == 2
+    assert [text for _, text in content(spark, out)] == ["new", *["old"] * 9, "new"]
 
-def test_small_folders_are_merged_without_rewriting_the_large_one(spark, out, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
-    base = spark.range(5000).withColumn("text", F.md5(F.col("id").cast("string")))
-    table = StoredTable(spark, out).seed(base, key=["id"])
-    (large,) = table.folders
-    for turn in range(7):
-        table.upsert(spark.range(turn, 7, 1, 1).withColumn("text", F.lit(str(turn))))
-        assert len(table.folders) <= 3 and table.folders[0] == large
-    assert content(spark, out)[:7] == [(turn, str(turn)) for turn in range(7)]
-    assert table.read().count() == 5000
+
+def test_a_corrupt_json_line_is_not_read_as_nulls(spark, tmp_path):
+    # The cut-off line is made up for the test.
+    (tmp_path / "students.json").write_text('{"id": 1}\n{"id": \n')
+    with pytest.raises(Exception, match="Malformed"):
+        read_listing(spark, str(tmp_path), "students").collect()
 
 
 def test_a_stopped_change_leaves_the_table_as_it_was_and_deletes_nothing(spark, out, rows, stop_before):
@@ -148,6 +148,15 @@ def test_a_published_table_is_replaced_and_can_be_profiled(spark, tmp_path, rows
         publish_table(spark.range(1), "publishing.notes", "id bigint", location)
 
 
+def test_a_named_table_never_points_into_scratch(spark, lab):
+    source = lab(lab_results=[{"result_id": 1}])
+    spark.sql(f"CREATE TABLE lasting ({TYPED_RESULTS_SCHEMA}) USING parquet")
+    for name in ("lasting", "default.brand_new"):
+        (path,) = results_table_round_trip(spark, source, table=name).inputFiles()
+        assert spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:") in path
+        assert tuples(spark.table(name), "result_id") == [(1,)]
+
+
 def test_results_come_back_whole_from_a_database(spark, odd_lab, jdbc_url):
     _, expected = run_sql(odd_lab, duckdb_sql(results_table_round_trip))
     for _ in range(2):

@@ -14,7 +14,7 @@ from assayloom.sources.stored_table import StoredTable
 from tests.support import Stopped, assert_same_rows, physical_plan, run_sql, stored, tuples
 
 STOPS = [
-    (store.patch_results, "patched_results", lambda commit: len(commit.folders) == 2),
+    (store.patch_results, "patched_results", lambda commit: commit.number == 3),
     (store.patch_users, "patched_users", lambda commit: commit.marks.get("seeded")),
     (store.purge_cancelled_results, "result_listing", lambda commit: "rows_deleted" in commit.marks),
     (store.archive_old_results, "current_results", lambda commit: commit.number == 3),

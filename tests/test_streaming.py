@@ -1,5 +1,6 @@
 """Streams lose and double nothing across stops, and cope with rows that come late or again."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from assayloom import streaming
 from assayloom.crosscheck import duckdb_sql
 from assayloom.sources.listings import read_listing
-from assayloom.sources.stored_table import StoredTable
+from assayloom.sources.stored_table import RANGE_BITS, StoredTable
 from assayloom.streaming import alerts, billing, orders, payloads
 from assayloom.streaming.inputs import watch_folder
 from assayloom.streaming.runner import STREAM_SETTINGS, MicroBatch
@@ -19,6 +20,7 @@ WRITES = [
     (streaming.stream_critical_alerts, alerts.ALERTS),
     (streaming.stream_order_status, orders.STATUSES),
     (streaming.stream_invoice_upsert, billing.UNIDENTIFIED),
+    (streaming.stream_daily_revenue, billing.SUMS),
     (streaming.stream_daily_revenue, billing.DAILY),
     (streaming.stream_daily_revenue, billing.LEDGER),
     (streaming.stream_order_turnaround, orders.MATCHES),
@@ -75,7 +77,7 @@ def test_a_folder_of_files_is_streamed_where_it_lies(spark, odd_lab, tmp_path, o
     read_listing(spark, odd_lab, "invoices").repartition(4).write.parquet(str(tmp_path / "invoices.parquet"))
     table = streaming.stream_invoice_upsert(spark, str(tmp_path), out, batches=2)
     assert_same_rows(table.collect(), run_sql(odd_lab, duckdb_sql(streaming.stream_invoice_upsert))[1])
-    assert not Path(out, "landed_invoices").exists()
+    assert not Path(out, "landed").exists()
     assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
 
 
@@ -83,7 +85,7 @@ def test_a_single_file_is_landed_once_and_again_when_it_changes(spark, lab, out)
     source = lab(invoices=[{"invoice_id": number} for number in range(6)])
     for _ in range(2):
         assert streaming.stream_invoice_upsert(spark, source, out).count() == 6
-        assert len(StoredTable(spark, f"{out}/{billing.INVOICES}").folders) == 3
+        assert len(list(Path(out, "_checkpoints", billing.INVOICES, "commits").glob("[0-9]*"))) == 3
     write_listings(source, {"invoices": [{"invoice_id": number} for number in range(9)]})
     assert streaming.stream_invoice_upsert(spark, source, out).count() == 9
 
@@ -120,3 +122,90 @@ def test_a_result_waits_for_its_order(spark, out, deliver):
         streams = deliver("lab_orders", *new_orders), deliver("lab_results", *new_results)
         orders.start_order_turnaround(*streams, out).awaitTermination()
         assert tuples(stored(spark, out, orders.MATCHES), "turnaround_minutes") == expected
+
+
+# Per stream: the row of each of four files, the columns to look at, and the result after each file.
+GROWING = {
+    streaming.stream_invoice_upsert: (
+        {"invoices": [{"invoice_id": key, "run_no": run} for key, run in ((1, 2), (2, 1), (1, 1), (2, 3))]},
+        ["id", "run_no"],
+        [[("1", 2)], [("1", 2), ("2", 1)], [("1", 2), ("2", 1)], [("1", 2), ("2", 3)]],
+    ),
+    streaming.stream_daily_revenue: (
+        {"invoices": [{"invoice_id": int(key), "created_at": "2026-01-01", "total": total} for key, total in ("15", "27", "11", "3x")]},
+        ["invoice_count", "billed"],
+        [[(1, 5)], [(2, 12)], [(2, 8)], [(3, 8)]],
+    ),
+    streaming.stream_critical_alerts: (
+        {"lab_results": [{"value": value, "flag": "critical"} for value in "aaba"]},
+        ["value"],
+        [[("a",)], [("a",)], [("a",), ("b",)], [("a",), ("b",)]],
+    ),
+    streaming.stream_order_status: (
+        {"record_patches": [{"entity": "order", "order_id": 1, "patch_id": n, "status": f"s{n}"} for n in (2, 3, 1, 4)]},
+        ["status"],
+        [[("s2",)], [("s3",)], [("s3",)], [("s4",)]],
+    ),
+    streaming.stream_order_turnaround: (
+        {
+            "lab_orders": [{"order_id": key, "priority": "urgent", "ordered_at": "2026-01-01"} for key in (1, 2, 1, 3)],
+            "lab_results": [{"order_id": key, "result_id": 9, "performed_at": f"2026-01-01T00:0{key}"} for key in (2, 3, 1, 2)],
+        },
+        ["turnaround_minutes"],
+        [[], [(2,)], [(1,), (2,)], [(1,), (2,), (3,)]],
+    ),
+    streaming.stream_payload_ingest: (
+        {"api_payloads": [{"payload_id": len(body), "dataset": "orders", "body": body} for body in ("{}", "[{},{}]", "{}", "<")]},
+        ["payload_count", "quarantined_count", "record_count"],
+        [[(1, 0, 1)], [(2, 0, 3)], [(2, 0, 3)], [(3, 1, 3)]],
+    ),
+}
+
+
+@pytest.mark.parametrize("job", GROWING)
+def test_a_stream_resumes_as_its_folder_grows(spark, lab, tmp_path, out, job):
+    listings, columns, results = GROWING[job]
+    for step, expected in enumerate(results):
+        for name, rows in listings.items():
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            written = lab(**{name: [rows[step] | ({"arrival_no": step} if name == "invoices" else {})]})
+            shutil.copy(f"{written}/{name}.parquet", tmp_path / f"{name}.parquet/{step}.parquet")
+        assert sorted(tuples(job(spark, str(tmp_path), out), *columns)) == expected
+
+
+def test_huge_totals_are_neither_lost_nor_fatal_nor_left_behind(spark, out, deliver):
+    def arrive(first_arrival, totals):
+        rows = [
+            {"invoice_id": key, "arrival_no": first_arrival + key, "created_at": "2026-01-01", "total": total}
+            for key, total in enumerate(totals)
+        ]
+        billing.start_daily_revenue(deliver("invoices", *rows), out).awaitTermination()
+        return stored(spark, out, billing.DAILY).first().billed
+
+    assert arrive(0, ["1e30", "9e28", "9e28", "0.25"]) == pytest.approx(1.18e30)
+    assert arrive(10, ["1", "1", "1"]) == 3.25
+
+
+@pytest.mark.parametrize("table", [alerts.ALERTS, billing.LEDGER, orders.EVENTS, payloads.RECEIPTS])
+def test_a_late_row_does_not_make_a_batch_read_all_history(spark, out, deliver, monkeypatch, table):
+    def arrive(*ids):
+        day = "2026-01-01"
+        if table == alerts.ALERTS:
+            return alerts.start_critical_alerts(deliver("lab_results", *({"result_id": n, "flag": "critical"} for n in ids)), out)
+        if table == billing.LEDGER:
+            return billing.start_daily_revenue(deliver("invoices", *({"invoice_id": n} for n in ids)), out)
+        if table == payloads.RECEIPTS:
+            return payloads.start_payload_ingest(deliver("api_payloads", *({"payload_id": n} for n in ids)), out)
+        results = deliver("lab_results", *({"order_id": n, "result_id": n, "performed_at": day} for n in ids))
+        return orders.start_order_turnaround(deliver("lab_orders"), results, out)
+
+    arrive(*(number << RANGE_BITS for number in range(30))).awaitTermination()
+    scanned, scan = set(), StoredTable._scan
+
+    def watched(self, folders):
+        scanned.update(folders if self.path.endswith(table) else ())
+        return scan(self, folders)
+
+    monkeypatch.setattr(StoredTable, "_scan", watched)
+    arrive(1, (29 << RANGE_BITS) + 1).awaitTermination()
+    assert len(scanned) == 2 and stored(spark, out, table).count() == 32
