@@ -8,8 +8,10 @@ from assayloom.plans.etl.curated import (
     curated_results_load,
 )
 from assayloom.plans.etl.keys import key_quality_report
+from assayloom.plans.etl.sync import curated_database_sync
 
 __all__ = [
+    "curated_database_sync",
     "curated_etl_run",
     "curated_invoices_load",
     "curated_orders_load",

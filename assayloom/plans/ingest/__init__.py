@@ -1,5 +1,6 @@
 """Landed JSON responses turned into records, flat tables and measurement series."""
 
+from assayloom.plans.ingest.drift import schema_drift_load
 from assayloom.plans.ingest.envelopes import json_envelope_unwrap, json_records_scan
 from assayloom.plans.ingest.feeds import json_flatten
 from assayloom.plans.ingest.series import infer_column_roles, lab_series
@@ -10,4 +11,5 @@ __all__ = [
     "json_flatten",
     "json_records_scan",
     "lab_series",
+    "schema_drift_load",
 ]

@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "coercion_loss_report": 17,
     "validate_datasets": 18,
     "table_profile": 113,
+    "schema_inventory": 12,
     "stale_result_details": 8,
     "forecast_daily_orders": 56,
 }
