@@ -92,6 +92,9 @@ def start_job(
     table = cache(partial(output_table, stream.sparkSession, output_dir))
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        if output_mode == "update":
+            # Spark 4.1 cannot write from a cache that remembers the sort order of a streaming aggregate.
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
         with ExitStack() as cleanup:
             apply_batch(MicroBatch(rows, number, table, cleanup))
 
