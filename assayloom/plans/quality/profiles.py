@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayloom.errors import MissingTableError
 from assayloom.functions.columns import first_label
 from assayloom.functions.numbers import as_number
 from assayloom.functions.text import trimmed
@@ -16,6 +17,7 @@ from assayloom.operators.combine import stack_labelled
 from assayloom.operators.profile import column_profile
 from assayloom.plans.model.cleaning import BOUNDS
 from assayloom.session import concurrently
+from assayloom.sources.catalog import catalog_tables
 from assayloom.sources.listings import Source, read_as_stored, read_listings
 from assayloom.sources.schemas import LISTING_SCHEMAS
 
@@ -35,8 +37,14 @@ CONVERTED_COLUMNS = {
 }
 
 
-def table_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Every listing's columns as they are stored, with their types, the row count and the number of nulls."""
+def table_profile(spark: SparkSession, source: Source, *, schema: str | None = None) -> DataFrame:
+    """Every listing's columns as they are stored, with their types, the row count and the number of nulls.
+
+    Given a SQL ``schema``, the job profiles whatever tables that holds instead.
+    """
+    source = catalog_tables(spark, schema) if schema else source
+    if not source:
+        raise MissingTableError("There is no table to profile")
     names = source if isinstance(source, Mapping) else LISTING_SCHEMAS
     measures = {"null_count": lambda value: F.count("*") - F.count(value)}
     tables = concurrently(spark, (partial(read_as_stored, spark, source, name) for name in names))

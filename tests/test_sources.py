@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from assayloom.crosscheck import duckdb_sql
 from assayloom.errors import ConcurrentWriteError, MissingTableError, ValidationError
@@ -16,7 +15,7 @@ from assayloom.plans.quality import table_profile
 from assayloom.plans.store import results_table_round_trip
 from assayloom.plans.store.access import TYPED_RESULTS_SCHEMA
 from assayloom.sources import stored_table
-from assayloom.sources.catalog import catalog_tables, publish_table
+from assayloom.sources.catalog import publish_table
 from assayloom.sources.jdbc import Database
 from assayloom.sources.listings import read_listing
 from assayloom.sources.scratch import shared_folder, stage
@@ -142,7 +141,7 @@ def test_a_published_table_is_replaced_and_can_be_profiled(spark, tmp_path, rows
     publish_table(rows((1, "old")), "publishing.notes", SCHEMA, location)
     publish_table(rows((2, ""), (3, None)), "publishing.notes", SCHEMA, location)
     assert sorted(tuples(spark.sql("SELECT * FROM publishing.notes"))) == [(2, ""), (3, None)]
-    profile = table_profile(spark, catalog_tables(spark, "publishing"))
+    profile = table_profile(spark, {}, schema="publishing")
     assert tuples(profile) == [("notes", "id", 1, "bigint", 2, 0), ("notes", "text", 2, "string", 2, 1)]
     with pytest.raises(ValidationError):
         publish_table(spark.range(1), "publishing.notes", "id bigint", location)
