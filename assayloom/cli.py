@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from assayloom.errors import MissingTableError, ValidationError
@@ -19,14 +19,14 @@ logger = logging.getLogger("assayloom")
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and save or preview its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of ``jobs``, by default the laboratory's, and save or preview its result. Returns the exit status."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save_to, file_format, preview = map(options.pop, ("job", "master", "save_to", "format", "preview"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        result = job(build_session(master), **options)
+        result = job(build_session(master), options.pop("source"), **options)
     except (MissingTableError, ValidationError) as error:
         logger.error("%s failed: %s", job.__name__, error)
         return 1
@@ -37,15 +37,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="assayloom", description="Run a job on a laboratory's listings.")
+    parser = argparse.ArgumentParser(prog="assayloom", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("source", help="folder with the listings")
+        command.add_argument("source", help="folder with the input tables")
         _add_job_options(command, job)
         command.add_argument("--save-to", metavar="FOLDER", help="write the result to this new folder")
         command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="format for --save-to")

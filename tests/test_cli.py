@@ -4,7 +4,7 @@ from datetime import date
 
 from assayloom.cli import build_parser, main
 from assayloom.jobs import all_jobs
-from tests.support import stored, tuples
+from tests.support import exported, tuples
 
 
 def test_every_job_is_a_command():
@@ -21,7 +21,8 @@ def test_options_take_the_types_of_the_parameters():
 def test_a_job_writes_its_tables_and_saves_its_result(spark, lab, out, tmp_path):
     source, saved = lab(patients=[{"gender": "F"}]), str(tmp_path / "saved")
     assert main(["patient_demographics_board", source, "--output-dir", out, "--save-to", saved]) == 0
-    assert tuples(spark.read.parquet(saved)) == tuples(stored(spark, out, "patient_demographics_board"))
+    result = spark.read.parquet(saved)
+    assert tuples(result) == tuples(exported(spark, out, "patient_demographics_board.parquet"), *result.columns)
 
 
 def test_a_failed_validation_is_an_exit_status(spark, lab, caplog):
