@@ -50,4 +50,5 @@ def publish_board(
     """
     rows = stack_labelled("panel", panels)
     columns = [part for part in ("panel", "label", "sublabel", "figure", "bin_low", "bin_high") if part in rows.columns]
-    return export(rows.select(*columns).withColumnRenamed("figure", figure), output_dir, name, "parquet", "panel", **notes)
+    board = rows.select(*columns).withColumnRenamed("figure", figure)
+    return export(board, output_dir, name, "parquet", "panel", **notes)

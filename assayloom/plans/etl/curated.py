@@ -99,8 +99,8 @@ def curated_etl_run(spark: SparkSession, source: Source, output_dir: str | None
 def prepare_runs(payloads: DataFrame, datasets: Collection[Dataset], output_dir: str | None) -> dict[str, PreparedRuns]:
     """Per dataset, the keyed and validated batches in ``payloads``. Unusable responses are set aside."""
     records, batches = _extract(payloads, datasets, output_dir)
-    prepared = concurrently(payloads.sparkSession, (partial(_prepare, dataset, records, batches) for dataset in datasets))
-    return {dataset.name: runs for dataset, runs in zip(datasets, prepared)}
+    steps = {dataset.name: partial(_prepare, dataset, records, batches) for dataset in datasets}
+    return dict(zip(steps, concurrently(payloads.sparkSession, steps.values())))
 
 
 def _unaudited_steps(payloads: DataFrame, audit: StoredTable) -> list[Step]:

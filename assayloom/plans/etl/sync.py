@@ -74,7 +74,8 @@ def _synchronise(target: _FileTarget | _JdbcTarget, runs: PreparedRuns) -> Log:
 def _changes(stored: DataFrame, batches: DataFrame, dataset: Dataset) -> DataFrame:
     """Compare every batch at once: each row with the version before it, which for an id's first is the stored one."""
     versions = stack([stored.drop("run_no"), batches]).select("id", "run_no", F.struct(*dataset.fields).alias("new"))
-    compared = versions.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy(F.asc_nulls_first("run_no"))))
+    in_turn = Window.partitionBy("id").orderBy(F.asc_nulls_first("run_no"))
+    compared = versions.withColumn("old", F.lag("new").over(in_turn))
     outcomes = {"inserted": "old IS NULL", "changed": "old != new", "unchanged": "old = new"}
     counts = (F.count_if(F.expr(condition)).alias(name) for name, condition in outcomes.items())
     return compared.where("run_no IS NOT NULL").groupBy("run_no").agg(*counts)
@@ -134,4 +135,5 @@ class _JdbcTarget:
 
     def apply(self, runs: PreparedRuns, log: Log) -> None:
         newest = keep_last(runs.passed_rows(), ["id"], ["run_no"]).select("id", *self.dataset.fields, "load_ts")
-        self.database.upsert({self.dataset.table_name: newest, self.log_table: small_frame(self.spark, log, LOG_SCHEMA)})
+        entries = small_frame(self.spark, log, LOG_SCHEMA)
+        self.database.upsert({self.dataset.table_name: newest, self.log_table: entries})

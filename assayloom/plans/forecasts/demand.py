@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from assayloom.functions.text import folded
 from assayloom.functions.times import as_day, days_until, time_literal
+from assayloom.operators.calendar import every_day
 from assayloom.operators.combine import stack
 from assayloom.operators.dedupe import last_arrivals
 from assayloom.plans.forecasts.reporting import mean_absolute_errors, report_quality
@@ -58,7 +59,7 @@ def daily_counts(orders: DataFrame, first: date, end: date) -> DataFrame:
     dated = orders.withColumns({"priority": folded("priority"), "day": as_day("ordered_at")})
     wanted = last_arrivals(dated, "order_id").where(F.col("priority").isin(*PRIORITIES) & (F.col("day") < end))
     counts = stage(wanted.groupBy("priority", "day").count())
-    days = counts.agg(F.least(F.min("day"), first).alias("day")).select(F.explode(F.sequence("day", end - 1)).alias("day"))
+    days = counts.agg(F.least(F.min("day"), first).alias("first")).select(every_day(F.col("first"), end - 1))
     calendar = days.select("day", F.explode(F.lit(list(PRIORITIES))).alias("priority"), F.lit(0).alias("count"))
     return stack([counts, calendar]).groupBy("priority", "day").agg(F.sum("count").alias("actual_orders"))
 

@@ -71,9 +71,11 @@ def _store(records: DataFrame, dataset: str, seen: Sequence[str], output_dir: st
     fields = dict.fromkeys([*EXPECTED_FIELDS[dataset], *sorted(seen)])
     # A field that is nameless, or named like a location column, gets one more underscore.
     columns = [F.col("fields")[name].alias(name + "_" * (name.rstrip("_") in ("", *_LOCATION))) for name in fields]
-    table, records = output_table(records.sparkSession, output_dir, f"{dataset}_records"), records.where(F.col("dataset") == dataset)
+    table = output_table(records.sparkSession, output_dir, f"{dataset}_records")
+    records = records.where(F.col("dataset") == dataset)
     if table.folders:
-        records = lookup(records, {"payload_id": table.read().select("payload_id").distinct()}, "left_anti", ["position"])
+        stored = table.read().select("payload_id").distinct()
+        records = lookup(records, {"payload_id": stored}, "left_anti", ["position"])
     rows = records.select(*_LOCATION, *columns)
     table.create_if_missing(rows.schema).add_columns(rows.schema)
     table.append(rows)
@@ -83,7 +85,9 @@ def _drift_report(counts: DataFrame) -> DataFrame:
     """Works on one row per dataset, run and field."""
     runs = counts.groupBy("dataset", "run_no").agg(F.sum("records_begun").alias("record_count"))
     runs = runs.withColumn("is_later", F.row_number().over(Window.partitionBy("dataset").orderBy("run_no")) > 1)
-    declared = [{"dataset": dataset, "field_name": name} for dataset, names in EXPECTED_FIELDS.items() for name in names]
+    declared = [
+        {"dataset": dataset, "field_name": name} for dataset, names in EXPECTED_FIELDS.items() for name in names
+    ]
     declared = small_frame(counts.sparkSession, declared, "dataset string, field_name string")
     fields = stack([declared, counts.dropna()]).groupBy("dataset", "field_name")
     fields = fields.agg(F.some(F.col("run_no").isNull()).alias("expected"), F.min("run_no").alias("first_run"))
@@ -92,6 +96,8 @@ def _drift_report(counts: DataFrame) -> DataFrame:
     grid = grid.join(counts, ["dataset", "run_no", "field_name"], "left").fillna(0, ["present_count", "filled_count"])
     is_present = F.col("present_count") > 0
     was_present = F.lag(is_present, default=False).over(Window.partitionBy("dataset", "field_name").orderBy("run_no"))
-    drift = first_label({"appeared": is_present & ~was_present & F.col("is_later"), "vanished": was_present & ~is_present})
+    drift = first_label(
+        {"appeared": is_present & ~was_present & F.col("is_later"), "vanished": was_present & ~is_present}
+    )
     figures = "record_count", "present_count", "filled_count"
     return grid.select("dataset", "run_no", "field_name", "expected", *figures, drift.alias("drift"))

@@ -22,13 +22,13 @@ def daily_order_throughput(spark: SparkSession, source: Source, output_dir: str
     passes within a day counts nowhere. The rows are exported to ``daily_order_throughput.csv``.
     """
     patches = read_listing(spark, source, "record_patches").where("entity = 'order' AND order_id IS NOT NULL")
-    updates = patches.select("order_id", "patch_id", folded("status").alias("status"), F.to_date("sent_at").alias("day"))
-    updates = updates.where("status != ''")
+    updates = patches.withColumns({"status": folded("status"), "day": F.to_date("sent_at")}).where("status != ''")
 
     # An order has one row per day from here on, however many updates it gets.
     latest = updates.groupBy("order_id", "day").agg(F.max(F.struct("patch_id", "status")).alias("latest"))
     so_far = Window.partitionBy("order_id").orderBy("day")
-    closing = latest.withColumn("new", F.max("latest").over(so_far)["status"]).withColumn("old", F.lag("new").over(so_far))
+    closing = latest.withColumn("new", F.max("latest").over(so_far)["status"])
+    closing = closing.withColumn("old", F.lag("new").over(so_far))
     steps = F.expr("stack(2, new, 1, 0, old, 0, 1) AS (status, entered_count, left_count)")
     moves = closing.where("NOT new <=> old").select("day", steps)
 
@@ -53,14 +53,17 @@ def inpatient_census(spark: SparkSession, source: Source, *, as_of: date = DEFAU
         # An end after the last day reported is as good as none.
         F.coalesce(as_day("discharge_date"), end_of_report).alias("end"),
     )
+    spans = spans.where("patient IS NOT NULL AND start <= end")
     # A patient has one row per day from here on, however many profiles there are.
-    spans = spans.where("patient IS NOT NULL AND start <= end").groupBy("patient", "start").agg(F.max("end").alias("end"))
+    spans = spans.groupBy("patient", "start").agg(F.max("end").alias("end"))
     in_order = Window.partitionBy("patient").orderBy("start")
     is_apart = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spans.withColumn("is_apart", is_apart).withColumn("stay", F.count_if("is_apart").over(in_order))
     stays = numbered.groupBy("patient", "stay").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
-    moves = stays.selectExpr("stack(2, start, 1, 0, 0, end, 0, 1, datediff(end, start)) AS (day, admissions, discharges, days)")
+    moves = stays.selectExpr(
+        "stack(2, start, 1, 0, 0, end, 0, 1, datediff(end, start)) AS (day, admissions, discharges, days)"
+    )
     calendar = spans.agg(F.min("start").alias("first")).select(every_day(F.col("first"), end_of_report - 1))
     return daily_balance(moves, calendar, [], "admissions", "discharges").select(
         "day",

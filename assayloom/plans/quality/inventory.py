@@ -25,7 +25,8 @@ def schema_inventory(spark: SparkSession, source: Source, *, schema: str | None
     listings are first made available in one of their own.
     """
     tables = catalog_tables(spark, schema or register_listings(spark, source))
-    return small_frame(spark, concurrently(spark, (partial(_inspect, *table) for table in tables.items())), INVENTORY_SCHEMA)
+    findings = concurrently(spark, (partial(_inspect, name, table) for name, table in tables.items()))
+    return small_frame(spark, findings, INVENTORY_SCHEMA)
 
 
 def _inspect(name: str, table: DataFrame) -> dict[str, object]:

@@ -21,7 +21,6 @@ from assayloom.operators.lookup import lookup
 from assayloom.operators.mutations import delete_by_keys, delete_where, net_patches, patched_rows
 from assayloom.plans.store.tables import store_results
 from assayloom.sources.listings import Source, read_listings
-from assayloom.sources.scratch import stage
 from assayloom.sources.serial import highest_id, insert_with_serial
 from assayloom.sources.stored_table import StoredTable, output_table
 
@@ -68,10 +67,12 @@ def merge_patches(table: StoredTable, patches: DataFrame, key: str, fields: Sequ
 
     Patches with a null or unknown key are set aside in a table named after this one.
     """
-    merged = table.prepare_batches(patched_rows(table.read(), net_patches(patches, key, fields, "patch_id"), key), "found")
+    net = net_patches(patches, key, fields, "patch_id")
+    merged = table.prepare_batches(patched_rows(table.read(), net, key), "found")
+    unknown = merged.rows.where("NOT found").select(key, "found")
     # Retries are dropped first, since no salt can tell identical rows apart.
-    unknown = lookup(patches.distinct(), {key: merged.rows.where("NOT found").select(key, "found")}, "left", ["patch_id"])
-    strays = unknown.where(F.col(key).isNull() | ~F.col("found")).select(*patches.columns)
+    marked = lookup(patches.distinct(), {key: unknown}, "left", ["patch_id"])
+    strays = marked.where(F.col(key).isNull() | ~F.col("found")).select(*patches.columns)
     StoredTable(table.spark, f"{table.path}_unmatched").replace(strays)
     table.commit_batch(merged, "true", replace=True)
 

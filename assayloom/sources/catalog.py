@@ -51,7 +51,8 @@ def register_listings(spark: SparkSession, source: Source) -> str:
         elif spark.catalog.tableExists(table):
             spark.catalog.refreshTable(table)
         else:
-            spark.catalog.createTable(table, folder.child(f"{name}.{file_format}"), file_format, **READ_OPTIONS[file_format])
+            path = folder.child(f"{name}.{file_format}")
+            spark.catalog.createTable(table, path, file_format, **READ_OPTIONS[file_format])
     return database
 
 

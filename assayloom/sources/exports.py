@@ -22,7 +22,12 @@ logger = logging.getLogger(__name__)
 
 
 def export(
-    rows: DataFrame, output_dir: str | None, name: str, file_format: str, partition_by: str | None = None, **notes: object
+    rows: DataFrame,
+    output_dir: str | None,
+    name: str,
+    file_format: str,
+    partition_by: str | None = None,
+    **notes: object,
 ) -> DataFrame:
     """Make ``rows`` the content of the folder ``<name>.<file_format>``, and return them as read from there.
 
@@ -39,4 +44,5 @@ def export(
         folder.rename(entry, f"_replaced/{version}")
     folder.rename(draft, entry)
     logger.info("Exported %s", folder.child(entry))
-    return spark.read.load(folder.child(entry), file_format, rows.schema, **READ_OPTIONS[file_format]).select(rows.columns)
+    written = spark.read.load(folder.child(entry), file_format, rows.schema, **READ_OPTIONS[file_format])
+    return written.select(rows.columns)

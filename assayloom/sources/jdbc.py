@@ -57,9 +57,10 @@ class Database:
         plain = typical_keys.where(F.col(key).rlike(r"\A[\w-]+\z")).orderBy(F.xxhash64(key))
         column = self._quoted(spark, key)
         below = [f"{column} < '{cut}'" for (cut,) in sorted(plain.head(self.connections - 1))]
+        limits = [*below, f"{column} IS NOT NULL"]
         # Each range rules out all earlier ones, so the database may order texts differently than Python does.
-        ranges = [" AND NOT ".join([own, *below[:place]]) for place, own in enumerate([*below, f"{column} IS NOT NULL"])]
-        return spark.read.jdbc(self.url, table, predicates=[*ranges, f"{column} IS NULL"], properties=self._read_options())
+        ranges = [" AND NOT ".join([own, *below[:place]]) for place, own in enumerate(limits)] + [f"{column} IS NULL"]
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._read_options())
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The number of rows in a table, as the database counts them."""
@@ -74,7 +75,9 @@ class Database:
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS" and "already exists" not in str(error):
                 raise
         else:
-            self._transact(spark, [f"CREATE UNIQUE INDEX key_{uuid4().hex[:16]} ON {table} ({self._quoted(spark, key)})"])
+            self._transact(
+                spark, [f"CREATE UNIQUE INDEX key_{uuid4().hex[:16]} ON {table} ({self._quoted(spark, key)})"]
+            )
 
     def upsert(self, changes: Mapping[str, DataFrame]) -> None:
         """Insert or overwrite rows of several tables by their first column, all in one transaction.
@@ -134,7 +137,8 @@ class Database:
             if column.name == key and isinstance(column.dataType, StringType):
                 return f"{key} VARCHAR({KEY_LENGTH})"
             if isinstance(column.dataType, DecimalType) and self.url.startswith("jdbc:derby"):
-                return f"{column.name} DECIMAL({min(column.dataType.precision, _DERBY_PRECISION)}, {column.dataType.scale})"
+                precision = min(column.dataType.precision, _DERBY_PRECISION)
+                return f"{column.name} DECIMAL({precision}, {column.dataType.scale})"
             return None
 
         types = ", ".join(filter(None, map(special, schema)))

@@ -231,7 +231,8 @@ class StoredTable:
         if not self._state.ranged_by:
             return [self._write(rows)]
         name = self._write(rows.withColumn(_RANGE, self._range()), _RANGE)
-        return [f"{name}/{part}" for part in Folder(self.spark, self._data.child(name)).names() if part.startswith(_RANGE)]
+        parts = Folder(self.spark, self._data.child(name)).names()
+        return [f"{name}/{part}" for part in parts if part.startswith(_RANGE)]
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name, file_format = f"{self._state.number + 1:010d}-{uuid4().hex[:12]}", self._state.file_format

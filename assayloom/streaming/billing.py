@@ -58,7 +58,8 @@ def start_invoice_upsert(invoices: DataFrame, output_dir: str, interval: str | N
     def apply_batch(batch: MicroBatch) -> None:
         typed = billing_rows(batch.rows).withColumn("earliness", F.bitwise_not("arrival_no"))
         changes = {UNIDENTIFIED: batch.rows.where(F.col("invoice_id").isNull()), INVOICES: typed}
-        concurrently(spark, (partial(batch.once, batch.table(name), StoredTable.upsert, changes[name]) for name in changes))
+        upserts = (partial(batch.once, batch.table(name), StoredTable.upsert, rows) for name, rows in changes.items())
+        concurrently(spark, upserts)
 
     return start_job(invoices, apply_batch, output_dir, INVOICES, interval)
 
@@ -107,7 +108,9 @@ def _book_revenue(batch: MicroBatch) -> None:
         .where(F.col("old").isNull() | (F.col("arrival_no") > F.col("old.arrival_no")))
     )
     added = changes.select("day", "unit", F.lit(1).alias("invoice_count"), "billed", "paid")
-    undone = changes.select("old.day", "old.unit", F.lit(-1).alias("invoice_count"), _negated("billed"), _negated("paid"))
+    undone = changes.select(
+        "old.day", "old.unit", F.lit(-1).alias("invoice_count"), _negated("billed"), _negated("paid")
+    )
     totals = (
         stack([sums.read(), added, undone])
         .groupBy("day", "unit")

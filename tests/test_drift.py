@@ -27,10 +27,14 @@ def test_the_report_agrees_with_plain_python(spark, any_lab):
         known, before = set(declared), None
         for run_no, records in sorted(runs[dataset].items()):
             now = set().union(*records)
-            drift = {} if before is None else dict.fromkeys(now - before, "appeared") | dict.fromkeys(before - now, "vanished")
+            drift = {} if before is None else dict.fromkeys(now - before, "appeared") | dict.fromkeys(
+                before - now, "vanished"
+            )
             known, before = known | now, now
             for name in known:
-                counts = sum(name in record for record in records), sum(record.get(name) is not None for record in records)
+                counts = sum(name in record for record in records), sum(
+                    record.get(name) is not None for record in records
+                )
                 expected.append((dataset, run_no, name, name in declared, len(records), *counts, drift.get(name)))
     assert_same_rows(schema_drift_load(spark, any_lab).collect(), expected)
 
@@ -56,7 +60,9 @@ def test_a_strict_load_names_the_unreadable_time(spark, lab, out):
     harmless = orders(1, {"created_at": " "}, {"created_at": "2026-01-01", "updated_at": None})
     schema_drift_load(spark, lab(api_payloads=[harmless]), out, strict=True)
     with pytest.raises(ValidationError, match="times: updated_at in 1"):
-        schema_drift_load(spark, lab(api_payloads=[harmless, orders(2, {"updated_at": "2026-02-30"})]), out, strict=True)
+        schema_drift_load(
+            spark, lab(api_payloads=[harmless, orders(2, {"updated_at": "2026-02-30"})]), out, strict=True
+        )
     assert stored(spark, out, "orders_records").count() == 2
 
 
@@ -75,6 +81,13 @@ def test_any_table_added_to_the_schema_is_found(spark):
     schema = register_listings(spark, {"empty": spark.range(0)})
     assert tuples(schema_inventory(spark, {}, schema=schema)) == [("empty", 0, 0, None)]
     nan, long = float("nan"), "x" * 100
-    rows = [(nan, [1, 2], long, {"k": 1}), (nan, [1, 2], long, {"k": 1}), (None, [2, 1], long + " ", {"k": 1}), (0.0, [], "", {})]
-    spark.createDataFrame(rows, "count double, `a.b` array<int>, text string, tags map<string, int>").write.saveAsTable(f"{schema}.odd")
+    rows = [
+        (nan, [1, 2], long, {"k": 1}),
+        (nan, [1, 2], long, {"k": 1}),
+        (None, [2, 1], long + " ", {"k": 1}),
+        (0.0, [], "", {}),
+    ]
+    spark.createDataFrame(
+        rows, "count double, `a.b` array<int>, text string, tags map<string, int>"
+    ).write.saveAsTable(f"{schema}.odd")
     assert sorted(tuples(schema_inventory(spark, {}, schema=schema)))[1] == ("odd", 4, 3, "a.b,text")

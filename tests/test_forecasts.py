@@ -82,7 +82,9 @@ def test_the_forecast_continues_a_weekly_pattern_and_ignores_the_future(spark, l
 
 def test_the_forecast_learns_from_orders_of_any_age(spark, lab):
     old = [{"order_id": n, "ordered_at": str(date(2023, 1, 1) + timedelta(n)), "priority": "urgent"} for n in range(28)]
-    recent = [{"order_id": -n, "ordered_at": str(date(2026, 6, 3) - timedelta(n)), "priority": "urgent"} for n in range(1, 29)]
+    recent = [
+        {"order_id": -n, "ordered_at": str(date(2026, 6, 3) - timedelta(n)), "priority": "urgent"} for n in range(1, 29)
+    ]
     young, interrupted = (
         sum(row.forecast_orders for row in forecasts.forecast_daily_orders(spark, lab(lab_orders=orders)).collect())
         for orders in (recent, old + recent)

@@ -76,11 +76,15 @@ def test_ids_keep_all_64_bits(spark):
 
 def test_an_id_is_whole_by_its_digits(spark):
     whole = {"7." + "0" * 50: 7, "700e-2": 7, "0.07E+2": 7, "-.5e1": -5, "0.0e-999": 0}
-    assert_maps(spark, numbers.as_id, whole | dict.fromkeys(["7.00000000000000000001", "701e-2", "6." + "9" * 40, "1e-999"]))
+    assert_maps(
+        spark, numbers.as_id, whole | dict.fromkeys(["7.00000000000000000001", "701e-2", "6." + "9" * 40, "1e-999"])
+    )
 
 
 def test_report_figures_take_halves_to_even(spark):
-    assert_maps(spark, numbers.two_decimals, {0.125: 0.12, 0.135: 0.14, 1.015: 1.01, 1e307: 1e307, None: None}, "double")
+    assert_maps(
+        spark, numbers.two_decimals, {0.125: 0.12, 0.135: 0.14, 1.015: 1.01, 1e307: 1e307, None: None}, "double"
+    )
     assert str(*apply(spark, numbers.two_decimals, [-0.001], "double")) == "0.0"
 
 
@@ -249,7 +253,11 @@ def test_draws_have_their_distributions(spark):
     assert list(orderings.values()) == pytest.approx([500] * 24, rel=0.2)
 
 
-@given(st.lists(st.sampled_from([*'[]{},: \n1', '"a"', '"a":', "-2.5e1", "null", "NaN", "[]", "{}", "[1,2]", '{"b":[{}]}'])))
+@given(
+    st.lists(
+        st.sampled_from([*'[]{},: \n1', '"a"', '"a":', "-2.5e1", "null", "NaN", "[]", "{}", "[1,2]", '{"b":[{}]}'])
+    )
+)
 @settings(max_examples=2000, deadline=None)
 def test_parsing_without_limits_accepts_what_the_standard_parser_does(parts):
     for text in (form % "".join(parts) for form in ("%s", "[%s]", '{"k":%s}')):

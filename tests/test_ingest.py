@@ -101,7 +101,9 @@ def test_depth_and_size_of_numbers_have_no_limit(spark, lab, out):
 
 def test_only_repeated_bodies_are_shuffled(spark, lab):
     draw = random.Random(0)
-    payloads = [{"payload_id": number, "dataset": "orders", "body": draw.randbytes(5000).hex()} for number in range(200)]
+    payloads = [
+        {"payload_id": number, "dataset": "orders", "body": draw.randbytes(5000).hex()} for number in range(200)
+    ]
     listing = read_listing(spark, lab(api_payloads=payloads + payloads[:3]), "api_payloads")
     distinct = distinct_responses(listing)
     assert sorted(row.body for row in distinct.collect()) == sorted(payload["body"] for payload in payloads)
@@ -111,7 +113,9 @@ def test_only_repeated_bodies_are_shuffled(spark, lab):
 def test_the_points_of_the_series_are_sorted_once(spark, odd_lab, monkeypatch):
     plans, replace, freeze = {}, StoredTable.replace, numbering.freeze
     monkeypatch.setattr(numbering, "freeze", lambda rows: plans.update(sort=physical_plan(rows)) or freeze(rows))
-    monkeypatch.setattr(StoredTable, "replace", lambda own, rows: plans.update(write=physical_plan(rows)) or replace(own, rows))
+    monkeypatch.setattr(
+        StoredTable, "replace", lambda own, rows: plans.update(write=physical_plan(rows)) or replace(own, rows)
+    )
     ingest.lab_series(spark, odd_lab)
     assert plans["sort"].count("partitioning(") == 1 and "Exchange" not in plans["write"]
 

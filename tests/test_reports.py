@@ -79,9 +79,16 @@ def test_normal_ranges(spark, any_lab):
 
 def test_extreme_values_are_clipped_like_any_outlier(spark, lab):
     values = [(1, value) for value in ["11", "13"] * 20 + ["1e200", "-1.7e308"]] + [(2, "1e-200"), (2, "3e-200")]
-    source = lab(lab_results=[{"result_id": n, "test_type_id": test, "value": text} for n, (test, text) in enumerate(values)])
-    ranges = sorted(tuples(quality.trimmed_normal_ranges(spark, source), "kept_count", "rounds", "mean_value", "sd_value"))
-    assert ranges == [pytest.approx((2, 0, 2e-200, 2**0.5 * 1e-200), rel=1e-9, abs=0), pytest.approx((40, 2, 12, (40 / 39) ** 0.5))]
+    source = lab(
+        lab_results=[{"result_id": n, "test_type_id": test, "value": text} for n, (test, text) in enumerate(values)]
+    )
+    ranges = sorted(
+        tuples(quality.trimmed_normal_ranges(spark, source), "kept_count", "rounds", "mean_value", "sd_value")
+    )
+    assert ranges == [
+        pytest.approx((2, 0, 2e-200, 2**0.5 * 1e-200), rel=1e-9, abs=0),
+        pytest.approx((40, 2, 12, (40 / 39) ** 0.5)),
+    ]
 
 
 def test_percentiles_lie_within_their_rank_error(spark, data_dir):

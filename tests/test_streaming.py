@@ -132,7 +132,12 @@ GROWING = {
         [[("1", 2)], [("1", 2), ("2", 1)], [("1", 2), ("2", 1)], [("1", 2), ("2", 3)]],
     ),
     streaming.stream_daily_revenue: (
-        {"invoices": [{"invoice_id": int(key), "created_at": "2026-01-01", "total": total} for key, total in ("15", "27", "11", "3x")]},
+        {
+            "invoices": [
+                {"invoice_id": int(key), "created_at": "2026-01-01", "total": total}
+                for key, total in ("15", "27", "11", "3x")
+            ]
+        },
         ["invoice_count", "billed"],
         [[(1, 5)], [(2, 12)], [(2, 8)], [(3, 8)]],
     ),
@@ -142,20 +147,30 @@ GROWING = {
         [[("a",)], [("a",)], [("a",), ("b",)], [("a",), ("b",)]],
     ),
     streaming.stream_order_status: (
-        {"record_patches": [{"entity": "order", "order_id": 1, "patch_id": n, "status": f"s{n}"} for n in (2, 3, 1, 4)]},
+        {
+            "record_patches": [
+                {"entity": "order", "order_id": 1, "patch_id": n, "status": f"s{n}"} for n in (2, 3, 1, 4)
+            ]
+        },
         ["status"],
         [[("s2",)], [("s3",)], [("s3",)], [("s4",)]],
     ),
     streaming.stream_order_turnaround: (
         {
             "lab_orders": [{"order_id": key, "priority": "urgent", "ordered_at": "2026-01-01"} for key in (1, 2, 1, 3)],
-            "lab_results": [{"order_id": key, "result_id": 9, "performed_at": f"2026-01-01T00:0{key}"} for key in (2, 3, 1, 2)],
+            "lab_results": [
+                {"order_id": key, "result_id": 9, "performed_at": f"2026-01-01T00:0{key}"} for key in (2, 3, 1, 2)
+            ],
         },
         ["turnaround_minutes"],
         [[], [(2,)], [(1,), (2,)], [(1,), (2,), (3,)]],
     ),
     streaming.stream_payload_ingest: (
-        {"api_payloads": [{"payload_id": len(body), "dataset": "orders", "body": body} for body in ("{}", "[{},{}]", "{}", "<")]},
+        {
+            "api_payloads": [
+                {"payload_id": len(body), "dataset": "orders", "body": body} for body in ("{}", "[{},{}]", "{}", "<")
+            ]
+        },
         ["payload_count", "quarantined_count", "record_count"],
         [[(1, 0, 1)], [(2, 0, 3)], [(2, 0, 3)], [(3, 1, 3)]],
     ),
@@ -191,7 +206,9 @@ def test_a_late_row_does_not_make_a_batch_read_all_history(spark, out, deliver,
     def arrive(*ids):
         day = "2026-01-01"
         if table == alerts.ALERTS:
-            return alerts.start_critical_alerts(deliver("lab_results", *({"result_id": n, "flag": "critical"} for n in ids)), out)
+            return alerts.start_critical_alerts(
+                deliver("lab_results", *({"result_id": n, "flag": "critical"} for n in ids)), out
+            )
         if table == billing.LEDGER:
             return billing.start_daily_revenue(deliver("invoices", *({"invoice_id": n} for n in ids)), out)
         if table == payloads.RECEIPTS:

@@ -21,7 +21,10 @@ def plain_sync(folder):
         table = {}
         for run_no in sorted({payload["run_no"] for payload in payloads}):
             batch = {
-                key: tuple((brute_force.decimal if name in dataset.amounts else lambda text: text)(row.get(name)) for name in dataset.fields)
+                key: tuple(
+                    (brute_force.decimal if name in dataset.amounts else lambda text: text)(row.get(name))
+                    for name in dataset.fields
+                )
                 for key, row in (brute_force.curated_batch(payloads, dataset.name, run_no) or {}).items()
             }
             same = len(batch.items() & table.items())
@@ -34,7 +37,9 @@ def plain_sync(folder):
 
 def test_the_default_target_across_a_stop(spark, any_lab, out, stop_before):
     report, tables = plain_sync(any_lab)
-    curated_database_sync(spark, {"api_payloads": read_listing(spark, any_lab, "api_payloads").where("run_no = 1")}, out)
+    curated_database_sync(
+        spark, {"api_payloads": read_listing(spark, any_lab, "api_payloads").where("run_no = 1")}, out
+    )
     stop_before("orders_curated")
     with pytest.raises(Stopped):
         curated_database_sync(spark, any_lab, out)
@@ -55,7 +60,9 @@ def test_a_database_keeps_its_other_rows(spark, lab, jdbc_url):
         [{"id": "a", "amount": "bad"}],
         [{"id": "a"}, {"id": "b", "status": ""}],
     ]
-    payloads = [{"run_no": run, "dataset": "invoices", "body": json.dumps(records)} for run, records in enumerate(runs, 1)]
+    payloads = [
+        {"run_no": run, "dataset": "invoices", "body": json.dumps(records)} for run, records in enumerate(runs, 1)
+    ]
     report = [("invoices_curated", 1, 2, 0, 1, 1, 4), ("invoices_curated", 3, 0, 2, 0, 2, 4)]
     assert tuples(curated_database_sync(spark, lab(api_payloads=payloads[:1]), jdbc_url=jdbc_url)) == report[:1]
     assert tuples(curated_database_sync(spark, lab(api_payloads=payloads), jdbc_url=jdbc_url)) == report
