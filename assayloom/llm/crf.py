@@ -17,7 +17,7 @@ from assayloom.llm.arrays import Chains
 
 
 class Features(NamedTuple):
-    """Tokens of one type share their features: ``keys`` has a column of hashes per type, ``types`` one entry per token."""
+    """``keys`` has a column of feature hashes per type of token, and ``types`` gives each token's type."""
 
     keys: np.ndarray
     types: np.ndarray
@@ -108,7 +108,9 @@ def _scores(weights: np.ndarray, transitions: np.ndarray, groups: Sequence[Featu
     return scores
 
 
-def _forward_backward(scores: np.ndarray, transitions: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray, float]:
+def _forward_backward(
+    scores: np.ndarray, transitions: np.ndarray, chains: Chains
+) -> tuple[np.ndarray, np.ndarray, float]:
     """The marginals of tags, the expected counts of transitions, and the summed log partition functions."""
     peaks = scores.max(axis=0)
     emitted, moves = np.exp(scores - peaks), np.exp(transitions)

@@ -5,7 +5,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 # From the most restrictive to the least.
-CATEGORIES = ("non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain", "reserved")
+CATEGORIES = (
+    "non-commercial",
+    "no-derivatives",
+    "copyleft",
+    "weak-copyleft",
+    "permissive",
+    "public-domain",
+    "reserved",
+)
 
 
 class LicenseRule(NamedTuple):
@@ -93,6 +101,6 @@ RULES = (
 
 # Every known sentence contains one of these, so others need not be normalised.
 LEGAL_STEMS = (
-    "licen", "permission", "distribut", "software", "reserved", "released", "available", "published", "provided", "modify",
-    "subject",
+    "licen", "permission", "distribut", "software", "reserved", "released", "available", "published", "provided",
+    "modify", "subject",
 )

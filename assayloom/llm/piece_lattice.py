@@ -29,8 +29,9 @@ class Vocabulary:
         if not all(map(model.is_byte, self.byte_ids.tolist())):
             raise ValueError(f"{model_file} has no byte fallback, so it cannot encode every text without loss")
         ids = list(range(len(model)))
-        reserved = np.any([test(ids) for test in (model.is_control, model.is_unknown, model.is_unused, model.is_byte)], 0)
-        pieces = {n: model.id_to_piece(n).replace(_SPACE_SYMBOL, " ").encode() for n in np.flatnonzero(~reserved).tolist()}
+        kinds = model.is_control, model.is_unknown, model.is_unused, model.is_byte
+        reserved = np.any([is_kind(ids) for is_kind in kinds], axis=0)
+        pieces = {n: model.id_to_piece(n).replace(_SPACE_SYMBOL, " ").encode() for n in ids if not reserved[n]}
         spelled = pieces | {number: bytes([value]) for value, number in enumerate(self.byte_ids.tolist())}
         self.spellings = pa.array([spelled.get(number, b"") for number in ids], pa.large_binary())
         self.is_character = np.array([len(pieces.get(number, b"").decode()) == 1 for number in ids])

@@ -15,7 +15,7 @@ from assayloom.llm.texts import as_bytes, cut, lists, uncut
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 0) -> DataFrame:
-    """Add ``piece_ids``, a segmentation drawn from all that the text has, and ``lossless``: whether it decodes to the text.
+    """Add ``piece_ids``, drawn from all segmentations of the text, and ``lossless``: whether they decode to it.
 
     An ``alpha`` of 0 draws uniformly, and a large one gives the most probable segmentation. The draw depends only
     on ``seed``, ``doc_id`` and the text, so it is the same on any cluster and in any retry. Use a seed per epoch.

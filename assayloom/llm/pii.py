@@ -45,7 +45,7 @@ class PiiTagger(NamedTuple):
 
 
 def train_pii_tagger(examples: DataFrame, max_examples: int = 20_000, penalty: float = 0.1) -> PiiTagger:
-    """Fit the tagger to short labelled texts: ``text``, and ``spans`` of ``kind``, ``start`` and ``end`` in code points.
+    """Fit the tagger to rows of a short ``text`` and its ``spans``: ``kind``, ``start`` and ``end`` in code points.
 
     At most ``max_examples`` rows are used, chosen by hash. A token belongs to the span in which it starts.
     Null texts and span lists are empty, incomplete spans are ignored, and without examples nothing is tagged.

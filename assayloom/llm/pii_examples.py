@@ -23,11 +23,11 @@ _FORMATS = {
     "secret": ["h" * 32, "h" * 40, "H" * 40, "z" * 32, "w_w_" + "z" * 24, "w-" + "z" * 40, "W" + "Z9" * 8],
 }
 _HARMLESS = [
-    "9", "99", "999", "9999", "99999", "9999999", "9" * 10, "9" * 12, "9.9", "9.99.9", "99.99", "9,999", "999,999,999", "99%",
-    "$99.99", "9999-99-99", "99/99/9999", "99.99.9999", "99:99", "99:99:99", "9999-9999", "999-999", "(9999)", "(999)", "[99]",
-    "99 99", "9 99 999", "9999 9999", "999-9-99-999999-9", "w9", "W99", "W-9999", "w-w", "w-w-w-w", "w_w", "w.w", "w.w.w", "w/w",
-    "w://w.w/w/9999", "@w", "#w", '"w"', "(w)", "w = 9", 'w = "w"', "+9", "9 + 99", "wwww", "wwwwwww", "WWWWW", "wéw", "wßww", "é",
-    "9999-99-99T99:99:99", "w_w_9999_w.w", "/w/w9/w/w.w",
+    "9", "99", "999", "9999", "99999", "9999999", "9" * 10, "9" * 12, "9.9", "9.99.9", "99.99", "9,999", "999,999,999",
+    "99%", "$99.99", "+9", "9 + 99", "(9999)", "(999)", "[99]", "99 99", "9 99 999", "9999 9999", "999-9-99-999999-9",
+    "9999-99-99", "99/99/9999", "99.99.9999", "99:99", "99:99:99", "9999-99-99T99:99:99", "9999-9999", "999-999",
+    "w9", "W99", "W-9999", "w-w", "w-w-w-w", "w_w", "w.w", "w.w.w", "w/w", "@w", "#w", '"w"', "(w)", "w = 9", 'w = "w"',
+    "w://w.w/w/9999", "w_w_9999_w.w", "/w/w9/w/w.w", "wwww", "wwwwwww", "WWWWW", "wéw", "wßww", "é",
 ]
 _LEADS = {
     "email": ["", "Mail: ", "write to "],

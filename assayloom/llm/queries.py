@@ -57,7 +57,8 @@ def personal_data_report(spark: SparkSession, source: Source) -> DataFrame:
         return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", entries)
 
     digest = F.sha2(listed(by_pattern), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed(F.col("pii")).alias("spans"))
@@ -65,7 +66,8 @@ def personal_data_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, source: Source, seed: int = 0, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, a sampled segmentation, and whether decoding it gives the text back."""
-    encoded = encode_pieces(_documents(spark, source), Vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir)), seed=seed)
+    vocabulary = Vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_pieces(_documents(spark, source), vocabulary, seed=seed)
     return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "lossless")
 
 
@@ -123,7 +125,8 @@ def token_file_report(
 ) -> DataFrame:
     """Write the corpus as token files, and report each document's place, length and checksum as read back."""
     path = f"{output_folder(spark, output_dir)}/tokens"
-    write_token_files(_documents(spark, source), path, tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
+    tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir)
+    write_token_files(_documents(spark, source), path, tokenizer, END_OF_DOCUMENT)
     stored = read_token_files(spark, path, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 

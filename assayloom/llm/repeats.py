@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from assayloom.llm.arrays import merge_spans, owners_of, run_starts
+from assayloom.llm.arrays import merge_spans, run_starts
 from assayloom.llm.frames import annotate, row_key, settle, unused_name
 from assayloom.llm.stretches import Anchoring, Copies, Stretch, repeated_parts
-from assayloom.llm.texts import TextBlock, as_bytes, block_slices, byte_lengths
+from assayloom.llm.texts import TextBlock, as_bytes, in_blocks
 from assayloom.session import shuffle_partitions
 
 # A bucket is split if it has more different stretches than an average task gets, within these limits.
@@ -68,20 +68,20 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     texts, schema = docs.select(row_key().alias("key"), "text").select("key.*", "text"), from_arrow_schema(_ROW)
     crowded = frozenset()
     while True:
-        survey = settle(texts.mapInArrow(partial(_survey, length=min_bytes, crowded=crowded), schema))
-        buckets = survey.where("bucket IS NOT NULL").groupBy("bucket")
+        outlines = settle(texts.mapInArrow(partial(_outline_texts, length=min_bytes, crowded=crowded), schema))
+        buckets = outlines.where("bucket IS NOT NULL").groupBy("bucket")
         shared = buckets.agg(F.count("*").alias("stretches"), F.count_distinct("variant").alias("variants"))
         shared = settle(shared.where("stretches > 1"))
         if not (more := _crowded_buckets(shared) - crowded):
             break
         crowded |= more
 
-    wanted = survey.join(shared, "bucket", "left_semi").groupBy("id", "hash")
+    wanted = outlines.join(shared, "bucket", "left_semi").groupBy("id", "hash")
     wanted = wanted.agg(F.collect_set(F.struct("start", "end", "lead", "bucket")).alias("wanted"))
     fetched = texts.join(wanted, ["id", "hash"]).mapInArrow(_fetch, schema)
     dealt = fetched.repartition(shuffle_partitions(docs.sparkSession), F.coalesce("bucket", F.xxhash64("id", "start")))
     sorted_out = dealt.sortWithinPartitions("bucket").mapInArrow(partial(_sort_buckets, length=min_bytes), schema)
-    return settle(sorted_out).unionByName(survey.where("bucket IS NULL")).select("id", "hash", "start", "end")
+    return settle(sorted_out).unionByName(outlines.where("bucket IS NULL")).select("id", "hash", "start", "end")
 
 
 def _crowded_buckets(shared: DataFrame) -> frozenset[int]:
@@ -91,10 +91,10 @@ def _crowded_buckets(shared: DataFrame) -> frozenset[int]:
     return frozenset(row.bucket for row in (fullest.select("bucket").collect() if most > limit else ()))
 
 
-def _survey(batches: Iterator[pa.RecordBatch], length: int, crowded: Set[int]) -> Iterator[pa.RecordBatch]:
+def _outline_texts(batches: Iterator[pa.RecordBatch], length: int, crowded: Set[int]) -> Iterator[pa.RecordBatch]:
     """The stretches of all texts, with a ``variant`` hash in place of their content."""
     anchoring, copies = Anchoring(length), Copies()
-    for batch in (batch[rows] for batch in batches for rows in block_slices(byte_lengths(batch["text"]))):
+    for batch in in_blocks(batches):
         block = TextBlock(as_bytes(batch["text"]))
         starts, ends, anchors, buckets, variants = anchoring.stretches(block)
         owners = np.searchsorted(block.bounds, starts, "right") - 1
@@ -119,11 +119,13 @@ def _outline(stretch: Stretch) -> dict:
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted stretches with their content, without copies."""
     copies = Copies()
-    for batch in (batch[rows] for batch in batches for rows in block_slices(byte_lengths(batch["text"]))):
-        texts = list(zip(batch["id"].to_pylist(), batch["hash"].to_pylist(), as_bytes(batch["text"])))
-        owners = owners_of(batch["wanted"].value_lengths().to_numpy()).tolist()
-        wanted = zip(map(texts.__getitem__, owners), *(field.to_numpy().tolist() for field in batch["wanted"].flatten().flatten()))
-        stretches = (Stretch(*key, start, lead, bucket, text[start:end]) for (*key, text), start, end, lead, bucket in wanted)
+    for batch in in_blocks(batches):
+        texts = zip(batch["id"].to_pylist(), batch["hash"].to_pylist(), as_bytes(batch["text"]), batch["wanted"])
+        stretches = (
+            Stretch(doc_id, text_hash, start, lead, bucket, text[start:end])
+            for doc_id, text_hash, text, wanted in texts
+            for start, end, lead, bucket in _fields(wanted).T.tolist()
+        )
         fresh = [stretch._asdict() for stretch in stretches if not copies.is_copy(stretch)]
         yield pa.RecordBatch.from_pylist([*fresh, *copies.take_spans()], _ROW)
 
@@ -153,7 +155,12 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> dict[str, list]:
     removed, kept = [[]] * len(texts), [None] * len(texts)
     for row, (text, own) in enumerate(zip(as_bytes(texts), spans)):
         if own.is_valid:
-            starts, ends = (edges.tolist() for edges in merge_spans(*(field.to_numpy() for field in own.values.flatten())))
+            starts, ends = np.array(merge_spans(*_fields(own))).tolist()
             removed[row] = list(zip(starts, ends))
             kept[row] = b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))
     return {"removed": removed, "kept": kept}
+
+
+def _fields(structs: pa.ListScalar) -> np.ndarray:
+    """A list of structs of whole numbers, as one row per field."""
+    return np.array([field.to_numpy() for field in structs.values.flatten()], np.int64)

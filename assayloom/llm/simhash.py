@@ -1,4 +1,4 @@
-"""SimHash fingerprints of windows (Charikar, 2002), and exact Hamming search by multi-index hashing (Norouzi et al., 2012)."""
+"""SimHash over windows (Charikar, 2002), and exact Hamming search by multi-index hashing (Norouzi et al., 2012)."""
 
 from __future__ import annotations
 
@@ -46,7 +46,8 @@ class HammingIndex:
         probes = (self._block_keys(queries)[:, :, None] ^ self._flips).ravel()
         first = np.searchsorted(self._keys, probes)
         counts = np.searchsorted(self._keys, probes, "right") - first
-        asked, found = owners_of(counts) // (BITS // self._width * len(self._flips)), self._entries[ranges(first, counts)]
+        probes_per_query = BITS // self._width * len(self._flips)
+        asked, found = owners_of(counts) // probes_per_query, self._entries[ranges(first, counts)]
         near = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
         return np.divmod(np.unique(asked[near] * len(self._fingerprints) + found[near]), len(self._fingerprints))
 

@@ -25,7 +25,7 @@ _LOW_HALF = np.uint64(2**32 - 1)
 
 
 class Stretch(NamedTuple):
-    """``content`` begins at byte ``start`` of the text that ``id`` and ``hash`` name, ``lead`` bytes before its anchor."""
+    """``id`` and ``hash`` name a text. ``content`` begins at its byte ``start``, ``lead`` bytes before the anchor."""
 
     id: int
     hash: int
@@ -150,11 +150,13 @@ def repeated_parts(stretches: Sequence[Stretch], length: int) -> Iterable[tuple[
     least, most = np.full(len(after), length), np.full(len(after), -1)
     for lead in range(max(length - longest_after.max(initial=0), 0), longest_before.max(initial=-1) + 1):
         hopeful = np.flatnonzero((longest_after >= length - lead) & (longest_before >= lead))
-        names = np.cumsum(shared_after < length - lead)[hopeful] << 32 | np.cumsum(shared_before < lead)[rank_before[hopeful]]
+        runs_after, runs_before = np.cumsum(shared_after < length - lead), np.cumsum(shared_before < lead)
+        names = runs_after[hopeful] << 32 | runs_before[rank_before[hopeful]]
         _, name_of, uses = np.unique(names, return_inverse=True, return_counts=True)
         repeated = hopeful[uses[name_of] > 1]
         least[repeated], most[repeated] = np.minimum(least[repeated], lead), lead
     # All windows of a stretch hold its anchor, so the repeated ones cover a single span.
     found = np.flatnonzero(most >= 0)
     numbers = after[found]
-    return zip(map(stretches.__getitem__, numbers), leads[numbers] - most[found], leads[numbers] - least[found] + length)
+    starts, ends = leads[numbers] - most[found], leads[numbers] - least[found] + length
+    return zip((stretches[number] for number in numbers), starts, ends)

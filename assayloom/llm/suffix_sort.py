@@ -51,14 +51,16 @@ class _Suffixes:
 
     def confirms(self, one: np.ndarray, other: np.ndarray, shared: np.ndarray) -> bool:
         """Whether the bytes themselves agree for exactly ``shared`` places, and then ascend."""
-        raw, spans = self._data.tobytes(), zip(self._starts[one].tolist(), self._starts[other].tolist(), shared.tolist())
+        raw = self._data.tobytes()
+        spans = zip(self._starts[one].tolist(), self._starts[other].tolist(), shared.tolist())
         ours, theirs = self.next_byte(one, shared), self.next_byte(other, shared)
         return bool(np.all((ours < theirs) | (ours < 0))) and all(raw[a : a + n] == raw[b : b + n] for a, b, n in spans)
 
     def _hash(self, suffixes: np.ndarray, lengths: np.ndarray, partners: np.ndarray) -> np.ndarray:
         """Multiplying by the partner's power brings both hashes to the same offset, without a division."""
         starts, modulus = self._starts[suffixes], np.uint64(MODULUS)
-        return (self._prefixes[starts + lengths] - self._prefixes[starts]) % modulus * self._start_powers[partners] % modulus
+        own = (self._prefixes[starts + lengths] - self._prefixes[starts]) % modulus
+        return own * self._start_powers[partners] % modulus
 
 
 def hash_base(attempt: int) -> int:

@@ -38,6 +38,11 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with a column ``text``, cut into blocks."""
+    return (batch[rows] for batch in batches for rows in block_slices(byte_lengths(batch["text"])))
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8; empty for null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

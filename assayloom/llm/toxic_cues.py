@@ -26,7 +26,9 @@ def label_tokens(features: Features, owners: np.ndarray, is_toxic: np.ndarray) -
     """
     n_toxic = int(is_toxic.sum())
     price = n_toxic / max(len(is_toxic) - n_toxic, 1)
-    candidates = [found for keys in features.keys for found in _candidates(keys, features.types, owners, is_toxic, price)]
+    candidates = [
+        found for keys in features.keys for found in _candidates(keys, features.types, owners, is_toxic, price)
+    ]
     labels, explained = np.zeros(len(owners), bool), np.zeros(len(is_toxic))
 
     def evidence(number: int) -> tuple[float, np.ndarray, np.ndarray]:

@@ -45,7 +45,8 @@ class ShapedTokens:
         """Features of each token's own shape and length, and the shapes of two neighbours on either side."""
         shapes, shape_ids = self._shapes()
         steps = len(_LENGTH_STEPS) + 1
-        types, kinds = pd.factorize(shape_ids * steps + np.searchsorted(_LENGTH_STEPS, self.ends - self.starts, "right"))
+        length_steps = np.searchsorted(_LENGTH_STEPS, self.ends - self.starts, "right")
+        types, kinds = pd.factorize(shape_ids * steps + length_steps)
         traits = [_traits(shapes[kind // steps], kind % steps) for kind in kinds.tolist()] or [_traits(_LINE_EDGE, 0)]
         groups = [Features(np.array([_keys(own) for own in traits]).T, types)]
 

@@ -40,7 +40,9 @@ def plain_matches(text):
 
 @pytest.fixture
 def benchmark(spark):
-    return spark.createDataFrame([*enumerate(ITEMS), (0, ITEMS[0]), (8, None), (9, "x"), (None, "")], "item_id long, text string")
+    return spark.createDataFrame(
+        [*enumerate(ITEMS), (0, ITEMS[0]), (8, None), (9, "x"), (None, "")], "item_id long, text string"
+    )
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(0, 2), (3, 4), (9, 4), (15, 8)])
@@ -75,11 +77,15 @@ def test_the_default_radius_keeps_all_copies_and_nearly_all_edits(spark, benchma
 
 def test_an_item_is_found_at_the_end_of_a_text_full_of_fragments(spark, benchmark):
     text = f"{ITEMS[6][:300]} gap " * 300 + ITEMS[2]
-    assert [match.item_id for match in by_id(find_benchmark_items(documents(spark, [text]), benchmark), "matches")[0]] == [2]
+    assert [
+        match.item_id for match in by_id(find_benchmark_items(documents(spark, [text]), benchmark), "matches")[0]
+    ] == [2]
 
 
 def test_the_report_on_the_sample(spark, sample, sample_texts):
     items = [" ".join(words_of(text)) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()]
-    verbatim = [any(f" {item} " in f" {text} " for item in items) for text in map(" ".join, map(words_of, sample_texts))]
+    verbatim = [
+        any(f" {item} " in f" {text} " for item in items) for text in map(" ".join, map(words_of, sample_texts))
+    ]
     assert any(verbatim)
     assert [score == 1 for score in by_id(contamination_report(spark, sample), "similarity")] == verbatim

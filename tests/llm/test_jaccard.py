@@ -19,7 +19,11 @@ def shingles(text, width):
 
 def plain_links(sets, threshold):
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
-    return [(a, b) for a, b, shared in pairs if shared and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= threshold]
+    return [
+        (a, b)
+        for a, b, shared in pairs
+        if shared and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= threshold
+    ]
 
 
 def plain_groups(texts, width=5, threshold=Fraction(4, 5)):
@@ -56,7 +60,9 @@ def test_the_full_join_has_every_link_between_different_sets(spark):
     members, links = jaccard.jaccard_join(documents(spark, tangled_texts()))
     representatives = [sets.index(own) if own else None for own in sets]
     assert by_id(members, "representative") == representatives
-    expected = [(a, b) for a, b in plain_links(sets, Fraction(4, 5)) if (representatives[a], representatives[b]) == (a, b)]
+    expected = [
+        (a, b) for a, b in plain_links(sets, Fraction(4, 5)) if (representatives[a], representatives[b]) == (a, b)
+    ]
     assert sorted(links.collect()) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in expected]
 
 
@@ -75,7 +81,9 @@ def test_odd_ids_columns_and_long_texts(spark):
     groups = jaccard.near_duplicate_groups(docs)
     assert by_id(groups, "component_id") == [None, 1, 2, 4, 7, 7, 7, 4]
     kept = jaccard.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and by_id(kept, "doc_id", "helper") == [(n, "helper") for n in (None, 1, 2, 4, 7)]
+    assert kept.columns == docs.columns and by_id(kept, "doc_id", "helper") == [
+        (n, "helper") for n in (None, 1, 2, 4, 7)
+    ]
 
 
 def test_an_empty_table(spark):

@@ -45,7 +45,16 @@ def operator(request, spark, tagger, vocabulary):
 
 def test_odd_rows_and_columns(spark, operator):
     column, apply = operator
-    texts = [*ODD_TEXTS, "twice", "twice", "same id", "no id", prose(1, 200_000), prose(2, 20_000, 20_000), "a" * 30_000]
+    texts = [
+        *ODD_TEXTS,
+        "twice",
+        "twice",
+        "same id",
+        "no id",
+        prose(1, 200_000),
+        prose(2, 20_000, 20_000),
+        "a" * 30_000,
+    ]
     ids = [*range(len(ODD_TEXTS)), 50, 50, 50, None, -1, 2**62, 7]
     extras = {name: F.lit(name) for name in [*WORKING_NAMES, column]}
     docs = documents(spark, texts, ids).withColumns(extras)

@@ -38,7 +38,10 @@ def segmentations(library, text):
 
 @pytest.mark.parametrize("alpha", [0, 0.15, 1])
 def test_draws_follow_the_exact_distribution(vocabulary, library, alpha):
-    weights = {ids: math.exp(alpha * vocabulary.log_probabilities[list(ids)].sum()) for ids in segmentations(library, "▁thé▁on")}
+    weights = {
+        ids: math.exp(alpha * vocabulary.log_probabilities[list(ids)].sum())
+        for ids in segmentations(library, "▁thé▁on")
+    }
     draws = Counter(sampled(vocabulary, [" thé on"] * 50_000, alpha))
     assert len(weights) > 10 and set(draws) <= set(weights)
     for ids, weight in weights.items():

@@ -30,12 +30,18 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    matches = ((kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or ""))
+    matches = (
+        (kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or "")
+    )
     return [(kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0])]
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("a é _ @ . - + ( 0 0007 25 256 b.c @x.y 1.2.3 4111111111111111 +15551234567".split() + [" "])))
+@given(
+    st.lists(
+        st.sampled_from("a é _ @ . - + ( 0 0007 25 256 b.c @x.y 1.2.3 4111111111111111 +15551234567".split() + [" "])
+    )
+)
 def test_the_linear_patterns_match_like_the_plain_ones(parts):
     assert list(pattern_spans("".join(parts))) == plain_spans("".join(parts))
 

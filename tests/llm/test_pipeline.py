@@ -22,7 +22,9 @@ def corpus(spark):
     docs = documents(spark, [text for _, text in rows], [number for number, _ in rows])
     labels = [(number, int(number in TOXIC)) for number in TOXIC | CLEAN if number != 202]
     return {
-        "documents": docs.withColumns({"n_chars": F.length("text").cast("long")} | {name: F.lit(name) for name in CLASHING}),
+        "documents": docs.withColumns(
+            {"n_chars": F.length("text").cast("long")} | {name: F.lit(name) for name in CLASHING}
+        ),
         "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
         "benchmark": spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
     }

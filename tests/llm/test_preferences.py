@@ -14,7 +14,9 @@ PLAIN = ChatTemplate("<", ">", "|")
 
 
 def in_order(rows, conv_id):
-    turns = {(turn is None, turn or 0, role or "unknown", text or "") for own, turn, role, text in rows if own == conv_id}
+    turns = {
+        (turn is None, turn or 0, role or "unknown", text or "") for own, turn, role, text in rows if own == conv_id
+    }
     return sorted(turns)
 
 
@@ -31,7 +33,8 @@ def test_a_pair_worked_by_hand(spark):
     chosen = [*shared, (1, 3, "assistant", "4 😀"), (1, 4, "user", "ok"), (1, 5, "assistant", "bye")]
     rejected = [*shared, (1, 3, "assistant", "5|<user>"), (1, 4, "user", "ok")]
     pairs = format_preferences(*(spark.createDataFrame(rows, TURNS) for rows in (chosen, rejected)), PLAIN)
-    texts = "<user>hi|<assistant>hello|<user>2+2?|", "<assistant>4 😀|<user>ok|<assistant>bye|", "<assistant>5|<user>|<user>ok|"
+    prompt = "<user>hi|<assistant>hello|<user>2+2?|"
+    texts = prompt, "<assistant>4 😀|<user>ok|<assistant>bye|", "<assistant>5|<user>|<user>ok|"
     assert pairs.collect() == [(1, 0, *texts, 3, 3, 2, [(11, 15), (35, 39)], [(11, 20)], True)]
     assert "Python" not in plan_of(pairs)
 
@@ -41,13 +44,18 @@ def test_odd_conversations_agree_with_plain_python(spark, as_if_large, turns_per
     draw = random.Random(1)
 
     def turn(conv_id, number):
-        role, text = draw.choice(["user", "assistant", "assistant", None]), draw.choice(["a", "é\n", "", None, "b" * 50_000])
+        role, text = draw.choice(["user", "assistant", "assistant", None]), draw.choice(
+            ["a", "é\n", "", None, "b" * 50_000]
+        )
         return conv_id, draw.choice([number] * 8 + [number - 1, None]), role, text
 
     chosen = [turn(conv_id, number) for conv_id in [None, *range(60)] for number in range(draw.randint(0, 9))]
     rejected = [row if draw.random() < 0.85 else turn(row[0], row[1] or 0) for row in chosen if draw.random() < 0.95]
     chosen, rejected = chosen + chosen[::5], [*rejected, (99, 0, "assistant", "alone")]
-    frames = (spark.createDataFrame(rows, TURNS).withColumns({"part": F.lit(1), "chosen": F.lit(2)}) for rows in (chosen, rejected))
+    frames = (
+        spark.createDataFrame(rows, TURNS).withColumns({"part": F.lit(1), "chosen": F.lit(2)})
+        for rows in (chosen, rejected)
+    )
     result = sorted(format_preferences(*frames, PLAIN, turns_per_part).collect())
 
     assert {row.conv_id for row in result} == {row[0] for row in chosen + rejected} - {None}
@@ -58,7 +66,9 @@ def test_odd_conversations_agree_with_plain_python(spark, as_if_large, turns_per
         assert "".join(part.prompt for part in parts) == rendered(prompt)
         for name, turns in sides.items():
             assert "".join(part[name] for part in parts) == rendered(turns[len(prompt) :])
-            assert [part[name][start:end] for part in parts for start, end in part[f"{name}_mask"]] == answers(turns[len(prompt) :])
+            assert [
+                part[name][start:end] for part in parts for start, end in part[f"{name}_mask"]
+            ] == answers(turns[len(prompt) :])
         assert {part.trainable for part in parts} == {all(answers(turns[len(prompt) :]) for turns in sides.values())}
 
 

@@ -22,7 +22,9 @@ def plain_removal(texts, length):
         for start in range(len(text) - length + 1):
             if uses[hash(text[start : start + length])] > 1:
                 marks[start : start + length] = b"x" * length
-        yield [run.span() for run in re.finditer(b"x+", marks)], bytes(byte for byte, mark in zip(text, marks) if not mark)
+        yield [run.span() for run in re.finditer(b"x+", marks)], bytes(
+            byte for byte, mark in zip(text, marks) if not mark
+        )
 
 
 @pytest.mark.parametrize("first_base", [1, 911])
@@ -70,7 +72,9 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark, monkeypatc
 
 def test_rows_are_told_apart_without_unique_ids(spark):
     copied, alone, nameless = (prose(seed, 100) for seed in range(3))
-    result = repeats.remove_repeats(documents(spark, [copied, copied, alone, nameless, nameless + "!"], [1, 1, 1, None, None]))
+    result = repeats.remove_repeats(
+        documents(spark, [copied, copied, alone, nameless, nameless + "!"], [1, 1, 1, None, None])
+    )
     assert sorted(bytes(row.kept) for row in result.collect()) == [b"", b"", b"", b"!", alone.encode()]
 
 

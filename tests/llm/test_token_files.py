@@ -57,7 +57,11 @@ def test_frames_are_independent_checked_and_standard():
 
     # The damage is made up for the test.
     reader = SeekableReader(io.BytesIO(stored[:50] + bytes([stored[50] ^ 1]) + stored[51:]))
-    assert [reader.read(*span) for span in ((128, 1000), (255, 257), (300, 300))] == [content[128:], content[255:257], b""]
+    assert [reader.read(*span) for span in ((128, 1000), (255, 257), (300, 300))] == [
+        content[128:],
+        content[255:257],
+        b"",
+    ]
     with pytest.raises(CorruptFileError, match="checksum"):
         reader.read(127, 129)
     for cut_short in (stored[:-1], stored[1:], b""):
@@ -70,7 +74,8 @@ def test_the_report_agrees_with_the_library(spark, tokenizer, sample_texts, tmp_
     ids = [[*plain_ids(tokenizer, text), 0] for text in texts]
     starts = accumulate(map(len, ids), initial=0)
     docs = documents(spark, texts).repartition(5)
-    assert by_id(token_file_report(spark, {"documents": docs}, f"{tmp_path}/a b%20#"), "start", "n_tokens", "ids_crc32") == [
+    report = token_file_report(spark, {"documents": docs}, f"{tmp_path}/a b%20#")
+    assert by_id(report, "start", "n_tokens", "ids_crc32") == [
         (start, len(own), zlib.crc32(np.array(own, "<u4"))) for start, own in zip(starts, ids)
     ]
 
@@ -78,11 +83,21 @@ def test_the_report_agrees_with_the_library(spark, tokenizer, sample_texts, tmp_
 def test_odd_ids_wide_tokens_small_shards_and_another_tokenizer(spark, out, monkeypatch):
     monkeypatch.setattr(token_files, "_ENCODING_BLOCK_BYTES", 10)
     path = tokenizer_file("word_bpe_49k.json")
-    texts, doc_ids = ["Twice said", "Twice said", None, "no id", *(prose(n, 9) for n in range(30))], [5, 5, -3, None, *range(6, 36)]
-    write_token_files(documents(spark, texts, doc_ids).withColumn("start", F.lit("x")), out, path, 70_000, shard_tokens=1)
+    texts, doc_ids = ["Twice said", "Twice said", None, "no id", *(prose(n, 9) for n in range(30))], [
+        5,
+        5,
+        -3,
+        None,
+        *range(6, 36),
+    ]
+    write_token_files(
+        documents(spark, texts, doc_ids).withColumn("start", F.lit("x")), out, path, 70_000, shard_tokens=1
+    )
     rows = read_token_files(spark, out).orderBy("start").collect()
     tokenizer, order = Tokenizer.from_file(path), [3, 2, 0, 1, *range(4, 34)]
-    assert [(row.doc_id, row.token_ids) for row in rows] == [(doc_ids[n], [*plain_ids(tokenizer, texts[n]), 70_000]) for n in order]
+    assert [(row.doc_id, row.token_ids) for row in rows] == [
+        (doc_ids[n], [*plain_ids(tokenizer, texts[n]), 70_000]) for n in order
+    ]
     assert [row.start for row in rows[1:]] == list(accumulate(row.n_tokens for row in rows[:-1]))
     assert len(list(Path(out).glob("*.zst"))) > 30
 

@@ -31,7 +31,9 @@ def model(spark):
 
 def test_spans_are_in_code_points_and_stems_generalise(spark, model):
     texts = ["İé😀 you SNORKWIT, and\n“snorkwit”", "the grublety and the grubletish ones"]
-    for text, (score, spans) in zip(texts, by_id(score_toxicity(documents(spark, texts), model), "toxicity", "toxic_spans")):
+    for text, (score, spans) in zip(
+        texts, by_id(score_toxicity(documents(spark, texts), model), "toxicity", "toxic_spans")
+    ):
         assert score > 0.5
         assert [text[start:end].lower()[:4] for start, end, _ in spans] in (["snor"] * 2, ["grub"] * 2)
 
@@ -42,7 +44,9 @@ def test_long_texts_and_words_in_bad_company_stay_clean(spark, model):
 
 
 def test_labelled_tokens_teach_spans_of_several_words(spark):
-    rows = [(f"{prose(n, 5)} mud face {prose(-n, 5)}", [(len(prose(n, 5)) + 1, len(prose(n, 5)) + 9)]) for n in range(30)]
+    rows = [
+        (f"{prose(n, 5)} mud face {prose(-n, 5)}", [(len(prose(n, 5)) + 1, len(prose(n, 5)) + 9)]) for n in range(30)
+    ]
     rows += [(f"{prose(n, 5)} face {prose(n + 1, 3)} mud", None) for n in range(30)] + [(None, [None, (None, 2)])]
     model = train_from_spans(spark.createDataFrame(rows, "text string, spans array<struct<start int, end int>>"))
     spans = by_id(score_toxicity(documents(spark, ["oh mud face you", "face the mud"]), model), "toxic_spans")
@@ -52,7 +56,9 @@ def test_labelled_tokens_teach_spans_of_several_words(spark):
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 1), (1, 1)]])
 def test_one_class_or_none_teaches_nothing(spark, labels):
     docs = documents(spark, [prose(1, 20), prose(2, 20)])
-    assert by_id(score_toxicity(docs, train_from_documents(docs, spark.createDataFrame(labels, LABELS))), "toxicity") == [0, 0]
+    assert by_id(
+        score_toxicity(docs, train_from_documents(docs, spark.createDataFrame(labels, LABELS))), "toxicity"
+    ) == [0, 0]
 
 
 def test_held_out_accuracy_without_reading_held_out_labels(spark, sample, sample_labels):
