@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayloom.cli import main
 from assayloom.llm.decontamination import find_benchmark_items
 from assayloom.llm.frames import on_texts, settle
 from assayloom.llm.jaccard import drop_near_duplicates
@@ -66,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = settle(step(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"run": run}))
