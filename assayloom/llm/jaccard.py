@@ -113,15 +113,16 @@ def _least_overlap(size: Column, other_size: Column, threshold: Fraction) -> Col
     return F.call_function("div", (size + other_size) * threshold.numerator + whole - 1, F.lit(whole))
 
 
-def _in_prefix(matches: Column | int, threshold: Fraction) -> Column:
-    """Whether an entry lies in the prefix that a set needs for any partner."""
-    spare = F.col("size") * (threshold.denominator - threshold.numerator)
-    return F.col("place") < F.call_function("div", spare, F.lit(threshold.denominator)) + matches
+def _spare(partner_size: Column, threshold: Fraction) -> Column:
+    """How many of a set's shingles a partner of this size or more can lack."""
+    size = F.col("size")
+    by_any = F.call_function("div", size * (threshold.denominator - threshold.numerator), F.lit(threshold.denominator))
+    return F.least(size - _least_overlap(size, partner_size, threshold), by_any)
 
 
-def _in_short_prefix(matches: int, threshold: Fraction) -> Column:
-    """Whether an entry lies in the shorter prefix that a set needs for partners at least as large."""
-    return F.col("place") < F.col("size") - _least_overlap(F.col("size"), F.col("size"), threshold) + matches
+def _short_length(threshold: Fraction) -> Column:
+    """The longest prefix that a set needs for partners at least as large. Every match is in one of those."""
+    return F.least(_spare(F.col("size"), threshold) + MAX_MATCHES, "size")
 
 
 def _shared_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -132,7 +133,7 @@ def _shared_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     entries = sets.select("set_id", "size", "n_rare", F.posexplode("prefix").alias("place", "shingle"))
     entries = entries.withColumn("spread", F.when(F.col("place") >= F.col("n_rare"), F.col("set_id")))
     holders = Window.partitionBy("shingle", "spread")
-    can_match = (F.count("*").over(holders) > 1) & F.max(_in_short_prefix(MAX_MATCHES, threshold)).over(holders)
+    can_match = (F.count("*").over(holders) > 1) & F.max(F.col("place") < _short_length(threshold)).over(holders)
     kept = entries.withColumn("can_match", can_match).where("can_match OR spread IS NOT NULL")
     return kept.select("set_id", "size", "place", "shingle")
 
@@ -140,26 +141,33 @@ def _shared_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _plan_prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Per set that can have a partner: its entries, and the cheapest number of ``matches`` to require.
 
-    Reading the lists of a prefix costs their length. A candidate has to be on ``matches`` of them, so
-    that length over ``matches`` bounds the candidates to verify.
+    Reading the lists of a prefix costs their length. A candidate has to be on ``matches`` of them, so that
+    length over ``matches`` bounds the candidates to verify. An entry joins the prefix at ``from_matches``, which
+    follows from the smallest set on its list. ``shareable`` is the size less the shingles known to be unique.
     """
+    is_short = F.col("place") < _short_length(threshold)
     lists = entries.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.count_if(_in_short_prefix(MAX_MATCHES, threshold)).alias("short_holders")
+        F.count("*").alias("holders"), F.count_if(is_short).alias("short_holders"), F.min("size").alias("smallest")
+    )
+    entries = join_totals(entries, lists.where("holders > 1 AND short_holders > 0"), "shingle").withColumns(
+        {
+            "from_matches": F.col("place") - _spare(F.col("smallest"), threshold) + 1,
+            "rivals": F.when(is_short, F.col("holders") - 1).otherwise(F.col("short_holders")),
+        }
     )
-    entries = join_totals(entries, lists.where("holders > 1 AND short_holders > 0"), "shingle")
 
     def option(matches: int) -> Column:
-        rivals = F.when(_in_short_prefix(matches, threshold), F.col("holders") - 1)
-        read = F.sum(rivals.when(_in_prefix(matches, threshold), F.col("short_holders")).otherwise(0))
+        read = F.sum(F.when(F.col("from_matches") <= matches, F.col("rivals")).otherwise(0))
         cost = read + VERIFY_COST * F.col("size") * F.floor(read / matches)
         return F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
 
-    entry = F.struct("shingle", "place", (F.col("holders") > CROWD).alias("crowded"))
+    entry = F.struct("shingle", "place", "from_matches", (F.col("holders") > CROWD).alias("crowded"))
     plans = entries.groupBy("set_id", "size").agg(
-        F.least(*map(option, range(1, MAX_MATCHES + 1)))["matches"].alias("matches"), F.collect_list(entry).alias("entries")
+        F.least(*map(option, range(1, MAX_MATCHES + 1)))["matches"].alias("matches"),
+        (F.col("size") - _short_length(threshold) + F.count_if(is_short)).alias("shareable"),
+        F.collect_list(F.when(F.col("from_matches") <= MAX_MATCHES, entry)).alias("entries"),
     )
-    shares_enough = F.size("entries").cast("long") * threshold.denominator >= F.col("size") * threshold.numerator
-    return plans.where((F.size("entries") >= MAX_MATCHES) | shares_enough)
+    return plans.where(F.size("entries") >= F.least(F.col("size") - _spare(F.lit(0), threshold), F.lit(MAX_MATCHES)))
 
 
 def _leader_trials(plans: DataFrame) -> DataFrame:
@@ -176,8 +184,8 @@ def _candidate_pairs(plans: DataFrame, threshold: Fraction) -> DataFrame:
 
     On each list, only entries outside its largest star look for partners, so a star's own pairs are never formed.
     """
-    entries = plans.select("set_id", "size", "matches", "star", F.inline("entries")).drop("crowded")
-    entries = entries.where(_in_prefix(F.col("matches"), threshold))
+    entries = plans.select("set_id", "size", "shareable", "matches", "star", F.inline("entries"))
+    entries = entries.where("from_matches <= matches").drop("from_matches", "crowded")
     lists = entries.groupBy("shingle", "star").count().groupBy("shingle")
     lists = lists.agg(F.count("*").alias("stars"), F.max(F.struct("count", "star"))["star"].alias("home"))
     entries = join_totals(entries, lists.where("stars > 1"), "shingle")
@@ -187,8 +195,8 @@ def _candidate_pairs(plans: DataFrame, threshold: Fraction) -> DataFrame:
     needed = F.least("x.matches", "y.matches", overlap)
     meets = F.expr("x.shingle = y.shingle AND x.star != y.star AND (y.at_home OR x.set_id < y.set_id)")
     for side in "xy":
-        size = F.col(f"{side}.size")
-        meets &= (size >= overlap) & (F.col(f"{side}.place") < size - overlap + needed)
+        size, shareable, place = (F.col(f"{side}.{name}") for name in ("size", "shareable", "place"))
+        meets &= (shareable >= overlap) & (place < size - overlap + needed)
     met = entries.where("NOT at_home").alias("x").join(entries.alias("y"), meets)
     counted = met.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), needed.alias("needed")).count()
     return counted.where("count >= needed").select("a", "b")
