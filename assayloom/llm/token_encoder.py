@@ -25,6 +25,7 @@ from assayloom.llm.texts import (
 
 # The library is fastest on inputs of about this size.
 _CALL_BYTES = 1 << 10
+_REMEMBERED_BYTES = 16 << 20
 # Bytes that begin a character which is certainly not white space.
 _VISIBLE = bytes(0x21 <= value < 0x7F or 0xC3 <= value <= 0xE0 or value >= 0xE4 for value in range(256))
 # The contractions that the byte-level split pattern keeps together.
@@ -50,6 +51,7 @@ class TokenEncoder:
             tokens = _token_bytes(settings)
             self._pairs = BytePairs([*tokens.values(), *_CONTRACTIONS])
             self._token_sizes = np.array([len(tokens.get(number, b"")) for number in range(max(tokens) + 1)])
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
@@ -58,18 +60,31 @@ class TokenEncoder:
             return np.concatenate(ids), bounds_of([len(own) for own in ids])
         parts = as_bytes(well_formed(texts))
         raw, text_bounds = b"".join(parts), bounds_of([len(part) for part in parts])
-        is_cut = np.concatenate([*(self._cuts(b"".join(parts[rows])) for rows in block_slices(np.diff(text_bounds))), [True]])
+        is_cut = np.append(self._cuts(raw), True)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         words = cut(raw, cuts).dictionary_encode()
-        distinct = words.dictionary.view(pa.large_string())
-        spaced = pc.match_substring_regex(distinct, _SPACED_WORD).to_numpy(zero_copy_only=False)
-        groups = [self._encode_words(distinct.filter(spaced), True), self._encode_words(distinct.filter(~spaced), False)]
-        places = np.where(spaced, np.cumsum(spaced), spaced.sum() + np.cumsum(~spaced)).astype(np.int32) - 1
-        encoded = pa.concat_arrays(groups).take(places[words.indices.to_numpy()])
+        places = self._learn(words.dictionary.view(pa.large_string()))
+        encoded = self._known_ids.take(places.take(words.indices))
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode those of the distinct words that are new, and return the place of each among the known ones."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
+        is_spaced = pc.match_substring_regex(words, _SPACED_WORD).to_numpy(zero_copy_only=False)
+        for spaced in (True, False):
+            new = np.flatnonzero((places < 0) & (is_spaced == spaced))
+            places[new] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_arrays([self._known, words.take(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new), spaced)])
+        return pa.array(places)
+
     def _cuts(self, raw: bytes) -> np.ndarray:
         """Whether the text may be cut before each byte."""
         data, visible = np.frombuffer(raw, np.uint8), np.frombuffer(raw.translate(_VISIBLE), bool)

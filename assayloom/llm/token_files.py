@@ -32,8 +32,7 @@ from assayloom.sources.files import Folder
 
 SHARD_SCHEMA = "file string, id_bytes int, n_documents long, n_tokens long, first_id long, last_id long"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-# Large blocks repeat more of their words, each of which is encoded once per block.
-_ENCODING_BLOCK_BYTES = 12 << 20
+_ENCODING_BLOCK_BYTES = 4 << 20
 
 
 def write_token_files(
