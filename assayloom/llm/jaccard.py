@@ -42,7 +42,9 @@ class JaccardJoin(NamedTuple):
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, all_links: bool = True) -> JaccardJoin:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, all_links: bool = True
+) -> JaccardJoin:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     See ``ShingleSets`` for the sets. A group of near copies has a number of links that grows with its square.
@@ -72,17 +74,33 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     else:
         spokes = verified(_leader_trials(plans))
         stars = plans.join(spokes.select(F.col("a").alias("set_id"), "b"), "set_id", "left")
-        links = spokes.unionByName(verified(_candidate_pairs(stars.withColumn("star", F.coalesce("b", "set_id")), exact)))
+        stars = stars.withColumn("star", F.coalesce("b", "set_id"))
+        links = spokes.unionByName(verified(_candidate_pairs(stars, exact)))
 
     rows = summaries.select("doc_id", "size", "digest")
     least = rows.where(takes_part).groupBy("digest").agg(F.min("doc_id").alias("representative"))
     members = join_totals(rows.where(takes_part), least, "digest").unionByName(rows.where(~takes_part), True)
+    ends = "doc_a", "doc_b"
     return JaccardJoin(
         members.select("doc_id", F.col("size").alias("n_shingles"), "representative"),
-        links.select(F.least("doc_a", "doc_b").alias("doc_a"), F.greatest("doc_a", "doc_b").alias("doc_b"), "similarity"),
+        links.select(F.least(*ends).alias("doc_a"), F.greatest(*ends).alias("doc_b"), "similarity"),
     )
 
 
+def count_links(join: JaccardJoin) -> DataFrame:
+    """The ``members`` of a join with all links, each with ``n_links``: how many other rows it is similar to.
+
+    Copies count as links, but are never paired up to be counted.
+    """
+    members = settle(join.members)
+    copies = members.groupBy("representative").agg(F.count("*").alias("copies"))
+    both_ways = join.links.selectExpr("stack(2, doc_a, doc_b, doc_b, doc_a) AS (partner, representative)")
+    others = join_totals(both_ways, copies, "representative").select("partner", "copies")
+    totals = copies.withColumn("copies", F.col("copies") - 1).union(others).groupBy("representative")
+    linked = join_totals(members, totals.agg(F.sum("copies").alias("n_links")), "representative")
+    return members.where("representative IS NULL").withColumn("n_links", F.lit(0)).unionByName(linked)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per input row ``doc_id``, ``n_shingles`` and ``component_id``, the least id that a chain of links reaches.
 
@@ -174,7 +192,7 @@ def _leader_trials(plans: DataFrame) -> DataFrame:
     """For each set ``a`` with crowded shingles, the most typical set ``b`` that has one of them too."""
     crowded = plans.withColumn("shingles", F.filter("entries", lambda entry: entry["crowded"])["shingle"])
     rank = F.struct((F.size("shingles") / F.col("size")).alias("typicality"), "size", "set_id")
-    bids = crowded.select("set_id", rank.alias("rank"), "shingles").select("set_id", "rank", F.explode("shingles").alias("shingle"))
+    bids = crowded.withColumn("rank", rank).select("set_id", "rank", F.explode("shingles").alias("shingle"))
     offers = join_totals(bids.drop("rank"), bids.groupBy("shingle").agg(F.max("rank").alias("leader")), "shingle")
     return offers.groupBy(F.col("set_id").alias("a")).agg(F.max("leader")["set_id"].alias("b")).where("a != b")
 
@@ -206,7 +224,7 @@ def _verify(pairs: DataFrame, sources: DataFrame, width: int, threshold: Fractio
     """The pairs whose whole sets reach the threshold. Texts are smaller than their sets, so they travel instead."""
     hot = hot_keys(pairs, ["a", "b"])
     for side in "ab":
-        source = sources.select(F.col("set_id").alias(side), F.col("doc_id").alias(f"doc_{side}"), F.col("text").alias(f"text_{side}"))
+        source = sources.select("set_id", "doc_id", "text").toDF(side, f"doc_{side}", f"text_{side}")
         pairs = salted_join(pairs, source, side, hot[side], ["a", "b"], "inner")
 
     def compare(texts: pa.Array, others: pa.Array) -> dict[str, np.ndarray]:

@@ -1,6 +1,7 @@
 """The Jaccard join, against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -57,13 +58,15 @@ def test_groups_agree_with_all_pairs(spark, as_if_large, width, threshold):
 
 def test_the_full_join_has_every_link_between_different_sets(spark):
     sets = [shingles(text, 5) for text in tangled_texts()]
-    members, links = jaccard.jaccard_join(documents(spark, tangled_texts()))
+    members, links = join = jaccard.jaccard_join(documents(spark, tangled_texts()))
     representatives = [sets.index(own) if own else None for own in sets]
     assert by_id(members, "representative") == representatives
     expected = [
         (a, b) for a, b in plain_links(sets, Fraction(4, 5)) if (representatives[a], representatives[b]) == (a, b)
     ]
     assert sorted(links.collect()) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in expected]
+    degrees = Counter(end for link in plain_links(sets, Fraction(4, 5)) for end in link)
+    assert by_id(jaccard.count_links(join), "n_links") == [degrees[number] for number in range(len(sets))]
 
 
 def test_a_crowd_of_near_copies_costs_no_more_than_its_size(spark, monkeypatch):
