@@ -11,12 +11,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayloom.llm.arrays import bounds_of, mix, owners_of, true_runs
 from assayloom.llm.crf import Crf, Features, fit_crf, minimise
-from assayloom.llm.frames import annotate, row_key
+from assayloom.llm.frames import annotate, row_key, settle
 from assayloom.llm.texts import TextBlock, as_bytes, lists, shingle_hashes, structs, well_formed
 from assayloom.llm.toxic_cues import label_tokens
 
@@ -174,12 +174,9 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     sizes = docs.select("doc_id", row_key().alias("key"), F.octet_length("text").alias("size")).where("size > 0")
     labelled = sizes.join(labels.select("doc_id", F.col("toxic").cast("boolean")).dropna(), "doc_id")
     distinct = labelled.groupBy("key.hash").agg(*(F.max(name).alias(name) for name in ("key", "size", "toxic")))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy("hash"))
-    leading = sorted(distinct.withColumn("place", place).where(F.col("place") <= max_documents).collect())
-
-    chosen = []
+    distinct, chosen = settle(distinct), []
     for toxic in (False, True):
-        rows = [row for row in leading if row.toxic == toxic]
+        rows = distinct.where(F.col("toxic") == toxic).orderBy("hash").head(max_documents)
         chosen += [row for row, total in zip(rows, accumulate(row.size for row in rows)) if total - row.size < max_bytes]
     candidates = docs.where(F.expr(f"doc_id IN ({', '.join(str(row.key.id) for row in chosen) or 'NULL'})"))
     wanted = candidates.where(F.expr(f"xxhash64(text) IN ({', '.join(str(row.hash) for row in chosen) or 'NULL'})"))
