@@ -91,10 +91,10 @@ class _Words:
 
 
 def train_from_spans(examples: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
-    """Fit the model to short texts with labelled tokens: ``text``, and ``spans`` of ``start`` and ``end`` in code points.
+    """Fit the model to rows of a short ``text`` and its toxic ``spans``: ``start`` and ``end`` in code points.
 
-    At most ``max_examples`` rows are used, chosen by hash. Null texts and lists are empty, and incomplete spans ignored.
-    With this model, one toxic word makes a text toxic.
+    At most ``max_examples`` rows are used, chosen by hash. Null texts and lists are empty, and incomplete
+    spans are ignored. With this model, one toxic word makes a text toxic.
     """
     rows = examples.select("text", "spans").orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
     words = _Words(pa.array([row.text for row in rows], pa.string()))
@@ -120,7 +120,7 @@ def train_from_documents(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, a score from 0 to 1, and ``toxic_spans``, the runs of words that are more likely toxic than not.
+    """Add ``toxicity``, a score from 0 to 1, and ``toxic_spans``, the runs of words that are probably toxic.
 
     A span has a ``start`` and an exclusive ``end`` in code points, and its words' highest ``probability``.
     The score is a noisy-or of the words' marginals, times the model's ``severity`` for their sum.
@@ -177,7 +177,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     distinct, chosen = settle(distinct), []
     for toxic in (False, True):
         rows = distinct.where(F.col("toxic") == toxic).orderBy("hash").head(max_documents)
-        chosen += [row for row, total in zip(rows, accumulate(row.size for row in rows)) if total - row.size < max_bytes]
+        bytes_before = accumulate((row.size for row in rows), initial=0)
+        chosen += [row for row, used in zip(rows, bytes_before) if used < max_bytes]
     candidates = docs.where(F.expr(f"doc_id IN ({', '.join(str(row.key.id) for row in chosen) or 'NULL'})"))
     wanted = candidates.where(F.expr(f"xxhash64(text) IN ({', '.join(str(row.hash) for row in chosen) or 'NULL'})"))
     texts = dict(wanted.select(F.xxhash64("text"), "text").distinct().collect())
