@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayloom.functions.text import title_case
-from assayloom.operators.combine import stack_labelled
+from assayloom.operators.combine import stack, stack_labelled
 from assayloom.operators.conform import with_defaults
 from assayloom.plans.kpis import tables
 from assayloom.plans.model.cleaning import typed_invoices, typed_orders, typed_results
 from assayloom.plans.model.names import Directory
-from assayloom.session import concurrently
+from assayloom.session import step_starter
 from assayloom.sources.exports import export
 from assayloom.sources.listings import Source, read_listings
 from assayloom.sources.scratch import output_folder, stage
@@ -48,28 +48,31 @@ def kpi_dashboard_export(
         spark, source, "lab_users", "lab_orders", "lab_results", "invoices", "test_types"
     )
     directory = Directory(users, by_role)
-    # Several outputs read each listing, so its text is parsed only once.
-    facts = (
-        typed_orders(orders).select(*_ORDER_FACTS),
-        typed_results(results).select(*_RESULT_FACTS),
-        typed_invoices(invoices).select(*_INVOICE_FACTS),
-    )
-    orders, results, invoices = concurrently(spark, (partial(stage, rows) for rows in facts))
-
-    kpis = {
-        "kpi_summary": tables.headline_figures(orders, results, invoices),
-        "billing_kpis": tables.figures_by_patient(invoices, directory),
-        "doctor_kpis": tables.figures_by_doctor(orders, results, directory),
-        "nurse_kpis": tables.figures_by_nurse(results, directory),
-        "test_type_kpis": tables.figures_by_test(results, tests),
-    }
-    exports = (partial(export, rows, output_dir, name, "csv") for name, rows in kpis.items())
-    _, _, by_doctor, by_nurse, by_test = concurrently(spark, exports)
+    with step_starter(spark) as start:
+
+        def exported(name: str, figures: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+            return start(lambda: export(figures(), output_dir, name, "csv")).result
+
+        # Several outputs read each listing, so its text is parsed only once. Each waits only for what it reads.
+        result_facts = start(lambda: stage(typed_results(results).select(*_RESULT_FACTS))).result
+        order_facts = start(lambda: stage(typed_orders(orders).select(*_ORDER_FACTS))).result
+        invoice_facts = start(lambda: stage(typed_invoices(invoices).select(*_INVOICE_FACTS))).result
+        exports = [
+            exported("billing_kpis", lambda: tables.figures_by_patient(invoice_facts(), directory)),
+            exported("kpi_summary", lambda: tables.headline_figures(order_facts(), result_facts(), invoice_facts())),
+            exported("doctor_kpis", lambda: tables.figures_by_doctor(order_facts(), result_facts(), directory)),
+            exported("nurse_kpis", lambda: tables.figures_by_nurse(result_facts(), directory)),
+            exported("test_type_kpis", lambda: tables.figures_by_test(result_facts(), tests)),
+        ]
+        charts = {
+            "orders_by_month": _distinct_per_label(order_facts(), F.col("order_month"), "order_id"),
+            "invoice_status_split": _distinct_per_label(invoice_facts(), title_case("status"), "invoice_id"),
+        }
+        counted = stage(stack_labelled("chart", charts))
+    _, _, by_doctor, by_nurse, by_test = (written() for written in exports)
 
     charts = {
-        "orders_by_month": _distinct_per_label(orders, F.col("order_month"), "order_id"),
-        "invoice_status_split": _distinct_per_label(invoices, title_case("status"), "invoice_id"),
-        "publish_status_split": _publish_split(results),
+        "publish_status_split": _publish_split(result_facts()),
         "top_doctors_by_orders": _leaders(
             by_doctor, top, label="doctor_name", rank_by=["orders_created", "results_reviewed"], key="doctor_id"
         ),
@@ -82,8 +85,8 @@ def kpi_dashboard_export(
     }
     # A chart has a point per month, status or leader, which one task can number.
     position = F.row_number().over(Window.partitionBy("chart").orderBy(*_point_order()))
-    points = with_defaults(stack_labelled("chart", charts).withColumn("position", position), CHART_SCHEMA)
-    return export(points, output_dir, "charts", "parquet", partition_by="chart")
+    points = stack([counted, stack_labelled("chart", charts)]).withColumn("position", position)
+    return export(with_defaults(points, CHART_SCHEMA), output_dir, "charts", "parquet", partition_by="chart")
 
 
 def _point_order() -> list[Column]:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -43,11 +44,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def step_starter(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Gives a function from a step to its future. A step may wait for earlier ones, and the block waits for all."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        yield lambda step: pool.submit(inheritable_thread_target(spark)(step))
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at the same time, so that one's small stages do not leave the cluster idle.
 
     Returns their results in order. An error is raised only after all steps have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with step_starter(spark) as start:
+        running = [start(step) for step in steps]
     return [step.result() for step in running]
