@@ -21,6 +21,7 @@ from typing import Any
 _KINDS = {str: "string", bool: "boolean", list: "array", type(None): "null"}
 # Beyond the range of a double, a number keeps its exponent instead of being written out.
 _MAX_EXPONENT = 330
+_encode_plain = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":")).encode
 _SPACE = re.compile(r"[ \t\n\r]*")
 _HALF_PAIR = re.compile(r"\\ud[89a-f][\da-f]{2}", re.IGNORECASE)
 _ESCAPE = re.compile(rf"(\\\\|\\ud[89ab]..\\ud[c-f]..)|{_HALF_PAIR.pattern}", re.IGNORECASE)
@@ -64,6 +65,14 @@ def field_text(value: Any) -> str | None:
 
 def compact_json(value: Any) -> str:
     """JSON without spaces, with fields in their order and numbers in plain decimals: 12.0 gives ``12``."""
+    try:
+        return _encode_plain(value)
+    except (TypeError, RecursionError):
+        return _encode_any(value)
+
+
+def _encode_any(value: Any) -> str:
+    """For values that hold decimals, or are too deep for the standard encoder."""
     parts, unfinished = [], [(iter([("", value)]), "")]
     while unfinished:
         for lead, item in unfinished[-1][0]:
@@ -110,7 +119,7 @@ def _plain_text(value: Any) -> str:
 
 def _parse(text: str) -> Any:
     try:
-        return json.loads(text, parse_float=Decimal, parse_constant=_reject)
+        return json.loads(text, parse_float=_fraction, parse_constant=_reject)
     except json.JSONDecodeError:
         raise
     except (ValueError, InvalidOperation, RecursionError):
@@ -158,6 +167,14 @@ def parse_without_limits(text: str) -> Any:
     return top[0]
 
 
+def _fraction(text: str) -> int | float | Decimal:
+    """A built-in number if that prints as the text does without trailing zeros, else an exact decimal."""
+    digits, number = text.rstrip("0"), float(text)
+    if digits[-1] == "." and number:
+        return int(digits[:-1])
+    return number if "e" not in text and repr(number) == digits else Decimal(text)
+
+
 def _number(text: str) -> Decimal | _VastNumber:
     try:
         return Decimal(text)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from assayloom.functions import json_values
 from assayloom.functions.text import WHITE_SPACE
+from assayloom.operators.lookup import fits_broadcast
 from assayloom.sources.stored_table import output_table
 
 # Executors then need no copy of this library.
@@ -52,6 +53,9 @@ def distinct_responses(payloads: DataFrame) -> DataFrame:
 
     Not the repeated ids are broadcast but their hash buckets, of which there is a fixed number.
     """
+    if fits_broadcast(payloads):
+        # So little input is read by a single task, and a shuffle spreads the parsing.
+        return payloads.dropDuplicates(["payload_id"])
     bucket = F.xxhash64("payload_id").bitwiseAND(_REPEAT_BUCKETS - 1)
     repeated = payloads.groupBy("payload_id").count().where("count > 1").select(bucket.alias("_bucket")).distinct()
     alone, suspect = (payloads.join(F.broadcast(repeated), bucket == F.col("_bucket"), how) for how in ("anti", "semi"))
@@ -71,10 +75,15 @@ def unwrap_to_leaves(payloads: DataFrame) -> DataFrame:
 
 def unwrap_to_fields(payloads: DataFrame, names: Collection[str]) -> DataFrame:
     """Unwrap responses, with a text column per named field. Case and padding of field names are ignored."""
+    layout, spellings = None, ()
 
     def texts(record: dict) -> list[str | None]:
-        fields = {name.strip(WHITE_SPACE).lower(): value for name, value in record.items()}
-        return [json_values.field_text(fields.get(name)) for name in names]
+        nonlocal layout, spellings
+        # Most records spell their fields like the one before.
+        if record.keys() != layout:
+            layout, spelled = record.keys(), {name.strip(WHITE_SPACE).lower(): name for name in record}
+            spellings = [spelled.get(name) for name in names]
+        return [json_values.field_text(value) for value in map(record.get, spellings)]
 
     columns = {name: F.col("record")[place] for place, name in enumerate(names)}
     return _unwrap(payloads, texts, "array<string>").withColumns(columns).drop("record")

@@ -99,7 +99,7 @@ def test_depth_and_size_of_numbers_have_no_limit(spark, lab, out):
     assert tuples(ingest.json_flatten(spark, source).where("kind = 'array'"), "array_length") == [(1,)] * 2
 
 
-def test_only_repeated_bodies_are_shuffled(spark, lab):
+def test_only_repeated_bodies_are_shuffled(spark, lab, as_if_large):
     draw = random.Random(0)
     payloads = [
         {"payload_id": number, "dataset": "orders", "body": draw.randbytes(5000).hex()} for number in range(200)
