@@ -31,7 +31,7 @@ from assayloom.sources.formats import FORMAT_OPTIONS, READ_OPTIONS
 from assayloom.sources.scratch import output_folder
 
 # Ids grow over time, so a batch touches few ranges. Range numbers wrap around, which bounds the number of folders.
-RANGE_BITS = 24
+RANGE_BITS = 22
 MAX_RANGES = 1024
 _RANGE = "id_range"
 
@@ -103,7 +103,7 @@ class StoredTable:
         return self._scan(self._state.folders)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """Only the ranges in which the ids of ``rows`` lie, or the whole table if it has no ranges."""
+        """Only the ranges in which the ids of ``rows`` lie, or the whole table if it is not divided."""
         return self._scan(self._folders_near(rows))
 
     def create_if_missing(
@@ -215,7 +215,7 @@ class StoredTable:
         return F.pmod(F.shiftright(whole, RANGE_BITS), F.lit(MAX_RANGES))
 
     def _folders_near(self, rows: DataFrame) -> set[str]:
-        if not self._state.ranged_by or not self._state.folders:
+        if not self._state.ranged_by or len(self._state.folders) < 2:
             return set(self._state.folders)
         wanted = {f"{_RANGE}={number}" for (number,) in rows.select(self._range()).distinct().collect()}
         return {name for name in self._state.folders if name.rpartition("/")[2] in wanted}
