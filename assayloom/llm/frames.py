@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from assayloom.llm.texts import BLOCK_BYTES, block_slices, byte_lengths
 from assayloom.sources.scratch import stage
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -38,6 +39,15 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Let Spark send 8 MB at a time to Python, unless the session has a setting of its own.
+
+    The operators work in smaller blocks anyway, and both processes hold several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[..., Mapping[str, Any]],
@@ -51,6 +61,7 @@ def annotate(
     ``compute`` gets one Arrow array per input and returns the new columns by name. A block holds about
     ``block_size`` of the first input, as ``size_of`` measures it, so memory does not follow Spark's batch size.
     """
+    prefer_small_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from assayloom.llm.arrays import merge_spans, run_starts
-from assayloom.llm.frames import annotate, row_key, settle, unused_name
+from assayloom.llm.frames import annotate, prefer_small_batches, row_key, settle, unused_name
 from assayloom.llm.stretches import Anchoring, Copies, Stretch, repeated_parts
 from assayloom.llm.texts import TextBlock, as_bytes, in_blocks
 from assayloom.session import shuffle_partitions
@@ -66,6 +66,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts, schema = docs.select(row_key().alias("key"), "text").select("key.*", "text"), from_arrow_schema(_ROW)
+    prefer_small_batches(docs.sparkSession)
     crowded = frozenset()
     while True:
         outlines = settle(texts.mapInArrow(partial(_outline_texts, length=min_bytes, crowded=crowded), schema))

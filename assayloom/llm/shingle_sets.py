@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayloom.llm.arrays import bounds_of, owners_of, ranges, run_starts, true_runs
-from assayloom.llm.frames import annotate, settle
+from assayloom.llm.frames import annotate, prefer_small_batches, settle
 from assayloom.llm.texts import WHITE_SPACE, TextBlock, as_bytes, block_slices, byte_lengths, lists, shingle_hashes
 
 # The commonest shingles go to every executor, at nine bytes each. All others count as equally rare.
@@ -101,6 +101,7 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
                     yield repeats(run)
         yield repeats(run)
 
+    prefer_small_batches(texts.sparkSession)
     counts = texts.select("text").mapInArrow(count, "shingle long, count long")
     counts = counts.groupBy("shingle").agg(F.sum("count").alias("count")).where(F.col("count") >= MIN_COMMON_COUNT)
     levels = settle(counts.select("shingle", F.log2("count").cast("byte").alias("level")))
