@@ -27,11 +27,23 @@ def format_preferences(
     rejected: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """``format_rated_turns`` for versions that lie in two tables of ``conv_id``, ``turn``, ``role`` and ``text``."""
+    better, worse = (
+        turns.select("conv_id", "turn", "role", "text", F.lit(is_chosen).alias("is_chosen"))
+        for turns, is_chosen in ((chosen, True), (rejected, False))
+    )
+    return format_rated_turns(better.union(worse), template, turns_per_part)
+
+
+def format_rated_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render what two versions of a conversation share as one prompt, and the rest as two masked completions.
 
-    Both inputs have a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
-    The prompt is the longest run of leading turns that agree in number, role and text. Returns:
+    The input has a row per turn and version: ``conv_id``, ``is_chosen``, ``turn``, ``role`` and ``text``; other
+    columns are ignored. The prompt is the longest run of leading turns that agree in number, role and text.
+    Texts are shuffled once. Returns:
 
     * ``conv_id`` and ``part``. Each ``turns_per_part`` turn numbers make a part, so an ordinary conversation
       is one row, and no task has to hold an endless one. Its parts, joined in order, give the whole.
@@ -43,11 +55,11 @@ def format_preferences(
 
     A null text is empty, a null role is ``template.missing_role``, and turns without a number come last.
     Equal rows count once, and turns with one number are ordered by role and text. Rows without a ``conv_id``
-    belong to no conversation. Equal versions give empty completions, and a missing version an empty prompt.
+    or ``is_chosen`` belong to no version. Equal versions give empty completions, and a missing version an empty
+    prompt. An empty table gives no rows.
     """
-    sides = _turns(chosen, template, True).unionByName(_turns(rejected, template, False))
-    part = F.call_function("div", F.col("item.turn"), F.lit(turns_per_part))
-    parts = sides.groupBy("conv_id", part.alias("part")).agg(
+    items = _items(turns, template, turns_per_part)
+    parts = items.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_set(F.when(F.col("is_chosen"), F.col("item")))).alias("chosen"),
         F.sort_array(F.collect_set(F.when(~F.col("is_chosen"), F.col("item")))).alias("rejected"),
     )
@@ -62,7 +74,9 @@ def format_preferences(
         .when(F.col("part") == F.col("fork.part"), F.col("fork_place"))
         .otherwise(F.size("chosen"))
     )
-    split = join_totals(parts, forks, "conv_id").withColumn("shared", shared)
+    # Each fork is sent to its parts, which stay where the grouping has put them.
+    forks = join_totals(items.select("conv_id", "part").distinct(), forks, "conv_id")
+    split = parts.join(forks.hint("shuffle_hash"), ["conv_id", "part"]).withColumn("shared", shared)
     split = split.withColumns(
         {"prompt": F.slice("chosen", 1, F.col("shared"))}
         | {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in ("chosen", "rejected")}
@@ -77,14 +91,17 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, template: ChatTemplate, is_chosen: bool) -> DataFrame:
+def _items(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    # A join key that may be null would get a filter of its own, and with it a second shuffle of the texts.
+    part = F.coalesce(F.call_function("div", number, F.lit(turns_per_part)), F.lit(0))
     item = F.struct(
-        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
+        number.alias("turn"),
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    known = conversations.where(F.col("conv_id").isNotNull())
-    return known.select("conv_id", item.alias("item"), F.lit(is_chosen).alias("is_chosen"))
+    known = turns.where("conv_id IS NOT NULL AND is_chosen IS NOT NULL")
+    return known.select("conv_id", part.alias("part"), item.alias("item"), "is_chosen")
 
 
 def _position(place: Column) -> Column:

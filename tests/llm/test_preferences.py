@@ -6,7 +6,7 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
-from assayloom.llm.preferences import ChatTemplate, format_preferences
+from assayloom.llm.preferences import ChatTemplate, format_preferences, format_rated_turns
 from tests.llm.corpus import plan_of
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -72,5 +72,14 @@ def test_odd_conversations_agree_with_plain_python(spark, as_if_large, turns_per
         assert {part.trainable for part in parts} == {all(answers(turns[len(prompt) :]) for turns in sides.values())}
 
 
+def test_rated_turns_cross_one_shuffle_and_unrated_ones_are_left_out(spark, as_if_large, out):
+    rows = [(1, 0, "user", "hi", is_chosen) for is_chosen in (True, False)]
+    rows += [(1, 1, "assistant", "yes", True), (1, 1, "assistant", "no", False), (2, 0, "user", "unrated", None)]
+    spark.createDataFrame(rows, f"{TURNS}, is_chosen boolean").write.parquet(out)
+    pairs = format_rated_turns(spark.read.parquet(out), PLAIN)
+    assert [pair[:5] for pair in pairs.collect()] == [(1, 0, "<user>hi|", "<assistant>yes|", "<assistant>no|")]
+    assert plan_of(pairs).partition("Initial Plan")[0].count("[partial_collect_set") == 1
+
+
 def test_no_conversations(spark):
     assert format_preferences(*[spark.createDataFrame([], TURNS)] * 2).collect() == []
