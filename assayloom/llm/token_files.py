@@ -68,8 +68,9 @@ def write_token_files(
                 index = _fill_shard(writer, chain([first], blocks), shard_tokens)
             yield pa.RecordBatch.from_pylist([{"file": name, "id_bytes": id_type.itemsize, **_totals(index)}], schema)
 
-    order = ["doc_id", F.xxhash64("text")]
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    # Equal rows may stand in any order, so their origin lets a much-repeated one be divided among tasks.
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
     ordered = rows.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(write_shards, SHARD_SCHEMA).withColumn("sequence", F.monotonically_increasing_id())
     shards.write.parquet(f"{folder}/manifest")

@@ -116,6 +116,14 @@ def test_a_reader_touches_only_the_frames_it_needs(spark, tokenizer, out, settin
         read_token_files(spark, out).collect()
 
 
+def test_a_much_repeated_row_is_divided_among_shards(spark, tokenizer, out):
+    copies = spark.range(0, 400, 1, 4).select(F.lit(7).alias("doc_id"), F.lit("again").alias("text"))
+    write_token_files(copies, out, tokenizer_file(BYTE_LEVEL_TOKENIZER), 0)
+    assert [shard.n_documents for shard in spark.read.parquet(f"{out}/manifest").collect()] == [100] * 4
+    ids = [*plain_ids(tokenizer, "again"), 0]
+    assert sorted(read_token_files(spark, out).collect()) == [(7, n * len(ids), len(ids), ids) for n in range(400)]
+
+
 def test_an_empty_corpus_is_written_once(spark, out):
     write_token_files(documents(spark, []), out, tokenizer_file(BYTE_LEVEL_TOKENIZER), 0)
     assert read_token_files(spark, out).collect() == []
