@@ -59,9 +59,14 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
-def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
-    """Read loosely typed input: names are normalized, and what is missing or unreadable becomes null."""
+def conform(rows: DataFrame, schema: StructType | str, keep_extra: bool = False) -> DataFrame:
+    """Read loosely typed input: names are normalized, and what is missing or unreadable becomes null.
+
+    Columns that ``schema`` lacks are dropped or, with ``keep_extra``, follow the declared ones with their own types.
+    """
     rows, schema = normalize_names(rows), as_struct(schema)
+    if keep_extra:
+        schema = StructType([*schema, *(field for field in rows.schema if field.name not in schema.names)])
     converted = {
         field.name: _converted(rows.schema[field.name], field.dataType)
         for field in schema

@@ -44,14 +44,14 @@ def read_as_stored(spark: SparkSession, source: Source, name: str, expected: Ite
     return StoredTable(spark, folder.child(name)).read()
 
 
-def read_listing(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """A listing under its declared schema.
+def read_listing(spark: SparkSession, source: Source, name: str, keep_extra: bool = False) -> DataFrame:
+    """A listing under its declared schema, followed by its other columns if ``keep_extra``.
 
     Column names are trimmed and lower-cased, a missing column reads as null, and a column of
     another type is converted, so exports from other tools work as they are.
     """
     declared = as_struct(LISTING_SCHEMAS[name])
-    return conform(read_as_stored(spark, source, name, expected=declared), declared)
+    return conform(read_as_stored(spark, source, name, expected=declared), declared, keep_extra)
 
 
 def read_listings(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:

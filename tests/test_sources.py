@@ -57,6 +57,14 @@ def test_a_column_that_only_later_files_have_is_read(spark, tmp_path):
     assert sorted(tuples(read_listing(spark, str(tmp_path), "students"), "id", "name")) == [(1, None), (2, "Bo")]
 
 
+def test_extra_columns_can_stay_while_missing_ones_are_padded(spark):
+    source = {"care_assignments": spark.createDataFrame([([4], "7", "night")], ["ward.no", "Doctor_User_ID", " Shift"])}
+    declared = ["doctor_user_id", "patient_user_id", "active"]
+    assert read_listing(spark, source, "care_assignments").columns == declared
+    wide = read_listing(spark, source, "care_assignments", keep_extra=True)
+    assert (wide.columns, wide.collect()) == ([*declared, "ward.no", "shift"], [(7, None, None, [4], "night")])
+
+
 def test_a_tables_life(spark, out, rows):
     table = StoredTable(spark, out).drop().create_if_missing(SCHEMA)
     table.append(rows((1, "a")))
