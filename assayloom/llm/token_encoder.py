@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ class TokenEncoder:
             tokens = _token_bytes(settings)
             self._pairs = BytePairs([*tokens.values(), *_CONTRACTIONS])
             self._token_sizes = np.array([len(tokens.get(number, b"")) for number in range(max(tokens) + 1)])
-            self._forget()
+            self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
@@ -69,20 +70,24 @@ class TokenEncoder:
         encoded = self._known_ids.take(places.take(words.indices))
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
-
     def _learn(self, words: pa.Array) -> pa.Array:
         """Encode those of the distinct words that are new, and return the place of each among the known ones."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
-        is_spaced = pc.match_substring_regex(words, _SPACED_WORD).to_numpy(zero_copy_only=False)
+        # Common words turn up early, so the older half is the one worth keeping.
+        kept = len(self._known) // 2 if self._known.nbytes > _REMEMBERED_BYTES else len(self._known)
+        known, known_ids = [self._known[:kept]], [self._known_ids[:kept]]
+        # The hash table is built over a block's words, which are far fewer than the known ones.
+        in_block = pc.index_in(known[0], words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
+
+        unknown = np.flatnonzero(places < 0)
+        is_spaced = pc.match_substring_regex(words.take(unknown), _SPACED_WORD).to_numpy(zero_copy_only=False)
         for spaced in (True, False):
-            new = np.flatnonzero((places < 0) & (is_spaced == spaced))
-            places[new] = len(self._known) + np.arange(len(new))
-            self._known = pa.concat_arrays([self._known, words.take(new)])
-            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new), spaced)])
+            new = unknown[is_spaced == spaced]
+            places[new] = sum(map(len, known)) + np.arange(len(new))
+            known.append(words.take(new))
+            known_ids.append(self._encode_words(known[-1], spaced))
+        self._known, self._known_ids = pa.concat_arrays(known), pa.concat_arrays(known_ids)
         return pa.array(places)
 
     def _cuts(self, raw: bytes) -> np.ndarray:
@@ -110,6 +115,12 @@ class TokenEncoder:
         return np.array(encoding.ids, np.uint32)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> TokenEncoder:
+    """This process's encoder. Spark reuses its Python workers, so the words that one task learned serve the next."""
+    return TokenEncoder(definition)
+
+
 def _byte_symbols() -> dict[int, int]:
     """A byte-level vocabulary writes printable bytes as themselves, and the rest in order from U+0100."""
     hidden = [value for value in range(256) if value == ord(" ") or not chr(value).isprintable()]

@@ -24,9 +24,10 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from assayloom.llm.arrays import bounds_of
+from assayloom.llm.frames import prefer_small_batches
 from assayloom.llm.seekable import SeekableReader, SeekableWriter
 from assayloom.llm.texts import block_slices, byte_lengths, cut, lists
-from assayloom.llm.token_encoder import TokenEncoder
+from assayloom.llm.token_encoder import shared_encoder
 from assayloom.session import shuffle_partitions
 from assayloom.sources.files import Folder
 
@@ -52,6 +53,7 @@ def write_token_files(
     corpus without shards. A folder that already has a manifest is refused.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     folder = Folder(spark, path).path
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
@@ -112,9 +114,8 @@ def _encoded_blocks(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, id_type: np.dtype
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The index entries and ids of one block of documents after another."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or TokenEncoder(definition)
+        encoder = shared_encoder(definition)
         for rows in block_slices(byte_lengths(batch["text"]), _ENCODING_BLOCK_BYTES):
             doc_ids, (ids, bounds) = batch["doc_id"][rows], encoder.encode(batch["text"][rows])
             entries = np.empty(len(doc_ids), INDEX_ENTRY)

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from assayloom.llm import token_files
+from assayloom.llm import token_encoder, token_files
 from assayloom.llm.queries import BYTE_LEVEL_TOKENIZER, token_file_report, tokenizer_file
 from assayloom.llm.seekable import CorruptFileError, SeekableReader, SeekableWriter
 from assayloom.llm.token_encoder import TokenEncoder
@@ -46,6 +46,12 @@ def test_cutting_into_words_changes_no_id(tokenizer, encoder, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_forgetting_words_changes_no_id(tokenizer, encoder, monkeypatch):
+    monkeypatch.setattr(token_encoder, "_REMEMBERED_BYTES", 2000)
+    for text in (prose(seed % 5, 300) for seed in range(20)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(tokenizer, text)
+
+
 def test_frames_are_independent_checked_and_standard():
     content, sink = np.random.default_rng(0).bytes(1000), io.BytesIO()
     writer = SeekableWriter(sink, frame_bytes=128, level=3)
