@@ -64,7 +64,8 @@ def jaccard_join(
     sets = keep_first(summaries.where(takes_part), ["digest"], ["doc_id", "set_id"])
     plans = settle(_plan_prefixes(settle(_shared_entries(sets, exact)), exact))
     wanted = summaries.select("set_id", "doc_id", "text_hash").join(plans, "set_id", "left_semi")
-    sources = settle(texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
+    # Reducing by the join's own keys would keep adaptive execution from splitting a much-repeated row.
+    sources = settle(texts.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["set_id"]))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return settle(_verify(settle(pairs), sources, shingle_words, exact))
@@ -119,10 +120,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Of rows that share that id, the one with the greatest text stays. Blank texts and null ids form no groups and stay.
     """
     groups, helper = near_duplicate_groups(docs, shingle_words, threshold), unused_name(docs, "helper")
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(helper))
-    firsts = docs.where("doc_id IS NOT NULL").join(settle(copies), F.col("doc_id") == F.col(helper), "left_anti")
+    copies = settle(groups.where("doc_id != component_id").select(F.col("doc_id").alias(helper)).distinct())
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    return firsts.withColumn(helper, place).where(F.col(helper) == 1).drop(helper).union(docs.where("doc_id IS NULL"))
+    firsts = docs.where("doc_id IS NOT NULL").withColumn(helper, place).where(F.col(helper) == 1).drop(helper)
+    # Spark would move an anti join ahead of the reduction, and send all rows of a hot id to one task.
+    kept = firsts.join(copies, F.col("doc_id") == F.col(helper), "left").where(F.col(helper).isNull())
+    return kept.drop(helper).union(docs.where("doc_id IS NULL"))
 
 
 def _least_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assayloom.llm import jaccard
 from assayloom.llm.queries import near_duplicate_report
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, plan_of, prose
 
 
 def shingles(text, width):
@@ -89,6 +89,15 @@ def test_odd_ids_columns_and_long_texts(spark):
     ]
 
 
+def test_a_hot_id_is_reduced_before_it_is_shuffled(spark, as_if_large):
+    text, other = prose(1, 100), prose(2, 100)
+    docs = documents(spark, [text] * 600 + [edited(text, 1, 1), other], [3] * 300 + [5] * 300 + [8, 9])
+    kept = jaccard.drop_near_duplicates(docs)
+    assert by_id(kept, "doc_id", "text") == [(3, text), (9, other)]
+    _, reduction, ahead = plan_of(kept).partition("row_number(), 1, Partial")
+    assert reduction and "Exchange" not in ahead.partition("Scan")[0]
+
+
 def test_an_empty_table(spark):
     assert jaccard.drop_near_duplicates(documents(spark, [])).collect() == []
 
