@@ -5,13 +5,16 @@ share ``k`` more. Each document lengthens its prefix for as long as the verifica
 to save outweigh the longer lists that it has to read.
 
 Equal sets are joined once. Near copies would still make all pairs, so the holders of a crowded shingle
-are first verified against one leader. Those who pass form a star and are never paired with each other;
-all other pairs go through the filter as usual, so no connection is lost.
+are first verified against a leader, and those who fail against another. Sets that are connected in this way form
+a star and are never paired with each other; all other pairs go through the filter, so no connection is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from itertools import count
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +31,8 @@ from assayloom.operators.lookup import hot_keys, salted_join
 MAX_MATCHES = 8
 # A shingle in more prefixes than this is crowded.
 CROWD = 8
+# A further trial of leaders pays if the crowded lists would form more pairs than this per entry.
+PAIRS_PER_ENTRY = 16
 # What it costs to fetch and compare one shingle, in units of one entry read from a list.
 VERIFY_COST = 0.05
 
@@ -73,10 +78,8 @@ def jaccard_join(
     if all_links:
         links = verified(_candidate_pairs(plans.withColumn("star", F.col("set_id")), exact))
     else:
-        spokes = verified(_leader_trials(plans))
-        stars = plans.join(spokes.select(F.col("a").alias("set_id"), "b"), "set_id", "left")
-        stars = stars.withColumn("star", F.coalesce("b", "set_id"))
-        links = spokes.unionByName(verified(_candidate_pairs(stars, exact)))
+        spokes, roots = _gather_stars(plans, verified, exact)
+        links = spokes.unionByName(verified(_candidate_pairs(_with_stars(plans, roots), exact)))
 
     rows = summaries.select("doc_id", "size", "digest")
     least = rows.where(takes_part).groupBy("digest").agg(F.min("doc_id").alias("representative"))
@@ -191,13 +194,56 @@ def _plan_prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return plans.where(F.size("entries") >= F.least(F.col("size") - _spare(F.lit(0), threshold), F.lit(MAX_MATCHES)))
 
 
-def _leader_trials(plans: DataFrame) -> DataFrame:
-    """For each set ``a`` with crowded shingles, the most typical set ``b`` that has one of them too."""
+def _gather_stars(
+    plans: DataFrame, verified: Callable[[DataFrame], DataFrame], threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Verified links from the sets with crowded shingles to leaders, and the ``component_roots`` of those links.
+
+    The most typical set of each list leads first. That may be an excerpt or another version, which the crowd does
+    not resemble. So the sets outside a list's largest star go on to leaders chosen by hash, for as long as each
+    trial halves the pairs that are left. A trial verifies at most one pair per set.
+    """
     crowded = plans.withColumn("shingles", F.filter("entries", lambda entry: entry["crowded"])["shingle"])
-    rank = F.struct((F.size("shingles") / F.col("size")).alias("typicality"), "size", "set_id")
-    bids = crowded.withColumn("rank", rank).select("set_id", "rank", F.explode("shingles").alias("shingle"))
-    offers = join_totals(bids.drop("rank"), bids.groupBy("shingle").agg(F.max("rank").alias("leader")), "shingle")
-    return offers.groupBy(F.col("set_id").alias("a")).agg(F.max("leader")["set_id"].alias("b")).where("a != b")
+    typicality = (F.size("shingles") / F.col("size")).alias("merit")
+    entries = crowded.select("set_id", "size", typicality, F.explode("shingles").alias("shingle"))
+    alone = entries.withColumn("star", F.col("set_id"))
+    spokes, pairs_before = verified(_leader_trials(alone, alone, threshold)), inf
+    for seed in count():
+        roots = component_roots(spokes.select("a", "b"))
+        placed = _with_stars(entries, roots).withColumn("merit", F.xxhash64("set_id", F.lit(seed)))
+        lists = _homes(placed)
+        pairs, n_entries = lists.agg(F.sum(F.col("strays") * F.col("holders").cast("double")), F.sum("holders")).first()
+        if not pairs or not PAIRS_PER_ENTRY * n_entries < pairs <= pairs_before / 2:
+            return spokes, roots
+        strays = join_totals(placed, lists.where("strays > 0"), "shingle").where("star != home")
+        spokes, pairs_before = spokes.unionByName(verified(_leader_trials(strays, placed, threshold))), pairs
+
+
+def _with_stars(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    stars = sets.join(roots.toDF("set_id", "star"), "set_id", "left")
+    return stars.withColumn("star", F.coalesce("star", "set_id"))
+
+
+def _homes(entries: DataFrame) -> DataFrame:
+    """Per list its ``holders``, its largest star ``home``, and the number of ``strays`` outside that star."""
+    stars = entries.groupBy("shingle", "star").count()
+    return stars.groupBy("shingle").agg(
+        F.sum("count").alias("holders"),
+        F.max(F.struct("count", "star"))["star"].alias("home"),
+        (F.sum("count") - F.max("count")).alias("strays"),
+    )
+
+
+def _leader_trials(followers: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each follower ``a``, the set ``b`` of another star and a fitting size that leads most of its lists.
+
+    A list is led by the one of its ``entries`` with the highest ``merit``.
+    """
+    leaders = entries.groupBy("shingle").agg(F.max(F.struct("merit", "size", "set_id", "star")).alias("leader"))
+    sizes = F.col("size"), F.col("leader.size")
+    fits = (F.col("star") != F.col("leader.star")) & (F.least(*sizes) >= _least_overlap(*sizes, threshold))
+    votes = join_totals(followers, leaders, "shingle").where(fits).groupBy(F.col("set_id").alias("a"), "leader").count()
+    return votes.groupBy("a").agg(F.max(F.struct("count", "leader"))["leader"]["set_id"].alias("b"))
 
 
 def _candidate_pairs(plans: DataFrame, threshold: Fraction) -> DataFrame:
@@ -207,10 +253,8 @@ def _candidate_pairs(plans: DataFrame, threshold: Fraction) -> DataFrame:
     """
     entries = plans.select("set_id", "size", "shareable", "matches", "star", F.inline("entries"))
     entries = entries.where("from_matches <= matches").drop("from_matches", "crowded")
-    lists = entries.groupBy("shingle", "star").count().groupBy("shingle")
-    lists = lists.agg(F.count("*").alias("stars"), F.max(F.struct("count", "star"))["star"].alias("home"))
-    entries = join_totals(entries, lists.where("stars > 1"), "shingle")
-    entries = settle(entries.withColumn("at_home", F.col("star") == F.col("home")).drop("stars", "home"))
+    entries = join_totals(entries, _homes(entries).where("strays > 0").select("shingle", "home"), "shingle")
+    entries = settle(entries.withColumn("at_home", F.col("star") == F.col("home")).drop("home"))
 
     overlap = _least_overlap(F.col("x.size"), F.col("y.size"), threshold)
     needed = F.least("x.matches", "y.matches", overlap)

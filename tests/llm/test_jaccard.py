@@ -69,14 +69,30 @@ def test_the_full_join_has_every_link_between_different_sets(spark):
     assert by_id(jaccard.count_links(join), "n_links") == [degrees[number] for number in range(len(sets))]
 
 
-def test_a_crowd_of_near_copies_costs_no_more_than_its_size(spark, monkeypatch):
-    verified, verify = [], jaccard._verify
-    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs in each verification."""
+    counts, verify = [], jaccard._verify
+    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: counts.append(pairs.count()) or verify(pairs, *rest))
+    return counts
+
+
+def test_a_crowd_of_near_copies_costs_no_more_than_its_size(spark, verified):
     texts = [edited(prose(1, 200), seed, seed % 3) for seed in range(900)]
     assert set(by_id(jaccard.near_duplicate_groups(documents(spark, texts)), "component_id")) == {0}
     assert sum(verified) < len(texts)
 
 
+def test_excerpts_and_a_rival_version_do_not_make_a_crowd_quadratic(spark, verified):
+    words = prose(1, 200).split()
+    versions = " ".join(words), " ".join(words[:160] + prose(2, 40).split())
+    excerpts = [" ".join(words[start : start + 40]) for start in range(0, 161, 20)]
+    texts = [*(edited(versions[seed % 8 == 0], seed, 1) for seed in range(400)), *excerpts]
+    groups = jaccard.near_duplicate_groups(documents(spark, texts))
+    assert by_id(groups, "n_shingles", "component_id") == plain_groups(texts)
+    assert sum(verified) < 3 * len(texts)
+
+
 def test_odd_ids_columns_and_long_texts(spark):
     long, other = prose(1, 200_000), prose(2, 50)
     texts, ids = [long, edited(long, 1, 500), other, other, other, "same id", None, None], [9, 4, 7, 7, None, 7, 1, 2]
