@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -45,20 +47,24 @@ def find_benchmark_items(
     little. Each item is reported once, at its best and then first window, with ``first_word`` counted from 0.
 
     The benchmark goes to the executors in shares of at most ``index_bytes`` plus one item, with a pass over the
-    documents for each. No document is shuffled.
+    texts for each. With one share, no document is shuffled. With more, each pass writes only its matches, and
+    these are joined to the documents once.
 
     Texts and items that are null or shorter than a shingle match nothing. Repeated items count once, and a null
     ``item_id`` is reported as null. Rows are searched alone and whole, however long or repeated; other columns
     pass through unless they have one of these names.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
-    found = unused_name(docs, "found")
-    docs = docs.withColumn("matches", F.array().cast(_MATCHES_TYPE))
-    for number, share in enumerate(_shares(items, index_bytes)):
-        index = _BenchmarkIndex(share.collect(), matching)
-        docs = annotate(settle(docs) if number else docs, index.searcher(found), ["text"], f"{found} {_MATCHES_TYPE}")
-        docs = docs.withColumn("matches", F.sort_array(F.concat("matches", found))).drop(found)
-    return docs.withColumn("contaminated", F.size("matches") > 0)
+    shares = _shares(items, index_bytes)
+
+    def search(rows: DataFrame, share: DataFrame) -> DataFrame:
+        return annotate(rows, _BenchmarkIndex(share.collect(), matching).search, ["text"], f"matches {_MATCHES_TYPE}")
+
+    if len(shares) == 1:
+        found = search(docs, *shares)
+    else:
+        found = _with_all_matches(docs, (search(docs.select("text"), share) for share in shares))
+    return found.withColumns({"matches": F.sort_array("matches"), "contaminated": F.size("matches") > 0})
 
 
 def _shares(items: DataFrame, index_bytes: int) -> list[DataFrame]:
@@ -66,9 +72,20 @@ def _shares(items: DataFrame, index_bytes: int) -> list[DataFrame]:
     while True:
         share = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
         sizes = items.groupBy(share).agg((F.sum(size) - F.max(size)).alias("size"))
-        if sizes.where(F.col("size") > index_bytes).isEmpty():
+        largest = sizes.agg(F.max("size")).first()[0] or 0
+        if largest <= index_bytes:
             return [items.where(share == number) for number in range(count)]
-        count *= 2
+        count = ceil(count * largest / index_bytes)
+
+
+def _with_all_matches(docs: DataFrame, passes: Iterator[DataFrame]) -> DataFrame:
+    """Give each document the ``matches`` of its text in all passes, which run one after the other."""
+    digest, key, found = F.sha2("text", 256), unused_name(docs, "digest"), unused_name(docs, "found")
+    hits = (rows.where(F.size("matches") > 0).select(digest.alias(key), "matches") for rows in passes)
+    staged = reduce(DataFrame.union, (settle(rows.dropDuplicates([key])) for rows in hits))
+    merged = settle(staged.groupBy(key).agg(F.flatten(F.collect_list("matches")).alias(found)))
+    joined = docs.join(merged, digest == F.col(key), "left")
+    return joined.withColumn("matches", F.coalesce(found, F.array().cast(_MATCHES_TYPE))).drop(key, found)
 
 
 class _Shingles:
@@ -112,11 +129,8 @@ class _BenchmarkIndex:
             numbers = np.flatnonzero(self._items.counts == length)
             self._by_length[length] = numbers, HammingIndex(prints[numbers], matching.radius, matching.blocks)
 
-    def searcher(self, name: str):
-        """A function for ``annotate`` that returns the matches under ``name``."""
-        return lambda texts: {name: self._search(texts)}
-
-    def _search(self, texts: pa.Array) -> list[list[tuple]]:
+    def search(self, texts: pa.Array) -> dict[str, list]:
+        """The ``matches`` of each text."""
         shingles = _Shingles(as_strings(texts), self._matching.shingle_words)
         owners, best = owners_of(shingles.counts), [{} for _ in range(len(texts))]
         for start, length, item in self._candidates(shingles, owners):
@@ -125,7 +139,7 @@ class _BenchmarkIndex:
             if similarity >= self._matching.similarity and similarity > best[row].get(item, (0,))[-1]:
                 n_words = length + self._matching.shingle_words - 1
                 best[row][item] = self._ids[item], start - shingles.bounds[row], n_words, similarity
-        return [list(matches.values()) for matches in best]
+        return {"matches": [list(matches.values()) for matches in best]}
 
     def _candidates(self, shingles: _Shingles, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The start, length and item of each window whose fingerprint is near that of an item of its length.

@@ -6,7 +6,9 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from assayloom.llm import decontamination
 from assayloom.llm.decontamination import Matching, find_benchmark_items
 from assayloom.llm.queries import contamination_report
 from assayloom.llm.simhash import HammingIndex, WindowHasher
@@ -68,6 +70,17 @@ def test_with_a_full_radius_every_similar_window_is_found(spark, benchmark):
         assert by_id(found, "matches") == expected
 
 
+def test_a_benchmark_in_shares_writes_no_text_and_keeps_odd_rows(spark, as_if_large, benchmark, monkeypatch):
+    written, settle = [], decontamination.settle
+    monkeypatch.setattr(decontamination, "settle", lambda rows: written.extend(rows.columns) or settle(rows))
+    docs = documents(spark, [None, "", *[" ".join(ITEMS)] * 3], [1, 2, 3, 3, None])
+    docs = docs.withColumns({name: F.lit(name) for name in ("digest", "found", "matches")})
+    found = find_benchmark_items(docs, benchmark, index_bytes=900).withColumn("ids", F.col("matches.item_id"))
+    every = list(range(len(ITEMS)))
+    assert by_id(found, "ids", "digest", "found") == [(ids, "digest", "found") for ids in (every, [], [], every, every)]
+    assert written and "text" not in written
+
+
 def test_the_default_radius_keeps_all_copies_and_nearly_all_edits(spark, benchmark):
     closest = [max((match[-1] for match in plain_matches(text)), default=0) for text in TEXTS]
     flagged = by_id(find_benchmark_items(documents(spark, TEXTS), benchmark), "contaminated")
