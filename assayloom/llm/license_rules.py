@@ -26,10 +26,11 @@ class LicenseRule(NamedTuple):
 
 _GRANT = (
     r"(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )"
-    r"(?:(?:licensed|released|distributed|available|published|provided|modify it) under|license(?: identifier)?) "
+    r"(?:(?:licensed|released|distributed|available|published|provided|modify it|licenses this file to you) under"
+    r"|(?:code|file|software|work) is governed by|license(?: identifier)?) "
     r"(?:the terms of )?(?:the |an? )?"
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |ver |v ?)?"
 _GPL = rf"{_GRANT}(?:gnu )?(?:general public license|gpl)"
 _CC_BY = rf"{_GRANT}(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
@@ -102,5 +103,5 @@ RULES = (
 # Every known sentence contains one of these, so others need not be normalised.
 LEGAL_STEMS = (
     "licen", "permission", "distribut", "software", "reserved", "released", "available", "published", "provided",
-    "modify", "subject",
+    "modify", "subject", "governed",
 )

@@ -19,7 +19,13 @@ from assayloom.llm.frames import let, with_fields
 from assayloom.llm.license_rules import CATEGORIES, LEGAL_STEMS, RULES, SENTENCES, LicenseRule
 
 UNKNOWN = "unknown"
-_SENTENCE_END = r"[.!?:](?=\s)(?<!licen[sc]e:|identifier:)|\n[ \t\r#*/;-]*+\n"
+_TAG = r"(?:licen[sc]e|identifier):"
+_STOP = rf"[.!?:](?=\s)(?<!{_TAG})(?!(?<=\bv\.|\bver\.)\s++\d)"
+_BLANK_LINE = r"\n[ \t\r#*/;-]*+\n"
+_BETWEEN_TAGS = rf"\n(?=[^\n]{{0,40}}{_TAG})(?<={_TAG}[^\n]{{1,200}}\n)"
+_SENTENCE_END = "|".join([_STOP, _BLANK_LINE, _BETWEEN_TAGS])
+_SPDX_TAG = "spdx-license-identifier:"
+_SPDX_OPERATOR = rf" (?:and|or) (?<={_SPDX_TAG}[^\n]{{1,200}})"
 _LICENSE_TALK = r"\b(?:licens|redistribut|permission is)"
 
 
@@ -31,9 +37,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licences that each text declares, anywhere in it, without Python and without a shuffle.
 
-    Sentences end at a stop, a colon or a blank line. Normalising leaves lower-case letters and digits with
-    single spaces, so wrapping and comment markers do not matter. Each of ``sentences`` has to contain
-    one of ``stems``. Adds:
+    Sentences end at a stop, a colon or a blank line, but not within ``v. 2``. Lines tagged like ``License: MIT``
+    are sentences of their own, and so is each licence of an SPDX expression. Normalising leaves lower-case letters
+    and digits with single spaces, so wrapping and comment markers do not matter. Each of ``sentences`` has to
+    contain one of ``stems``. Adds:
 
     * ``license_sentences``: the identifiers in order. Any other sentence about licensing is ``unknown``
       and breaks a sequence, so that a licence with an inserted clause does not pass for the original.
@@ -51,7 +58,7 @@ def scan_licenses(
         return first_label(known | {UNKNOWN: sentence.rlike(_LICENSE_TALK)})
 
     def identifiers(text: Column) -> Column:
-        legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: _mentions(sentence, stems))
+        legal = F.filter(_sentences(text), lambda sentence: _mentions(sentence, stems))
         found = F.array_compact(F.transform(F.transform(legal, _normalised), identify))
         return F.when(_mentions(text, stems), found).otherwise(F.array())
 
@@ -67,6 +74,11 @@ def _check(sentences: Mapping[str, str], rules: Sequence[LicenseRule]) -> None:
             raise ValueError(f"{rule} names an unknown category or sentence")
 
 
+def _sentences(text: Column) -> Column:
+    one_per_tag = F.when(text.contains(_SPDX_TAG), F.regexp_replace(text, _SPDX_OPERATOR, f". {_SPDX_TAG} "))
+    return F.split(one_per_tag.otherwise(text), _SENTENCE_END)
+
+
 def _mentions(text: Column, stems: Sequence[str]) -> Column:
     return reduce(or_, (text.contains(stem) for stem in stems))
 

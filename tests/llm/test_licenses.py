@@ -44,6 +44,21 @@ def test_notices(spark):
     assert by_id(scanned, "licenses", "license") == [(found, next(iter(found), None)) for found in cases.values()]
 
 
+def test_standard_headers_and_several_tags(spark):
+    cases = {
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "The Foundation licenses this file to You under the Apache License, Version 2.0": ["Apache-2.0"],
+        "Use of this source code is governed by the MIT license.": ["MIT"],
+        "Distributed under the GNU GPL ver. 3.": ["GPL-3.0"],
+        "// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: GPL-3.0-only\nint x;": ["GPL-3.0", "MIT"],
+        "Code licence: Apache 2\nData licence: CC BY-NC": ["CC-BY-NC", "Apache-2.0"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND AGPL-3.0-or-later": ["AGPL-3.0", "Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: MIT\nPorted from code that was BSD or GPL": ["MIT"],
+        "This part is not governed by the MIT license.": [],
+    }
+    assert by_id(scan_licenses(documents(spark, list(cases))), "licenses") == list(cases.values())
+
+
 def test_rules_of_ones_own_take_their_sentences_in_order(spark):
     sentences = {"look": "you may look", "touch": "you may touch"}
     rules = [LicenseRule("Both", "permissive", "look touch"), LicenseRule("Look", "reserved", "look")]
