@@ -1,5 +1,10 @@
 """The file formats in use, with the options under which text survives writing and reading."""
 
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 FORMAT_OPTIONS: dict[str, dict[str, str]] = {
     "parquet": {},
     "json": {"primitivesAsString": "true"},
@@ -13,3 +18,27 @@ FORMAT_OPTIONS: dict[str, dict[str, str]] = {
 }
 # By default, Spark reads a JSON line that is corrupt, or has a string of over 20 MB, as a row of nulls.
 READ_OPTIONS = FORMAT_OPTIONS | {"json": FORMAT_OPTIONS["json"] | {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}}
+
+# From this size on, a CSV file keeps one task busy for longer than a parallel look at its lines takes.
+LARGE_CSV_BYTES = 512 << 20
+_CSV_FIELD = r'(?:(?:"[^"\r]*+")++|[^",\r]*+)'
+_CSV_RECORD = rf"(?![\x00-\x20]++\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+
+
+def read_options(spark: SparkSession, path: str, file_format: str) -> dict[str, str]:
+    """The ``READ_OPTIONS`` for the files at ``path`` as they are now, which let many tasks share a large CSV file.
+
+    Spark gives each CSV file to one task if values may hold line breaks. That is needless if every line is a
+    whole record. Stray quotes, lines of white space and mixed line ends count as doubtful, so that the rows are
+    the same either way.
+    """
+    options = READ_OPTIONS[file_format]
+    if file_format != "csv":
+        return options
+    lines = spark.read.text(path, lineSep="\n")
+    sample = lines.where(F.col("_metadata.file_size") >= LARGE_CSV_BYTES).first()
+    if sample is None:
+        return options
+    line_end = r"\r" if sample.value.endswith("\r") else ""
+    doubtful = lines.where(~F.col("value").rlike(rf"\A{_CSV_RECORD}{line_end}\z"))
+    return options | {"multiLine": "false"} if doubtful.isEmpty() else options

@@ -16,7 +16,7 @@ from assayloom.errors import MissingTableError
 from assayloom.operators.conform import as_struct, canonical_name, conform
 from assayloom.session import concurrently
 from assayloom.sources.files import Folder
-from assayloom.sources.formats import READ_OPTIONS
+from assayloom.sources.formats import READ_OPTIONS, read_options
 from assayloom.sources.schemas import LISTING_SCHEMAS
 from assayloom.sources.stored_table import StoredTable
 
@@ -33,13 +33,14 @@ def read_as_stored(spark: SparkSession, source: Source, name: str, expected: Ite
             raise MissingTableError(f"No {name} listing was given")
         return source[name]
     folder = Folder(spark, source)
-    for file_format, options in READ_OPTIONS.items():
+    for file_format in READ_OPTIONS:
         if folder.has(entry := f"{name}.{file_format}"):
-            rows = spark.read.load(folder.child(entry), file_format, **options)
+            path = folder.child(entry)
+            rows = spark.read.load(path, file_format, **read_options(spark, path, file_format))
             seen = set(map(canonical_name, rows.columns))
             unseen = [field for field in expected if field.name not in seen]
             if unseen and file_format == "parquet":
-                return spark.read.schema(StructType([*rows.schema, *unseen])).parquet(folder.child(entry))
+                return spark.read.schema(StructType([*rows.schema, *unseen])).parquet(path)
             return rows
     return StoredTable(spark, folder.child(name)).read()
 

@@ -49,6 +49,30 @@ def test_listings_read_alike_from_json_csv_and_frames(spark, tmp_path):
             read_listing(spark, source, "invoices")
 
 
+@pytest.mark.parametrize(
+    ("line", "end", "divided"),
+    [
+        pytest.param('7,"a, ""b""", x ', "\n", True, id="quotes"),
+        pytest.param('7,a,"b"', "\r\n", True, id="carriage returns"),
+        pytest.param('\n7,"",', "\n", True, id="blanks"),
+        pytest.param('7,"' + 'x""' * 20_000 + '",', "\n", True, id="long"),
+        pytest.param('7,"two\nlines",', "\n", False, id="line break"),
+        pytest.param('7" a,"two\nlines",6" b', "\n", False, id="stray quotes"),
+        pytest.param("7,a,\r", "\n", False, id="mixed ends"),
+        pytest.param("  ", "\n", False, id="white space"),
+    ],
+)
+def test_a_large_csv_file_of_whole_lines_is_divided(spark, tmp_path, settings, monkeypatch, line, end, divided):
+    lines = ["id,name,major", *(f"{number},Bo {number},é" for number in range(2000)), line, "8,Al,"]
+    (tmp_path / "students.csv").write_bytes((end.join(lines) + end).encode())
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    in_one_task = read_listing(spark, str(tmp_path), "students")
+    monkeypatch.setattr("assayloom.sources.formats.LARGE_CSV_BYTES", 10_000)
+    large = read_listing(spark, str(tmp_path), "students")
+    assert in_one_task.rdd.getNumPartitions() == 1 and (large.rdd.getNumPartitions() > 1) == divided
+    assert_same_rows(large.collect(), tuples(in_one_task))
+
+
 def test_a_column_that_only_later_files_have_is_read(spark, tmp_path):
     folder = tmp_path / "students.parquet"
     folder.mkdir()
