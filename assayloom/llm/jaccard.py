@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 from itertools import count
 from math import inf
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from assayloom.llm.frames import annotate, join_totals, settle, unused_name
 from assayloom.llm.shingle_sets import ShingleSets, with_prefixes
 from assayloom.operators.components import component_roots
+from assayloom.operators.conform import empty_frame
 from assayloom.operators.dedupe import keep_first
 from assayloom.operators.lookup import hot_keys, salted_join
 
@@ -78,8 +80,8 @@ def jaccard_join(
     if all_links:
         links = verified(_candidate_pairs(plans.withColumn("star", F.col("set_id")), exact))
     else:
-        spokes, roots = _gather_stars(plans, verified, exact)
-        links = spokes.unionByName(verified(_candidate_pairs(_with_stars(plans, roots), exact)))
+        spokes, stars = _gather_stars(plans, verified, exact)
+        links = reduce(DataFrame.union, spokes, verified(_candidate_pairs(_with_stars(plans, stars), exact)))
 
     rows = summaries.select("doc_id", "size", "digest")
     least = rows.where(takes_part).groupBy("digest").agg(F.min("doc_id").alias("representative"))
@@ -196,54 +198,61 @@ def _plan_prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _gather_stars(
     plans: DataFrame, verified: Callable[[DataFrame], DataFrame], threshold: Fraction
-) -> tuple[DataFrame, DataFrame]:
-    """Verified links from the sets with crowded shingles to leaders, and the ``component_roots`` of those links.
+) -> tuple[list[DataFrame], DataFrame]:
+    """The verified links of each trial of leaders, and a ``star`` per ``set_id`` that only connected sets share.
 
-    The most typical set of each list leads first. That may be an excerpt or another version, which the crowd does
-    not resemble. So the sets outside a list's largest star go on to leaders chosen by hash, for as long as each
-    trial halves the pairs that are left. A trial verifies at most one pair per set.
+    The most typical set of each crowded list leads first. That may be an excerpt or another version, which the crowd
+    does not resemble. So the sets outside a list's largest star go on to leaders chosen by hash, for as long as each
+    such trial halves the pairs that are left. A trial verifies at most one pair per set.
     """
     crowded = plans.withColumn("shingles", F.filter("entries", lambda entry: entry["crowded"])["shingle"])
-    typicality = (F.size("shingles") / F.col("size")).alias("merit")
-    entries = crowded.select("set_id", "size", typicality, F.explode("shingles").alias("shingle"))
-    alone = entries.withColumn("star", F.col("set_id"))
-    spokes, pairs_before = verified(_leader_trials(alone, alone, threshold)), inf
-    for seed in count():
-        roots = component_roots(spokes.select("a", "b"))
-        placed = _with_stars(entries, roots).withColumn("merit", F.xxhash64("set_id", F.lit(seed)))
-        lists = _homes(placed)
-        pairs, n_entries = lists.agg(F.sum(F.col("strays") * F.col("holders").cast("double")), F.sum("holders")).first()
-        if not pairs or not PAIRS_PER_ENTRY * n_entries < pairs <= pairs_before / 2:
-            return spokes, roots
-        strays = join_totals(placed, lists.where("strays > 0"), "shingle").where("star != home")
-        spokes, pairs_before = spokes.unionByName(verified(_leader_trials(strays, placed, threshold))), pairs
-
-
-def _with_stars(sets: DataFrame, roots: DataFrame) -> DataFrame:
-    stars = sets.join(roots.toDF("set_id", "star"), "set_id", "left")
-    return stars.withColumn("star", F.coalesce("star", "set_id"))
-
-
-def _homes(entries: DataFrame) -> DataFrame:
-    """Per list its ``holders``, its largest star ``home``, and the number of ``strays`` outside that star."""
-    stars = entries.groupBy("shingle", "star").count()
+    crowded = crowded.withColumn("typicality", F.size("shingles") / F.col("size"))
+    spokes, stars, pairs_before = [], empty_frame(plans.sparkSession, "set_id long, star long"), inf
+    for trial in count():
+        entries = _with_stars(crowded, stars).withColumn("shingle", F.explode("shingles"))
+        lists = settle(_elect_leaders(entries, F.xxhash64("set_id", F.lit(trial)) if trial else F.col("typicality")))
+        if trial:
+            totals = F.sum(F.col("strays") * F.col("holders").cast("double")), F.sum("holders")
+            pairs, n_entries = lists.agg(*totals).first()
+            if not pairs or not PAIRS_PER_ENTRY * n_entries < pairs <= pairs_before / 2:
+                return spokes, stars
+            pairs_before = pairs
+        spokes.append(verified(_leader_trials(entries, lists, threshold)))
+        stars = _follow_leaders(stars, spokes[-1])
+
+
+def _with_stars(sets: DataFrame, stars: DataFrame) -> DataFrame:
+    return sets.join(stars, "set_id", "left").withColumn("star", F.coalesce("star", "set_id"))
+
+
+def _elect_leaders(entries: DataFrame, merit: Column) -> DataFrame:
+    """Per list its ``holders``, their best as ``leader``, its largest star ``home`` and the ``strays`` outside that."""
+    best = F.max(F.struct(merit.alias("merit"), "size", "set_id", "star"))
+    stars = entries.groupBy("shingle", "star").agg(F.count("*").alias("count"), best.alias("leader"))
     return stars.groupBy("shingle").agg(
         F.sum("count").alias("holders"),
-        F.max(F.struct("count", "star"))["star"].alias("home"),
         (F.sum("count") - F.max("count")).alias("strays"),
+        F.max(F.struct("count", "leader"))["leader"]["star"].alias("home"),
+        F.max("leader").alias("leader"),
     )
 
 
-def _leader_trials(followers: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each follower ``a``, the set ``b`` of another star and a fitting size that leads most of its lists.
-
-    A list is led by the one of its ``entries`` with the highest ``merit``.
-    """
-    leaders = entries.groupBy("shingle").agg(F.max(F.struct("merit", "size", "set_id", "star")).alias("leader"))
+def _leader_trials(entries: DataFrame, lists: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each stray ``a``, the set ``b`` of another star and a fitting size that leads most of its lists."""
     sizes = F.col("size"), F.col("leader.size")
-    fits = (F.col("star") != F.col("leader.star")) & (F.least(*sizes) >= _least_overlap(*sizes, threshold))
-    votes = join_totals(followers, leaders, "shingle").where(fits).groupBy(F.col("set_id").alias("a"), "leader").count()
-    return votes.groupBy("a").agg(F.max(F.struct("count", "leader"))["leader"]["set_id"].alias("b"))
+    offers = entries.join(lists, "shingle").where("star != home AND star != leader.star")
+    offers = offers.where(F.least(*sizes) >= _least_overlap(*sizes, threshold))
+    return offers.groupBy(F.col("set_id").alias("a")).agg(F.mode("leader.set_id", deterministic=True).alias("b"))
+
+
+def _follow_leaders(stars: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Move each ``a`` to the star of its ``b``. Two jumps cover short chains; a longer one just stays divided."""
+    moved = spokes.select("a", "b").toDF("set_id", "star")
+    stars = moved.union(stars.join(moved, "set_id", "left_anti"))
+    for _ in range(2):
+        jumped = _with_stars(stars.toDF("follower", "set_id"), stars)
+        stars = settle(jumped.select(F.col("follower").alias("set_id"), "star"))
+    return stars
 
 
 def _candidate_pairs(plans: DataFrame, threshold: Fraction) -> DataFrame:
@@ -253,8 +262,10 @@ def _candidate_pairs(plans: DataFrame, threshold: Fraction) -> DataFrame:
     """
     entries = plans.select("set_id", "size", "shareable", "matches", "star", F.inline("entries"))
     entries = entries.where("from_matches <= matches").drop("from_matches", "crowded")
-    entries = join_totals(entries, _homes(entries).where("strays > 0").select("shingle", "home"), "shingle")
-    entries = settle(entries.withColumn("at_home", F.col("star") == F.col("home")).drop("home"))
+    lists = entries.groupBy("shingle", "star").count().groupBy("shingle")
+    lists = lists.agg(F.count("*").alias("stars"), F.max(F.struct("count", "star"))["star"].alias("home"))
+    entries = join_totals(entries, lists.where("stars > 1"), "shingle")
+    entries = settle(entries.withColumn("at_home", F.col("star") == F.col("home")).drop("stars", "home"))
 
     overlap = _least_overlap(F.col("x.size"), F.col("y.size"), threshold)
     needed = F.least("x.matches", "y.matches", overlap)
