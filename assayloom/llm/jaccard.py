@@ -165,11 +165,11 @@ def _shared_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _plan_prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per set that can have a partner: its entries, and the cheapest number of ``matches`` to require.
+    """Per set that can have a partner: its entries in order, and the cheapest number of ``matches`` to require.
 
     Reading the lists of a prefix costs their length. A candidate has to be on ``matches`` of them, so that
     length over ``matches`` bounds the candidates to verify. An entry joins the prefix at ``from_matches``, which
-    follows from the smallest set on its list. ``shareable`` is the size less the shingles known to be unique.
+    follows from the smallest set on its list.
     """
     is_short = F.col("place") < _short_length(threshold)
     lists = entries.groupBy("shingle").agg(
@@ -187,11 +187,10 @@ def _plan_prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
         cost = read + VERIFY_COST * F.col("size") * F.floor(read / matches)
         return F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
 
-    entry = F.struct("shingle", "place", "from_matches", (F.col("holders") > CROWD).alias("crowded"))
+    entry = F.struct("place", "shingle", "from_matches", (F.col("holders") > CROWD).alias("crowded"))
     plans = entries.groupBy("set_id", "size").agg(
         F.least(*map(option, range(1, MAX_MATCHES + 1)))["matches"].alias("matches"),
-        (F.col("size") - _short_length(threshold) + F.count_if(is_short)).alias("shareable"),
-        F.collect_list(F.when(F.col("from_matches") <= MAX_MATCHES, entry)).alias("entries"),
+        F.sort_array(F.collect_list(F.when(F.col("from_matches") <= MAX_MATCHES, entry))).alias("entries"),
     )
     return plans.where(F.size("entries") >= F.least(F.col("size") - _spare(F.lit(0), threshold), F.lit(MAX_MATCHES)))
 
@@ -259,9 +258,14 @@ def _candidate_pairs(plans: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets ``a`` and ``b`` of different stars whose prefixes share as many shingles as the shorter plan requires.
 
     On each list, only entries outside its largest star look for partners, so a star's own pairs are never formed.
+
+    The first shingles that similar sets share are entries of both. So what precedes such a match without being an
+    entry is not shared, and ``shareable`` is the size less that. Any later shingle may lie beyond the partner's prefix.
     """
-    entries = plans.select("set_id", "size", "shareable", "matches", "star", F.inline("entries"))
-    entries = entries.where("from_matches <= matches").drop("from_matches", "crowded")
+    entries = plans.select("set_id", "size", "matches", "star", F.posexplode("entries").alias("earlier", "entry"))
+    entries = entries.where("entry.from_matches <= matches").selectExpr(
+        "set_id", "size", "matches", "star", "entry.shingle", "entry.place", "size - entry.place + earlier AS shareable"
+    )
     lists = entries.groupBy("shingle", "star").count().groupBy("shingle")
     lists = lists.agg(F.count("*").alias("stars"), F.max(F.struct("count", "star"))["star"].alias("home"))
     entries = join_totals(entries, lists.where("stars > 1"), "shingle")

@@ -69,6 +69,22 @@ def test_the_full_join_has_every_link_between_different_sets(spark):
     assert by_id(jaccard.count_links(join), "n_links") == [degrees[number] for number in range(len(sets))]
 
 
+def extended_texts():
+    """Originals, each with 3 to 7 copies that append 12 to 25% of their own, and last one whose copies just miss."""
+    texts = []
+    for family, (copies, added) in enumerate([(3, 180), (4, 100), (5, 140), (6, 164), (7, 205), (3, 206)]):
+        original = prose(family, 824)
+        texts += [original, *(f"{original} {prose(100 + 10 * family + copy, added)}" for copy in range(copies))]
+    return texts
+
+
+def test_a_text_is_linked_to_copies_that_extend_it(spark):
+    texts = extended_texts()
+    docs, expected = documents(spark, texts), plain_links([shingles(text, 5) for text in texts], Fraction(4, 5))
+    assert sorted(jaccard.jaccard_join(docs).links.select("doc_a", "doc_b").collect()) == expected
+    assert by_id(jaccard.near_duplicate_groups(docs), "n_shingles", "component_id") == plain_groups(texts)
+
+
 @pytest.fixture
 def verified(monkeypatch):
     """The number of pairs in each verification."""
