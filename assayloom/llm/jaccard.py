@@ -278,7 +278,9 @@ def _candidate_pairs(plans: DataFrame, threshold: Fraction) -> DataFrame:
         size, shareable, place = (F.col(f"{side}.{name}") for name in ("size", "shareable", "place"))
         meets &= (shareable >= overlap) & (place < size - overlap + needed)
     met = entries.where("NOT at_home").alias("x").join(entries.alias("y"), meets)
-    counted = met.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), needed.alias("needed")).count()
+    # The largest star differs from list to list, so a pair can meet in both directions.
+    ends = "x.set_id", "y.set_id"
+    counted = met.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), needed.alias("needed")).count()
     return counted.where("count >= needed").select("a", "b")
 
 

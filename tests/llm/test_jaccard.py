@@ -85,6 +85,22 @@ def test_a_text_is_linked_to_copies_that_extend_it(spark):
     assert by_id(jaccard.near_duplicate_groups(docs), "n_shingles", "component_id") == plain_groups(texts)
 
 
+def edited_family(seed):
+    """16 to 61 texts, each but the first edited from an earlier one."""
+    draw, texts = random.Random(seed), [prose(seed, 300)]
+    for _ in range(draw.randint(15, 60)):
+        texts.append(edited(draw.choice(texts), draw.random(), draw.randint(1, 6)))
+    return texts
+
+
+def test_copies_of_edited_copies_stay_in_one_group(spark):
+    texts, expected = [], []
+    for family in map(edited_family, range(40)):
+        expected += [(size, len(texts) + group) for size, group in plain_groups(family)]
+        texts += family
+    assert by_id(jaccard.near_duplicate_groups(documents(spark, texts)), "n_shingles", "component_id") == expected
+
+
 @pytest.fixture
 def verified(monkeypatch):
     """The number of pairs in each verification."""
