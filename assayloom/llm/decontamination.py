@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -41,10 +42,11 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Add ``contaminated``, and ``matches``: the items of ``benchmark`` (``item_id``, ``text``) that each text holds.
 
-    Words are case-folded runs of letters and digits. An item is compared with every window of as many words.
-    They match if their SimHash fingerprints lie within the radius and the weighted Jaccard similarity of their
-    shingles reaches the threshold. A shingle weighs as much as its words have bytes, so that function words count
-    little. Each item is reported once, at its best and then first window, with ``first_word`` counted from 0.
+    Words are case-folded runs of letters and digits. An item is compared with every window of as many words, and
+    with a shorter text as one whole window. They match if their SimHash fingerprints lie within the radius and the
+    weighted Jaccard similarity of their shingles reaches the threshold. A shingle weighs as much as its words have
+    bytes, so that function words count little. Each item is reported once, at its best and then first window, with
+    ``first_word`` counted from 0. By default, one changed inner word hides an item of under about 49 words.
 
     The benchmark goes to the executors in shares of at most ``index_bytes`` plus one item, with a pass over the
     texts for each. With one share, no document is shuffled. With more, each pass writes only its matches, and
@@ -108,11 +110,11 @@ class _Shingles:
             bag[shingle] += weight
         return bag
 
-    def fingerprints(self) -> np.ndarray:
-        """The fingerprint of each whole text."""
-        prints = np.zeros(len(self.counts), np.uint64)
-        for rows in block_slices(self.counts, _SHINGLES_AT_ONCE):
-            own, bounds = slice(self.bounds[rows.start], self.bounds[rows.stop]), bounds_of(self.counts[rows])
+    def fingerprints(self, texts: np.ndarray) -> np.ndarray:
+        """The fingerprint of each whole text with one of these numbers."""
+        prints, starts, counts = np.zeros(len(texts), np.uint64), self.bounds[texts], self.counts[texts]
+        for rows in block_slices(counts, _SHINGLES_AT_ONCE):
+            own, bounds = ranges(starts[rows], counts[rows]), bounds_of(counts[rows])
             prints[rows] = WindowHasher(self.hashes[own], self.weights[own]).fingerprints(bounds[:-1], bounds[1:])
         return prints
 
@@ -124,7 +126,7 @@ class _BenchmarkIndex:
         self._ids, self._matching = [item.item_id for item in items], matching
         self._items = _Shingles([item.text for item in items], matching.shingle_words)
         self._known = pd.Index(np.unique(self._items.hashes))
-        prints, self._by_length = self._items.fingerprints(), {}
+        prints, self._by_length = self._items.fingerprints(np.arange(len(items))), {}
         for length in np.setdiff1d(self._items.counts, [0]).tolist():
             numbers = np.flatnonzero(self._items.counts == length)
             self._by_length[length] = numbers, HammingIndex(prints[numbers], matching.radius, matching.blocks)
@@ -133,21 +135,25 @@ class _BenchmarkIndex:
         """The ``matches`` of each text."""
         shingles = _Shingles(as_strings(texts), self._matching.shingle_words)
         owners, best = owners_of(shingles.counts), [{} for _ in range(len(texts))]
-        for start, length, item in self._candidates(shingles, owners):
-            window, wanted = shingles.bag(start, length), self._items.bag(self._items.bounds[item], length)
+        is_known = self._known.get_indexer(shingles.hashes) >= 0
+        candidates = chain(self._candidates(shingles, owners, is_known), self._short_candidates(shingles, is_known))
+        for start, length, item in candidates:
+            window = shingles.bag(start, length)
+            wanted = self._items.bag(self._items.bounds[item], self._items.counts[item])
             similarity, row = (window & wanted).total() / (window | wanted).total(), owners[start]
             if similarity >= self._matching.similarity and similarity > best[row].get(item, (0,))[-1]:
                 n_words = length + self._matching.shingle_words - 1
                 best[row][item] = self._ids[item], start - shingles.bounds[row], n_words, similarity
         return {"matches": [list(matches.values()) for matches in best]}
 
-    def _candidates(self, shingles: _Shingles, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _candidates(
+        self, shingles: _Shingles, owners: np.ndarray, is_known: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
         """The start, length and item of each window whose fingerprint is near that of an item of its length.
 
         A window's similarity to any item is at most the share of its weight that occurs in the benchmark.
         Windows below the threshold by that bound could never be verified, so they get no fingerprint.
         """
-        is_known = self._known.get_indexer(shingles.hashes) >= 0
         hits, reach = np.flatnonzero(is_known), max(self._by_length, default=0)
         lows, highs = merge_spans(np.maximum(hits - reach, 0), np.minimum(hits + reach, len(is_known)))
         nearby = ranges(lows, highs - lows)
@@ -167,3 +173,19 @@ class _BenchmarkIndex:
                     windows, entries = index.neighbours(hasher.fingerprints(starts, starts + length))
                     for start, item in zip(places[starts[windows]].tolist(), numbers[entries].tolist()):
                         yield start, length, item
+
+    def _short_candidates(self, shingles: _Shingles, is_known: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Like ``_candidates``, for each whole text and the items that are longer than it."""
+        total = np.diff(bounds_of(shingles.weights)[shingles.bounds])
+        known = np.diff(bounds_of(shingles.weights * is_known)[shingles.bounds])
+        short = np.flatnonzero((shingles.counts > 0) & (shingles.counts < max(self._by_length, default=0)))
+        short = short[known[short] / total[short] >= self._matching.similarity]
+        for origin in range(0, len(short), _SHINGLES_AT_ONCE):
+            texts = short[origin : origin + _SHINGLES_AT_ONCE]
+            prints, starts, counts = shingles.fingerprints(texts), shingles.bounds[texts], shingles.counts[texts]
+            for length, (numbers, index) in self._by_length.items():
+                shorter = np.flatnonzero(counts < length)
+                if len(shorter):
+                    windows, entries = index.neighbours(prints[shorter])
+                    near = shorter[windows]
+                    yield from zip(starts[near].tolist(), counts[near].tolist(), numbers[entries].tolist())

@@ -34,10 +34,10 @@ def bag(words):
 def plain_matches(text):
     words = words_of(text)
     for number, item in enumerate(map(words_of, ITEMS)):
-        windows = [bag(words[start : start + len(item)]) for start in range(len(words) - len(item) + 1)]
+        windows = [bag(words[start : start + len(item)]) for start in range(max(len(words) - len(item), 0) + 1)]
         scores = [(window & bag(item)).total() / (window | bag(item)).total() for window in windows]
         if max(scores, default=0) >= 0.8:
-            yield number, scores.index(max(scores)), len(item), max(scores)
+            yield number, scores.index(max(scores)), min(len(item), len(words)), max(scores)
 
 
 @pytest.fixture
@@ -70,6 +70,17 @@ def test_with_a_full_radius_every_similar_window_is_found(spark, benchmark):
         assert by_id(found, "matches") == expected
 
 
+def test_a_text_shorter_than_an_item_is_compared_whole(spark, benchmark):
+    cuts = [(head, tail) for head in (0, 1, 7) for tail in (0, 1, 2, 5, 11, 20, 25)]
+    clipped = [" ".join(words[head : -tail or None]) for words in map(str.split, ITEMS) for head, tail in cuts]
+    texts = [*ODD_TEXTS, *clipped, edited(" ".join(ITEMS[6].split()[2:]), 1, 1)]
+    docs, expected = documents(spark, texts), [list(plain_matches(text)) for text in texts]
+    assert sum(match[-1] < 1 for matches in expected for match in matches) > 50
+    assert by_id(find_benchmark_items(docs, benchmark, Matching(radius=64, blocks=32)), "matches") == expected
+    one_word_short = documents(spark, [" ".join(item.split()[:-1]) for item in ITEMS[1:]])
+    assert all(by_id(find_benchmark_items(one_word_short, benchmark), "contaminated"))
+
+
 def test_a_benchmark_in_shares_writes_no_text_and_keeps_odd_rows(spark, as_if_large, benchmark, monkeypatch):
     written, settle = [], decontamination.settle
     monkeypatch.setattr(decontamination, "settle", lambda rows: written.extend(rows.columns) or settle(rows))
