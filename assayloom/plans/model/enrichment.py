@@ -5,20 +5,31 @@ Every input row gives exactly one output row. A null or unknown id gives null de
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayloom.functions.text import folded, or_unknown, trimmed
 from assayloom.functions.times import as_time
-from assayloom.operators.dedupe import first_arrivals
-from assayloom.operators.lookup import lookup
+from assayloom.operators.dedupe import ARRIVAL, first_arrivals
+from assayloom.operators.lookup import fits_broadcast, lookup, narrowed
 from assayloom.plans.model.cleaning import typed_invoices, typed_orders
 from assayloom.plans.model.names import Directory
 from assayloom.sources.listings import Source, read_listings
+from assayloom.sources.scratch import stage
 
 # What each result row carries as a copy from its test, its order and the accounts of its staff.
 CARRIED_DETAILS = ("test_name", "unit", "patient_user_id", "ordered_at", "order_status")
 CARRIED_NAMES = ("performed_by_name", "reviewed_by_name", "doctor_name")
+# The copies that each id of a result row leads to.
+_FOUND_BY = {
+    "performed_by": ("performed_by_name",),
+    "doctor_reviewed_by": ("reviewed_by_name",),
+    "order_id": ("patient_user_id", "order_status", "doctor_name", "ordered_at"),
+    "test_type_id": ("test_name", "unit"),
+}
 
 
 def enrich_orders(spark: SparkSession, source: Source, *, by_role: bool = False) -> DataFrame:
@@ -101,7 +112,7 @@ def enrich_invoices(spark: SparkSession, source: Source, *, by_role: bool = Fals
 def enrich_results_named(spark: SparkSession, source: Source) -> DataFrame:
     """Results with the gaps in their carried details filled in, and ``Unknown`` for staff nobody can name."""
     listings = read_listings(spark, source, "lab_results", "test_types", "lab_orders", "lab_users")
-    return with_found_details(*listings).select(
+    return with_found_details(*listings, gaps_only=True).select(
         "arrival_no",
         "result_id",
         *(F.coalesce(name, f"found_{name}").alias(name) for name in CARRIED_DETAILS),
@@ -109,17 +120,31 @@ def enrich_results_named(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def with_found_details(results: DataFrame, tests: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Add beside each carried copy, as ``found_<name>``, what its own table says. ``ordered_at`` becomes a time."""
-    directory = Directory(users)
+def with_found_details(
+    results: DataFrame, tests: DataFrame, orders: DataFrame, users: DataFrame, *, gaps_only: bool = False
+) -> DataFrame:
+    """Add beside each carried copy, as ``found_<name>``, what its own table says. ``ordered_at`` becomes a time.
+
+    With ``gaps_only``, an id that leads to no missing copy becomes null and finds nothing, which spares
+    complete rows the shuffle.
+    """
+    # Joining all accounts would shuffle the wide rows once per name. Only those referred to as staff can match.
+    staff_ids = [results.select("performed_by", "doctor_reviewed_by"), orders.select("ordered_by_doctor_id")]
+    staff = narrowed(Directory(users).names("user_id", "name"), "user_id", staff_ids, ["user_id"])
+    staff = staff if fits_broadcast(staff) else stage(staff)
+    timed, wanted_orders = results.withColumn("ordered_at", as_time("ordered_at")), orders
+    if gaps_only:
+        has_gap = {key: reduce(or_, map(F.isnull, copies)) for key, copies in _FOUND_BY.items()}
+        timed = timed.withColumns({key: F.when(gap, F.col(key)) for key, gap in has_gap.items()})
+        wanted_orders = narrowed(orders, "order_id", [timed.select("order_id")], [ARRIVAL])
     named_orders = lookup(
-        first_arrivals(orders, "order_id"),
-        {"ordered_by_doctor_id": directory.names("ordered_by_doctor_id", "found_doctor_name")},
+        first_arrivals(wanted_orders, "order_id"),
+        {"ordered_by_doctor_id": staff.toDF("ordered_by_doctor_id", "found_doctor_name")},
         skew_like=orders,
     )
     dimensions = {
-        "performed_by": directory.names("performed_by", "found_performed_by_name"),
-        "doctor_reviewed_by": directory.names("doctor_reviewed_by", "found_reviewed_by_name"),
+        "performed_by": staff.toDF("performed_by", "found_performed_by_name"),
+        "doctor_reviewed_by": staff.toDF("doctor_reviewed_by", "found_reviewed_by_name"),
         "order_id": named_orders.select(
             "order_id",
             F.col("patient_user_id").alias("found_patient_user_id"),
@@ -131,7 +156,7 @@ def with_found_details(results: DataFrame, tests: DataFrame, orders: DataFrame,
             "test_type_id", trimmed("name").alias("found_test_name"), F.col("unit").alias("found_unit")
         ),
     }
-    return lookup(results.withColumn("ordered_at", as_time("ordered_at")), dimensions)
+    return lookup(timed, dimensions, skew_like=results, sparse=gaps_only)
 
 
 def _with_people(orders: DataFrame, directory: Directory, listing: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from assayloom.operators.components import component_roots
 from assayloom.operators.conform import conform, with_defaults
 from assayloom.operators.dedupe import first_arrivals, last_arrivals, without_keys
 from assayloom.operators.histogram import histogram
-from assayloom.operators.lookup import fits_broadcast, lookup, parents_with_children
+from assayloom.operators.lookup import fits_broadcast, lookup, narrowed, parents_with_children
 from assayloom.operators.mutations import delete_by_keys, delete_where, update_where
 from assayloom.operators.numbering import number_rows, number_within
 from assayloom.operators.outliers import clipped_moments
@@ -58,6 +58,20 @@ def test_a_dimension_is_broadcast_only_if_its_size_allows(spark, skewed, setting
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, {"key": large.where("key < 10")}))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sparse_lookup_equals_plain_joins(skewed, dimension, as_if_large, how):
+    rows, other = skewed.withColumn("x", F.when(F.col("x") < 30, F.col("x"))), dimension.toDF("x", "other")
+    joined = lookup(rows, {"key": dimension, "x": other}, how, sparse=True)
+    plain = rows.join(dimension, "key", how).join(other, "x", how)
+    assert_same_rows(tuples(joined, *plain.columns), plain.collect())
+
+
+def test_a_narrowed_side_keeps_every_row_that_is_referred_to(spark, skewed, as_if_large):
+    pairs = spark.createDataFrame([(0, None), (0, 7), (None, 9999)], "a long, b long")
+    kept = narrowed(skewed, "key", [pairs, spark.range(7, 9)], ["arrival_no"])
+    assert_same_rows(tuples(kept, *skewed.columns), skewed.where("key IN (0, 7, 8)").collect())
+
+
 def test_parents_without_children_appear_once(skewed, dimension, as_if_large):
     joined, plain = parents_with_children(dimension, skewed, "key", "arrival_no"), dimension.join(skewed, "key", "left")
     assert_same_rows(tuples(joined, *plain.columns), plain.collect())
