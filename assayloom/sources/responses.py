stream_payload_ingest: work out each batch's ids only once

Symptom: The stream read seven times as many rows as it ingested, most of them from its own growing table of receipts.
Evidence: For 79,240 responses it read 548,623 rows. Each batch read the receipts three times, twice to find hot keys in a unique column, and grouped its own ids three times. Parallel scans each read the first batch to fill the same cache.
Fix: A batch's ids, and those already received, are computed once and up front. They serve the choice of ranges, the search for repeats and a single pass over the receipts. With the size of the known ids measured, bodies are shuffled to meet them only if they exceed the broadcast limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 385 -> 351 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 5.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 80 -> 42 MB; at 6 GB of input CPU 884 -> 696 s, shuffle 0.20 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 45.24 -> 30.75 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 352 -> 335 s, shuffle 0.04 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 5.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 80 -> 42 MB.

@@ -48,16 +48,19 @@ def is_unusable() -> Column:
     return F.col("shape").isin(*UNUSABLE_SHAPES)
 
 
-def distinct_responses(payloads: DataFrame) -> DataFrame:
+def distinct_responses(payloads: DataFrame, repeated_ids: DataFrame | None = None) -> DataFrame:
     """Each response once. Repeats are found from the ids alone, so that other bodies need no shuffle.
 
     Not the repeated ids are broadcast but their hash buckets, of which there is a fixed number.
+    A caller that has counted the ids already may pass the ``repeated_ids``.
     """
     if fits_broadcast(payloads):
         # So little input is read by a single task, and a shuffle spreads the parsing.
         return payloads.dropDuplicates(["payload_id"])
+    if repeated_ids is None:
+        repeated_ids = payloads.groupBy("payload_id").count().where("count > 1")
     bucket = F.xxhash64("payload_id").bitwiseAND(_REPEAT_BUCKETS - 1)
-    repeated = payloads.groupBy("payload_id").count().where("count > 1").select(bucket.alias("_bucket")).distinct()
+    repeated = repeated_ids.select(bucket.alias("_bucket")).distinct()
     alone, suspect = (payloads.join(F.broadcast(repeated), bucket == F.col("_bucket"), how) for how in ("anti", "semi"))
     return alone.union(suspect.dropDuplicates(["payload_id"]))
 

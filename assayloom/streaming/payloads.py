@@ -49,7 +49,8 @@ def start_payload_ingest(payloads: DataFrame, output_dir: str, interval: str | N
 
 def _ingest(batch: MicroBatch) -> None:
     receipts = batch.table(RECEIPTS)
-    fresh = without_keys(responses.distinct_responses(batch.rows), batch.history(receipts, "payload_id"), "payload_id")
+    known = batch.computed(batch.history(receipts, "payload_id", primary=True).select("payload_id"))
+    fresh = without_keys(responses.distinct_responses(batch.rows, batch.repeated("payload_id")), known, "payload_id")
     unwrapped = batch.cached(responses.unwrap_to_json(fresh))
     # The receipts go last: until they are stored, a repeated batch finds the same responses fresh.
     batch.once(batch.table(RECORDS), StoredTable.append, responses.records_of(unwrapped))

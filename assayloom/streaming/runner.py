@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assayloom.operators.conform import empty_frame
 from assayloom.operators.lookup import lookup
 from assayloom.sources.stored_table import StoredTable, output_table
 
@@ -38,6 +39,7 @@ class MicroBatch:
     def __init__(self, rows: DataFrame, number: int, table: Callable[[str], StoredTable], cleanup: ExitStack) -> None:
         self.table = table
         self._cleanup = cleanup
+        self._keys: dict[str, DataFrame] = {}
         # Every job looks at its rows more than once, and the source should be read only the first time.
         self.rows = self.cached(rows)
         # Batch numbers start again under a new checkpoint, which also has a new query id.
@@ -57,15 +59,30 @@ class MicroBatch:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def history(self, table: StoredTable, key: str) -> DataFrame:
+    def computed(self, rows: DataFrame) -> DataFrame:
+        """Like ``cached``, but filled at once: joins then know the size, and parallel scans do not each fill it."""
+        # The union moves a table's rows into the batch's session, whose settings keep a small cache in few tasks.
+        rows = self.cached(empty_frame(self.rows.sparkSession, rows.schema).union(rows))
+        rows.write.save(format="noop", mode="append")
+        return rows
+
+    def repeated(self, key: str) -> DataFrame:
+        """The values of ``key`` that occur more than once in this batch."""
+        return self._distinct(key).where("_repeats").select(key)
+
+    def history(self, table: StoredTable, key: str, primary: bool = False) -> DataFrame:
         """The stored rows whose ``key`` is null or occurs in this batch, from a table that is ranged by it.
 
         Only the ranges that the batch touches are read, so a late row costs one more range, not all since.
+        For the table's ``primary`` key neither hot nor null values are looked for, so one pass is enough.
         """
-        stored = table.read_near(self.rows)
         if not table.folders:
-            return stored
-        known = lookup(stored, {key: self.cached(self.rows.select(key).distinct())}, "left_semi", stored.columns)
+            return table.read()
+        keys = self._distinct(key)
+        stored = table.read_near(keys)
+        if primary:
+            return lookup(stored, {key: keys}, "left_semi", [key], skew_like=stored.limit(0))
+        known = lookup(stored, {key: keys}, "left_semi", stored.columns)
         return known.unionByName(stored.where(F.col(key).isNull()))
 
     def with_history(self, table: StoredTable, key: str) -> DataFrame:
@@ -74,6 +91,12 @@ class MicroBatch:
         both = self.rows.withColumn("is_new", F.lit(True)).unionByName(known)
         return both.groupBy(*self.rows.columns).agg(F.every("is_new").alias("is_new"))
 
+    def _distinct(self, key: str) -> DataFrame:
+        """Each value of ``key`` and whether it repeats, from one pass over the batch however often it is needed."""
+        if key not in self._keys:
+            self._keys[key] = self.computed(self.rows.groupBy(key).agg((F.count("*") > 1).alias("_repeats")))
+        return self._keys[key]
+
 
 def start_job(
     stream: DataFrame,

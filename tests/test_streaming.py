@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from assayloom import streaming
 from assayloom.crosscheck import duckdb_sql
@@ -226,3 +227,35 @@ def test_a_late_row_does_not_make_a_batch_read_all_history(spark, out, deliver,
     monkeypatch.setattr(StoredTable, "_scan", watched)
     arrive(1, (29 << RANGE_BITS) + 1).awaitTermination()
     assert len(scanned) == 2 and stored(spark, out, table).count() == 32
+
+
+def test_a_batch_of_responses_reads_each_receipt_once(spark, out, deliver, monkeypatch, as_if_large):
+    def arrive(ids):
+        stream = deliver("api_payloads", *({"payload_id": n} for n in ids))
+        payloads.start_payload_ingest(stream, out).awaitTermination()
+
+    arrive(range(50))
+    reads, read_near = spark.sparkContext.accumulator(0), StoredTable.read_near
+    counted = F.udf(lambda key: reads.add(1) or key, "bigint").asNondeterministic()
+    monkeypatch.setattr(
+        StoredTable, "read_near", lambda own, rows: read_near(own, rows).withColumn("payload_id", counted("payload_id"))
+    )
+    arrive(range(45, 60))
+    assert reads.value == 50
+    assert sorted(tuples(stored(spark, out, payloads.RECEIPTS), "payload_id")) == [(n,) for n in range(60)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_repeated_responses_are_stored_once_and_those_without_an_id_once_per_batch(
+    spark, out, deliver, settings, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    # The bodies, one of them cut off, are made up for the test.
+    bodies = {None: "{}", 1: "[{},{}]", 2: '{"data": [', 3: None, 4: "[]"}
+    for ids in ([1, 1, None, None, 2], [], [1, 2, 2, 3, 3, 4, None]):
+        rows = ({"payload_id": n, "dataset": "orders", "body": bodies[n]} for n in ids)
+        payloads.start_payload_ingest(deliver("api_payloads", *rows), out).awaitTermination()
+    records = tuples(stored(spark, out, payloads.RECORDS), "payload_id", "position")
+    assert_same_rows(records, [(1, 0), (1, 1), (None, 0), (None, 0)])
+    assert_same_rows(tuples(stored(spark, out, payloads.QUARANTINE), "payload_id", "body"), [(2, bodies[2]), (3, None)])
+    assert stored(spark, out, payloads.RECEIPTS).count() == 6
