@@ -1,4 +1,4 @@
-"""Gap-free row numbers and previous-row values, without ever sorting a table or a group in one task."""
+"""Gap-free row numbers and previous-row values, without ever sorting a table or a large group in one task."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayloom.functions.columns import ColumnOrName
@@ -14,6 +14,8 @@ from assayloom.session import shuffle_partitions
 from assayloom.sources.scratch import freeze
 
 MIN_CHUNK_ROWS = 5000
+# Groups are counted by hash bucket. With this many, a bucket of small groups stays far below half a partition.
+BUCKETS_PER_PARTITION = 16
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
@@ -53,11 +55,44 @@ def number_within(
     ``previous`` maps new columns to existing ones, whose value they take from the row before in the
     group, like ``lag``.
 
+    Most groups take a plain window, which is one shuffle. Only those that would overload a task are
+    sorted and numbered in chunks, which takes two.
+    """
+    previous = previous or {}
+    rows = freeze(rows)
+    is_large = _in_large_group(rows, keys)
+    group = Window.partitionBy(*keys).orderBy(*order)
+    small = rows.where(~is_large).select(
+        "*",
+        (F.row_number().over(group).cast("bigint") - 1 + start).alias(name),
+        *(F.lag(source).over(group).alias(target) for target, source in previous.items()),
+    )
+    return small.union(_number_in_chunks(rows.where(is_large), keys, order, name, start, previous))
+
+
+def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's group, with the few others in its hash bucket, is over half of an even partition."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_PARTITION * partitions))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = max(sum(sizes.values()) / partitions / 2, MIN_CHUNK_ROWS)
+    return bucket.isin([number for number, size in sizes.items() if size > most])
+
+
+def _number_in_chunks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    start: int,
+    previous: Mapping[str, str],
+) -> DataFrame:
+    """``number_within``, with many tasks for each group.
+
     The sorted rows are cut into equal chunks, at most one per shuffle partition, and the window runs per
     chunk and group. Only the group at a chunk's end can run on into the next, so one carry row per
     chunk is enough to continue it there.
     """
-    previous = previous or {}
     ranked, total = number_and_count(rows, [*keys, *order], "_rank", start=0)
     chunks = max(1, min(total // MIN_CHUNK_ROWS, shuffle_partitions(rows.sparkSession)))
     chunk_size = max(1, math.ceil(total / chunks))

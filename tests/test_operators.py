@@ -21,7 +21,7 @@ from assayloom.operators.numbering import number_rows, number_within
 from assayloom.operators.outliers import clipped_moments
 from assayloom.operators.validation import Constraints, violations
 from tests import brute_force
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, shuffled_bytes, tuples
 
 
 @pytest.fixture
@@ -110,6 +110,15 @@ def test_numbering_within_groups_equals_a_window(skewed, as_if_large, size):
     assert_same_rows(numbered.collect(), expected.collect())
 
 
+def test_small_groups_are_numbered_with_the_shuffle_of_a_plain_window(skewed, as_if_large):
+    rows = skewed.withColumn("x", F.nullif("x", F.lit(3)))
+    window = Window.partitionBy("key", "x").orderBy("arrival_no")
+    expected = rows.select("*", F.row_number().over(window) + (2**40 - 1), F.lag("arrival_no").over(window))
+    numbered = number_within(rows, ["key", "x"], ["arrival_no"], "n", 2**40, {"before": "arrival_no"})
+    assert_same_rows(numbered.collect(), expected.collect())
+    assert shuffled_bytes(numbered) == shuffled_bytes(expected)
+
+
 def test_one_huge_group_is_numbered_by_many_tasks(skewed, as_if_large):
     assert largest_share(number_within(skewed.withColumn("key", F.col("x") * 0), ["key"], ["arrival_no"], "n")) < 0.2
 

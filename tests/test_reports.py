@@ -27,6 +27,22 @@ def test_lists_come_in_order(spark, odd_lab, job, columns):
     assert keys == sorted(keys)
 
 
+def test_long_and_short_series_skip_incomplete_and_superseded_results(spark, lab, as_if_large):
+    def result(result_id, patient, value, day="2026-01-01"):
+        ids = {"result_id": result_id, "patient_user_id": patient, "test_type_id": 1}
+        return ids | {"value": value, "performed_at": day}
+
+    long = [result(100 + n, 1, str(n)) for n in range(80)]
+    short = [result(1, 1, "0"), result(1, 2, "7", "2026-01-02"), result(2, 2, "5"), result(2, 2, "5")]
+    odd = [result(3, 2, "9"), result(3, 2, None), result(None, 2, "1"), result(4, None, "1"), result(5, 2, "1", "")]
+    changes = insights.patient_result_changes(spark, lab(lab_results=long + short + odd))
+    assert_same_rows(
+        tuples(changes, "result_id", "series_no", "value_change", "hours_since_previous"),
+        [(2, 1, None, None), (1, 2, 2.0, 24.0), (100, 1, None, None)]
+        + [(100 + n, n + 1, 1.0, 0.0) for n in range(1, 80)],
+    )
+
+
 def test_parameters_stay_plain_data(spark, lab):
     flag = "x' OR '1'='1 {results} :min_count --"
     results = [{"result_id": 1, "test_name": "A", "flag": flag}, {"result_id": 2, "test_name": "B", "flag": "x"}]
