@@ -14,9 +14,10 @@ def orders_with_results(spark: SparkSession, source: Source) -> DataFrame:
     """Each order paired with its results, leaving out whatever has no match."""
     orders, results = read_listings(spark, source, "lab_orders", "lab_results")
     patients = {"order_id": _order_patients(orders)}
-    pairs = lookup(first_arrivals(results, "result_id"), patients, "inner", skew_like=results)
-    columns = ("order_id", "patient_id", "result_id", "test_name", "value", "flag")
-    return pairs.select(*columns).orderBy("order_id", "result_id")
+    columns = ("result_id", "test_name", "value", "flag")
+    tests = first_arrivals(results, "result_id").select("order_id", *columns)
+    pairs = lookup(tests, patients, "inner", ["result_id"], skew_like=results, order_by=["order_id", "result_id"])
+    return pairs.select("order_id", "patient_id", *columns)
 
 
 def orders_with_optional_results(spark: SparkSession, source: Source) -> DataFrame:

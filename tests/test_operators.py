@@ -66,6 +66,18 @@ def test_sparse_lookup_equals_plain_joins(skewed, dimension, as_if_large, how):
     assert_same_rows(tuples(joined, *plain.columns), plain.collect())
 
 
+@pytest.mark.parametrize(
+    ("how", "listed"), [("inner", "true"), ("inner", "key > 0"), ("inner", "key < 0"), ("left", "true")]
+)
+def test_sorted_lookup_equals_a_sorted_join_and_is_balanced(spark, skewed, dimension, as_if_large, how, listed):
+    odd = spark.createDataFrame([(None, 1), (7, None)], dimension.schema.simpleString())
+    side, order = dimension.union(odd).where(listed), ["key", "x", "arrival_no"]
+    joined, plain = lookup(skewed, {"key": side}, how, order_by=order), skewed.join(side, "key", how).orderBy(order)
+    assert sorted(joined.columns) == sorted(plain.columns)
+    assert tuples(joined, *plain.columns) == tuples(plain)
+    assert plain.isEmpty() or largest_share(joined) < 0.2
+
+
 def test_a_narrowed_side_keeps_every_row_that_is_referred_to(spark, skewed, as_if_large):
     pairs = spark.createDataFrame([(0, None), (0, 7), (None, 9999)], "a long, b long")
     kept = narrowed(skewed, "key", [pairs, spark.range(7, 9)], ["arrival_no"])

@@ -11,7 +11,7 @@ from assayloom.errors import ValidationError
 from assayloom.plans import insights, quality, reports
 from assayloom.sources.schemas import LISTING_SCHEMAS
 from tests import brute_force
-from tests.support import assert_same_rows, stored, tuples
+from tests.support import assert_same_rows, physical_plan, stored, tuples
 
 
 @pytest.mark.parametrize(
@@ -27,6 +27,23 @@ def test_lists_come_in_order(spark, odd_lab, job, columns):
     assert keys == sorted(keys)
 
 
+def test_orders_and_results_are_joined_and_sorted_in_one_shuffle(spark, lab, as_if_large):
+    results = [{"result_id": n, "order_id": n % 20} for n in range(60)]
+    pairs = reports.orders_with_results(spark, lab(lab_orders=[{"order_id": n} for n in range(9)], lab_results=results))
+    plan = physical_plan(pairs)
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_only_first_arrivals_with_both_ids_are_paired(spark, lab, as_if_large):
+    orders = [{"order_id": key, "patient_user_id": patient} for key, patient in ((2, None), (1, 5), (1, 6), (None, 7))]
+    arrivals = [(9, 1, "a"), (9, 2, "b"), (8, 2, None), (7, None, "c"), (7, 1, "d"), (None, 1, "e"), (6, 3, "f")]
+    results = [dict(zip(("result_id", "order_id", "value"), row)) for row in [*arrivals, (5, 1, ""), (5, 1, "")]]
+    pairs = reports.orders_with_results(spark, lab(lab_orders=orders, lab_results=results))
+    assert tuples(pairs.drop("test_name", "flag")) == [(1, 5, 5, ""), (1, 5, 9, "a"), (2, None, 8, None)]
+    assert tuples(reports.orders_with_results(spark, lab(lab_orders=orders))) == []
+    assert tuples(reports.orders_with_results(spark, lab(lab_results=results))) == []
+
+
 def test_long_and_short_series_skip_incomplete_and_superseded_results(spark, lab, as_if_large):
     def result(result_id, patient, value, day="2026-01-01"):
         ids = {"result_id": result_id, "patient_user_id": patient, "test_type_id": 1}
